@@ -72,5 +72,14 @@ def wall_clock(seconds: Column | str, zone: str = "UTC") -> Column:
     seconds = column(seconds)
     limit = LONG_MAX // 1_000_000 - DAY
     since_epoch = F.when(seconds.between(-limit, limit), seconds)
-    utc = F.timestamp_add("SECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz"))
+    utc = F.timestamp_add("SECOND", since_epoch, _epoch())
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("string")
+
+
+def from_wall_clock(shown: Column, zone: str = "UTC") -> Column:
+    """The epoch second at which a clock in ``zone`` shows a timestamp without time zone."""
+    return (F.convert_timezone(F.lit(zone), F.lit("UTC"), shown) - _epoch()).cast("long")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

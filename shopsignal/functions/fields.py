@@ -3,13 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopsignal.functions.epoch import from_wall_clock
+
 # Padding is the space and the control characters below it. A no-break space is content.
 PADDING = "".join(map(chr, range(0x21)))
 
-INTEGER = r"\A[+-]?[0-9]+\z"
+DELETE = "\x7f"
 
 # day/month/year:hour:minute:second, as the web server writes it.
-LOG_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]\z"
+LOG_TIME = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}):([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})"
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -17,27 +19,27 @@ def split_fields(line: Column, separator: str) -> Column:
     return F.split(F.rtrim(line, F.lit(separator)), separator)
 
 
-def text_field(fields: Column, position: int) -> Column:
-    """The field at a zero-based position, without its padding."""
-    return F.btrim(F.get(fields, position), F.lit(PADDING))
-
+def trimmed(field: Column) -> Column:
+    """The field without its padding. Trimming is slow, so fields that have none skip it."""
+    is_padded = (F.substring(field, 1, 1) <= " ") | (F.substring(field, -1, 1) <= " ")
+    return F.when(is_padded, F.btrim(field, F.lit(PADDING))).otherwise(field)
 
-def unquoted(text: Column) -> Column:
-    return F.replace(text, F.lit('"'), F.lit(""))
 
+def unquoted(field: Column) -> Column:
+    """The field without its padding, and then without any double quotes."""
+    return F.replace(trimmed(field), F.lit('"'), F.lit(""))
 
-def integer(text: Column, data_type: str = "bigint") -> Column:
-    """An optional sign and ASCII digits that fit ``data_type``."""
-    return F.when(text.rlike(INTEGER), text.try_cast(data_type))
 
+def integer(field: Column, data_type: str = "bigint") -> Column:
+    """An optional sign and ASCII digits that fit ``data_type``, with any padding around them.
 
-def log_time_parts(text: Column) -> Column:
-    """The six numbers of a web-log time, in the order in which they are written."""
-    numbers = F.split(F.replace(text, F.lit("/"), F.lit(":")), ":")
-    return F.when(text.rlike(LOG_TIME), numbers)
+    That is just what a cast accepts, except that a cast also skips the delete character.
+    """
+    return F.when(~field.contains(DELETE), field.try_cast(data_type))
 
 
-def log_time(parts: Column, zone: str) -> Column:
-    """The instant that ``log_time_parts`` names in ``zone``; null if there is no such date."""
-    day, month, year, hour, minute, second = (F.get(parts, i).cast("int") for i in range(6))
-    return F.try_make_timestamp_ltz(year, month, day, hour, minute, second, F.lit(zone))
+def log_time(field: Column, zone: str) -> Column:
+    """The epoch second that a web-log time names in ``zone``; null if there is no such date."""
+    # Any other text matches the second alternative, whose groups are empty, and fails the cast.
+    iso = F.regexp_replace(trimmed(field), rf"(?s)\A(?:{LOG_TIME}|.*)\z", "$3-$2-$1 $4")
+    return from_wall_clock(iso.try_cast("timestamp_ntz"), zone)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from shopsignal.functions.epoch import elapsed
 from shopsignal.models.scoring import at_night
 from shopsignal.operators.communities import modularity_communities
-from shopsignal.operators.graphs import relabel
-from shopsignal.operators.joins import lookup
+from shopsignal.operators.joins import lookup, relabel
 from shopsignal.operators.sequences import EVENT_ORDER, with_previous
 from shopsignal.plans.items import views
 from shopsignal.plans.shoppers import BEHAVIORS, SESSION_GAP, did

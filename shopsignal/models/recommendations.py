@@ -23,9 +23,6 @@ WHOLE_SHOP = LONG_MAX
 # The interest in the whole shop, as a number of items seen. It matters most for new users.
 GENERAL_INTEREST = 5
 
-# One item of a category may have been a passing glance, so this much is taken off each count.
-GLANCE = 0.75
-
 PLACES_PER_ROW = 1_000
 
 
@@ -34,26 +31,28 @@ def recommend(events: DataFrame, n: int = 10) -> DataFrame:
     seen = materialize(
         events.groupBy(*USER_AND_ITEM).agg(F.max("category_id").cast("long").alias("category"))
     )
-    items = seen.groupBy("item_id").agg(
-        F.count("*").alias("audience"), F.mode("category", deterministic=True).alias("category")
-    )
-    candidates = lookup(_places_to_look(seen, items, n), _shelves(items), ["shelf", "place"])
-    scored = (
-        candidates.groupBy(*USER_AND_ITEM)
-        .agg(F.max(F.col("interest") * F.col("share")).alias("score"))
+    usual_category = F.mode("category", deterministic=True).alias("category")
+    items = materialize(seen.groupBy("item_id").agg(F.count("*").alias("audience"), usual_category))
+    candidates = (
+        lookup(_places_to_look(seen, items, n), _shelves(items), ["shelf", "place"])
+        .select(*USER_AND_ITEM, (F.col("interest") * F.col("share")).alias("score"))
         .join(seen, list(USER_AND_ITEM), "left_anti")
     )
-    ranked = top_k(scored, ["user_id"], [F.desc("score"), "item_id"], n)
-    return ranked.select("user_id", "rank", "item_id", "score")
+    # An item is on two shelves, so twice as many candidates hold the best distinct ones.
+    order = [F.desc("score"), "item_id"]
+    shortlist = top_k(candidates, ["user_id"], order, 2 * n)
+    scored = shortlist.groupBy(*USER_AND_ITEM).agg(F.max("score").alias("score"))
+    return top_k(scored, ["user_id"], order, n).select("user_id", "rank", "item_id", "score")
 
 
 def _on_shelves(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("shelf", F.explode(F.array("category", F.lit(WHOLE_SHOP)))).dropna(subset="shelf")
+    shelves = F.array("category", F.lit(WHOLE_SHOP))
+    return rows.withColumn("shelf", F.explode(shelves)).dropna(subset="shelf")
 
 
 def _shelves(items: DataFrame) -> DataFrame:
-    """Each item's ``place`` on its shelves, from 0 by audience, and its ``share`` of that audience."""
-    stocked = materialize(_on_shelves(items).withColumn("obscurity", -F.col("audience")))
+    """Each item's ``place`` on its shelves, from 0 by audience, and its ``share`` of it."""
+    stocked = _on_shelves(items).withColumn("obscurity", -F.col("audience"))
     placed = Timeline.of(stocked, ["shelf"], ["obscurity", "item_id"]).before(place=total(F.lit(1)))
     audiences = stocked.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
     return lookup(placed.rows, audiences, ["shelf"]).select(
@@ -62,28 +61,26 @@ def _shelves(items: DataFrame) -> DataFrame:
 
 
 def _places_to_look(seen: DataFrame, items: DataFrame, n: int) -> DataFrame:
-    """The first ``known + n`` places of each of a user's shelves, which hold its best ``n`` unseen."""
-    counts = (
+    """The first ``known + n`` places of a user's shelves, which hold their best ``n`` unseen."""
+    counts = materialize(
         _on_shelves(lookup(seen.drop("category"), items, ["item_id"]))
         .groupBy("user_id", "shelf")
         .agg(F.count("*").alias("known"))
     )
     is_general = F.col("shelf") == WHOLE_SHOP
     totals = counts.where(is_general).select("user_id", F.col("known").alias("all_known"))
-    weight = F.when(is_general, GENERAL_INTEREST).otherwise(F.col("known") - GLANCE)
-    last_place = F.col("known") + n - 1
+    # The first item of a category may have been a passing glance, so only further ones count.
+    weight = F.when(is_general, GENERAL_INTEREST).otherwise(F.col("known") - 1)
+    interest = (weight / (F.col("all_known") + GENERAL_INTEREST)).alias("interest")
     # Counting in two steps keeps the arrays short for a crawler that has seen everything.
+    last_place = F.col("known") + n - 1
+    starts = F.sequence(F.lit(0), last_place, F.lit(PLACES_PER_ROW))
+    places = F.sequence("start", F.least(last_place, F.col("start") + PLACES_PER_ROW - 1))
     return (
-        lookup(counts, totals, ["user_id"])
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_place, F.lit(PLACES_PER_ROW))))
-        .select(
-            "user_id",
-            "shelf",
-            (weight / (F.col("all_known") + GENERAL_INTEREST)).alias("interest"),
-            F.explode(
-                F.sequence("start", F.least(last_place, F.col("start") + PLACES_PER_ROW - 1))
-            ).alias("place"),
-        )
+        lookup(counts.where(weight > 0), totals, ["user_id"])
+        .withColumn("start", F.explode(starts))
+        .repartition("user_id", "start")
+        .select("user_id", "shelf", interest, F.explode(places).alias("place"))
     )
 
 

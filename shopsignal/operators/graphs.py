@@ -1,126 +1,120 @@
-"""Graph algorithms as repeated joins. Edges are ``(src, dst, weight)``, values ``(node, value)``."""
+"""Graph algorithms as repeated joins.
+
+Nodes are 64-bit integers. Edges are ``(src, dst, weight)`` and values are ``(node, value)``.
+"""
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.operators.joins import lookup
-from shopsignal.operators.timeline import BLOCKS_PER_PARTITION, block_rows
+from shopsignal.operators.joins import lookup, relabel
+from shopsignal.operators.timeline import OVERSIZED_FROM_BLOCKS, block_rows
 from shopsignal.session import materialize
 
-# Steps run as one plan, which shuffles the edges once, before the lineage is cut.
+# So many steps run as one plan, which shuffles the edges once, before the lineage is cut.
 STEPS_PER_STAGE = 5
 
+BASE_NODE = -1
+
 
 class Links:
     """Edges prepared for passing values along them many times.
 
     The edges out of a hub are spread over several *lanes*, and the hub's value is sent to each of
-    them. A hub holds more than a task's share of all edges, so there are fewer hubs than tasks.
+    them. A hub holds most of a task's share of all edges, so there are about as few hubs as tasks.
     """
 
     def __init__(self, edges: DataFrame):
         self.edges = materialize(edges)
         size = block_rows(self.edges, self.edges.count())
         lanes = self.edges.groupBy("src").agg(F.ceil(F.count("*") / size).alias("lanes"))
-        hubs = lanes.where(F.col("lanes") > BLOCKS_PER_PARTITION).toArrow()
-        self._hubs = edges.sparkSession.createDataFrame(hubs, lanes.schema)
+        hubs = lanes.where(F.col("lanes") > OVERSIZED_FROM_BLOCKS).collect()
+        entries = ", ".join(f"{hub.src}L, {hub.lanes}" for hub in hubs)
+        own_lanes = F.expr(f"ifnull(map({entries})[src], 1)") if hubs else F.lit(1)
+        self._on = ["src", "lane"] if hubs else ["src"]
+        self._laned = self.edges.withColumn("lane", F.pmod(F.hash("dst"), own_lanes))
+        self._every_lane = F.explode(F.sequence(F.lit(0), own_lanes - 1)).alias("lane")
 
     def step(self, values: DataFrame, send: Column, gather: Callable) -> DataFrame:
-        """Each node ``gather``s what its incoming edges ``send``, an expression of value and weight."""
-
-        def with_lanes(rows: DataFrame) -> DataFrame:
-            return rows.join(F.broadcast(self._hubs), "src", "left").fillna({"lanes": 1})
-
-        edges = with_lanes(self.edges).withColumn("lane", F.pmod(F.hash("dst"), "lanes"))
-        senders = with_lanes(values.withColumnRenamed("node", "src")).select(
-            "src", "value", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-        )
-        return (
-            edges.join(senders, ["src", "lane"])
-            .groupBy(F.col("dst").alias("node"))
-            .agg(gather(send).alias("value"))
-        )
+        """Each node gathers what its incoming edges ``send``, an expression of value and weight."""
+        senders = values.toDF("src", "value").select("*", self._every_lane)
+        messages = self._laned.join(senders, self._on)
+        return messages.groupBy(F.col("dst").alias("node")).agg(gather(send).alias("value"))
 
     def spread(self, values: DataFrame, steps: int) -> DataFrame:
         """Pass weighted sums along the edges ``steps`` times. Nodes that get nothing drop out."""
+        share = F.col("value") * F.col("weight")
         for done in range(1, steps + 1):
-            values = self.step(values, F.col("value") * F.col("weight"), F.sum)
+            values = self.step(values, share, F.sum)
             if done % STEPS_PER_STAGE == 0 or done == steps:
                 values = materialize(values)
         return values
 
 
-def single_value(like: DataFrame, node: object, value: float | int) -> DataFrame:
-    return like.sparkSession.range(1).select(F.lit(node).alias("node"), F.lit(value).alias("value"))
+def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Add each node's weighted PageRank as ``score``. Nodes must not be negative.
 
-
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, spare: object, iterations: int, damping: float
-) -> DataFrame:
-    """``(node, score)`` by weighted PageRank. A node without edges spreads its score evenly.
-
-    A score is what arrives along edges plus a base that is equal for all nodes. The base is kept
-    on one extra node named ``spare``, which must differ from every real node, so an iteration
-    needs no separate pass to total up what is spread evenly.
+    A node without edges spreads its score evenly. A score is thus what arrives along edges plus a
+    base that is equal for all. The base is kept on an extra node, so that an iteration needs no
+    separate pass to total it up.
     """
-    count = nodes.count()
-    if count == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
+    node_count = max(nodes.count(), 1)
+    base_node = F.lit(BASE_NODE).cast("long")
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     followed = lookup(edges, outgoing, ["src"]).select(
         "src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("weight")
     )
-    spread_evenly = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1.0 - damping) / count
+    spread_evenly = F.when(F.isnull("outgoing"), 1.0).otherwise(1.0 - damping) / node_count
     to_base = (
         nodes.select(F.col("node").alias("src"))
         .join(outgoing, "src", "left")
-        .select("src", F.lit(spare).alias("dst"), spread_evenly.alias("weight"))
+        .select("src", base_node.alias("dst"), spread_evenly.alias("weight"))
     )
     # Every node holds the base too, so the base also travels along every edge.
     flows = (
         followed.unionByName(to_base)
-        .withColumn("src", F.explode(F.array("src", F.lit(spare))))
+        .withColumn("src", F.explode(F.array("src", base_node)))
         .groupBy("src", "dst")
         .agg(F.sum("weight").alias("weight"))
     )
-    values = Links(flows).spread(single_value(nodes, spare, 1.0 / count), iterations)
-    base = values.where(F.col("node") == spare).select("value").scalar()
-    return nodes.join(values, "node", "left").select(
-        "node", (F.zeroifnull("value") + base).alias("score")
-    )
+    start = nodes.sparkSession.range(1).select(base_node, F.lit(1.0 / node_count))
+    values = Links(flows).spread(start.toDF("node", "value"), iterations)
+    base = values.where(F.col("node") == base_node).select("value").scalar()
+    score = (F.zeroifnull("value") + base).alias("score")
+    return nodes.join(values, "node", "left").select(*nodes.columns, score)
 
 
-def distances(edges: DataFrame, source: object) -> DataFrame:
-    """``(node, distance)`` in hops for every node that can be reached from ``source``.
+def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """``(node, distance)`` in hops for every node that can be reached from the ``sources``.
 
-    Each stage pushes the newly improved distances a few hops on. If that does not finish the
-    search, paths without side entrances are also folded in half, so that a long trail takes a
-    logarithmic number of stages.
+    Each stage pushes the newly improved distances a few hops on. It then drops the edges into nodes
+    whose distance is final, and folds paths without side entrances in half, so that a long trail
+    takes a logarithmic number of stages.
     """
-    src, dst, value = F.col("src"), F.col("dst"), F.col("value")
-    hops = edges.where((src != dst) & (dst != source)).select(src, dst, F.lit(1).alias("weight"))
-    known = improved = single_value(edges, source, 0)
-    while True:
+    src, dst, value, before = map(F.col, ("src", "dst", "value", "before"))
+    hops = edges.where(src != dst).select(src, dst, F.lit(1).alias("weight"))
+    known = improved = sources.select("node", F.lit(0).alias("value"))
+    for final_up_to in count(STEPS_PER_STAGE, STEPS_PER_STAGE):
         # An edge of length 0 from each node to itself keeps what earlier steps have reached.
-        stays = hops.select(dst.alias("src"), dst, F.lit(0).alias("weight"))
-        links = Links(hops.unionByName(stays).distinct())
+        links = Links(hops.union(hops.select(dst, dst, F.lit(0)).distinct()))
         reached = improved
         for _ in range(STEPS_PER_STAGE):
             reached = links.step(reached, value + F.col("weight"), F.min)
-        before = F.col("before")
         merged = materialize(
-            reached.join(known.withColumnRenamed("value", "before"), "node", "full").select(
+            reached.join(known.toDF("node", "before"), "node", "full").select(
                 "node",
                 F.least(value, before).alias("value"),
                 (before.isNull() | (value < before)).alias("improved"),
             )
         )
         known, improved = merged.drop("improved"), merged.where("improved").drop("improved")
-        if improved.isEmpty():
+        final = known.where(value <= final_up_to).select(F.col("node").alias("dst"))
+        hops = materialize(lookup(links.edges.where(src != dst), final, ["dst"], "left_anti"))
+        if hops.join(improved, src == F.col("node"), "left_semi").isEmpty():
             return known.withColumnRenamed("value", "distance")
-        hops = _skip_single_entrances(links.edges.where(src != dst))
+        hops = _skip_single_entrances(hops)
 
 
 def _skip_single_entrances(edges: DataFrame) -> DataFrame:
@@ -162,12 +156,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    """Replace the values of a column by a two-column ``(old, new)`` table, where it has them."""
-    labelled = lookup(rows, labels.toDF(name, "_label"), [name], "left")
-    return labelled.withColumn(name, F.coalesce("_label", name)).drop("_label")
-
-
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()

@@ -17,9 +17,12 @@ from shopsignal.functions.epoch import column
 from shopsignal.session import shuffle_partitions
 
 MIN_BLOCK_ROWS_SETTING = "spark.shopsignal.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 5_000
-BLOCKS_PER_PARTITION = 2
-SAMPLES_PER_BLOCK = 32
+DEFAULT_MIN_BLOCK_ROWS = 2_500
+SAMPLES_PER_BLOCK = 16
+
+# Blocks are dealt to tasks by hash, so it takes several per task for the load to even out.
+BLOCKS_PER_PARTITION = 8
+OVERSIZED_FROM_BLOCKS = 5
 
 # Bounds the cuts and the block summaries, the only things that are broadcast.
 MAX_BLOCKS = 200_000
@@ -79,7 +82,12 @@ class Timeline:
         Without ``keys`` all rows form one line. The rows are counted and sampled at once; if they
         are costly to compute, pass cheaper rows with much the same keys and order as ``like``.
         """
-        cuts, most = _find_cuts(rows if like is None else like, keys, order)
+        like = rows if like is None else like
+        if not keys:
+            # Any key will do that is equal on all rows and that Spark cannot fold away.
+            rows, like = (part.withColumn("_all", F.isnull(order[0])) for part in (rows, like))
+            keys = ["_all"]
+        cuts, most = _find_cuts(like, keys, order)
         if cuts is None:
             return cls(rows, tuple(keys), tuple(order), is_cut=False)
         blocked = _assign_blocks(rows, keys, order, cuts, most)
@@ -87,7 +95,7 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
-        return self.blocked.drop("_block")
+        return self.blocked.drop("_all", "_oversized", "_block")
 
     def before(self, **values: Running) -> "Timeline":
         """Add columns gathered over the rows of the same key that come before each row."""
@@ -98,7 +106,7 @@ class Timeline:
         return self._scan(values, F.desc, F.min_by)
 
     def _scan(self, values: dict[str, Running], direction: Callable, last: Callable) -> "Timeline":
-        groups = [*self.keys, "_block"] if self.is_cut else list(self.keys)
+        groups = [*self.keys, "_oversized", "_block"] if self.is_cut else list(self.keys)
         within = _passed(groups, map(direction, self.order))
         rows = self.blocked.withColumns(
             {name: running.gather(running.value).over(within) for name, running in values.items()}
@@ -114,7 +122,7 @@ class Timeline:
 
         across = _passed(self.keys, [direction("_block")])
         carried = (
-            self.blocked.where(F.col("_block") >= 0)
+            self.blocked.where("_oversized")
             .groupBy(*groups)
             .agg(*(summary(running).alias(name) for name, running in values.items()))
             .select(
@@ -125,8 +133,8 @@ class Timeline:
             )
         )
         merged = {name: v.merge(F.col(name), F.col("_carried")[name]) for name, v in values.items()}
-        rows = rows.join(F.broadcast(carried), groups, "left").withColumns(merged)
-        return replace(self, blocked=rows.drop("_carried"))
+        whole = rows.join(F.broadcast(carried), groups, "left").withColumns(merged)
+        return replace(self, blocked=whole.select(*rows.columns))
 
 
 def _passed(groups: Sequence[str], order) -> WindowSpec:
@@ -139,7 +147,7 @@ def _find_cuts(
     """The sorted cut positions of each oversized key, and the most cuts that any key has."""
     row_count = rows.count()
     size = block_rows(rows, row_count)
-    if keys and row_count < BLOCKS_PER_PARTITION * size:
+    if row_count < OVERSIZED_FROM_BLOCKS * size:
         return None, 0
     stride = min(SAMPLES_PER_BLOCK, size)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
@@ -150,9 +158,8 @@ def _find_cuts(
         .where(F.col("_place") % stride == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .where(F.size("_cuts") >= OVERSIZED_FROM_BLOCKS)
     )
-    if keys:
-        cuts = cuts.where(F.size("_cuts") >= BLOCKS_PER_PARTITION)
     # A recomputed sample could differ, so the cuts are fixed here, once.
     fixed = cuts.toArrow()
     if fixed.num_rows == 0:
@@ -164,15 +171,11 @@ def _find_cuts(
 def _assign_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most: int
 ) -> DataFrame:
-    """Number each row by the cuts at or before it, by binary search. Uncut keys get -1."""
-    if keys:
-        rows = rows.join(F.broadcast(cuts), list(keys), "left")
-    else:
-        rows = rows.withColumn("_cuts", cuts.scalar())
-    block = F.col("_block")
-    rows = rows.withColumn("_block", F.when(F.col("_cuts").isNull(), -1).otherwise(0))
+    """Number each row by the cuts at or before it, found by binary search."""
+    searching = rows.join(F.broadcast(cuts), list(keys), "left")
+    searching = searching.withColumns({"_position": F.struct(*order), "_block": F.lit(0)})
     for bit in reversed(range(most.bit_length())):
-        step = 1 << bit
-        passed = F.get("_cuts", block + step - 1) <= F.struct(*order)
-        rows = rows.withColumn("_block", F.when(passed, block + step).otherwise(block))
-    return rows.drop("_cuts")
+        further = f"_block + {1 << bit}"
+        step = F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, _block)")
+        searching = searching.withColumn("_block", step)
+    return searching.select(*rows.columns, F.col("_cuts").isNotNull().alias("_oversized"), "_block")

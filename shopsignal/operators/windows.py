@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import LONG_MAX, column, floor_div, plus
-from shopsignal.operators.joins import lookup
 from shopsignal.operators.ranking import top_k
 from shopsignal.session import shuffle_partitions
 
 # A running sum restarts after this many window lengths, which bounds the rows that it sorts.
 LENGTHS_PER_STRETCH = 16
 
-# With fewer windows per event, ranking all keys is cheaper than ruling some out first.
-PRUNE_FROM_OVERLAP = 24
+# From this many windows per event on, too few spans coincide to be ranked against each other.
+MANY_WINDOWS = 24
+
+# Bounds the bars that are broadcast. A stretch without a bar is simply ranked in full.
+MAX_BARS = 500_000
 
 
 @dataclass(frozen=True)
@@ -121,31 +123,42 @@ def window_counts(spans: DataFrame, windows: Sliding, key: str) -> DataFrame:
 def top_per_window(spans: DataFrame, windows: Sliding, key: str, n: int) -> DataFrame:
     """``(window_end, rank, key, cnt)`` for the ``n`` most frequent keys; ties go to the lower key."""
     levels = level_spans(spans, windows, [key])
-    if windows.overlap >= PRUNE_FROM_OVERLAP:
-        levels = _contenders(levels, spans, windows.overlap // 2, key, n)
-    ranked = top_k(each_window(levels), ["window"], [F.desc("cnt"), key], n)
+    order = [F.desc("cnt"), key]
+    if windows.overlap < MANY_WINDOWS:
+        ranked = rank_levels(levels, order, n)
+    else:
+        contenders = _contenders(levels, spans, windows.overlap // 2, key, n)
+        ranked = top_k(each_window(contenders), ["window"], order, n)
     return ranked.select(windows.end_ms(), "rank", key, "cnt")
 
 
+def rank_levels(levels: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows of :func:`level_spans` in each ``window``, with their ``rank``.
+
+    A level that loses to ``n`` others over the very same windows loses in each of them, so it is
+    dropped before the levels are repeated per window.
+    """
+    unbeaten = top_k(levels, ["first", "last"], order, n).drop("rank")
+    return top_k(each_window(unbeaten), ["window"], order, n)
+
+
 def _contenders(levels: DataFrame, spans: DataFrame, length: int, key: str, n: int) -> DataFrame:
     """Drop the levels that provably miss the top ``n``, before they are repeated per window.
 
     A span that covers a whole stretch of windows counts in each of them, which gives its key a
-    guaranteed count there. Whatever ranks behind the n-th best guarantee is beaten by ``n`` keys
-    in every window of that stretch.
+    guaranteed count there. The n-th best guarantee is the stretch's *bar*: a lower count is beaten
+    by ``n`` keys in every one of its windows.
     """
     guaranteed = (
         _cut(spans, length)
         .where(F.col("last") - F.col("first") + 1 == length)
-        .groupBy("stretch", F.col(key).alias("bar_key"))
+        .groupBy("stretch", key)
         .agg(F.sum("cnt").alias("bar"))
     )
-    best = top_k(guaranteed, ["stretch"], [F.desc("bar"), "bar_key"], n)
-    bars = best.where(F.col("rank") == n).drop("rank")
-    count, bar = F.col("cnt"), F.col("bar")
-    clears = bar.isNull() | (count > bar) | ((count == bar) & (F.col(key) <= F.col("bar_key")))
-    measured = lookup(_cut(levels, length), bars, ["stretch"], "left")
-    return measured.where(clears).select(*levels.columns)
+    best = top_k(guaranteed, ["stretch"], [F.desc("bar")], n)
+    bars = best.where(F.col("rank") == n).select("stretch", "bar").limit(MAX_BARS)
+    measured = _cut(levels, length).join(F.broadcast(bars), "stretch", "left")
+    return measured.where(F.col("cnt") >= F.zeroifnull("bar")).select(*levels.columns)
 
 
 def _cut(spans: DataFrame, length: int) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import elapsed, to_millis
+from shopsignal.functions.epoch import elapsed, floor_div, to_millis
 from shopsignal.operators.sequences import with_high_water
 from shopsignal.operators.timeline import Timeline, highest, total
 from shopsignal.session import materialize
@@ -54,22 +54,38 @@ def profile_lags(lags: DataFrame) -> DataFrame:
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
-    """Per topic partition, the redelivered messages, the gaps in the offsets and the null values."""
+    """Per topic partition, the redelivered messages, the gaps in the offsets and the null values.
+
+    Offsets are packed into 64-bit words before the shuffle. Gaps are then runs of zeros inside a
+    word, or lie between one word's last offset and the next word's first.
+    """
     partition = ["topic", "partition_id"]
-    offsets = messages.groupBy(*partition, "msg_offset").agg(
-        F.count("*").alias("deliveries"), F.bool_or(F.col("msg_value").isNull()).alias("is_null")
+    bit = F.expr("shiftleft(1L, int(pmod(msg_offset, 64)))")
+    words = messages.groupBy(*partition, floor_div("msg_offset", 64).alias("word")).agg(
+        F.count("*").alias("deliveries"),
+        F.bit_or(bit).alias("present"),
+        F.bit_or(F.when(F.col("msg_value").isNull(), bit).otherwise(0)).alias("valueless"),
     )
-    line = Timeline.of(offsets, partition, ["msg_offset"], like=messages)
-    skipped = F.zeroifnull(elapsed("previous_offset", "msg_offset") - 1)
-    return line.before(previous_offset=highest("msg_offset")).rows.groupBy(*partition).agg(
-        F.sum("deliveries").alias("deliveries"),
-        F.count("*").alias("messages"),
-        F.min("msg_offset").alias("first_offset"),
-        F.max("msg_offset").alias("last_offset"),
-        F.sum(skipped).alias("missing_offsets"),
-        F.count_if(skipped > 0).alias("gaps"),
-        F.max(skipped).alias("longest_gap"),
-        F.count_if("is_null").alias("null_messages"),
+    from_highest = F.bin("present")
+    to_lowest = F.rtrim(from_highest, F.lit("0"))
+    last = F.col("word") * 64 + (F.length(from_highest) - 1)
+    first = last - (F.length(to_lowest) - 1)
+    inner_runs = F.transform(F.split(to_lowest, "1+"), lambda zeros: F.length(zeros).cast("long"))
+    runs = F.array_append(inner_runs, elapsed("previous_offset", first) - 1)
+    line = Timeline.of(materialize(words), partition, ["word"]).before(previous_offset=highest(last))
+    return (
+        line.rows.withColumn("holes", F.filter(runs, lambda length: length > 0))
+        .groupBy(*partition)
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            F.sum(F.bit_count("present")).alias("messages"),
+            F.min(first).alias("first_offset"),
+            F.max(last).alias("last_offset"),
+            F.sum(F.expr("aggregate(holes, 0L, (sum, length) -> sum + length)")).alias("missing_offsets"),
+            F.sum(F.size("holes")).alias("gaps"),
+            F.zeroifnull(F.max(F.array_max("holes"))).alias("longest_gap"),
+            F.sum(F.bit_count("valueless")).alias("null_messages"),
+        )
     )
 
 

@@ -11,12 +11,13 @@ from shopsignal.operators.sequences import with_high_water
 from shopsignal.operators.windows import (
     Sliding,
     count_spans,
-    each_window,
     level_spans,
+    rank_levels,
     top_per_window,
     tumbling,
     window_counts,
 )
+from shopsignal.session import materialize
 from shopsignal.sources.catalog import LATENESS, read_table
 
 ITEM_WINDOWS = Sliding(size=HOUR, slide=5 * MINUTE)
@@ -91,7 +92,7 @@ def rank_trending(events: DataFrame, windows: Sliding = ITEM_WINDOWS, n: int = T
         .withColumn("gain", F.col("cnt") - F.col("previous_cnt"))
         .where(F.col("gain") > 0)
     )
-    ranked = top_k(each_window(rising), ["window"], [F.desc("gain"), "item_id"], n)
+    ranked = rank_levels(rising, [F.desc("gain"), "item_id"], n)
     return ranked.select(windows.end_ms(), "rank", "item_id", "cnt", "previous_cnt", "gain")
 
 
@@ -189,7 +190,7 @@ def leaderboard_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_item_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each leaderboard entry sold in the hour that followed."""
     events = read_table(spark, data_dir, "behavior_events")
-    return with_following_sales(rank_items(events), events)
+    return with_following_sales(materialize(rank_items(events)), events)
 
 
 def item_mean_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import HOUR, MINUTE, elapsed, utc_day
-from shopsignal.operators.graphs import connected_components, relabel
-from shopsignal.operators.joins import lookup
+from shopsignal.operators.graphs import connected_components
+from shopsignal.operators.joins import lookup, relabel
 from shopsignal.operators.ranking import most_frequent
 from shopsignal.operators.sequences import (
     ARRIVAL_ORDER,

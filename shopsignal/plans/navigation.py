@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import HOUR, MINUTE, elapsed, to_seconds
-from shopsignal.operators.graphs import Links, distances, pagerank, single_value
+from shopsignal.operators.graphs import Links, distances, pagerank
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ranking import top_k
 from shopsignal.operators.sequences import with_previous
 from shopsignal.operators.windows import tumbling
+from shopsignal.session import materialize
 from shopsignal.sources.catalog import read_table
 
 STATIC_FILES = "/static/"
@@ -20,9 +21,6 @@ HOME_PAGE = "/"
 CHECKOUT_PAGE = "/checkout"
 VISIT_GAP = 30 * MINUTE
 
-# No page contains this, since a page ends where the query string begins.
-QUERY_MARK = "?"
-
 
 def is_static() -> Column:
     return F.col("url").startswith(STATIC_FILES)
@@ -30,14 +28,10 @@ def is_static() -> Column:
 
 def page_requests(requests: DataFrame) -> DataFrame:
     known = requests.dropna(subset=["ip", "url", "event_time_ms"]).where(~is_static())
-    page = F.substring_index("url", QUERY_MARK, 1).alias("page")
+    page = F.substring_index("url", "?", 1).alias("page")
     return known.select("seq", "ip", "event_time_ms", page)
 
 
-def count_pages(requests: DataFrame) -> DataFrame:
-    return page_requests(requests).groupBy("page").agg(F.count("*").alias("hits"))
-
-
 def rank_pages(requests: DataFrame, period: int = HOUR, n: int = 5) -> DataFrame:
     """The pages with the most distinct visitors per period; ties go to more hits, then by name."""
     periods = tumbling(period)
@@ -51,57 +45,70 @@ def rank_pages(requests: DataFrame, period: int = HOUR, n: int = 5) -> DataFrame
 
 
 def count_moves(requests: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
-    """The graph of moves: ``(src, dst, weight)`` and the ``mean_seconds`` spent on ``src``."""
+    """``(from_page, to_page, moves, mean_seconds)``, the last being the stay before the move."""
     steps = with_previous(
         page_requests(requests), ["ip"], ["event_time_ms", "seq"], ["page", "event_time_ms"]
     )
     stay = elapsed("previous.event_time_ms", "event_time_ms")
     return (
         steps.where(stay <= gap * 1000)
-        .groupBy(F.col("previous.page").alias("src"), F.col("page").alias("dst"))
-        .agg(F.count("*").alias("weight"), (F.avg(stay) / 1000).alias("mean_seconds"))
+        .groupBy(F.col("previous.page").alias("from_page"), F.col("page").alias("to_page"))
+        .agg(F.count("*").alias("moves"), (F.avg(stay) / 1000).alias("mean_seconds"))
     )
 
 
 def share_moves(requests: DataFrame) -> DataFrame:
     """Each kind of move with its share of all moves away from its page."""
-    moves = count_moves(requests)
-    departures = moves.groupBy("src").agg(F.sum("weight").alias("departures"))
-    return lookup(moves, departures, ["src"]).select(
-        F.col("src").alias("from_page"),
-        F.col("dst").alias("to_page"),
-        F.col("weight").alias("moves"),
-        (F.col("weight") / F.col("departures")).alias("share"),
-        "mean_seconds",
+    moves = materialize(count_moves(requests))
+    departures = moves.groupBy("from_page").agg(F.sum("moves").alias("departures"))
+    share = (F.col("moves") / F.col("departures")).alias("share")
+    return lookup(moves, departures, ["from_page"]).select(
+        "from_page", "to_page", "moves", share, "mean_seconds"
     )
 
 
+def site_graph(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages ``(page, hits, node)`` and the moves ``(src, dst, weight)`` between their nodes.
+
+    Pages can be thousands of characters long, so iterations work on numbers instead.
+    """
+    counted = page_requests(requests).groupBy("page").agg(F.count("*").alias("hits"))
+    pages = materialize(counted.withColumn("node", F.monotonically_increasing_id()))
+    moves = count_moves(requests)
+    for page, node in (("from_page", "src"), ("to_page", "dst")):
+        moves = lookup(moves, pages.select("page", "node").toDF(page, node), [page])
+    return pages, materialize(moves.select("src", "dst", F.col("moves").alias("weight")))
+
+
 def score_pages(requests: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over the moves, weighted by how often each is made. The scores sum to 1."""
-    nodes = count_pages(requests).select(F.col("page").alias("node"))
-    scores = pagerank(nodes, count_moves(requests), QUERY_MARK, iterations, damping)
-    return scores.withColumnRenamed("node", "page")
+    return pagerank(*site_graph(requests), iterations, damping).select("page", "score")
 
 
 def measure_depth(requests: DataFrame, start: str = HOME_PAGE) -> DataFrame:
     """The fewest moves, by any visitors, from ``start`` to each page; null if there is no way."""
-    depths = distances(count_moves(requests), start).toDF("page", "depth")
-    return count_pages(requests).select("page").join(depths, "page", "left")
+    pages, moves = site_graph(requests)
+    reached = distances(moves, pages.where(F.col("page") == start))
+    return pages.join(reached, "node", "left").select("page", F.col("distance").alias("depth"))
 
 
-def chance_of_reaching(requests: DataFrame, goal: str = CHECKOUT_PAGE, moves: int = 10) -> DataFrame:
+def chance_of_reaching(
+    requests: DataFrame, goal: str = CHECKOUT_PAGE, max_moves: int = 10
+) -> DataFrame:
     """For each page, the chance of getting to ``goal`` within so many moves.
 
     A visitor makes each move as often as it was seen per hit of the page, and otherwise leaves.
     The chance flows backwards along the moves, from a goal that is never left.
     """
-    pages = count_pages(requests)
-    onward = count_moves(requests).where(F.col("src") != goal).withColumnRenamed("src", "page")
-    backwards = lookup(onward, pages, ["page"]).select("dst", "page", F.col("weight") / F.col("hits"))
-    at_goal = single_value(requests, goal, 1.0)
-    edges = backwards.union(at_goal.select("node", "node", "value")).toDF("src", "dst", "weight")
-    chances = Links(edges).spread(at_goal, moves).toDF("page", "probability")
-    return pages.join(chances, "page", "left").fillna({"probability": 0.0})
+    pages, moves = site_graph(requests)
+    is_goal = F.col("page") == goal
+    onward = lookup(moves, pages.where(~is_goal).withColumnRenamed("node", "src"), ["src"])
+    backwards = onward.select("dst", "src", F.col("weight") / F.col("hits"))
+    arrived = pages.where(is_goal).select("node", F.lit(1.0).alias("value"))
+    edges = backwards.union(arrived.select("node", "node", "value")).toDF("src", "dst", "weight")
+    return pages.join(Links(edges).spread(arrived, max_moves), "node", "left").select(
+        "page", "hits", F.zeroifnull("value").alias("probability")
+    )
 
 
 def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,14 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import instant
-from shopsignal.functions.fields import (
-    integer,
-    log_time,
-    log_time_parts,
-    split_fields,
-    text_field,
-    unquoted,
-)
+from shopsignal.functions.fields import integer, log_time, split_fields, trimmed, unquoted
 
 
 class MalformedLineError(ValueError):
@@ -58,10 +51,10 @@ def parse_behavior(lines: DataFrame) -> Parsed:
         "user_id": integer(_field(0)),
         "item_id": integer(_field(1)),
         "category_id": integer(_field(2), "int"),
-        "behavior": _field(3),
+        "behavior": trimmed(_field(3)),
         "event_time": integer(_field(4)),
     }
-    return _check(_split(lines, ",", 5), record, "bad_number", instant("event_time"))
+    return _parse(lines, ",", 5, record, "bad_number", instant("event_time"))
 
 
 def parse_logins(lines: DataFrame) -> Parsed:
@@ -72,17 +65,17 @@ def parse_logins(lines: DataFrame) -> Parsed:
         "event_type": unquoted(_field(2)),
         "event_time": integer(_field(3)),
     }
-    return _check(_split(lines, ",", 4), record, "bad_number", instant("event_time"))
+    return _parse(lines, ",", 4, record, "bad_number", instant("event_time"))
 
 
 def parse_orders(lines: DataFrame) -> Parsed:
     """``order,type,epoch_seconds``. Quotes are part of the type."""
     record = {
         "order_id": integer(_field(0)),
-        "event_type": _field(1),
+        "event_type": trimmed(_field(1)),
         "event_time": integer(_field(2)),
     }
-    return _check(_split(lines, ",", 3), record, "bad_number", instant("event_time"))
+    return _parse(lines, ",", 3, record, "bad_number", instant("event_time"))
 
 
 def parse_access(lines: DataFrame, zone: str = "UTC") -> Parsed:
@@ -90,15 +83,14 @@ def parse_access(lines: DataFrame, zone: str = "UTC") -> Parsed:
 
     The time is read in ``zone``; the offset on the line is ignored.
     """
-    rows = _computed_once(_split(lines, " ", 7), "_time", log_time_parts(_field(3)))
     record = {
-        "ip": _field(0),
-        "user_id": _field(1),
-        "event_time_ms": F.unix_millis(log_time(F.col("_time"), zone)),
-        "method": _field(5),
-        "url": _field(6),
+        "ip": trimmed(_field(0)),
+        "user_id": trimmed(_field(1)),
+        "event_time_ms": log_time(_field(3), zone) * 1000,
+        "method": trimmed(_field(5)),
+        "url": trimmed(_field(6)),
     }
-    return _check(rows, record, "bad_date", F.timestamp_millis("event_time_ms"))
+    return _parse(lines, " ", 7, record, "bad_date", F.timestamp_millis("event_time_ms"))
 
 
 PARSERS = {
@@ -117,29 +109,30 @@ def parse_feed(lines: DataFrame, feed: str, zone: str = "UTC") -> Parsed:
 
 
 def _field(position: int) -> Column:
-    return F.col(f"_field{position}")
-
-
-def _split(lines: DataFrame, separator: str, width: int) -> DataFrame:
-    fields = F.col("_fields")
-    trimmed = {f"_field{position}": text_field(fields, position) for position in range(width)}
-    rows = lines.withColumn("_fields", split_fields(F.col("line"), separator))
-    return rows.withColumns({**trimmed, "_short": F.size(fields) < width})
-
-
-def _check(rows: DataFrame, record: Mapping[str, Column], fault: str, timestamp: Column) -> Parsed:
-    origin = tuple(name for name in rows.columns if name != "line" and not name.startswith("_"))
+    return F.get("fields", position)
+
+
+def _parse(
+    lines: DataFrame,
+    separator: str,
+    width: int,
+    record: Mapping[str, Column],
+    fault: str,
+    timestamp: Column,
+) -> Parsed:
+    """A line needs ``width`` fields. ``fault`` is the reason if a value of its record is null."""
+    origin = tuple(lines.drop("line").columns)
     values = F.struct(*(value.alias(name) for name, value in record.items()))
-    unreadable = reduce(or_, (F.col("record")[name].isNull() for name in record))
+    unreadable = reduce(or_, (F.isnull(f"record.{name}") for name in record))
     reason = (
-        F.when(F.col("line").isNull() | (F.col("line") == ""), "empty")
-        .when(F.col("_short"), "too_few_fields")
+        F.when(F.isnull("line") | (F.col("line") == ""), "empty")
+        .when(F.size("fields") < width, "too_few_fields")
         .when(unreadable, fault)
     )
-    checked = _computed_once(rows, "record", values).withColumn("reason", reason)
-    return Parsed(checked.select(*origin, "line", "record", "reason"), origin, timestamp)
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. A filter on a plain projection would repeat the whole expression."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    # Exploding a single value keeps Spark from copying the whole parser into every later filter.
+    rows = (
+        lines.withColumn("fields", split_fields(F.col("line"), separator))
+        .withColumn("record", F.explode(F.array(values)))
+        .select(*origin, "line", "record", reason.alias("reason"))
+    )
+    return Parsed(rows, origin, timestamp)

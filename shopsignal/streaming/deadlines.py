@@ -35,7 +35,9 @@ def stream_deadline_verdicts(events: DataFrame, key: str, opens: Column, timeout
     """
     each_second = F.window("clock", "1 second")
     steps = steps_in_event_order(events, key, opens, F.lit(True), timeout, each_second)
-    blocks = steps.withColumn("block", floor_div("key", KEYS_PER_BLOCK)).groupBy("block")
+    # Rows reach Python cell by cell, so a step travels as one array.
+    step = F.array("clock", "seq", "key", "deadline").alias("step")
+    blocks = steps.select(floor_div("key", KEYS_PER_BLOCK).alias("block"), step).groupBy("block")
     schema = "key bigint, deadline bigint, closed boolean"
     return blocks.transformWithState(_Watches(), schema, "append", "eventTime")
 
@@ -48,9 +50,8 @@ class _Watches(StatefulProcessor):
         self.state = handle.getValueState("watches", "watches string, timer bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        steps = sorted(
-            (row.clock, row.seq, row.key, row.deadline) for row in rows if row.key is not None
-        )
+        is_end_marker = key[0] is None
+        steps = [] if is_end_marker else sorted(row["step"] for row in rows)
         return self._advance(steps, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:

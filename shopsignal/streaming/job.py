@@ -116,7 +116,8 @@ class StreamJob:
         markers = self._session.readStream.text(self._end_of_input.path).select(
             F.timestamp_seconds(F.col("value").cast("long")).alias("clock")
         )
-        timed = events.withColumn("clock", clock).unionByName(markers, allowMissingColumns=True)
+        timed = _nullable(events).withColumn("clock", clock)
+        timed = timed.unionByName(markers, allowMissingColumns=True)
         return timed.withWatermark("clock", f"{lateness} seconds")
 
     def append(self, name: str, rows: DataFrame, path: str | None = None) -> None:
@@ -151,12 +152,15 @@ class StreamJob:
 
     def start(self) -> "StreamJob":
         """Run as scheduled. A live job is left running in the background."""
+        holds_results = self._end_of_input.has()
+        # A micro-batch without input is only worth running if the watermark can release results.
+        self._session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", holds_results)
         if self.schedule.until == "stopped":
             interval = f"{self.schedule.interval} seconds"
             self._launch(self._landings + self._writers, processingTime=interval)
             return self
         self._catch_up(self._landings)
-        if self.schedule.until == "end" and self._end_of_input.has() and not self._has_ended:
+        if self.schedule.until == "end" and holds_results and not self._has_ended:
             if self.schedule.files_per_batch:
                 self._catch_up(self._writers)
             self._end_of_input.put("reached", "\n".join(map(str, END_OF_INPUT_SECONDS)))
@@ -263,6 +267,14 @@ def _streaming_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def _nullable(rows: DataFrame) -> DataFrame:
+    """Declare every column nullable, or the state's schema would change when markers arrive."""
+    for field in rows.schema:
+        if not field.nullable:
+            rows = rows.withColumn(field.name, F.explode_outer(F.array(field.name)))
+    return rows
+
+
 @contextmanager
 def _cached_in(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
     """A micro-batch in the caller's session. Its own has adaptive execution and skew joins off."""
