@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import DAY, utc_day
+from shopsignal.functions.epoch import utc_day
 from shopsignal.operators.sketches import (
     BLOOM_FILTER,
     bloom_filter,
@@ -12,14 +12,14 @@ from shopsignal.operators.sketches import (
     might_contain,
 )
 from shopsignal.operators.windows import Sliding, each_window
-from shopsignal.plans.items import ITEM_WINDOWS, views
+from shopsignal.plans.items import ITEM_WINDOWS, is_view
 from shopsignal.plans.shoppers import did
 from shopsignal.session import scratch_folder
 from shopsignal.sources.catalog import ACCESS_EVENTS, BEHAVIOR_EVENTS, LATENESS, table_path
 from shopsignal.sources.feeds import parse_access
 from shopsignal.sources.lines import StoredFormat, read_lines
 from shopsignal.sources.outputs import KeyedTable, Table
-from shopsignal.streaming.event_time import clock, closed_spans
+from shopsignal.streaming.event_time import BACKFILL, clock, closed_spans
 from shopsignal.streaming.job import Schedule, StreamJob
 
 WINDOW_VISITORS = "window_end bigint, page_views bigint, approx_visitors bigint"
@@ -46,17 +46,22 @@ def run_window_visitors(
     visitors = job.table("visitors", WINDOW_VISITORS)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
-        totals = F.sum("views").alias("page_views"), distinct_estimate("users").alias("approx_visitors")
-        visitors.append(each_window(closed).groupBy(windows.end_ms()).agg(*totals), batch_id)
+        per_window = each_window(closed).groupBy(windows.end_ms())
+        totals = per_window.agg(
+            F.sum("views").alias("page_views"), distinct_estimate("users").alias("approx_visitors")
+        )
+        visitors.append(totals, batch_id)
 
-    spanned = windows.spanned(views(job.read_table(source, BEHAVIOR_EVENTS)), "event_time")
-    timed = job.with_watermark(spanned, clock("event_time"), lateness)
+    spanned = windows.spanned(job.read_table(source, BEHAVIOR_EVENTS), "event_time")
+    timed = job.with_watermark(spanned, clock("event_time"), lateness, keep=is_view())
     measures = F.count("*").alias("views"), distinct_sketch("user_id").alias("users")
     job.each_batch("visitors", closed_spans(timed, windows, publish_every, [], *measures), publish)
     return job.start()
 
 
-def run_category_reach(spark: SparkSession, source: str, output: str, *, days: int = 7) -> DataFrame:
+def run_category_reach(
+    spark: SparkSession, source: str, output: str, *, days: int = 7
+) -> DataFrame:
     """Store ``summaries`` of each category's daily viewers; estimate its reach from all stored.
 
     ``source`` is a table of typed behaviour events for whole days. Their summaries are replaced and
@@ -120,7 +125,7 @@ def run_returning_visitors(
 def approx_window_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct viewers per sliding hour, from the stream of behaviour events."""
     source, output = table_path(data_dir, "behavior_events"), scratch_folder(spark, "visitors")
-    return run_window_visitors(spark, source, output, publish_every=DAY).read("visitors")
+    return run_window_visitors(spark, source, output, **BACKFILL).read("visitors")
 
 
 def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:

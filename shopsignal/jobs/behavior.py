@@ -10,7 +10,7 @@ from shopsignal.sources.catalog import BEHAVIOR_EVENTS, table_path
 from shopsignal.sources.feeds import parse_behavior
 from shopsignal.sources.lines import StoredFormat, fingerprint, read_lines
 from shopsignal.sources.outputs import DeliveryTable, Table
-from shopsignal.streaming.event_time import clock
+from shopsignal.streaming.event_time import FOREVER, clock
 from shopsignal.streaming.job import Schedule, StreamJob
 from shopsignal.streaming.repeats import first_seen
 
@@ -45,8 +45,7 @@ def run_archive_merge(
     quarantine.add(parsed.rejected, fingerprint(lines))
 
     this_batch = archive.next_batch()
-    missing = _missing_records(parsed.accepted, archive.read())
-    archive.append(missing.hint("rebalance", "day"), this_batch)
+    archive.append(_missing_records(parsed.accepted, archive.read()), this_batch)
 
     inserted = F.col("batch") == this_batch
     return (
@@ -76,7 +75,8 @@ def run_deduplication(
     """
     job = StreamJob(spark, output, schedule)
     events = job.read_table(source, BEHAVIOR_EVENTS).dropna(subset="event_time")
-    timed = events.withColumn("clock", clock("event_time")).withWatermark("clock", f"{lateness} seconds")
+    timed = events.withColumn("clock", clock("event_time"))
+    timed = timed.withWatermark("clock", f"{lateness} seconds")
     distinct = first_seen(timed, [*RECORD, "clock"]).drop("clock")
     job.each_batch("records", distinct, job.table("records", distinct.schema).append, mode="update")
     return job.start()
@@ -120,15 +120,16 @@ def _missing_records(delivered: DataFrame, archived: DataFrame) -> DataFrame:
 
 def merge_behavior_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what merging the behaviour lines into the archive adds to it."""
-    history, source = table_path(data_dir, "behavior_events"), table_path(data_dir, "behavior_lines")
+    history = table_path(data_dir, "behavior_events")
+    source = table_path(data_dir, "behavior_lines")
     output = scratch_folder(spark, "archive")
     return run_archive_merge(spark, history, source, output, source_format="table")
 
 
 def stream_dedup_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of behaviour events with resent records removed."""
-    source = table_path(data_dir, "behavior_events")
-    return run_deduplication(spark, source, scratch_folder(spark, "records")).read("records")
+    source, output = table_path(data_dir, "behavior_events"), scratch_folder(spark, "records")
+    return run_deduplication(spark, source, output, lateness=FOREVER).read("records")
 
 
 def stream_item_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ MERGE_BEHAVIOR_ARCHIVE = f"""
     WHERE event_time IS NOT NULL
     GROUP BY day"""
 
-STREAM_DEDUP_BEHAVIOR = f"SELECT DISTINCT {_RECORD} FROM behavior_events WHERE event_time IS NOT NULL"
+STREAM_DEDUP_BEHAVIOR = f"""
+    SELECT DISTINCT {_RECORD} FROM behavior_events WHERE event_time IS NOT NULL"""
 
 STREAM_ITEM_STATS_UPSERT = """
     SELECT item_id,

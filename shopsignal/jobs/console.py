@@ -1,7 +1,6 @@
 """Watching a job's results go by."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.session import scratch_folder
 from shopsignal.streaming.job import Schedule, StreamJob
@@ -17,10 +16,18 @@ def run_print(
 ) -> StreamJob:
     """Print what a job writes to one of its outputs, up to so many ``rows`` at a time.
 
-    Each row starts with the ``label``, by default the name of the output's folder.
+    Each row starts with the ``label``, by default the name of the output's folder. The output must
+    have been written to at least once.
     """
+    label = label or source.rstrip("/").rpartition("/")[2]
+
+    def show(batch: DataFrame, _batch_id: int) -> None:
+        for row in batch.orderBy(*batch.columns).take(rows):
+            print(f"{label}>", *row, flush=True)
+        if (omitted := batch.count() - rows) > 0:
+            print(f"{label}> ... and {omitted} more", flush=True)
+
     job = StreamJob(spark, scratch_folder(spark, "print"), schedule)
-    written = job.read_table(source, spark.read.parquet(source).schema.toDDL()).drop("batch")
-    labelled = written.select(F.lit(label or source.rstrip("/").rpartition("/")[2]).alias("label"), "*")
-    job.write("console", labelled.writeStream.format("console").options(numRows=rows, truncate=False))
+    written = job.read_table(source, spark.read.parquet(source).schema.toDDL())
+    job.each_batch("console", written.drop("batch"), show)
     return job.start()

@@ -65,7 +65,9 @@ def validate(feeds: Mapping[Feed, DataFrame], output: str) -> DataFrame:
     quarantine = Table(spark, f"{output}/quarantine", malformed.schema)
     quarantine.replace(malformed)
 
-    totals = labelled({feed: lines.agg(F.count("*").alias("lines")) for feed, lines in feeds.items()})
+    totals = labelled(
+        {feed: lines.agg(F.count("*").alias("lines")) for feed, lines in feeds.items()}
+    )
     rejected = F.zeroifnull("count")
     counts = totals.join(quarantine.read().groupBy("feed").count(), "feed", "left").select(
         "feed", (F.col("lines") - rejected).alias("accepted"), rejected.alias("rejected")
@@ -76,7 +78,8 @@ def validate(feeds: Mapping[Feed, DataFrame], output: str) -> DataFrame:
 
 def run_validation(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Check the four line tables in a folder; write ``quarantine`` and ``counts``."""
-    return validate({feed: read_table(spark, data_dir, f"{feed}_lines") for feed in PARSERS}, output)
+    feeds = {feed: read_table(spark, data_dir, f"{feed}_lines") for feed in PARSERS}
+    return validate(feeds, output)
 
 
 def _add_missing(rows: DataFrame, path: str, lines: DataFrame) -> Table:
@@ -84,7 +87,8 @@ def _add_missing(rows: DataFrame, path: str, lines: DataFrame) -> Table:
     if table.batches():
         # New lines mostly come after all stored ones, and then the range skips every stored file.
         lowest, highest = lines.agg(F.min("seq"), F.max("seq")).first()
-        rows = rows.join(table.read().where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+        stored = table.read().where(F.col("seq").between(lowest, highest))
+        rows = rows.join(stored, "seq", "left_anti")
     table.append(rows)
     return table
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import DAY
 from shopsignal.functions.reports import ITEM_REPORT, URL_REPORT, render_reports
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.windows import Sliding, each_window, top_per_window
-from shopsignal.plans.items import ITEM_WINDOWS, TOP_ITEMS, rank_items, view_spans, views
+from shopsignal.plans.items import ITEM_WINDOWS, TOP_ITEMS, is_view, rank_items, view_spans
 from shopsignal.plans.urls import TOP_URLS, URL_WINDOWS, hits
 from shopsignal.session import materialize, scratch_folder
 from shopsignal.sources.catalog import BEHAVIOR_EVENTS, LATENESS, table_path
@@ -15,7 +14,7 @@ from shopsignal.sources.feeds import parse_access, parse_behavior
 from shopsignal.sources.lines import LineFormat, StoredFormat, fingerprint, read_lines
 from shopsignal.sources.outputs import DeliveryTable, KeyedTable, Table
 from shopsignal.sources.topic import BEHAVIOR_TOPIC, StartingPosition, is_broker, message_lines
-from shopsignal.streaming.event_time import clock, closed_spans
+from shopsignal.streaming.event_time import BACKFILL, clock, closed_spans
 from shopsignal.streaming.job import Schedule, StreamJob
 from shopsignal.streaming.repeats import first_deliveries
 
@@ -73,8 +72,8 @@ def run_hot_items_from_topic(
     # Spark reads a broker exactly once. Stored messages can repeat and are told apart by place.
     place = [] if is_broker(source) else ["partition_id", "msg_offset"]
     count = F.max(F.lit(1).cast("long")) if place else F.count("*")
-    spanned = windows.spanned(views(parsed.accepted), "event_time")
-    timed = job.with_watermark(spanned, clock("event_time"), lateness)
+    spanned = windows.spanned(parsed.accepted, "event_time")
+    timed = job.with_watermark(spanned, clock("event_time"), lateness, keep=is_view())
     spans = closed_spans(timed, windows, publish_every, ["item_id", *place], count.alias("cnt"))
     ranking = job.table("ranking", ITEM_RANKING)
 
@@ -149,7 +148,8 @@ def run_hot_items_refresh(
 
     lines = read_lines(spark, source, source_format)
     parsed, delivery = parse_behavior(lines), fingerprint(lines)
-    DeliveryTable(spark, f"{output}/quarantine", parsed.rejected.schema).add(parsed.rejected, delivery)
+    quarantine = DeliveryTable(spark, f"{output}/quarantine", parsed.rejected.schema)
+    quarantine.add(parsed.rejected, delivery)
     delivered = counts.add(view_spans(parsed.accepted, windows), delivery)
 
     reranked = _rerank(counts.read(), delivered, windows, n)
@@ -157,7 +157,8 @@ def run_hot_items_refresh(
     if not changes.isEmpty():
         leaderboard.upsert(changes)
     kinds = changes.select(*leaderboard.keys, "change_kind")
-    return leaderboard.read().join(kinds, leaderboard.keys, "left").fillna({"change_kind": "unchanged"})
+    annotated = leaderboard.read().join(kinds, leaderboard.keys, "left")
+    return annotated.fillna({"change_kind": "unchanged"})
 
 
 def _rerank(spans: DataFrame, delivered: DataFrame, windows: Sliding, n: int) -> DataFrame:
@@ -186,19 +187,20 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_items_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item leaderboard of the whole behaviour topic, consumed as a stream."""
     source, output = table_path(data_dir, "behavior_topic"), scratch_folder(spark, "hot-items")
-    job = run_hot_items_from_topic(spark, source, output, start="earliest", publish_every=DAY)
+    job = run_hot_items_from_topic(spark, source, output, start="earliest", **BACKFILL)
     return job.read("ranking")
 
 
 def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports of the five most requested URLs of the last ten minutes, from the web-log stream."""
     source, output = table_path(data_dir, "access_lines"), scratch_folder(spark, "hot-urls")
-    job = run_hot_urls(spark, source, output, source_format="table", publish_every=DAY)
+    job = run_hot_urls(spark, source, output, source_format="table", **BACKFILL)
     return job.read("reports")
 
 
 def refresh_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's item leaderboard after the behaviour lines have been delivered to it."""
-    history, source = table_path(data_dir, "behavior_events"), table_path(data_dir, "behavior_lines")
+    history = table_path(data_dir, "behavior_events")
+    source = table_path(data_dir, "behavior_lines")
     output = scratch_folder(spark, "refresh")
     return run_hot_items_refresh(spark, history, source, output, source_format="table")

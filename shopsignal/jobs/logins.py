@@ -1,9 +1,9 @@
 """Live alerts on the login feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import DAY, HOUR, MINUTE
+from shopsignal.functions.epoch import HOUR, MINUTE
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.sequences import trailing_totals
 from shopsignal.plans.logins import (
@@ -21,7 +21,7 @@ from shopsignal.session import scratch_folder
 from shopsignal.sources.catalog import BEHAVIOR_EVENTS, LATENESS, LOGIN_EVENTS, table_path
 from shopsignal.sources.feeds import parse_logins
 from shopsignal.sources.lines import LineFormat
-from shopsignal.streaming.event_time import Slices, clock, is_end_marker
+from shopsignal.streaming.event_time import BACKFILL, Slices, clock, is_end_marker
 from shopsignal.streaming.job import Schedule, StreamJob
 from shopsignal.streaming.repeats import first_seen
 
@@ -92,7 +92,7 @@ def run_failure_pairs(
         pairs = detect_pairs(closed.where(~is_end_marker()), within, USER_IN_SLICE)
         warnings.append(pairs.where(slices.publishes("last_fail_time")), batch_id)
 
-    timed = job.with_watermark(_bare(logins), clock("event_time"), lateness)
+    timed = job.with_watermark(_bare(logins), clock("event_time"), lateness, drop_late=True)
     job.each_batch("warning", slices.hold(timed), alert)
     return job.start()
 
@@ -120,7 +120,7 @@ def run_failure_bursts(
         warnings.append(bursts.where(slices.publishes("fired_at")), batch_id)
 
     tried = _bare(_read_logins(job, source, source_format))
-    timed = job.with_watermark(tried, clock("event_time"), lateness)
+    timed = job.with_watermark(tried, clock("event_time"), lateness, drop_late=True)
     job.each_batch("warning", slices.hold(timed), alert)
     return job.start()
 
@@ -179,25 +179,22 @@ def run_risky_purchases(
     slices = Slices(reach=span, every=publish_every)
 
     def flag(closed: DataFrame, batch_id: int) -> None:
-        due = closed.where(~F.col("failed") & slices.publishes("event_time"))
-        counted = trailing_totals(
-            due, closed.where("failed"), USER_IN_SLICE, "event_time", span, weight="copies"
-        )
+        due = closed.where(F.isnotnull("seq") & slices.publishes("event_time"))
+        failed = closed.where(F.isnull("seq") & ~is_end_marker())
+        counted = trailing_totals(due, failed, USER_IN_SLICE, "event_time", span, weight="copies")
         names = {"event_time": "buy_time", "recent": "failures", "latest": "last_fail_time"}
         flagged.append(counted.where(F.col("recent") > 0).withColumnsRenamed(names), batch_id)
 
-    purchases = (
-        job.read_table(behavior_source, BEHAVIOR_EVENTS)
-        .where(did("buy"))
-        .dropna(subset=["user_id", "event_time"])
-        .select("seq", "user_id", "item_id", "event_time", F.lit(False).alias("failed"))
-    )
-    failures = attempts(job.read_table(login_source, LOGIN_EVENTS)).where("failed")
-    purchases, failures = (
-        job.with_watermark(events, clock("event_time"), lateness)
-        for events in (purchases, failures.select("user_id", "event_time", "failed"))
+    def stream(source: str, schema: str, keep: Column) -> DataFrame:
+        events = job.read_table(source, schema).dropna(subset=["user_id", "event_time"])
+        return job.with_watermark(events, clock("event_time"), lateness, keep)
+
+    purchases = stream(behavior_source, BEHAVIOR_EVENTS, did("buy"))
+    failures = stream(login_source, LOGIN_EVENTS, F.col("event_type") == "fail")
+    # Failures go without their seq, so that those of one second are held as one row.
+    both = purchases.select("clock", "user_id", "event_time", "seq", "item_id").unionByName(
+        failures.select("clock", "user_id", "event_time"), allowMissingColumns=True
     )
-    both = purchases.unionByName(failures, allowMissingColumns=True)
     job.each_batch("flagged", slices.hold(both), flag)
     return job.start()
 
@@ -222,14 +219,14 @@ def consecutive_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on two failures under ten seconds apart, from the stream of login lines."""
     source, output = table_path(data_dir, "login_lines"), scratch_folder(spark, "pairs")
-    job = run_failure_pairs(spark, source, output, source_format="table", publish_every=HOUR)
+    job = run_failure_pairs(spark, source, output, source_format="table", **BACKFILL)
     return job.read("warning")
 
 
 def failure_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that count the failures at each two-second timer, from the stream of login lines."""
     source, output = table_path(data_dir, "login_lines"), scratch_folder(spark, "bursts")
-    job = run_failure_bursts(spark, source, output, source_format="table", publish_every=HOUR)
+    job = run_failure_bursts(spark, source, output, source_format="table", **BACKFILL)
     return job.read("warning")
 
 
@@ -244,5 +241,5 @@ def stream_new_ip_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risky_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases within an hour after failed logins, from the behaviour and login streams."""
     sources = table_path(data_dir, "behavior_events"), table_path(data_dir, "login_events")
-    job = run_risky_purchases(spark, *sources, scratch_folder(spark, "risky"), publish_every=DAY)
+    job = run_risky_purchases(spark, *sources, scratch_folder(spark, "risky"), **BACKFILL)
     return job.read("flagged")

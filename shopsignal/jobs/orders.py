@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import DAY, MINUTE, plus
+from shopsignal.functions.epoch import MINUTE, plus
 from shopsignal.plans.orders import (
     PAYMENT_TIMEOUT,
-    creates_and_pays,
     describe_verdicts,
+    identified,
     is_create,
     is_pay,
     ledger_status,
@@ -19,7 +19,7 @@ from shopsignal.sources.catalog import LATENESS, ORDER_EVENTS, table_path
 from shopsignal.sources.feeds import parse_orders
 from shopsignal.sources.lines import LineFormat
 from shopsignal.streaming.deadlines import stream_deadline_verdicts
-from shopsignal.streaming.event_time import Slices, clock
+from shopsignal.streaming.event_time import BACKFILL, FOREVER, Slices, clock
 from shopsignal.streaming.job import Schedule, StreamJob
 
 RESULTS = "order_id bigint, create_time bigint, status string, result_msg string"
@@ -61,8 +61,8 @@ def run_order_outcomes(
         finally:
             decided.unpersist()
 
-    events = creates_and_pays(job.read_table(source, ORDER_EVENTS))
-    timed = job.with_watermark(events, clock("event_time"), lateness)
+    # A payment that missed the slice it was due in must not pass for paid in later ones.
+    timed = _creates_and_pays(job, job.read_table(source, ORDER_EVENTS), lateness, drop_late=True)
     job.each_batch("outcomes", slices.hold(timed), sort_out)
     return job.start()
 
@@ -79,8 +79,7 @@ def run_order_deadlines(
 ) -> StreamJob:
     """Write to ``verdicts``, at each order's deadline, whether it has been paid by then."""
     job = StreamJob(spark, output, schedule)
-    events = creates_and_pays(_read_orders(job, source, source_format))
-    timed = job.with_watermark(events, clock("event_time"), lateness)
+    timed = _creates_and_pays(job, _read_orders(job, source, source_format), lateness)
     verdicts = stream_deadline_verdicts(timed, "order_id", is_create(), timeout)
     job.append("verdicts", describe_verdicts(verdicts, timeout))
     return job.start()
@@ -115,10 +114,10 @@ def run_pay_match(
             )
         )
         wait = F.try_subtract("pay_time", "create_time")
-        matches.upsert(totals.withColumns({"wait_seconds": wait, "status": ledger_status(timeout)}), batch_id)
+        matched = totals.withColumns({"wait_seconds": wait, "status": ledger_status(timeout)})
+        matches.upsert(matched, batch_id)
 
-    events = creates_and_pays(_read_orders(job, source, source_format))
-    timed = job.with_watermark(events, clock("event_time"), lateness)
+    timed = _creates_and_pays(job, _read_orders(job, source, source_format), lateness)
     spells = timed.groupBy("order_id", F.session_window("clock", f"{timeout} seconds"))
     job.each_batch("matches", spells.agg(*ledger_totals()).drop("session_window"), settle)
     return job.start()
@@ -177,6 +176,13 @@ def _merge_statuses(statuses: DataFrame, timeout: int) -> DataFrame:
     )
 
 
+def _creates_and_pays(
+    job: StreamJob, events: DataFrame, lateness: int, drop_late: bool = False
+) -> DataFrame:
+    keep = is_create() | is_pay()
+    return job.with_watermark(identified(events), clock("event_time"), lateness, keep, drop_late)
+
+
 def _read_orders(job: StreamJob, source: str, source_format: LineFormat) -> DataFrame:
     parsed = parse_orders(job.read_lines(source, source_format))
     job.append("quarantine", parsed.rejected)
@@ -186,20 +192,22 @@ def _read_orders(job: StreamJob, source: str, source_format: LineFormat) -> Data
 def order_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paid and the timed-out creations together, from the stream of order events."""
     source, output = table_path(data_dir, "order_events"), scratch_folder(spark, "outcomes")
-    job = run_order_outcomes(spark, source, output, publish_every=DAY)
+    job = run_order_outcomes(spark, source, output, **BACKFILL)
     return job.read("paid").unionByName(job.read("timeout"))
 
 
 def order_deadlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict at each ten-minute deadline, from the stream of order lines."""
     source, output = table_path(data_dir, "order_lines"), scratch_folder(spark, "deadlines")
-    return run_order_deadlines(spark, source, output, source_format="table").read("verdicts")
+    job = run_order_deadlines(spark, source, output, source_format="table", lateness=FOREVER)
+    return job.read("verdicts")
 
 
 def order_pay_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's creation matched with its payment, from the stream of order lines."""
     source, output = table_path(data_dir, "order_lines"), scratch_folder(spark, "matches")
-    return run_pay_match(spark, source, output, source_format="table").read("matches")
+    job = run_pay_match(spark, source, output, source_format="table", lateness=FOREVER)
+    return job.read("matches")
 
 
 def stream_order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,10 @@ def summarise_days(
         .groupBy(day, viewed_item)
         .agg(F.count_if(did("pv")).alias("count"))
         .groupBy("day")
-        .agg(F.sum("count").alias("page_views"), most_frequent("item_id", "count").alias("top_item_id")),
+        .agg(
+            F.sum("count").alias("page_views"),
+            most_frequent("item_id", "count").alias("top_item_id"),
+        ),
         hits(requests)
         .groupBy(day, "url")
         .count()

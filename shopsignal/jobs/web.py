@@ -3,14 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import DAY, FIRST_SECOND, MINUTE, elapsed, plus, to_seconds
+from shopsignal.functions.epoch import FIRST_SECOND, MINUTE, elapsed, plus, to_seconds
 from shopsignal.operators.sequences import trailing_totals
 from shopsignal.operators.timeline import Timeline, nearest
 from shopsignal.plans.navigation import VISIT_GAP
 from shopsignal.plans.urls import hits
 from shopsignal.session import scratch_folder
 from shopsignal.sources.catalog import ACCESS_EVENTS, LATENESS, table_path
-from shopsignal.streaming.event_time import LAST_TICK, Slices, clock, is_end_marker
+from shopsignal.streaming.event_time import (
+    BACKFILL,
+    FOREVER,
+    LAST_TICK,
+    Slices,
+    clock,
+    is_end_marker,
+)
 from shopsignal.streaming.job import Schedule, StreamJob
 
 SILENCE_ALERTS = "url string, last_hit_ms bigint, alert_ms bigint, recent_hits bigint"
@@ -33,8 +40,8 @@ def run_visits(
     """
     job = StreamJob(spark, output, schedule)
     requests = hits(job.read_table(source, ACCESS_EVENTS)).dropna(subset="ip")
-    limit = (LAST_TICK - FIRST_SECOND) * 1000
-    since_earliest = F.greatest(F.least(plus("event_time_ms", -earliest * 1000), F.lit(limit)), F.lit(-limit))
+    limit = F.lit(LAST_TICK * 1000)
+    since_earliest = F.greatest(F.least(plus("event_time_ms", -earliest * 1000), limit), -limit)
     timed = job.with_watermark(requests, F.timestamp_millis(since_earliest), lateness)
     request = F.struct("event_time_ms", "seq", "url")
     visits = timed.groupBy("ip", F.session_window("clock", f"{gap} seconds")).agg(
@@ -83,7 +90,8 @@ def run_url_silence(
             last_hits = last_hits.where(F.col("alert_ms") < newest_hit)
         counted = trailing_totals(last_hits, seen, keys, time, quiet_ms, weight="copies")
         names = {time: "last_hit_ms", "recent": "recent_hits"}
-        alerts.append(counted.where(F.col("recent") >= min_hits).withColumnsRenamed(names), batch_id)
+        silenced = counted.where(F.col("recent") >= min_hits)
+        alerts.append(silenced.withColumnsRenamed(names), batch_id)
 
     requests = hits(job.read_table(source, ACCESS_EVENTS)).select("url", time)
     timed = job.with_watermark(requests, clock(to_seconds(time)), lateness)
@@ -94,10 +102,10 @@ def run_url_silence(
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client address's visits, from the stream of web requests."""
     source, output = table_path(data_dir, "access_events"), scratch_folder(spark, "visits")
-    return run_visits(spark, source, output, earliest=FIRST_SECOND).read("visits")
+    return run_visits(spark, source, output, lateness=FOREVER, earliest=FIRST_SECOND).read("visits")
 
 
 def stream_url_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busy URLs that got no request for ten minutes, from the stream of web requests."""
     source, output = table_path(data_dir, "access_events"), scratch_folder(spark, "silence")
-    return run_url_silence(spark, source, output, publish_every=DAY).read("alerts")
+    return run_url_silence(spark, source, output, **BACKFILL).read("alerts")

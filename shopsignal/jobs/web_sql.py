@@ -31,4 +31,5 @@ STREAM_URL_SILENCE = f"""
     QUALIFY recent_hits >= 5
         AND max(event_time_ms) OVER () > alert_ms
         AND 0 = count(*) OVER (
-            PARTITION BY url ORDER BY event_time_ms RANGE BETWEEN 1 FOLLOWING AND 600000 FOLLOWING)"""
+            PARTITION BY url ORDER BY event_time_ms
+            RANGE BETWEEN 1 FOLLOWING AND 600000 FOLLOWING)"""

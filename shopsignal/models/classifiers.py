@@ -48,7 +48,9 @@ def score_carts(events: DataFrame) -> DataFrame:
     return with_probability(carts, features, ["seq", *USER_AND_ITEM])
 
 
-def score_open_orders(events: DataFrame, after: int = MINUTE, timeout: int = PAYMENT_TIMEOUT) -> DataFrame:
+def score_open_orders(
+    events: DataFrame, after: int = MINUTE, timeout: int = PAYMENT_TIMEOUT
+) -> DataFrame:
     """For every order still unpaid ``after`` its first creation, the chance that it times out.
 
     The features are what else happened to the order by then, and the time of day.
@@ -87,11 +89,14 @@ def score_accounts(logins: DataFrame, reviews: DataFrame) -> DataFrame:
     The features are how many of its logins failed, how fast, and from what kind of address.
     """
     tried = logins.dropna(subset="user_id")
-    pause = F.when(F.col("failed") & F.col("previous.failed"), elapsed("previous.event_time", "event_time"))
+    fails_again = F.col("failed") & F.col("previous.failed")
+    pause = F.when(fails_again, elapsed("previous.event_time", "event_time"))
     pace = (
         with_previous(attempts(logins), USER, EVENT_ORDER, ["failed", "event_time"])
         .groupBy("user_id")
-        .agg(F.count_if(pause <= 2).alias("instant"), F.count_if(pause < PAIR_WITHIN).alias("quick"))
+        .agg(
+            F.count_if(pause <= 2).alias("instant"), F.count_if(pause < PAIR_WITHIN).alias("quick")
+        )
     )
     verdicts = reviews.where(F.col("attacked").isin(0, 1)).withColumnRenamed("attacked", "label")
     origins = _failure_origins(tried)
@@ -113,7 +118,9 @@ def _behavior_before_carts(events: DataFrame, key: str, behaviors: Sequence[str]
         .withColumn("counts", F.explode(F.array(F.lit(False), F.lit(True))))
         .where(F.col("counts") | did("cart"))
     )
-    totals = {f"{key}_{name}": total((F.col("counts") & did(name)).cast("int")) for name in behaviors}
+    totals = {
+        f"{key}_{name}": total((F.col("counts") & did(name)).cast("int")) for name in behaviors
+    }
     line = Timeline.of(moments, [key], ["event_time", "counts", "seq"])
     return line.before(**totals).rows.where(~F.col("counts")).select("seq", *totals)
 

@@ -2,7 +2,7 @@
 
 A browser fetches static files, and a person reads before clicking on, returns to pages and now and
 then submits a form. An address is scored by how strongly it lacks these habits, measured against
-the typical address. Volume alone counts for nothing, so a gateway with many people behind it passes.
+the typical address. Volume alone counts for nothing, so a gateway for many people passes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,7 +52,8 @@ def without_crawlers(requests: DataFrame, scores: DataFrame) -> DataFrame:
 
 def _profiles(requests: DataFrame) -> DataFrame:
     page_time = F.when(~is_static(), F.col("event_time_ms"))
-    line = Timeline.of(requests, ["ip"], ["event_time_ms", "seq"]).before(last_page=highest(page_time))
+    line = Timeline.of(requests, ["ip"], ["event_time_ms", "seq"])
+    line = line.before(last_page=highest(page_time))
     hurried = elapsed("last_page", page_time) < READING_TIME_MS
     count = F.count("*")
     return line.rows.groupBy("ip").agg(

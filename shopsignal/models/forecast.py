@@ -58,12 +58,13 @@ def forecast_views(views: DataFrame, day: int) -> DataFrame:
         F.col("weight") + RHYTHM_EVIDENCE
     )
     expected = shop_level * F.col("weight") / shop_weight * rhythm
+    hour_end = F.try_add(F.lit(day * DAY).cast("long"), (F.col("hour") + 1) * HOUR)
     return (
         categories.dropna(subset="weight")
         .select("*", F.posexplode(F.lit(shop_rhythm)).alias("hour", "shop_share"))
         .select(
             "category_id",
-            to_millis(F.try_add(F.lit(day * DAY).cast("long"), (F.col("hour") + 1) * HOUR)).alias("window_end"),
+            to_millis(hour_end).alias("window_end"),
             this_hour("actuals").alias("actual"),
             this_hour("previous").alias("previous_day"),
             _poisson_median(expected).alias("forecast"),
@@ -77,11 +78,12 @@ def _faded(memory: float) -> Column:
 
 def _shop_pattern(past: DataFrame) -> tuple[float, float, list[float]]:
     """The shop's views per day, the total weight of its views, and each hour's share of that."""
-    hours = past.groupBy("hour").agg(
+    per_hour = past.groupBy("hour").agg(
         F.sum(_faded(LEVEL_MEMORY)).alias("recent"),
         F.sum(_faded(SHARE_MEMORY)).alias("weight"),
         F.max("age").alias("days"),
-    ).collect()
+    )
+    hours = per_hour.collect()
     days = max((hour.days for hour in hours), default=1)
     level = sum(hour.recent for hour in hours) * (1 - LEVEL_MEMORY) / (1 - LEVEL_MEMORY**days)
     weights = {hour.hour: hour.weight for hour in hours}

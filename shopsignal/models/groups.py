@@ -17,7 +17,7 @@ from shopsignal.sources.catalog import read_table
 
 
 def segment_shoppers(events: DataFrame, segments: int = 4) -> DataFrame:
-    """Cluster users with k-means by the shares of their events that are of each kind, or at night."""
+    """Cluster users with k-means, by the shares of their events of each kind and at night."""
     traits = {
         "fav_share": did("fav"),
         "cart_share": did("cart"),
@@ -35,7 +35,9 @@ def segment_shoppers(events: DataFrame, segments: int = 4) -> DataFrame:
     points = materialize(users.groupBy(*traits).count()).select(point, "count")
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=0, maxIter=60, initSteps=3)
+    learner = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", seed=0, maxIter=60, initSteps=3
+    )
     return learner.fit(points).transform(users.select("*", point)).drop("features")
 
 
@@ -46,7 +48,9 @@ def group_items(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     community is named after its lowest item; an item without ties is one by itself.
     """
     viewed = views(events)
-    steps = with_previous(viewed.dropna(subset="user_id"), ["user_id"], EVENT_ORDER, ["item_id", "event_time"])
+    steps = with_previous(
+        viewed.dropna(subset="user_id"), ["user_id"], EVENT_ORDER, ["item_id", "event_time"]
+    )
     item, before = F.col("item_id"), F.col("previous.item_id")
     ties = (
         steps.where((item != before) & (elapsed("previous.event_time", "event_time") <= gap))

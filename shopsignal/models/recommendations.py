@@ -27,7 +27,7 @@ PLACES_PER_ROW = 1_000
 
 
 def recommend(events: DataFrame, n: int = 10) -> DataFrame:
-    """``(user_id, rank, item_id, score)``: each user's ``n`` best unseen items, or all there are."""
+    """``(user_id, rank, item_id, score)``: each user's ``n`` best unseen items, or all left."""
     seen = materialize(
         events.groupBy(*USER_AND_ITEM).agg(F.max("category_id").cast("long").alias("category"))
     )

@@ -15,7 +15,7 @@ NIGHT_ENDS_AT_HOUR = 6
 
 
 def last_day(events: DataFrame) -> int:
-    """The number since the epoch of the last UTC day with an event, which is held out for testing."""
+    """The last UTC day with an event, in days since the epoch. It is held out for testing."""
     return events.agg(F.max(floor_div("event_time", DAY))).first()[0] or 0
 
 
@@ -29,7 +29,9 @@ def time_of_day_features(seconds: str) -> list[Column]:
     return [at_night(seconds), *waves]
 
 
-def with_probability(examples: DataFrame, features: Sequence[Column], keep: Sequence[str]) -> DataFrame:
+def with_probability(
+    examples: DataFrame, features: Sequence[Column], keep: Sequence[str]
+) -> DataFrame:
     """Fit a logistic regression and give every example the ``probability`` that its label is 1.
 
     It learns only from examples that have a ``label`` and are not ``held_out``. If those are all
@@ -43,7 +45,9 @@ def with_probability(examples: DataFrame, features: Sequence[Column], keep: Sequ
     if 0 < positives < count:
         learner = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=50)
         model = learner.fit(training.select("label", array_to_vector("features").alias("features")))
-        terms = (F.col("features")[i] * float(c) for i, c in enumerate(model.coefficients.toArray()))
+        terms = (
+            F.col("features")[i] * float(c) for i, c in enumerate(model.coefficients.toArray())
+        )
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         probability = F.lit((positives + 1) / (count + 2))

@@ -4,7 +4,7 @@ Small baskets list their pairs directly. A huge basket cannot, so it only lists
 a chance of turning up in another basket; see :func:`_pairs_of_large_baskets`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.operators.joins import lookup
@@ -16,7 +16,7 @@ SMALL_BASKET = 64
 def shared_pairs(contents: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
     """From distinct ``(basket, item)`` rows to ``(item_a, item_b, both, baskets_a, baskets_b)``.
 
-    ``item_a`` is below ``item_b``. ``small_basket`` chooses the method and never changes the result.
+    ``item_a`` is below ``item_b``. ``small_basket`` chooses the method, never the result.
     """
     popularity = contents.groupBy("item").agg(F.count("*").alias("baskets"))
     repeated = lookup(contents, popularity.where(F.col("baskets") >= 2), ["item"])
@@ -74,28 +74,35 @@ def _pairs_of_large_baskets(large: DataFrame, entries: DataFrame, tile: int) ->
     whole = lookup(large, detours, ["basket"], "left").withColumns(
         {"partner": F.col("basket"), "members": F.col("size"), "leads": common | direct}
     )
-    shared = (
-        lookup(lookup(met, overlaps, ["basket", "partner"]), detours, ["basket"])
-        .where(~direct)
-        .withColumn("leads", F.lit(True))
-    )
-    return _pair_up(whole.unionByName(shared), tile).distinct().drop("basket")
+    worthwhile = lookup(overlaps, detours, ["basket"])
+    shared = lookup(met, worthwhile, ["basket", "partner"]).where(~direct)
+    sets = materialize(whole.unionByName(shared.withColumn("leads", F.lit(True))))
+    return _pair_up(sets, tile).distinct().drop("basket")
 
 
 def _pair_up(sets: DataFrame, tile: int) -> DataFrame:
-    """Pair each item that ``leads`` with the less popular items of its set, tile by tile."""
-    tiles = F.ceil(F.col("members") / tile)
-    own_tile = F.pmod(F.xxhash64("item"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    entry = F.struct("item", "baskets")
-    leaders = sets.where("leads").select(
-        "basket", "partner", entry.alias("x"), own_tile.alias("row"), every_tile.alias("column")
+    """Pair each item that ``leads`` with the less popular items of its set.
+
+    Leaders are dealt into rows and all items into columns of about ``tile`` each, and every cell of
+    that grid is a join key of its own.
+    """
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("item"), F.ceil(F.col(count) / tile))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / tile) - 1))
+
+    name, entry = ["basket", "partner"], F.struct("item", "baskets")
+    led = lookup(sets, sets.where("leads").groupBy(*name).agg(F.count("*").alias("leaders")), name)
+    leaders = led.where("leads").select(
+        *name, entry.alias("x"), own("leaders").alias("row"), every("members").alias("column")
     )
-    followers = sets.select(
-        "basket", "partner", entry.alias("y"), every_tile.alias("row"), own_tile.alias("column")
+    followers = led.select(
+        *name, entry.alias("y"), every("leaders").alias("row"), own("members").alias("column")
     )
     return (
-        leaders.join(followers, ["basket", "partner", "row", "column"])
+        leaders.join(followers, [*name, "row", "column"])
         .where(F.struct("y.baskets", "y.item") < F.struct("x.baskets", "x.item"))
         .select("basket", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     )

@@ -33,7 +33,9 @@ def _move(members: DataFrame, ties: DataFrame, all_weight: float, sweep: int) ->
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
     placed = lookup(members, volumes, ["community"])
     homes = placed.select(
-        F.col("node").alias("src"), F.col("community").alias("option"), F.col("volume").alias("size")
+        F.col("node").alias("src"),
+        F.col("community").alias("option"),
+        F.col("volume").alias("size"),
     )
     staying = members.select("node", "node", F.lit(0.0)).toDF(*ties.columns)
     options = (
@@ -45,8 +47,9 @@ def _move(members: DataFrame, ties: DataFrame, all_weight: float, sweep: int) ->
     others = F.col("size") - F.when(stays, F.col("degree")).otherwise(0)
     gain = F.col("pull") - F.col("degree") * others / all_weight
     # If all could move anywhere at once, two neighbours would swap communities for ever.
-    to_larger = F.struct("size", "option") > F.struct(F.col("volume").alias("size"), F.col("community").alias("option"))
-    is_free = F.lit(sweep > 0) & (F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < FREE_TO_MOVE)
+    to_larger = F.struct("size", "option") > F.struct("volume", "community")
+    lot = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100))
+    is_free = lot < (FREE_TO_MOVE if sweep else 0)
     return (
         lookup(options, placed, ["node"])
         .where(stays | to_larger | is_free)

@@ -148,7 +148,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min_by("lower", F.xxhash64("lower")).alias("component"))
         )
         merges.append(merge)
-        remaining = materialize(_undirected(relabel(relabel(remaining, "src", merge), "dst", merge)))
+        merged_ends = relabel(relabel(remaining, "src", merge), "dst", merge)
+        remaining = materialize(_undirected(merged_ends))
 
     components = remaining.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     for merge in reversed(merges):

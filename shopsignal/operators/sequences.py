@@ -118,7 +118,7 @@ def trailing_totals(
 def leading_totals(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, span: int
 ) -> DataFrame:
-    """Add to each probe its key's ``upcoming`` events in ``[time, time + span)`` and the ``earliest``."""
+    """Like :func:`trailing_totals` for ``[time, time + span)``: ``upcoming`` and ``earliest``."""
 
     def mirrored(rows: DataFrame, *names: str) -> DataFrame:
         # Unlike negation, the complement reverses time without overflow.

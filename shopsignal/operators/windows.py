@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import LONG_MAX, column, floor_div, plus
 from shopsignal.operators.ranking import top_k
-from shopsignal.session import shuffle_partitions
+from shopsignal.session import fixed_partitions
 
 # A running sum restarts after this many window lengths, which bounds the rows that it sorts.
 LENGTHS_PER_STRETCH = 16
@@ -72,7 +72,7 @@ class Sliding:
         return timed.withColumns({"first": self.first(seconds), "last": self.last(seconds)})
 
     def assign(self, rows: DataFrame, seconds: Column | str) -> DataFrame:
-        """Repeat each row for every ``window`` it lies in. Meant for windows that overlap little."""
+        """Repeat each row for every ``window`` it lies in. Only for a small overlap."""
         return each_window(self.spanned(rows, seconds))
 
 
@@ -101,7 +101,7 @@ def level_spans(
     edges = F.array(change(F.col("first"), 1), change(F.col("last") + 1, -1))
     # The partition count is fixed because few bytes here grow into many rows afterwards.
     changes = pieces.select(*keys, "stretch", F.inline(edges)).repartition(
-        shuffle_partitions(spans.sparkSession), *keys, "stretch"
+        fixed_partitions(spans.sparkSession), *keys, "stretch"
     )
     in_order = Window.partitionBy(*keys, "stretch").orderBy("at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -121,7 +121,7 @@ def window_counts(spans: DataFrame, windows: Sliding, key: str) -> DataFrame:
 
 
 def top_per_window(spans: DataFrame, windows: Sliding, key: str, n: int) -> DataFrame:
-    """``(window_end, rank, key, cnt)`` for the ``n`` most frequent keys; ties go to the lower key."""
+    """``(window_end, rank, key, cnt)`` for the ``n`` most frequent keys; lower keys win ties."""
     levels = level_spans(spans, windows, [key])
     order = [F.desc("cnt"), key]
     if windows.overlap < MANY_WINDOWS:

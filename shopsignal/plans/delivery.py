@@ -72,7 +72,9 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
     first = last - (F.length(to_lowest) - 1)
     inner_runs = F.transform(F.split(to_lowest, "1+"), lambda zeros: F.length(zeros).cast("long"))
     runs = F.array_append(inner_runs, elapsed("previous_offset", first) - 1)
-    line = Timeline.of(materialize(words), partition, ["word"]).before(previous_offset=highest(last))
+    missing = F.aggregate("holes", F.lit(0).cast("long"), lambda so_far, length: so_far + length)
+    line = Timeline.of(materialize(words), partition, ["word"])
+    line = line.before(previous_offset=highest(last))
     return (
         line.rows.withColumn("holes", F.filter(runs, lambda length: length > 0))
         .groupBy(*partition)
@@ -81,7 +83,7 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
             F.sum(F.bit_count("present")).alias("messages"),
             F.min(first).alias("first_offset"),
             F.max(last).alias("last_offset"),
-            F.sum(F.expr("aggregate(holes, 0L, (sum, length) -> sum + length)")).alias("missing_offsets"),
+            F.sum(missing).alias("missing_offsets"),
             F.sum(F.size("holes")).alias("gaps"),
             F.zeroifnull(F.max(F.array_max("holes"))).alias("longest_gap"),
             F.sum(F.bit_count("valueless")).alias("null_messages"),

@@ -1,6 +1,6 @@
 """Which items are being looked at: view counts and leaderboards over a sliding hour."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import HOUR, MINUTE, plus
@@ -24,9 +24,13 @@ ITEM_WINDOWS = Sliding(size=HOUR, slide=5 * MINUTE)
 TOP_ITEMS = 3
 
 
+def is_view() -> Column:
+    """A page view of a known item at a known time. A resent view counts again."""
+    return (F.col("behavior") == "pv") & F.isnotnull("item_id") & F.isnotnull("event_time")
+
+
 def views(events: DataFrame) -> DataFrame:
-    """The page views of a known item at a known time. Resent views count again."""
-    return events.where(F.col("behavior") == "pv").dropna(subset=["item_id", "event_time"])
+    return events.where(is_view())
 
 
 def view_spans(events: DataFrame, windows: Sliding = ITEM_WINDOWS) -> DataFrame:
@@ -74,7 +78,9 @@ def rank_items_by_category(events: DataFrame, period: int = HOUR, n: int = TOP_I
     )
 
 
-def rank_trending(events: DataFrame, windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
+def rank_trending(
+    events: DataFrame, windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITEMS
+) -> DataFrame:
     """The items that gained most views over the latest window that does not overlap this one."""
 
     def counted(later: int, now: int, before: int):
@@ -126,7 +132,8 @@ def with_following_sales(
     )
     # The few entries are repeated for each span that can hold them, not the many sales per window.
     possible_ends = F.sequence("window", F.col("window") + windows.overlap - 1)
-    matched = lookup(sales, entries.withColumn("last", F.explode(possible_ends)), ["item_id", "last"])
+    by_span = entries.withColumn("last", F.explode(possible_ends))
+    matched = lookup(sales, by_span, ["item_id", "last"])
     return (
         matched.where(F.col("first") <= F.col("window"))
         .unionByName(entries, allowMissingColumns=True)
@@ -143,7 +150,8 @@ def mean_view_times(events: DataFrame) -> DataFrame:
     """Each item's mean view time, truncated to whole seconds. The sum outgrows 64 bits."""
     exact_sum = F.sum(F.col("event_time").cast("decimal(28, 0)"))
     mean = F.call_function("div", exact_sum, F.count("*")).cast("double")
-    return views(events).groupBy("item_id").agg(F.count("*").alias("cnt"), mean.alias("mean_event_time"))
+    per_item = views(events).groupBy("item_id")
+    return per_item.agg(F.count("*").alias("cnt"), mean.alias("mean_event_time"))
 
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:

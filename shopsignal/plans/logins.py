@@ -24,6 +24,7 @@ from shopsignal.operators.sequences import (
 )
 from shopsignal.operators.timeline import Timeline, nearest, total
 from shopsignal.operators.windows import Sliding
+from shopsignal.plans.shoppers import did
 from shopsignal.plans.urls import hits
 from shopsignal.session import materialize
 from shopsignal.sources.catalog import read_table
@@ -55,7 +56,9 @@ def detect_consecutive(tried: DataFrame, gap: int = CONSECUTIVE_GAP) -> DataFram
     return _repeated_failures(tried, USER, ARRIVAL_ORDER, gap, CONSECUTIVE_WARNING.format(gap=gap))
 
 
-def detect_pairs(tried: DataFrame, within: int = PAIR_WITHIN, keys: Sequence[str] = USER) -> DataFrame:
+def detect_pairs(
+    tried: DataFrame, within: int = PAIR_WITHIN, keys: Sequence[str] = USER
+) -> DataFrame:
     """Failures that directly follow another in event time, under ``within`` seconds later."""
     return _repeated_failures(tried, keys, EVENT_ORDER, within, PAIR_WARNING)
 
@@ -117,13 +120,17 @@ def fold_incidents(tried: DataFrame, within: int = PAIR_WITHIN) -> DataFrame:
     )
 
 
-def find_spraying(tried: DataFrame, windows: Sliding = SPRAYING_WINDOWS, min_users: int = 5) -> DataFrame:
+def find_spraying(
+    tried: DataFrame, windows: Sliding = SPRAYING_WINDOWS, min_users: int = 5
+) -> DataFrame:
     """The windows in which one address fails against ``min_users`` or more accounts."""
     decided = tried.dropna(subset="ip").where(F.col("event_type").isin("fail", "success"))
     return (
         windows.assign(decided, "event_time")
         .groupBy("ip", "window", "user_id")
-        .agg(F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("successes"))
+        .agg(
+            F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("successes")
+        )
         .groupBy("ip", windows.end_ms())
         .agg(
             F.count_if(F.col("failures") > 0).alias("failed_users"),
@@ -155,7 +162,7 @@ def find_takeovers(tried: DataFrame, failures: int = 3, within: int = 10 * MINUT
 
 def with_purchases_after(logins: DataFrame, events: DataFrame, span: int = HOUR) -> DataFrame:
     """Add the user's ``buys`` within ``span`` from each login on, and the ``first_buy_time``."""
-    bought = events.where(F.col("behavior") == "buy").select("seq", "user_id", "event_time").dropna()
+    bought = events.where(did("buy")).select("seq", "user_id", "event_time").dropna()
     return leading_totals(logins, bought, USER, "event_time", span).withColumnsRenamed(
         {"event_time": "login_time", "upcoming": "buys", "earliest": "first_buy_time"}
     )

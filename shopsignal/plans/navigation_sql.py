@@ -1,4 +1,4 @@
-"""The results of :mod:`shopsignal.plans.navigation` in DuckDB SQL, other than the iterative ones."""
+"""The results of :mod:`shopsignal.plans.navigation` in DuckDB SQL, but for the iterative ones."""
 
 from shopsignal.functions.epoch_sql import window_ends
 

@@ -46,11 +46,6 @@ def identified(events: DataFrame) -> DataFrame:
     return events.dropna(subset=["order_id", "event_time"])
 
 
-def creates_and_pays(events: DataFrame) -> DataFrame:
-    relevant = identified(events).where(is_create() | is_pay())
-    return relevant.select("seq", "order_id", "event_type", "event_time")
-
-
 def match_payments(
     events: DataFrame,
     timeout: int = PAYMENT_TIMEOUT,
@@ -146,7 +141,8 @@ def ledger_status(timeout: int = PAYMENT_TIMEOUT) -> Column:
 
 def reconcile(events: DataFrame, timeout: int = PAYMENT_TIMEOUT) -> DataFrame:
     """One row per order, including the payments that both timeout rules pass over."""
-    totals = creates_and_pays(events).groupBy("order_id").agg(*ledger_totals())
+    relevant = identified(events).where(is_create() | is_pay())
+    totals = relevant.groupBy("order_id").agg(*ledger_totals())
     return totals.withColumn("status", ledger_status(timeout))
 
 
@@ -174,7 +170,9 @@ def timeout_rates(outcomes: DataFrame, windows: Sliding = RATE_WINDOWS) -> DataF
 def timeouts_by_limit(outcomes: DataFrame, limits: Sequence[int] = CANDIDATE_TIMEOUTS) -> DataFrame:
     """Per UTC day of creation, what would time out under each of the ``limits``."""
     tallies = (
-        F.struct(F.lit(limit).alias("limit_seconds"), F.count_if(F.col("wait") < limit).alias("paid"))
+        F.struct(
+            F.lit(limit).alias("limit_seconds"), F.count_if(F.col("wait") < limit).alias("paid")
+        )
         for limit in limits
     )
     return (
@@ -187,10 +185,13 @@ def timeouts_by_limit(outcomes: DataFrame, limits: Sequence[int] = CANDIDATE_TIM
     )
 
 
-def count_backlog(outcomes: DataFrame, timeout: int = PAYMENT_TIMEOUT, step: int = MINUTE) -> DataFrame:
+def count_backlog(
+    outcomes: DataFrame, timeout: int = PAYMENT_TIMEOUT, step: int = MINUTE
+) -> DataFrame:
     """At every multiple of ``step``, the creations that are neither paid nor timed out yet."""
     open_until = F.least("next_pay_time", plus("create_time", timeout))
-    first, last = floor_div(plus("create_time", -1), step) + 1, floor_div(plus(open_until, -1), step)
+    first = floor_div(plus("create_time", -1), step) + 1
+    last = floor_div(plus(open_until, -1), step)
     return (
         outcomes.where(first <= last)
         .withColumn("at_time", F.explode(F.sequence(first * step, last * step, F.lit(step))))
@@ -254,7 +255,7 @@ def order_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_deadlines_as_arrived(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdicts of a live run, where a payment counts if it arrives before the deadline fires."""
+    """The verdicts of a live run, where a payment counts until the deadline has fired."""
     verdicts = decide_deadlines_as_arrived(read_table(spark, data_dir, "order_events"))
     return verdicts.drop("result_msg")
 

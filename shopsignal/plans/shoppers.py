@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopsignal.functions.epoch import HOUR, MINUTE, elapsed, utc_day, utc_hour_of_day
 from shopsignal.operators.baskets import shared_pairs
 from shopsignal.operators.sequences import EVENT_ORDER, label_runs, next_match
-from shopsignal.operators.timeline import Timeline, highest, nearest
+from shopsignal.operators.timeline import Timeline, highest
 from shopsignal.sources.catalog import read_table
 
 BEHAVIORS = ("pv", "fav", "cart", "buy")
@@ -22,13 +22,14 @@ def did(*behaviors: str) -> Column:
 
 def roll_up_traffic(events: DataFrame) -> DataFrame:
     """Views, purchases and their exact distinct users by UTC hour, by day and overall."""
+    day, hour = utc_day("event_time").alias("day"), utc_hour_of_day("event_time").alias("hour")
     hourly = (
         events.where(did("pv", "buy") & F.col("event_time").isNotNull())
-        .groupBy(utc_day("event_time").alias("day"), utc_hour_of_day("event_time").alias("hour"), "user_id")
+        .groupBy(day, hour, "user_id")
         .agg(F.count_if(did("pv")).alias("views"), F.count_if(did("buy")).alias("purchases"))
     )
     levels = [["day", "hour", "user_id"], ["day", "user_id"], ["user_id"]]
-    grain = F.when(F.grouping("day") == 1, "total").when(F.grouping("hour") == 1, "day").otherwise("hour")
+    grain = F.lit(["hour", "day", "total"])[F.grouping("hour") + F.grouping("day")]
     per_user = hourly.groupingSets(levels, "day", "hour", "user_id").agg(
         grain.alias("grain"), F.sum("views").alias("views"), F.sum("purchases").alias("purchases")
     )
@@ -56,7 +57,11 @@ def count_funnel(events: DataFrame) -> DataFrame:
         line.before(has_viewed=highest(did("pv")))
         .before(has_carted=highest(carts))
         .rows.groupBy(*USER_AND_ITEM)
-        .agg(F.max(did("pv")).alias("viewed"), F.max(carts).alias("carted"), F.max(buys).alias("bought"))
+        .agg(
+            F.max(did("pv")).alias("viewed"),
+            F.max(carts).alias("carted"),
+            F.max(buys).alias("bought"),
+        )
         .where("viewed")
         .groupBy("item_id")
         .agg(

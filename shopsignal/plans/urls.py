@@ -55,11 +55,17 @@ def count_late_losses(
     none = F.lit(0).cast("long")
     counted = F.struct("first", "last", F.col("cnt").alias("hits"), none.alias("lost_hits"))
     lost = F.struct(
-        "first", F.col("lost_until").alias("last"), none.alias("hits"), F.col("cnt").alias("lost_hits")
+        "first",
+        F.col("lost_until").alias("last"),
+        none.alias("hits"),
+        F.col("cnt").alias("lost_hits"),
     )
     spans = counts.select(F.inline(F.array(counted, lost))).dropna(subset="last")
     return each_window(level_spans(spans, windows, [], ["hits", "lost_hits"])).select(
-        windows.end_ms(), "hits", "lost_hits", (F.col("lost_hits") / F.col("hits")).alias("lost_share")
+        windows.end_ms(),
+        "hits",
+        "lost_hits",
+        (F.col("lost_hits") / F.col("hits")).alias("lost_share"),
     )
 
 
@@ -127,7 +133,8 @@ def find_heavy_urls(requests: DataFrame, period: int = HOUR, share: float = 0.01
 
 def url_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every URL's hits in every sliding ten minutes."""
-    return window_counts(hit_spans(read_table(spark, data_dir, "access_events")), URL_WINDOWS, "url")
+    spans = hit_spans(read_table(spark, data_dir, "access_events"))
+    return window_counts(spans, URL_WINDOWS, "url")
 
 
 def hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:

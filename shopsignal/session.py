@@ -39,6 +39,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle that is not coalesced later. One machine needs one per core."""
+    if is_local(spark):
+        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return shuffle_partitions(spark)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path inside the shared folder that ``spark.checkpoint.dir`` names."""
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"

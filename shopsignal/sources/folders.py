@@ -17,6 +17,9 @@ class Folder:
     def has(self, name: str = ".") -> bool:
         return self._files.exists(self._resolve(name))
 
+    def is_on_local_disk(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def is_file(self) -> bool:
         return self.has() and self._files.getFileStatus(self._resolve(".")).isFile()
 

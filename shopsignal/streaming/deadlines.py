@@ -61,7 +61,7 @@ class _Watches(StatefulProcessor):
         """There is nothing to release."""
 
     def _advance(self, steps: Iterable[tuple], watermark_ms: int) -> Iterator[Row]:
-        stored, timer = self.state.get() or ("[]", None)
+        stored, timer = self.state.get() if self.state.exists() else ("[]", None)
         watches = defaultdict(Watch, {key: Watch(*watch) for key, *watch in json.loads(stored)})
 
         verdicts = []

@@ -13,16 +13,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import LAST_SECOND, column
+from shopsignal.functions.epoch import DAY, column
 from shopsignal.operators.windows import Sliding
 
-# Spark's watermark starts at the epoch. Events outside this range wait with those at its ends.
+# The epoch seconds that a stream tells apart; other events wait with those at either end. Spark's
+# watermark starts at the epoch, and the end markers below still have to fit a timestamp.
 FIRST_TICK = 1
-LAST_TICK = LAST_SECOND
+LAST_TICK = 2**41
+
+# A lateness so generous that nothing is ever late: results wait for the end of the input.
+FOREVER = LAST_TICK
+
+# The options for replaying stored events, where all that counts is that no event is lost.
+BACKFILL = {"lateness": FOREVER, "publish_every": DAY}
 
 # The first marker closes everything before it. The second lets the first one out, which tells a
 # batch that it is the last.
-END_OF_INPUT_SECONDS = (2 * LAST_SECOND, 4 * LAST_SECOND)
+END_OF_INPUT_SECONDS = (2 * LAST_TICK, 4 * LAST_TICK)
 
 
 def tick(seconds: Column | str) -> Column:
@@ -34,6 +41,38 @@ def clock(seconds: Column | str) -> Column:
     return F.timestamp_seconds(tick(seconds))
 
 
+def watermarked(
+    events: DataFrame, markers: DataFrame, lateness: int, keep: Column | None, drop_late: bool
+) -> DataFrame:
+    """Give ``events`` a watermark that trails their ``clock`` column by ``lateness`` seconds.
+
+    Spark closes a window only when a later event arrives. The end of the input is therefore
+    announced by ``markers``: lines with far-future times, which become otherwise null rows.
+
+    All events move the watermark, but only those to ``keep`` go on. A late one still counts in the
+    windows that are open, unless ``drop_late`` removes it from all of them.
+    """
+    far_future = markers.select(F.timestamp_seconds(F.col("value").cast("long")).alias("clock"))
+    rows = _nullable(events).unionByName(far_future, allowMissingColumns=True)
+    drop_late = drop_late and lateness < FOREVER
+    # Spark drops a row at the watermark too. A millisecond's lead spares the one just in time.
+    lead = int(drop_late)
+    rows = rows.withColumn("clock", F.timestamp_millis(F.unix_millis("clock") + lead))
+    rows = rows.withWatermark("clock", f"{lateness} seconds {lead} milliseconds")
+    if keep is not None:
+        rows = rows.where(keep | (F.unix_seconds("clock") >= END_OF_INPUT_SECONDS[0]))
+    # Events differ in their seq, so late rows are all that this removes.
+    return rows.dropDuplicates(["seq", "clock"]) if drop_late else rows
+
+
+def _nullable(rows: DataFrame) -> DataFrame:
+    """Declare the columns nullable, or the state's schema would change when the markers arrive."""
+    for field in rows.schema:
+        if not field.nullable:
+            rows = rows.withColumn(field.name, F.explode_outer(F.array(field.name)))
+    return rows
+
+
 @dataclass(frozen=True)
 class Slices:
     """A slice ends every ``every`` seconds and is ``reach`` seconds longer than that.

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,19 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shopsignal.session import is_local, shuffle_partitions
+from shopsignal.session import fixed_partitions
 from shopsignal.sources import topic as topics
 from shopsignal.sources.catalog import LINES, MESSAGES
 from shopsignal.sources.folders import Folder
 from shopsignal.sources.lines import LineFormat, number_lines, socket_lines, text_lines
 from shopsignal.sources.outputs import KeyedTable, Table
-from shopsignal.streaming.event_time import END_OF_INPUT_SECONDS
+from shopsignal.streaming.event_time import END_OF_INPUT_SECONDS, watermarked
 
 log = logging.getLogger(__name__)
 
 Until = Literal["end", "caught_up", "stopped"]
 
-# State lives on disk, so it can outgrow the heap. The caller's own settings take precedence.
+# State lives on disk, so it can outgrow the heap; a busy key's sessions merge before the shuffle.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,6 +35,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk Hadoop checksums files by itself, and the default manager forks for each rename.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -67,7 +77,8 @@ class StreamJob:
         self.output = Folder(spark, output)
         self.schedule = schedule
         self.late_rows = 0
-        self._session = _streaming_session(spark)
+        defaults = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if self.output.is_on_local_disk() else {})
+        self._session = _streaming_session(spark, defaults)
         self._end_of_input = Folder(spark, self.output.child("_end_of_input"))
         self._has_ended = self._end_of_input.has("reached")
         if self._has_ended and schedule.until != "end":
@@ -83,10 +94,12 @@ class StreamJob:
         return rows.select(*StructType.fromDDL(schema).names)
 
     def read_lines(self, source: str, source_format: LineFormat, ordered: bool = True) -> DataFrame:
-        """A stream of ``(seq, line)``; or ``(file, line)`` from text that need not be ``ordered``."""
+        """A stream of ``(seq, line)``, or of ``(file, line)`` for text that is not ``ordered``."""
         if source_format == "table":
             return self.read_table(source, LINES)
         if source_format == "socket":
+            if self.schedule.until != "stopped":
+                raise ValueError("a socket has no backlog to catch up with; run until 'stopped'")
             return self._land(socket_lines(self._session, source))
         if source_format == "text":
             lines = text_lines(self._reader(), self._watchable(source))
@@ -105,20 +118,18 @@ class StreamJob:
         newest = self._newest_message(address, topic)
         return messages if newest is None else messages.where(F.unix_micros("appended_at") > newest)
 
-    def with_watermark(self, events: DataFrame, clock: Column, lateness: int) -> DataFrame:
-        """Add the event-time column ``clock``, whose watermark trails by ``lateness`` seconds.
-
-        Spark closes a window only when a later event arrives. The end of the input is therefore
-        announced by marker rows from the far future, which are null in all other columns. Filter
-        ``events`` before this call, or the markers are filtered out too.
-        """
+    def with_watermark(
+        self,
+        events: DataFrame,
+        clock: Column,
+        lateness: int,
+        keep: Column | None = None,
+        drop_late: bool = False,
+    ) -> DataFrame:
+        """Apply :func:`watermarked`, with the markers that end this job's input."""
         self._end_of_input.make()
-        markers = self._session.readStream.text(self._end_of_input.path).select(
-            F.timestamp_seconds(F.col("value").cast("long")).alias("clock")
-        )
-        timed = _nullable(events).withColumn("clock", clock)
-        timed = timed.unionByName(markers, allowMissingColumns=True)
-        return timed.withWatermark("clock", f"{lateness} seconds")
+        markers = self._session.readStream.text(self._end_of_input.path)
+        return watermarked(events.withColumn("clock", clock), markers, lateness, keep, drop_late)
 
     def append(self, name: str, rows: DataFrame, path: str | None = None) -> None:
         """Append ``rows`` to the output ``name``, exactly once. ``path`` puts it elsewhere."""
@@ -133,7 +144,10 @@ class StreamJob:
     def table(self, name: str, schema: StructType | str, keys: Sequence[str] = ()) -> Table:
         """An output that is written batch by batch; with ``keys`` it takes upserts."""
         path = self.output.child(name)
-        table = KeyedTable(self.spark, path, schema, keys) if keys else Table(self.spark, path, schema)
+        if keys:
+            table = KeyedTable(self.spark, path, schema, keys)
+        else:
+            table = Table(self.spark, path, schema)
         self._readers[name] = table.read
         return table
 
@@ -195,10 +209,11 @@ class StreamJob:
         return self._readers[name]()
 
     def _reader(self) -> DataStreamReader:
+        reader = self._session.readStream
         # Once the end is announced, all remaining files must arrive with the announcement.
         if self.schedule.files_per_batch and not self._has_ended:
-            return self._session.readStream.option("maxFilesPerTrigger", self.schedule.files_per_batch)
-        return self._session.readStream
+            return reader.option("maxFilesPerTrigger", self.schedule.files_per_batch)
+        return reader
 
     def _watchable(self, path: str) -> str:
         """Spark watches folders and patterns, so a single file is named by a pattern."""
@@ -211,7 +226,8 @@ class StreamJob:
         landed.folder.make()
 
         def number(batch: DataFrame, batch_id: int) -> None:
-            last_seq = landed.read_batches(landed.batches()[-1:]).agg(F.max("seq")).first()[0]
+            previous = islice(filter(landed.has_batch, reversed(range(batch_id))), 1)
+            last_seq = landed.read_batches(list(previous)).agg(F.max("seq")).first()[0]
             landed.append(number_lines(batch, 0 if last_seq is None else last_seq + 1), batch_id)
 
         self._landings.append(self._checkpointed("lines", self._batch_writer(lines, number)))
@@ -226,7 +242,8 @@ class StreamJob:
         return noted.read().first()[0]
 
     def _checkpointed(self, name: str, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.option("checkpointLocation", self.output.child(f"_checkpoints/{name}")).queryName(name)
+        checkpoint = self.output.child(f"_checkpoints/{name}")
+        return writer.queryName(name).option("checkpointLocation", checkpoint)
 
     def _batch_writer(self, rows: DataFrame, handle: Callable) -> DataStreamWriter:
         def handle_unless_empty(batch: DataFrame, batch_id: int) -> None:
@@ -254,27 +271,16 @@ class StreamJob:
             self.stop()
 
 
-def _streaming_session(spark: SparkSession) -> SparkSession:
-    """A session with the caller's settings plus those for state, leaving the caller's untouched."""
+def _streaming_session(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
+    """A copy of the caller's session, with ``defaults`` for what the caller has not set."""
     session = spark.newSession()
-    for name, value in {**STATE_SETTINGS, **spark.conf.getAll}.items():
-        if name in STATE_SETTINGS or spark.conf.isModifiable(name):
+    for name, value in (defaults | spark.conf.getAll).items():
+        if name in defaults or spark.conf.isModifiable(name):
             session.conf.set(name, value)
-    if is_local(spark):
-        # Every state partition writes files in every micro-batch; one per core is enough here.
-        cores = spark.sparkContext.defaultParallelism
-        session.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), cores))
+    session.conf.set("spark.sql.shuffle.partitions", fixed_partitions(spark))
     return session
 
 
-def _nullable(rows: DataFrame) -> DataFrame:
-    """Declare every column nullable, or the state's schema would change when markers arrive."""
-    for field in rows.schema:
-        if not field.nullable:
-            rows = rows.withColumn(field.name, F.explode_outer(F.array(field.name)))
-    return rows
-
-
 @contextmanager
 def _cached_in(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
     """A micro-batch in the caller's session. Its own has adaptive execution and skew joins off."""

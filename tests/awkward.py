@@ -1,4 +1,4 @@
-"""Small tables full of hard cases. Everything here, the corrupt lines too, is made up for the tests.
+"""Small tables full of hard cases. All of it, the corrupt lines too, is made up for the tests.
 
 One key holds a third of each table. Times straddle 1970 and midnight, tie often and land on every
 threshold. Any column can be null, and rows arrive late, twice and in no particular file order.
@@ -36,10 +36,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def login(time):
         user = hot_or(2**60 + 1, range(-2, 12))
-        return user, hot_or("192.0.2.1", [*ADDRESSES, f"10.0.{user}.{time % 9}"]), chance.choice(LOGIN_TYPES), time
+        ip = hot_or("192.0.2.1", [*ADDRESSES, f"10.0.{user}.{time % 9}"])
+        return user, ip, chance.choice(LOGIN_TYPES), time
 
     def order(time):
-        return hot_or(0, range(time // 40_000 * 60, time // 40_000 * 60 + 70)), chance.choice(ORDER_TYPES), time
+        lowest = time // 40_000 * 60
+        return hot_or(0, range(lowest, lowest + 70)), chance.choice(ORDER_TYPES), time
 
     def archive(make, count):
         with_nulls = (
@@ -97,8 +99,8 @@ def _line(chance, fields, separator):
         separator.join(f"\t{field}\x00" for field in fields),
         f"{line}{separator}extra",
         f"{line}\r",
-        f"﻿{line}",
-        f"{line} ",
+        f"\ufeff{line}",
+        f"{line}\xa0",
         separator.join(fields[:-1]) + separator,
         separator.join(f'"{field}"' if field.isalpha() else field for field in fields),
         line.replace("/01/", "/Jan/"),

@@ -102,13 +102,17 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 
     def leftovers(difference: Counter) -> list[tuple]:
         return sorted(
-            difference.elements(), key=lambda row: [repr(v) for v in row if not isinstance(v, float)]
+            difference.elements(), key=lambda row: [
+                repr(v) for v in row if not isinstance(v, float)
+            ]
         )
 
     unexpected, missing = leftovers(actual - expected), leftovers(expected - actual)
     assert len(unexpected) == len(missing), f"unexpected {unexpected[:5]}, missing {missing[:5]}"
     for got, wanted in zip(unexpected, missing):
-        assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        assert got == tuple(
+            pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted
+        )
 
 
 @contextmanager

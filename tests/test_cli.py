@@ -29,3 +29,17 @@ def test_a_streaming_job_takes_its_options(spark, tmp_path):
     main(["consecutive-failures", source, output, "--gap", "5", "--until", "caught_up"])
     warnings = spark.read.parquet(f"{output}/warning").drop("batch")
     assert_same_rows(warnings, [(1, 10, 14, "在5秒内连续两次登录失败。")])
+
+
+def test_reports_are_printed_in_order_under_their_label(spark, tmp_path, capsys):
+    (tmp_path / "views.csv").write_text("1,10,1,pv,0\n")
+    main(["hot-items", str(tmp_path / "views.csv"), str(tmp_path / "out")])
+    main(["print", str(tmp_path / "out" / "reports"), "--label", "items", "--rows", "1"])
+    assert capsys.readouterr().out.splitlines() == [
+        "items> 300000 ",
+        "=" * 27,
+        "时间:1970-01-01 00:05:00.0",
+        "No1:商品ID：10浏览量：1",
+        "=" * 47,
+        "items> ... and 11 more",
+    ]

@@ -47,7 +47,8 @@ def test_heavy_urls(spark, data_dir):
 
 def test_heavy_urls_among_far_more_than_the_sketch_can_hold(spark):
     place = F.col("id") % 1_000
-    url = F.when(place < 11, "/heavy").when(place < 15, "/light").otherwise(F.col("id").cast("string"))
+    unique = F.col("id").cast("string")
+    url = F.when(place < 11, "/heavy").when(place < 15, "/light").otherwise(unique)
     requests = spark.range(200_000).select(url.alias("url"), F.col("id").alias("event_time_ms"))
     reported = rows(urls.find_heavy_urls(requests))
     assert_heavy_urls(reported, {(3_600_000, "/heavy"): (2_200, 200_000)})
@@ -57,7 +58,7 @@ def test_window_visitors(spark, data_dir):
     exact = sql(
         data_dir,
         f"""SELECT window_end, count(*), count(DISTINCT user_id)
-            FROM (SELECT user_id, {SLIDING_HOURS} AS window_end FROM behavior_events WHERE {IS_VIEW})
+            FROM (SELECT *, {SLIDING_HOURS} AS window_end FROM behavior_events WHERE {IS_VIEW})
             GROUP BY window_end ORDER BY window_end""",
     )
     estimated = sorted(rows(audience.approx_window_visitors(spark, data_dir)))
@@ -83,7 +84,8 @@ def test_category_reach(spark, data_dir):
 def test_weekly_reach_needs_only_the_stored_summaries_of_earlier_days(spark, tmp_path):
     for day, users in enumerate([range(30_000), range(20_000, 50_000)]):
         views = numbered((user, 1, 1, "pv", day * DAY) for user in users)
-        source = table_path(write_tables(tmp_path / str(day), behavior_events=views), "behavior_events")
+        folder = write_tables(tmp_path / str(day), behavior_events=views)
+        source = table_path(folder, "behavior_events")
         reach = audience.run_category_reach(spark, source, str(tmp_path / "out"))
 
     assert max(rows(reach)) == (1, date(1970, 1, 2), 30_000, close_to(30_000), close_to(50_000))
@@ -106,7 +108,9 @@ def test_returning_visitors(spark, data_dir):
 def test_later_runs_use_the_stored_summary_of_past_visitors(spark, shop_dir, tmp_path):
     def run(**history):
         source = table_path(shop_dir, "access_lines")
-        return audience.run_returning_visitors(spark, source, str(tmp_path), source_format="table", **history)
+        return audience.run_returning_visitors(
+            spark, source, str(tmp_path), source_format="table", **history
+        )
 
     with pytest.raises(ValueError, match="no summary"):
         run()

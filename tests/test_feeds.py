@@ -22,7 +22,7 @@ CASES = {
         "1, 10 ,1,\tpv ,5,extra": (1, 10, 1, "pv", 5, FIVE),
         "+1,-010,0,PV,5\r\x00": (1, -10, 0, "PV", 5, FIVE),
         "1,2,3,,5,,": (1, 2, 3, "", 5, FIVE),
-        "1,2,3, pv,5": (1, 2, 3, " pv", 5, FIVE),
+        "1,2,3,\xa0pv,5": (1, 2, 3, "\xa0pv", 5, FIVE),
         f"{LONG_MIN},2,3,pv,{LONG_MAX}": (LONG_MIN, 2, 3, "pv", LONG_MAX, None),
         f"{'0' * 8_000}1,2,3,pv,5": (1, 2, 3, "pv", 5, FIVE),
         "1,2,3,pv,253402300799": (1, 2, 3, "pv", 253402300799, datetime(9999, 12, 31, 23, 59, 59)),
@@ -38,7 +38,7 @@ CASES = {
         "1,10,2147483648,pv,5": "bad_number",
         f"{LONG_MAX + 1},10,1,pv,5": "bad_number",
         '"1",10,1,pv,5': "bad_number",
-        "﻿1,10,1,pv,5": "bad_number",
+        "\ufeff1,10,1,pv,5": "bad_number",
         "１,10,1,pv,5": "bad_number",
         "1,10,1,pv,5\x7f": "bad_number",
         "1,10,1,pv,5 ": "bad_number",

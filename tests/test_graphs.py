@@ -30,7 +30,8 @@ def test_a_site_without_home_page_or_checkout(spark):
 
 
 def test_distances_along_a_long_trail_with_shortcuts_and_an_unreachable_loop(spark):
-    edges = [*pairwise(range(400)), (20, 50), (300, 10), (120, 180), (900, 901), (901, 900), (901, 7)]
+    shortcuts, loop = [(20, 50), (300, 10), (120, 180)], [(900, 901), (901, 900), (901, 7)]
+    edges = [*pairwise(range(400)), *shortcuts, *loop]
     reached = distances(frame(spark, edges, EDGES), frame(spark, [(0,)], "node bigint"))
     assert_same_rows(reached, by_hand.hops_from(0, edges).items())
 
@@ -56,7 +57,9 @@ def test_a_hub_does_not_merge_the_communities_it_touches(spark):
 @pytest.mark.parametrize("small_basket", [2, 6, 1_000])
 def test_shared_pairs_are_exact_whichever_method_a_basket_takes(spark, small_basket):
     chance = random.Random(1)
-    baskets = [{int(chance.paretovariate(0.4)) for _ in range(chance.randint(1, 14))} for _ in range(80)]
+    baskets = [
+        {int(chance.paretovariate(0.4)) for _ in range(chance.randint(1, 14))} for _ in range(80)
+    ]
     baskets += [set(range(250)), set(range(0, 500, 7))]
     baskets += [set(range(1_000, 1_012)) | {copy} for copy in range(5)]
     popularity = Counter(item for basket in baskets for item in basket)
@@ -67,3 +70,12 @@ def test_shared_pairs_are_exact_whichever_method_a_basket_takes(spark, small_bas
     pairs = shared_pairs(frame(spark, contents, "basket bigint, item bigint"), small_basket)
 
     assert_same_rows(pairs, expected)
+
+
+def test_a_basket_of_a_hundred_thousand_items_is_not_paired_with_itself(spark):
+    everything = spark.range(100_000).selectExpr("-1L AS basket", "id AS item")
+    twos = spark.range(100_000).selectExpr("id DIV 2 AS basket", "id AS item")
+    assert_same_rows(
+        shared_pairs(everything.union(twos)),
+        [(item, item + 1, 2, 2, 2) for item in range(0, 100_000, 2)],
+    )

@@ -1,4 +1,4 @@
-"""When the jobs publish on a running feed, with their live defaults, and what they treat as late."""
+"""When the jobs publish on a running feed with their defaults, and what they treat as late."""
 
 from datetime import UTC, datetime
 
@@ -50,9 +50,9 @@ def go_live(spark, tmp_path, request):
 
 def test_a_verdict_comes_at_the_deadline_not_at_the_payment(go_live):
     live = go_live(orders.run_order_deadlines, LINES)
-    live.send(f"1,create,{T}", f"2,create,{T + 1}", f"1,pay,{T + 7}", f"9000,create,{T + 608}")
+    live.send(f"1,create,{T}", f"2,create,{T + 1}", f"1,pay,{T + 7}", f"9000,other,{T + 608}")
     assert live.written("verdicts", "order_id") == []
-    live.send(f"9001,create,{T + 609}")
+    live.send(f"9001,other,{T + 609}")
     assert live.written("verdicts", "order_id", "status") == [(1, "paid")]
     live.send(f"2,pay,{T + 601}", f"9002,create,{T + 610}")
     assert live.written("verdicts", "order_id", "status") == [(1, "paid"), (2, "paid")]
@@ -60,10 +60,18 @@ def test_a_verdict_comes_at_the_deadline_not_at_the_payment(go_live):
 
 def test_a_paid_order_does_not_wait_for_its_timeout(go_live):
     live = go_live(orders.run_order_outcomes, ORDER_EVENTS)
-    live.send((1, "create", T), (2, "create", T), (1, "pay", T + 7), (3, "create", T + 68))
+    live.send((1, "create", T), (2, "create", T), (1, "pay", T + 7), (3, "other", T + 68))
     assert (live.written("paid", "order_id"), live.written("timeout", "order_id")) == ([(1,)], [])
     live.send((4, "create", T + 668))
-    assert (live.written("paid", "order_id"), live.written("timeout", "order_id")) == ([(1,)], [(2,)])
+    assert live.written("paid", "order_id") == [(1,)]
+    assert live.written("timeout", "order_id") == [(2,)]
+
+
+def test_a_late_payment_is_dropped_and_its_order_still_gets_an_outcome(go_live):
+    live = go_live(orders.run_order_outcomes, ORDER_EVENTS)
+    live.send((1, "create", T), (2, "create", T + 100))
+    live.send((1, "pay", T + 7), (3, "create", T + 668))
+    assert (live.written("paid", "order_id"), live.written("timeout", "order_id")) == ([], [(1,)])
 
 
 def test_consecutive_failures_alert_at_once_however_old(go_live):
@@ -104,15 +112,16 @@ def test_a_silent_url_is_reported_without_another_hit_of_its_own(go_live):
     live.send(*(hit(second, "/busy") for second in range(5)), hit(3, "/rare"), hit(604, "/other"))
     assert live.written("alerts", "url") == []
     live.send(hit(661, "/other"))
-    assert live.written("alerts", "url", "alert_ms / 1000", "recent_hits") == [("/busy", T + 604, 5)]
+    alerts = live.written("alerts", "url", "alert_ms / 1000", "recent_hits")
+    assert alerts == [("/busy", T + 604, 5)]
 
 
 def test_a_purchase_waits_for_the_slower_login_stream(go_live):
     live = go_live(logins.run_risky_purchases, BEHAVIOR_EVENTS, LOGIN_EVENTS)
-    live.send((1, 10, 1, "buy", T + 100), (2, 10, 1, "buy", T + DAY))
+    live.send((1, 10, 1, "buy", T + 100), (2, 10, 1, "pv", T + DAY))
     live.send((1, "a", "fail", T), feed=1)
     assert live.written("flagged", "user_id") == []
-    live.send((1, "a", "fail", T + 100), (3, "a", "fail", T + 303), feed=1)
+    live.send((1, "a", "fail", T + 100), (3, "a", "success", T + 303), feed=1)
     assert live.written("flagged", "user_id", "failures", "last_fail_time") == [(1, 2, T + 100)]
 
 
@@ -125,7 +134,8 @@ def test_deduplication_drops_what_it_has_had_to_forget(go_live):
 
 def test_starting_at_the_latest_message_skips_the_backlog_once(spark, tmp_path):
     def view(offset):
-        return "hotitems", 0, offset, f"1,{offset},1,pv,{T}".encode(), datetime.fromtimestamp(T + offset, UTC)
+        appended_at = datetime.fromtimestamp(T + offset, UTC)
+        return "hotitems", 0, offset, f"1,{offset},1,pv,{T}".encode(), appended_at
 
     feed, output = Feed(tmp_path / "topic", MESSAGES), str(tmp_path / "out")
     feed.deliver([view(1)])

@@ -41,7 +41,9 @@ def test_detectors_at_their_boundaries(spark, column, detect, shown):
         for attempt in case.split()
     )
     alerts = detect(logins.attempts(frame(spark, events, LOGIN_EVENTS)))
-    expected = [(user, *alert) for user, case in enumerate(CASES.values()) for alert in case[column]]
+    expected = [
+        (user, *alert) for user, case in enumerate(CASES.values()) for alert in case[column]
+    ]
     assert_same_rows(alerts.select(*shown), expected)
 
 

@@ -1,4 +1,4 @@
-"""The models cover the right rows, beat their baselines on held-out data and never learn from it."""
+"""The models cover the right rows, and do well on held-out data without learning from it."""
 
 from collections import Counter, defaultdict
 
@@ -17,7 +17,8 @@ from shopsignal.sources.catalog import BEHAVIOR_EVENTS, read_table
 from tests.support import assert_same_rows, frame, numbered, rows, sql, write_tables
 
 EVENT_DAY = floor_div("event_time", DAY)
-SHOPPING = "behavior IN ('pv', 'fav', 'cart', 'buy') AND user_id IS NOT NULL AND event_time IS NOT NULL"
+SHOPPING = """
+    behavior IN ('pv', 'fav', 'cart', 'buy') AND user_id IS NOT NULL AND event_time IS NOT NULL"""
 
 EXAMPLES = {
     classifiers.cart_purchase_propensity: f"""
@@ -69,7 +70,8 @@ def test_a_cart_score_ignores_everything_from_its_own_second_on(spark, shop_dir)
     events = read_table(spark, shop_dir, "behavior_events")
     carts = events.where("behavior = 'cart'").dropna()
     moment = sorted(time for (time,) in rows(carts.select("event_time")))[-50]
-    earlier = events.where(F.col("event_time") < moment).union(carts.where(F.col("event_time") == moment))
+    time = F.col("event_time")
+    earlier = events.where(time < moment).union(carts.where(time == moment))
     assert_same_probabilities(*map(classifiers.score_carts, (events, earlier)), "seq")
 
 
@@ -77,14 +79,21 @@ def test_an_order_score_ignores_what_follows_the_first_minute(spark, shop_dir):
     events = read_table(spark, shop_dir, "order_events")
     scored = classifiers.score_open_orders(events)
     cancelled = scored.where("held_out").select(
-        -F.col("order_id"), "order_id", F.explode(F.lit(["cancel", "other"])), F.col("create_time") + 60
+        -F.col("order_id"),
+        "order_id",
+        F.explode(F.lit(["cancel", "other"])),
+        F.col("create_time") + 60,
     )
     same_day = cancelled.toDF(*events.columns).where(F.col("event_time") % DAY >= 60)
-    assert_same_probabilities(scored, classifiers.score_open_orders(events.union(same_day)), "order_id")
+    assert_same_probabilities(
+        scored, classifiers.score_open_orders(events.union(same_day)), "order_id"
+    )
 
 
 def test_held_out_verdicts_do_not_affect_account_scores(spark, shop_dir):
-    logins, verdicts = (read_table(spark, shop_dir, name) for name in ("login_events", "account_reviews"))
+    logins, verdicts = (
+        read_table(spark, shop_dir, name) for name in ("login_events", "account_reviews")
+    )
     flipped = verdicts.withColumn("attacked", F.expr("if(user_id % 5 = 0, 1 - attacked, attacked)"))
     scores = (classifiers.score_accounts(logins, labels) for labels in (verdicts, flipped))
     assert_same_probabilities(*scores, "user_id")
@@ -94,7 +103,8 @@ def shopping_history(data_dir):
     """The items that each user saw before the last day, and the new ones on that day."""
     events = sql(
         data_dir,
-        f"SELECT user_id, item_id, {EVENT_DAY} FROM behavior_events WHERE {SHOPPING} AND item_id IS NOT NULL",
+        f"""SELECT user_id, item_id, {EVENT_DAY} FROM behavior_events
+            WHERE {SHOPPING} AND item_id IS NOT NULL""",
     )
     last_day = max(day for _, _, day in events)
     seen, found = defaultdict(set), defaultdict(set)
@@ -105,7 +115,8 @@ def shopping_history(data_dir):
 
 def recommended(spark, data_dir):
     lists = defaultdict(list)
-    for user, rank, item, score in sorted(rows(recommendations.item_recommendations(spark, data_dir))):
+    ranked = recommendations.item_recommendations(spark, data_dir)
+    for user, rank, item, score in sorted(rows(ranked)):
         assert rank == len(lists[user]) + 1
         lists[user].append((-score, item))
     assert all(entries == sorted(entries) for entries in lists.values())
@@ -157,7 +168,9 @@ def test_forecast_covers_every_hour_of_every_known_category(spark, data_dir):
 @pytest.mark.parametrize("folder", ["shop_dir", "large_shop_dir"])
 def test_forecast_beats_repeating_the_previous_day(spark, request, folder):
     hours = forecast.category_view_forecast(spark, request.getfixturevalue(folder)).toPandas()
-    error, naive_error = ((hours[guess] - hours.actual).abs().mean() for guess in ("forecast", "previous_day"))
+    error, naive_error = (
+        (hours[guess] - hours.actual).abs().mean() for guess in ("forecast", "previous_day")
+    )
     assert error <= 0.85 * naive_error
 
 
@@ -182,7 +195,8 @@ def test_segments_are_tight_and_every_user_is_in_the_nearest(spark, shop_dir):
 def test_rare_kinds_of_shopper_still_get_their_own_segments(spark):
     behaviors = ["pv"] * 5_000 + ["fav", "cart", "buy"]
     events = numbered((user, 1, 1, behavior, 40_000) for user, behavior in enumerate(behaviors))
-    sizes = groups.segment_shoppers(frame(spark, events, BEHAVIOR_EVENTS)).groupBy("segment").count()
+    segmented = groups.segment_shoppers(frame(spark, events, BEHAVIOR_EVENTS))
+    sizes = segmented.groupBy("segment").count()
     assert sorted(count for _, count in rows(sizes)) == [1, 1, 1, 5_000]
 
 
@@ -193,11 +207,15 @@ def test_every_viewed_item_is_in_one_community_named_after_its_lowest(spark, awk
         members[community].append(item)
     viewed = sql(awkward_dir, f"SELECT DISTINCT item_id FROM behavior_events WHERE {IS_VIEW}")
     assert_same_rows([row[:1] for row in result], viewed)
-    assert_same_rows(result, [(item, min(own), len(own)) for own in members.values() for item in own])
+    assert_same_rows(
+        result, [(item, min(own), len(own)) for own in members.values() for item in own]
+    )
 
 
 def test_communities_rediscover_the_categories_without_being_told(spark, shop_dir):
-    category = dict(sql(shop_dir, "SELECT item_id, mode(category_id) FROM behavior_events GROUP BY 1"))
+    category = dict(
+        sql(shop_dir, "SELECT item_id, mode(category_id) FROM behavior_events GROUP BY 1")
+    )
     result = rows(groups.item_communities(spark, shop_dir))
     overlaps = Counter((community, category[item]) for item, community, _ in result)
     for side in (0, 1):
@@ -208,13 +226,16 @@ def test_communities_rediscover_the_categories_without_being_told(spark, shop_di
 @pytest.fixture(scope="module")
 def browsing_dir(tmp_path_factory):
     """Made-up traffic: people, a gateway with many of them behind it, a crawler and a scraper."""
-    visit = [("GET", "/"), ("GET", "/static/a.css"), ("GET", "/item/1"), ("POST", "/cart"), ("GET", "/")]
+    visit = [
+        ("GET", "/"), ("GET", "/static/a.css"), ("GET", "/item/1"), ("POST", "/cart"), ("GET", "/")
+    ]
 
     def browse(ip, visits):
         return [(ip, "-", step * 9_000, *request) for step, request in enumerate(visit * visits)]
 
     requests = [row for host in range(30) for row in browse(f"192.0.2.{host}", 1 + host % 3)]
-    requests += browse("gateway", 200) + [("passer-by", "-", 0, "GET", "/"), (None, "-", 0, "GET", "/")]
+    requests += browse("gateway", 200)
+    requests += [("passer-by", "-", 0, "GET", "/"), (None, "-", 0, "GET", "/")]
     requests += [("crawler", "-", page * 40_000, "GET", f"/item/{page}") for page in range(900)]
     requests += [("scraper", "-", page * 500, None, f"/item/{page}") for page in range(40)]
     return write_tables(tmp_path_factory.mktemp("browsing"), access_events=numbered(requests))

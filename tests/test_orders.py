@@ -7,7 +7,6 @@ from shopsignal.functions.epoch_sql import utc_day
 from shopsignal.plans import orders
 from shopsignal.plans.orders_sql import ORDER_OUTCOMES
 from shopsignal.sources.catalog import ORDER_EVENTS
-from shopsignal.sources.feeds_sql import PARSED_ORDERS
 from tests import by_hand
 from tests.support import assert_same_rows, frame, numbered, rows, sql
 

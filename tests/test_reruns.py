@@ -60,7 +60,9 @@ def test_item_reports_from_text_files_replace_the_earlier_ones(spark, tmp_path):
 
     [(window_end, report)] = rows(stored(spark, output / "reports"))
     assert (window_end, report.splitlines()[3:-1]) == (60_000, ["No1:商品ID：20浏览量：2"])
-    assert_same_rows(stored(spark, output / "quarantine").drop("file"), [("user,item\r", "too_few_fields")])
+    assert_same_rows(
+        stored(spark, output / "quarantine").drop("file"), [("user,item\r", "too_few_fields")]
+    )
 
 
 def test_applying_a_delivery_twice_leaves_the_leaderboard_alone(spark, awkward_dir, tmp_path):
@@ -68,13 +70,19 @@ def test_applying_a_delivery_twice_leaves_the_leaderboard_alone(spark, awkward_d
     leaderboards.run_hot_items_refresh(spark, *paths, str(tmp_path / "out"), source_format="table")
     files = set(tmp_path.rglob("*.parquet"))
 
-    again = leaderboards.run_hot_items_refresh(spark, *paths, str(tmp_path / "out"), source_format="table")
+    again = leaderboards.run_hot_items_refresh(
+        spark, *paths, str(tmp_path / "out"), source_format="table"
+    )
 
-    assert_same_rows(again, [(*row[:-1], "unchanged") for row in sql(awkward_dir, REFRESH_HOT_ITEMS)])
+    assert_same_rows(
+        again, [(*row[:-1], "unchanged") for row in sql(awkward_dir, REFRESH_HOT_ITEMS)]
+    )
     assert set(tmp_path.rglob("*.parquet")) == files
 
     (tmp_path / "more.csv").write_text("1,2,3,pv,400000\n")
-    later = leaderboards.run_hot_items_refresh(spark, paths[0], str(tmp_path / "more.csv"), str(tmp_path / "out"))
+    later = leaderboards.run_hot_items_refresh(
+        spark, paths[0], str(tmp_path / "more.csv"), str(tmp_path / "out")
+    )
     changed = later.where("change_kind <> 'unchanged'").drop("window_end")
     assert_same_rows(changed, [(1, 2, 2, "updated")] * 12)
 

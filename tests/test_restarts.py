@@ -30,6 +30,7 @@ def quarantined(checked, origin="seq"):
 BAD_LOGINS = quarantined(feeds_sql.CHECKED_LOGINS)
 BAD_ORDERS = quarantined(feeds_sql.CHECKED_ORDERS)
 BAD_MESSAGES = quarantined(feeds_sql.CHECKED_MESSAGES, "partition_id, msg_offset")
+KEYLESS_MESSAGES = "SELECT 'hotitems', encode(line), NULL FROM behavior_lines WHERE line NOT NULL"
 
 # Each job with the tables that it streams, its options, and what each output should hold.
 JOBS = {
@@ -41,13 +42,14 @@ JOBS = {
     topic.run_publish: (
         ["behavior_lines"],
         TABLE,
-        {"messages": "SELECT 'hotitems', encode(line), NULL FROM behavior_lines WHERE line NOT NULL"},
+        {"messages": KEYLESS_MESSAGES},
     ),
     topic.run_topic_ingest: (
         ["behavior_topic"],
         {},
         {
-            "events": f"SELECT *, epoch_ms(event_time * 1000) FROM ({topic_sql.STREAM_INGEST_TOPIC})",
+            "events": f"""
+                SELECT *, epoch_ms(event_time * 1000) FROM ({topic_sql.STREAM_INGEST_TOPIC})""",
             "quarantine": BAD_MESSAGES,
         },
     ),
@@ -59,7 +61,10 @@ JOBS = {
     leaderboards.run_hot_urls: (
         ["access_lines"],
         TABLE | PATIENT,
-        {"reports": leaderboards_sql.HOT_URLS_JOB, "quarantine": quarantined(feeds_sql.CHECKED_ACCESS)},
+        {
+            "reports": leaderboards_sql.HOT_URLS_JOB,
+            "quarantine": quarantined(feeds_sql.CHECKED_ACCESS),
+        },
     ),
     logins.run_consecutive_failures: (
         ["login_lines"],
@@ -166,7 +171,9 @@ def test_result_survives_batching_and_a_crash(
     def check(entry_point):
         tables, options, outputs = JOBS[entry_point]
         folder = tmp_path_factory.mktemp(entry_point.__name__)
-        feeds = {Feed(folder / name, SCHEMAS[name]): in_three_files(awkward_dir, name) for name in tables}
+        feeds = {
+            Feed(folder / name, SCHEMAS[name]): in_three_files(awkward_dir, name) for name in tables
+        }
         places = {"history": table_path(awkward_dir, tables[0].replace("lines", "events"))}
         places |= {name: str(folder / name) for name in ("destination", "output")}
         paths = (feed.path for feed in feeds)
@@ -220,7 +227,9 @@ def test_a_failure_between_two_outputs_repeats_neither(spark, tmp_path, fail_onc
     assert_same_rows(job.read("timeout"), [(1, DAY, "timeout", "timeout")])
 
 
-def test_a_failure_before_the_last_attempts_are_stored_repeats_no_alert(spark, tmp_path, fail_once_on):
+def test_a_failure_before_the_last_attempts_are_stored_repeats_no_alert(
+    spark, tmp_path, fail_once_on
+):
     feed = Feed(tmp_path / "in", LINES)
     feed.send("1,a,fail,10", "1,a,fail,11")
     fail_once_on("last_attempts")

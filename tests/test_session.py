@@ -10,7 +10,12 @@ def session_on(master, checkpoint_dir=None):
     spark.conf.get.return_value = checkpoint_dir
     context = spark.sparkContext
     context.master = master
-    context.getCheckpointDir.side_effect = lambda: (context.setCheckpointDir.call_args or [[None]])[0][0]
+    context.getCheckpointDir.return_value = None
+
+    def remember(folder):
+        context.getCheckpointDir.return_value = folder
+
+    context.setCheckpointDir.side_effect = remember
     return spark
 
 

@@ -21,7 +21,11 @@ def test_text_lines_are_numbered_by_file_age_and_position_across_runs(spark, tmp
             os.utime(source / name, (ids.start, ids.start))
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
             return ingestion.run_ingest(
-                spark, str(source), str(tmp_path / "out"), feed="order", schedule=Schedule("caught_up")
+                spark,
+                str(source),
+                str(tmp_path / "out"),
+                feed="order",
+                schedule=Schedule("caught_up"),
             )
 
     add_and_ingest(("z.log", range(300)), ("a.log", range(300, 450)))
@@ -31,13 +35,19 @@ def test_text_lines_are_numbered_by_file_age_and_position_across_runs(spark, tmp
 
 
 def test_published_text_files_can_be_consumed_from_the_stand_in_topic(spark, tmp_path):
-    (tmp_path / "views.csv").write_text("1,10,1,pv,5\n\n1,10,1,pv,5\n2,20,1,浏览,6\n", encoding="utf-8")
+    (tmp_path / "views.csv").write_text(
+        "1,10,1,pv,5\n\n1,10,1,pv,5\n2,20,1,浏览,6\n", encoding="utf-8"
+    )
     destination = str(tmp_path / "topic")
 
-    topic.run_publish(spark, str(tmp_path / "views.csv"), destination, str(tmp_path / "producer"), partitions=3)
+    topic.run_publish(
+        spark, str(tmp_path / "views.csv"), destination, str(tmp_path / "producer"), partitions=3
+    )
     job = topic.run_topic_ingest(spark, destination, str(tmp_path / "consumer"))
 
-    assert_same_rows(job.read("events").select("item_id", "behavior"), [(10, "pv"), (10, "pv"), (20, "浏览")])
+    assert_same_rows(
+        job.read("events").select("item_id", "behavior"), [(10, "pv"), (10, "pv"), (20, "浏览")]
+    )
     assert_same_rows(job.read("quarantine"), [(1, 0, "", "empty")])
 
 
@@ -46,7 +56,11 @@ def test_lines_survive_the_trip_through_kafka_records(spark):
     sent = topics.to_broker_records(frame(spark, numbered(lines), LINES), "views")
     assert sent.dtypes == [("topic", "string"), ("value", "binary")]
     received = sent.withColumns(
-        {"partition": F.lit(2), "offset": F.lit(7).cast("long"), "timestamp": F.lit(datetime.now(UTC))}
+        {
+            "partition": F.lit(2),
+            "offset": F.lit(7).cast("long"),
+            "timestamp": F.lit(datetime.now(UTC)),
+        }
     )
     read_back = topics.message_lines(topics.from_broker_records(received))
     assert_same_rows(read_back, [(2, 7, line) for line in lines[:-1]])
@@ -68,7 +82,8 @@ def test_invalid_bytes_are_replaced_as_the_unicode_standard_advises(spark):
     values = [b"a\xffb", b"\xff\xfe", b"\xe6\xb5,", b"\xc0\xaf", b"\xf0\x9f\x98", b"\xed\xa0\x80"]
     schema = "msg_offset bigint, partition_id bigint, msg_value binary"
     lines = topics.message_lines(frame(spark, numbered((0, value) for value in values), schema))
-    assert [line for *_, line in sorted(rows(lines))] == [v.decode(errors="replace") for v in values]
+    expected = [value.decode(errors="replace") for value in values]
+    assert [line for *_, line in sorted(rows(lines))] == expected
 
 
 def test_a_socket_stream_has_the_same_shape_as_text_files(spark, tmp_path):
