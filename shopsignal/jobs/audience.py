@@ -42,7 +42,7 @@ def run_window_visitors(
     The state is one count and one sketch of fixed size per open span of windows.
     """
     windows = Sliding(size, slide)
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, size=size, slide=slide, publish_every=publish_every)
     visitors = job.table("visitors", WINDOW_VISITORS)
 
     def publish(closed: DataFrame, batch_id: int) -> None:

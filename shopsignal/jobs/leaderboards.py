@@ -63,9 +63,12 @@ def run_hot_items_from_topic(
     publish_every: int | None = None,
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
-    """Follow the behaviour topic and write each window's item ``ranking`` when it closes."""
+    """Follow the behaviour topic and write each window's item ``ranking`` when it closes.
+
+    The messages that are already in the topic count only with ``start="earliest"``.
+    """
     windows = Sliding(size, slide)
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, size=size, slide=slide, publish_every=publish_every)
     parsed = parse_behavior(message_lines(job.read_messages(source, topic, start)))
     job.append("quarantine", first_deliveries(parsed.rejected))
 
@@ -104,7 +107,7 @@ def run_hot_urls(
     ``zone`` is the time zone of the log's times and of the times in the reports.
     """
     windows = Sliding(size, slide)
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, size=size, slide=slide, publish_every=publish_every)
     parsed = parse_access(job.read_lines(source, source_format, ordered=False), zone)
     job.append("quarantine", parsed.rejected)
 

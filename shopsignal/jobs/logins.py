@@ -82,7 +82,7 @@ def run_failure_pairs(
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
     """Write a ``warning`` for two failures adjacent in event time; echo all logins to ``input``."""
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, within=within, publish_every=publish_every)
     logins = _read_logins(job, source, source_format)
     job.append("input", logins)
     warnings = job.table("warning", WARNINGS)
@@ -110,7 +110,7 @@ def run_failure_bursts(
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
     """Write a ``warning`` whenever a user's timer runs out on a pile of failures."""
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, span=span, publish_every=publish_every)
     warnings = job.table("warning", BURST_WARNINGS)
     # A pile goes back one span, and timers set a span before that can cut into it.
     slices = Slices(reach=2 * span, every=publish_every)
@@ -150,7 +150,9 @@ def run_new_address_alerts(
     alerts = job.table("alerts", NEW_ADDRESS_ALERTS)
 
     def alert(first_logins: DataFrame, batch_id: int) -> None:
-        unfamiliar = first_logins.join(addresses.read(), pair, "left_anti")
+        # Filtering the history first lets a small batch scan it instead of shuffling it.
+        familiar = addresses.read().join(first_logins, pair, "left_semi")
+        unfamiliar = first_logins.join(familiar, pair, "left_anti")
         alerts.append(lookup(unfamiliar, users.read(), ["user_id"]), batch_id)
 
     logins = _read_logins(job, source, source_format).where(succeeded & (F.col("ip") != ""))
@@ -174,7 +176,7 @@ def run_risky_purchases(
     Both sources are tables of typed events. Each has its own watermark, and a purchase waits for
     the slower one, so it does not matter which stream runs ahead.
     """
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, span=span, publish_every=publish_every)
     flagged = job.table("flagged", RISKY_PURCHASES)
     slices = Slices(reach=span, every=publish_every)
 

@@ -47,7 +47,7 @@ def run_order_outcomes(
 
     A paid creation is due at its payment, and any other when its time has run out.
     """
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, timeout=timeout, publish_every=publish_every)
     outputs = {status: job.table(status, RESULTS) for status in ("paid", "timeout")}
     slices = Slices(reach=timeout, every=publish_every)
 
@@ -78,7 +78,7 @@ def run_order_deadlines(
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
     """Write to ``verdicts``, at each order's deadline, whether it has been paid by then."""
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, timeout=timeout)
     timed = _creates_and_pays(job, _read_orders(job, source, source_format), lateness)
     verdicts = stream_deadline_verdicts(timed, "order_id", is_create(), timeout)
     job.append("verdicts", describe_verdicts(verdicts, timeout))

@@ -38,7 +38,7 @@ def run_visits(
     A pause of more than ``gap`` ends a visit. The watermark counts from the epoch second
     ``earliest``, so visits that end before then are late from the start.
     """
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, gap=gap, earliest=earliest)
     requests = hits(job.read_table(source, ACCESS_EVENTS)).dropna(subset="ip")
     limit = F.lit(LAST_TICK * 1000)
     since_earliest = F.greatest(F.least(plus("event_time_ms", -earliest * 1000), limit), -limit)
@@ -71,7 +71,7 @@ def run_url_silence(
     A URL is busy if it had ``min_hits`` in as long a time before. Only other traffic shows that
     time has passed, so the end of the input raises no alerts by itself.
     """
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, quiet=quiet, publish_every=publish_every)
     alerts = job.table("alerts", SILENCE_ALERTS)
     slices = Slices(reach=2 * quiet, every=publish_every)
     keys, time, quiet_ms = ["slice_end", "url"], "event_time_ms", quiet * 1000

@@ -1,6 +1,6 @@
 """Groups that emerge from behaviour: segments of shoppers and communities of items."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from shopsignal.plans.shoppers import BEHAVIORS, SESSION_GAP, did
 from shopsignal.session import materialize
 from shopsignal.sources.catalog import read_table
 
+MAX_FITS = 10
+
 
 def segment_shoppers(events: DataFrame, segments: int = 4) -> DataFrame:
     """Cluster users with k-means, by the shares of their events of each kind and at night."""
@@ -33,12 +35,20 @@ def segment_shoppers(events: DataFrame, segments: int = 4) -> DataFrame:
     point = array_to_vector(F.array(*traits)).alias("features")
     # Many users have the very same shares; one weighted point stands for them all.
     points = materialize(users.groupBy(*traits).count()).select(point, "count")
-    if points.isEmpty():
+    k = points.limit(segments).count()
+    if k < 2:
         return users.withColumn("segment", F.lit(0))
-    learner = KMeans(
-        k=segments, weightCol="count", predictionCol="segment", seed=0, maxIter=60, initSteps=3
-    )
-    return learner.fit(points).transform(users.select("*", point)).drop("features")
+    return _fit_k_means(points, k).transform(users.select("*", point)).drop("features")
+
+
+def _fit_k_means(points: DataFrame, k: int) -> KMeansModel:
+    """Fit again from other starting points in the rare case that a cluster ends up empty."""
+    learner = KMeans(k=k, initSteps=k, maxIter=60, weightCol="count", predictionCol="segment")
+    for seed in range(MAX_FITS):
+        model = learner.setSeed(seed).fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return model
 
 
 def group_items(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:

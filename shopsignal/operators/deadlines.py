@@ -1,63 +1,72 @@
 """The deadline rule: a verdict at each deadline, read from a flag that the verdict then clears.
 
 A closing event sets a key's flag. An opening event adds a deadline unless the flag is set, and
-equal deadlines are one. Each deadline reports whether the flag is set, and clears it.
+equal deadlines are one. Each deadline reports whether the flag is set, and clears it. The result is
+one ``(key, deadline, closed)`` row for every deadline that fires.
 
 Events are first reduced to *steps*: ``(key, clock, seq, deadline, copies)``. ``deadline`` is null
 for a closing event, and all deadlines up to ``clock`` fire before the step is taken. Events that
-would have the same effect share one step, so a key's steps are bounded by the length of the
-history, not by its traffic.
+would have the same effect share one step.
 """
 
-import sys
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import LONG_MAX, LONG_MIN, plus
+from shopsignal.functions.epoch import LONG_MIN, floor_div, plus
 from shopsignal.operators.joins import lookup
+from shopsignal.operators.sequences import with_high_water
+from shopsignal.operators.timeline import oversized_keys
+from shopsignal.operators.watches import LAST_BLOCK, handovers, replay
+from shopsignal.session import materialize
 
-# Executors get this module's code with the task, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-VERDICTS_PER_BATCH = 10_000
+# The steps of an oversized key are cut into blocks that are this many timeouts long.
+TIMEOUTS_PER_BLOCK = 8
 
 
-class Watch:
-    """One key's flag and its pending deadlines, in ascending order."""
+def verdicts_in_event_order(
+    events: DataFrame, key: str, opens: Column, closes: Column, timeout: int
+) -> DataFrame:
+    """Take the events by ``event_time``. A deadline fires after the events of its own second."""
+    relevant = events.where(opens | closes)
+    steps = steps_per_second(relevant, key, opens, timeout)
+    return _decide(steps, oversized_keys(relevant, [key]), reach=timeout)
 
-    def __init__(self, closed: bool = False, pending: Iterable[int] = ()):
-        self.closed = closed
-        self.pending = list(pending)
 
-    def take(self, deadline: int | None) -> None:
-        if deadline is None:
-            self.closed = True
-        elif not self.closed:
-            place = bisect_left(self.pending, deadline)
-            if self.pending[place : place + 1] != [deadline]:
-                self.pending.insert(place, deadline)
+def verdicts_in_arrival_order(
+    events: DataFrame, key: str, opens: Column, closes: Column, timeout: int, lateness: int
+) -> DataFrame:
+    """Take the events by ``seq``. A deadline fires once any event is ``lateness`` past it.
 
-    def fire(self, clock: int) -> Iterator[tuple[int, bool]]:
-        """The verdicts ``(deadline, closed)`` that are due by ``clock``."""
-        while self.pending and self.pending[0] <= clock:
-            closed, self.closed = self.closed, False
-            yield self.pending.pop(0), closed
+    An opening event that arrives after its own deadline gets its verdict at once, so each copy of
+    it counts until the flag is set.
+    """
+    arrived = with_high_water(events, "event_time").where(opens | closes)
+    actions = materialize(
+        arrived.select(
+            F.col(key).alias("key"),
+            F.coalesce(plus("high_water", -lateness), F.lit(LONG_MIN)).alias("clock"),
+            "seq",
+            F.when(opens, plus("event_time", timeout)).alias("deadline"),
+        )
+    )
+    closings = actions.where(F.isnull("deadline"))
+    closed_at = closings.groupBy("key", "clock").agg(F.min("seq").alias("closed_at"))
+    copies = F.when(F.col("deadline") <= F.col("clock"), F.count("*")).otherwise(1)
+    steps = (
+        lookup(actions, closed_at, ["key", "clock"], "left")
+        .where(F.isnull("closed_at") | (F.col("seq") <= F.col("closed_at")))
+        .groupBy("key", "clock", "deadline")
+        .agg(F.min("seq").alias("seq"), copies.alias("copies"))
+    )
+    return _decide(steps, oversized_keys(actions, ["key"]), reach=timeout + lateness)
 
 
-def steps_in_event_order(
-    events: DataFrame, key: str, opens: Column, closes: Column, timeout: int, *also_by: Column
+def steps_per_second(
+    events: DataFrame, key: str, opens: Column, timeout: int, *also_by: Column
 ) -> DataFrame:
-    """Steps for events taken by ``event_time``: a deadline fires after the events of its second."""
+    """The steps of opening and closing events in event order: at most two per key and second."""
     return (
-        events.where(opens | closes)
-        .groupBy(
+        events.groupBy(
             F.col(key).alias("key"),
             plus("event_time", -1).alias("clock"),
             F.when(opens, plus("event_time", timeout)).alias("deadline"),
@@ -68,76 +77,32 @@ def steps_in_event_order(
     )
 
 
-def steps_in_arrival_order(
-    events: DataFrame, key: str, opens: Column, closes: Column, timeout: int, watermark: Column
-) -> DataFrame:
-    """Steps for events taken by ``seq``, each after the deadlines up to its ``watermark``.
+def _decide(steps: DataFrame, oversized: DataFrame | None, reach: int) -> DataFrame:
+    if oversized is None:
+        return _decide_whole_keys(steps)
+    steps, oversized = materialize(steps), F.broadcast(oversized.toDF("key"))
+    block = floor_div("clock", TIMEOUTS_PER_BLOCK * max(reach, 1))
+    blocks = steps.join(oversized, "key", "left_semi").withColumn("block", block)
+    in_blocks = replay(blocks.unionByName(handovers(blocks, reach)))
+    return _decide_whole_keys(steps.join(oversized, "key", "left_anti")).unionByName(in_blocks)
 
-    An opening event that arrives after its own deadline gets its verdict at once, so each copy of
-    it counts until the flag is set.
-    """
-    actions = events.where(opens | closes).select(
-        F.col(key).alias("key"),
-        F.coalesce(watermark, F.lit(LONG_MIN)).alias("clock"),
-        "seq",
-        F.when(opens, plus("event_time", timeout)).alias("deadline"),
-    )
-    closing = F.col("deadline").isNull()
-    closed_at = actions.where(closing).groupBy("key", "clock").agg(F.min("seq").alias("closed_at"))
-    copies = F.when(F.col("deadline") <= F.col("clock"), F.count("*")).otherwise(1)
-    return (
-        lookup(actions, closed_at, ["key", "clock"], "left")
-        .where(F.col("closed_at").isNull() | (F.col("seq") <= F.col("closed_at")))
-        .groupBy("key", "clock", "deadline")
-        .agg(F.min("seq").alias("seq"), copies.alias("copies"))
-        .select("key", "clock", "seq", "deadline", "copies")
-    )
 
-
-def deadline_verdicts(steps: DataFrame) -> DataFrame:
-    """``(key, deadline, closed)`` for every deadline that fires.
-
-    A key that opens once is decided by a formula. If it opens repeatedly, each deadline decides
-    which later ones exist, so its sorted steps are streamed through a :class:`Watch`.
-    """
+def _decide_whole_keys(steps: DataFrame) -> DataFrame:
+    """A key that opens once is decided by a formula. The few others are replayed step by step."""
     per_key = Window.partitionBy("key")
-    opening = F.col("deadline").isNotNull()
-    place = F.struct("clock", "seq")
+    opening = F.isnotnull("deadline")
+    place, first_close = F.struct("clock", "seq"), F.col("first_close")
     marked = steps.withColumns(
         {
             "openings": F.sum(F.when(opening, F.col("copies"))).over(per_key),
             "first_close": F.min(F.when(~opening, place)).over(per_key),
         }
     )
-    first_close = F.col("first_close")
     in_time = F.coalesce(first_close["clock"] < F.col("deadline"), F.lit(False))
     single = (
         marked.where((F.col("openings") == 1) & opening)
         .where(first_close.isNull() | (place < first_close))
         .select("key", "deadline", in_time.alias("closed"))
     )
-    repeated = (
-        marked.where(F.col("openings") > 1)
-        .select("key", "clock", "seq", "deadline", "copies")
-        .repartition("key")
-        .sortWithinPartitions("key", "clock", "seq")
-        .mapInArrow(_watch_batches, "key bigint, deadline bigint, closed boolean")
-    )
-    return single.unionByName(repeated)
-
-
-def _watch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"key": pa.int64(), "deadline": pa.int64(), "closed": pa.bool_()})
-    verdicts = _watch(step for batch in batches for step in zip(*batch.to_pydict().values()))
-    while chunk := list(islice(verdicts, VERDICTS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-
-def _watch(steps: Iterator[tuple]) -> Iterator[tuple[int, int, bool]]:
-    for key, own_steps in groupby(steps, itemgetter(0)):
-        watch = Watch()
-        for _, clock, _, deadline, copies in own_steps:
-            for _ in range(copies):
-                yield from ((key, *verdict) for verdict in watch.fire(clock))
-                watch.take(deadline)
-        yield from ((key, *verdict) for verdict in watch.fire(LONG_MAX))
+    repeated = marked.where(F.col("openings") > 1).withColumn("block", F.lit(LAST_BLOCK))
+    return single.unionByName(replay(repeated))

@@ -4,7 +4,6 @@ Nodes are 64-bit integers. Edges are ``(src, dst, weight)`` and values are ``(no
 """
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +14,16 @@ from shopsignal.session import materialize
 
 # So many steps run as one plan, which shuffles the edges once, before the lineage is cut.
 STEPS_PER_STAGE = 5
+MAX_STEPS_PER_STAGE = 20
+
+# A loop without entrances could be folded for ever, so folding stops at this length.
+MAX_FOLDED_HOPS = 2**20
 
 BASE_NODE = -1
 
+# How far a merging node follows its neighbour's choice, and that one's, in a single pass.
+CHOICES_FOLLOWED = 3
+
 
 class Links:
     """Edges prepared for passing values along them many times.
@@ -96,11 +102,12 @@ def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     src, dst, value, before = map(F.col, ("src", "dst", "value", "before"))
     hops = edges.where(src != dst).select(src, dst, F.lit(1).alias("weight"))
     known = improved = sources.select("node", F.lit(0).alias("value"))
-    for final_up_to in count(STEPS_PER_STAGE, STEPS_PER_STAGE):
+    steps = final_up_to = STEPS_PER_STAGE
+    while True:
         # An edge of length 0 from each node to itself keeps what earlier steps have reached.
         links = Links(hops.union(hops.select(dst, dst, F.lit(0)).distinct()))
         reached = improved
-        for _ in range(STEPS_PER_STAGE):
+        for _ in range(steps):
             reached = links.step(reached, value + F.col("weight"), F.min)
         merged = materialize(
             reached.join(known.toDF("node", "before"), "node", "full").select(
@@ -115,6 +122,8 @@ def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
         if hops.join(improved, src == F.col("node"), "left_semi").isEmpty():
             return known.withColumnRenamed("value", "distance")
         hops = _skip_single_entrances(hops)
+        steps = min(2 * steps, MAX_STEPS_PER_STAGE)
+        final_up_to += steps
 
 
 def _skip_single_entrances(edges: DataFrame) -> DataFrame:
@@ -122,7 +131,7 @@ def _skip_single_entrances(edges: DataFrame) -> DataFrame:
     entrances = (
         edges.groupBy("dst")
         .agg(F.count("*").alias("ways"), F.min("src").alias("via"), F.min("weight").alias("extra"))
-        .where(F.col("ways") == 1)
+        .where((F.col("ways") == 1) & (F.col("extra") < MAX_FOLDED_HOPS))
         .select(F.col("dst").alias("src"), "via", "extra")
     )
     return lookup(edges, entrances, ["src"], "left").select(
@@ -135,28 +144,36 @@ def _skip_single_entrances(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node with an edge to another. A member names its component.
 
-    Every node merges into the neighbour with the lowest hash, itself included, until no edges are
-    left. As the hashes are in no order, even a long chain shrinks by a constant factor each time.
+    Every node merges into the neighbour with the lowest hash, itself included, and on into that
+    one's choice, until no edges are left. As the hashes are in no order, even a long chain shrinks
+    by a constant factor each time.
     """
     merges = []
     remaining = materialize(_undirected(edges))
     while not remaining.isEmpty():
-        lower = F.when(F.xxhash64("src") <= F.xxhash64("dst"), F.col("src")).otherwise(F.col("dst"))
-        merge = (
-            remaining.select(F.explode(F.array("src", "dst")).alias("node"), lower.alias("lower"))
-            .groupBy("node")
-            .agg(F.min_by("lower", F.xxhash64("lower")).alias("component"))
-        )
-        merges.append(merge)
-        merged_ends = relabel(relabel(remaining, "src", merge), "dst", merge)
+        choices = _lowest_neighbours(remaining)
+        merge = choices
+        for _ in range(CHOICES_FOLLOWED - 1):
+            merge = relabel(merge, "component", choices)
+        merges.append(materialize(merge))
+        merged_ends = relabel(relabel(remaining, "src", merges[-1]), "dst", merges[-1])
         remaining = materialize(_undirected(merged_ends))
 
-    components = remaining.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    components = remaining.toDF("node", "component")
     for merge in reversed(merges):
         components = relabel(merge, "component", components)
     return components
 
 
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    lower = F.when(F.xxhash64("src") <= F.xxhash64("dst"), F.col("src")).otherwise(F.col("dst"))
+    return (
+        edges.select(F.explode(F.array("src", "dst")).alias("node"), lower.alias("lower"))
+        .groupBy("node")
+        .agg(F.min_by("lower", F.xxhash64("lower")).alias("component"))
+    )
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()

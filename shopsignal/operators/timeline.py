@@ -6,7 +6,7 @@ within each block, and one summary row per block carries the running value over
 sample only decides where the cuts fall; the result is the same for any cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -60,6 +60,12 @@ def block_rows(rows: DataFrame, row_count: int) -> int:
     return max(smallest, -(-row_count // blocks))
 
 
+def oversized_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that a timeline would cut, if there are any. There are fewer than ``MAX_BLOCKS``."""
+    cuts, _ = _find_cuts(rows, keys, order=keys)
+    return None if cuts is None else cuts.select(*keys)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key in ascending ``order``. Chained scans share one shuffle."""
@@ -137,7 +143,7 @@ class Timeline:
         return replace(self, blocked=whole.select(*rows.columns))
 
 
-def _passed(groups: Sequence[str], order) -> WindowSpec:
+def _passed(groups: Sequence[str], order: Iterable[Column]) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

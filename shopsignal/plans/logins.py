@@ -22,7 +22,7 @@ from shopsignal.operators.sequences import (
     timed_bursts,
     with_previous,
 )
-from shopsignal.operators.timeline import Timeline, nearest, total
+from shopsignal.operators.timeline import Timeline, highest, nearest, total
 from shopsignal.operators.windows import Sliding
 from shopsignal.plans.shoppers import did
 from shopsignal.plans.urls import hits
@@ -144,13 +144,16 @@ def find_spraying(
 def find_takeovers(tried: DataFrame, failures: int = 3, within: int = 10 * MINUTE) -> DataFrame:
     """Successes right after a row of ``failures``, the earliest of them under ``within`` before."""
     line = Timeline.of(tried, USER, EVENT_ORDER).before(
-        place=total(F.lit(1)), interruptions=total((~F.col("failed")).cast("int"))
+        place=total(F.lit(1)),
+        interruptions=total((~F.col("failed")).cast("int")),
+        last_failure=highest(F.when(F.col("failed"), F.col("event_time"))),
     )
+    involved = line.rows.where(F.col("failed") | (elapsed("last_failure", "event_time") < within))
     # A failure meets the attempt that many places on, unless something else came in between.
     target = F.when(F.col("failed"), F.col("place") + failures).otherwise(F.col("place"))
     success = F.when(F.col("event_type") == "success", F.struct("seq", "ip", "event_time"))
     return (
-        line.rows.groupBy("user_id", "interruptions", target)
+        involved.groupBy("user_id", "interruptions", target)
         .agg(
             F.max(success).alias("success"),
             F.max(F.when(F.col("failed"), F.col("event_time"))).alias("since"),

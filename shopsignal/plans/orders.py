@@ -12,11 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import HOUR, MINUTE, elapsed, floor_div, plus, utc_day
-from shopsignal.operators.deadlines import (
-    deadline_verdicts,
-    steps_in_arrival_order,
-    steps_in_event_order,
-)
+from shopsignal.operators.deadlines import verdicts_in_arrival_order, verdicts_in_event_order
 from shopsignal.operators.sequences import next_match, with_high_water
 from shopsignal.operators.windows import Sliding, each_window
 from shopsignal.sources.catalog import LATENESS, read_table
@@ -75,8 +71,9 @@ def match_payments_as_arrived(
 
 def decide_deadlines(events: DataFrame, timeout: int = PAYMENT_TIMEOUT) -> DataFrame:
     """The deadline rule, with events taken in event time."""
-    steps = steps_in_event_order(identified(events), "order_id", is_create(), is_pay(), timeout)
-    return describe_verdicts(deadline_verdicts(steps), timeout)
+    known = identified(events)
+    verdicts = verdicts_in_event_order(known, "order_id", is_create(), is_pay(), timeout)
+    return describe_verdicts(verdicts, timeout)
 
 
 def decide_deadlines_as_arrived(
@@ -86,10 +83,11 @@ def decide_deadlines_as_arrived(
 
     A payment counts whatever its own time, so the verdict depends on other orders' traffic.
     """
-    arrived = with_high_water(identified(events), "event_time")
-    watermark = plus("high_water", -lateness)
-    steps = steps_in_arrival_order(arrived, "order_id", is_create(), is_pay(), timeout, watermark)
-    return describe_verdicts(deadline_verdicts(steps), timeout)
+    known = identified(events)
+    verdicts = verdicts_in_arrival_order(
+        known, "order_id", is_create(), is_pay(), timeout, lateness
+    )
+    return describe_verdicts(verdicts, timeout)
 
 
 def describe_verdicts(verdicts: DataFrame, timeout: int) -> DataFrame:

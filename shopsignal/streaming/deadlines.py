@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shopsignal.functions.epoch import LONG_MAX, floor_div
-from shopsignal.operators.deadlines import Watch, steps_in_event_order
+from shopsignal.operators.deadlines import steps_per_second
+from shopsignal.operators.watches import VERDICTS, Watch
 from shopsignal.streaming.event_time import LAST_TICK
 
 # Executors get this module's code with the task, so they need not have the package installed.
@@ -33,13 +34,11 @@ def stream_deadline_verdicts(events: DataFrame, key: str, opens: Column, timeout
 
     ``events`` is watermarked and holds only opening and closing events.
     """
-    each_second = F.window("clock", "1 second")
-    steps = steps_in_event_order(events, key, opens, F.lit(True), timeout, each_second)
+    steps = steps_per_second(events, key, opens, timeout, F.window("clock", "1 second"))
     # Rows reach Python cell by cell, so a step travels as one array.
     step = F.array("clock", "seq", "key", "deadline").alias("step")
     blocks = steps.select(floor_div("key", KEYS_PER_BLOCK).alias("block"), step).groupBy("block")
-    schema = "key bigint, deadline bigint, closed boolean"
-    return blocks.transformWithState(_Watches(), schema, "append", "eventTime")
+    return blocks.transformWithState(_Watches(), VERDICTS, "append", "eventTime")
 
 
 class _Watches(StatefulProcessor):

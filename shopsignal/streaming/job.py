@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 Until = Literal["end", "caught_up", "stopped"]
 
+ENDED = "the input of {} has ended; further events need a new output folder"
+
 # State lives on disk, so it can outgrow the heap; a busy key's sessions merge before the shuffle.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,12 +71,15 @@ class StreamJob:
     """Collects a job's queries, then runs them side by side.
 
     Every output is a folder below ``output``. The checkpoints lie there too, so running a job again
-    with the same ``output`` resumes it.
+    with the same ``output`` resumes it. The ``fixed`` options shape its state and cannot change.
     """
 
-    def __init__(self, spark: SparkSession, output: str, schedule: Schedule = Schedule()):
+    def __init__(
+        self, spark: SparkSession, output: str, schedule: Schedule = Schedule(), **fixed: object
+    ):
         self.spark = spark
         self.output = Folder(spark, output)
+        _require_unchanged(self.output, fixed)
         self.schedule = schedule
         self.late_rows = 0
         defaults = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if self.output.is_on_local_disk() else {})
@@ -82,7 +87,7 @@ class StreamJob:
         self._end_of_input = Folder(spark, self.output.child("_end_of_input"))
         self._has_ended = self._end_of_input.has("reached")
         if self._has_ended and schedule.until != "end":
-            raise ValueError(f"the input of {output} has ended; continue in a new output folder")
+            raise ValueError(ENDED.format(output))
         self._landings: list[DataStreamWriter] = []
         self._writers: list[DataStreamWriter] = []
         self._running: list[StreamingQuery] = []
@@ -174,11 +179,10 @@ class StreamJob:
             self._launch(self._landings + self._writers, processingTime=interval)
             return self
         self._catch_up(self._landings)
-        if self.schedule.until == "end" and holds_results and not self._has_ended:
-            if self.schedule.files_per_batch:
-                self._catch_up(self._writers)
-            self._end_of_input.put("reached", "\n".join(map(str, END_OF_INPUT_SECONDS)))
-        self._catch_up(self._writers)
+        if self.schedule.until == "end" and holds_results:
+            self._run_to_end()
+        else:
+            self._catch_up(self._writers)
         return self
 
     def wait(self) -> None:
@@ -262,6 +266,17 @@ class StreamJob:
             self.stop()
             raise
 
+    def _run_to_end(self) -> None:
+        if not self._has_ended:
+            if self.schedule.files_per_batch:
+                self._catch_up(self._writers)
+            self._end_of_input.put("reached", "\n".join(map(str, END_OF_INPUT_SECONDS)))
+        self._catch_up(self._writers)
+        if not self._end_of_input.has("_all_closed"):
+            self._end_of_input.put("_all_closed", "")
+        elif self.late_rows:
+            raise ValueError(ENDED.format(self.output.path))
+
     def _catch_up(self, writers: Sequence[DataStreamWriter]) -> None:
         self._launch(writers, availableNow=True)
         try:
@@ -271,6 +286,18 @@ class StreamJob:
             self.stop()
 
 
+def _require_unchanged(output: Folder, options: dict[str, object]) -> None:
+    """Note the options of the first run, in the name of an empty file, and insist on them."""
+    if not options:
+        return
+    note = "_options-" + "-".join(f"{name}-{value}" for name, value in options.items())
+    earlier = output.names("_options-*")
+    if not earlier:
+        output.put(note, "")
+    elif earlier != [note]:
+        raise ValueError(f"{output.path} was started with other options: {earlier[0]}")
+
+
 def _streaming_session(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
     """A copy of the caller's session, with ``defaults`` for what the caller has not set."""
     session = spark.newSession()

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,12 +42,20 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     The state is one bit per offset, kept in blocks of neighbouring offsets. That is small enough
     never to be forgotten, and it spreads a busy partition over many tasks.
     """
-    blocks = lines.withColumn("block", floor_div("msg_offset", OFFSETS_PER_BLOCK))
+    thinned = lines.mapInArrow(_merge_nearby_copies, lines.schema)
+    blocks = thinned.withColumn("block", floor_div("msg_offset", OFFSETS_PER_BLOCK))
     return blocks.groupBy("partition_id", "block").applyInPandasWithState(
         _drop_redeliveries, lines.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
+def _merge_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs before the shuffle, so that endless copies of one message do not flood one task."""
+    for batch in batches:
+        copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from copies.aggregate([]).to_batches()
+
+
 def _drop_redeliveries(
     _block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:

@@ -160,3 +160,13 @@ def test_an_ended_input_is_closed_after_its_last_file_and_stays_closed(spark, tm
     assert_same_rows(run(Schedule("end")).read("warning").select("first_fail_time"), zip(times))
     with pytest.raises(ValueError, match="has ended"):
         run(Schedule("caught_up"))
+    feed.send(f"2,a,fail,{T}")
+    with pytest.raises(ValueError, match="has ended"):
+        run(Schedule("end"))
+
+
+def test_options_that_shape_the_state_cannot_change_on_resuming(spark, tmp_path):
+    paths = Feed(tmp_path / "in", ORDER_EVENTS).path, str(tmp_path / "out")
+    orders.run_order_outcomes(spark, *paths, schedule=Schedule("caught_up"))
+    with pytest.raises(ValueError, match="other options.*timeout-600"):
+        orders.run_order_outcomes(spark, *paths, timeout=900)

@@ -192,12 +192,13 @@ def test_segments_are_tight_and_every_user_is_in_the_nearest(spark, shop_dir):
     assert squared.min(axis=1).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_rare_kinds_of_shopper_still_get_their_own_segments(spark):
-    behaviors = ["pv"] * 5_000 + ["fav", "cart", "buy"]
+@pytest.mark.parametrize("rare", [[], ["fav"], ["fav", "cart", "buy"]])
+def test_each_of_a_few_kinds_of_shopper_gets_its_own_segment(spark, rare):
+    behaviors = ["pv"] * 5_000 + rare
     events = numbered((user, 1, 1, behavior, 40_000) for user, behavior in enumerate(behaviors))
     segmented = groups.segment_shoppers(frame(spark, events, BEHAVIOR_EVENTS))
     sizes = segmented.groupBy("segment").count()
-    assert sorted(count for _, count in rows(sizes)) == [1, 1, 1, 5_000]
+    assert sorted(count for _, count in rows(sizes)) == [1] * len(rare) + [5_000]
 
 
 def test_every_viewed_item_is_in_one_community_named_after_its_lowest(spark, awkward_dir):

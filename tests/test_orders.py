@@ -49,26 +49,40 @@ def test_a_late_payment_counts_live_if_nothing_has_moved_the_watermark(spark):
     assert_same_rows(verdicts.select(*VERDICT), [(1, 842, "paid"), (2, 843, "paid")])
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_deadline_rule_on_long_tangled_histories(spark, tiny_blocks, seed):
+def tangled_history(seed):
+    """Busy orders that are created again and again, with lulls, and with creations hours late."""
     chance = random.Random(seed)
-    events = numbered(
-        (
-            chance.choice([0] * 20 + list(range(40))),
-            chance.choice(["create"] * 7 + ["pay", "other"]),
-            place // 12 - chance.choice([0] * 6 + [1, 2, 3, 13, 14, 40]),
-        )
-        for place in range(3_000)
-    )
-    table = frame(spark, events, ORDER_EVENTS)
-    assert_same_rows(
-        orders.decide_deadlines(table, timeout=10).select(*VERDICT),
-        by_hand.deadline_verdicts(events, timeout=10),
-    )
-    assert_same_rows(
-        orders.decide_deadlines_as_arrived(table, timeout=10, lateness=3).select(*VERDICT),
-        by_hand.deadline_verdicts_as_arrived(events, timeout=10, lateness=3),
-    )
+    events, now, resumed = [], -500, -500
+    for _ in range(12_000):
+        now += chance.random() < 0.15
+        if chance.random() < 0.0005:
+            now = resumed = now + 300
+        # A payment while no deadline is pending would end an order's verdicts for good.
+        pays = now > resumed + 16 and chance.random() < 0.04 + 0.02 * seed
+        delay = chance.choice([0] * 6 + [1, 2, 3, 13, 14, 0 if pays else 9_000])
+        order = chance.choice([0] * 30 + [1] * 15 + list(range(2, 40)))
+        events.append((order, "pay" if pays else "create", now - delay))
+    return numbered(events)
+
+
+@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize(
+    "rule, by_hand_rule, options",
+    [
+        (orders.decide_deadlines, by_hand.deadline_verdicts, {}),
+        (orders.decide_deadlines_as_arrived, by_hand.deadline_verdicts_as_arrived, {"lateness": 3}),
+    ],
+)
+def test_cutting_a_busy_order_into_blocks_changes_no_verdict(
+    spark, tiny_blocks, seed, rule, by_hand_rule, options
+):
+    events = tangled_history(seed)
+    expected = by_hand_rule(events, timeout=10, **options)
+    assert sum(order == 0 and status == "paid" for order, _, status in expected) > 80
+
+    verdicts = rule(frame(spark, events, ORDER_EVENTS), timeout=10, **options)
+
+    assert_same_rows(verdicts.select(*VERDICT), expected)
 
 
 def test_latency_percentiles_are_observed_waits_of_nearly_the_right_rank(spark, data_dir):
