@@ -14,7 +14,7 @@ from shopsignal.plans.orders import (
     ledger_totals,
     match_payments,
 )
-from shopsignal.session import scratch_folder
+from shopsignal.session import cached, scratch_folder
 from shopsignal.sources.catalog import LATENESS, ORDER_EVENTS, table_path
 from shopsignal.sources.feeds import parse_orders
 from shopsignal.sources.lines import LineFormat
@@ -54,12 +54,9 @@ def run_order_outcomes(
     def sort_out(closed: DataFrame, batch_id: int) -> None:
         due = F.least("next_pay_time", plus("create_time", timeout))
         outcomes = match_payments(closed, timeout, ["slice_end", "order_id"])
-        decided = outcomes.where(slices.publishes(due)).persist()
-        try:
+        with cached(outcomes.where(slices.publishes(due))) as decided:
             for status, table in outputs.items():
                 table.append(decided.where(F.col("status") == status), batch_id)
-        finally:
-            decided.unpersist()
 
     # A payment that missed the slice it was due in must not pass for paid in later ones.
     timed = _creates_and_pays(job, job.read_table(source, ORDER_EVENTS), lateness, drop_late=True)

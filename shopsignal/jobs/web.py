@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import FIRST_SECOND, MINUTE, elapsed, plus, to_seconds
+from shopsignal.functions.epoch import FIRST_SECOND, MINUTE, plus, to_seconds
 from shopsignal.operators.sequences import trailing_totals
 from shopsignal.operators.timeline import Timeline, nearest
 from shopsignal.plans.navigation import VISIT_GAP
 from shopsignal.plans.urls import hits
-from shopsignal.session import scratch_folder
+from shopsignal.session import cached, scratch_folder
 from shopsignal.sources.catalog import ACCESS_EVENTS, LATENESS, table_path
 from shopsignal.streaming.event_time import (
     BACKFILL,
@@ -78,20 +78,18 @@ def run_url_silence(
 
     def alert(closed: DataFrame, batch_id: int) -> None:
         seen = closed.where(~is_end_marker())
-        last_hits = (
-            Timeline.of(seen, keys, [time])
-            .after(next_hit=nearest(time))
-            .rows.where(F.col("next_hit").isNull() | (elapsed(time, "next_hit") > quiet_ms))
-            .withColumn("alert_ms", plus(time, quiet_ms))
-            .where(slices.publishes(to_seconds("alert_ms")))
-        )
+        due = slices.publishes(to_seconds("alert_ms"))
         has_ended, newest_hit = closed.agg(F.bool_or(is_end_marker()), F.max(time)).first()
         if has_ended:
-            last_hits = last_hits.where(F.col("alert_ms") < newest_hit)
-        counted = trailing_totals(last_hits, seen, keys, time, quiet_ms, weight="copies")
-        names = {time: "last_hit_ms", "recent": "recent_hits"}
-        silenced = counted.where(F.col("recent") >= min_hits)
-        alerts.append(silenced.withColumnsRenamed(names), batch_id)
+            due &= F.col("alert_ms") < newest_hit
+        followed = Timeline.of(seen, keys, [time]).after(next_hit=nearest(time)).rows
+        unanswered = F.isnull("next_hit") | (F.col("next_hit") > F.col("alert_ms"))
+        silences = followed.withColumn("alert_ms", plus(time, quiet_ms)).where(unanswered & due)
+        with cached(silences):
+            counted = trailing_totals(silences, seen, keys, time, quiet_ms, weight="copies")
+            were_busy = counted.where(F.col("recent") >= min_hits)
+            names = {time: "last_hit_ms", "recent": "recent_hits"}
+            alerts.append(were_busy.withColumnsRenamed(names), batch_id)
 
     requests = hits(job.read_table(source, ACCESS_EVENTS)).select("url", time)
     timed = job.with_watermark(requests, clock(to_seconds(time)), lateness)

@@ -28,7 +28,7 @@ def forecast_views(views: DataFrame, day: int) -> DataFrame:
     """Forecast a UTC day, given by its number since the epoch, from the ``views`` before it.
 
     Returns the ``forecast`` for each category and hour, with the ``actual`` count and that of the
-    ``previous_day`` to judge it by.
+    ``previous_day`` for comparison.
     """
     age = F.col("age")
     hourly = materialize(

@@ -1,9 +1,7 @@
 """The streaming queries of one job: their sources, outputs, checkpoints and how long they run."""
 
 import logging
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from typing import Literal, get_args
@@ -13,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shopsignal.session import fixed_partitions
 from shopsignal.sources import topic as topics
 from shopsignal.sources.catalog import LINES, MESSAGES
 from shopsignal.sources.folders import Folder
 from shopsignal.sources.lines import LineFormat, number_lines, socket_lines, text_lines
 from shopsignal.sources.outputs import KeyedTable, Table
 from shopsignal.streaming.event_time import END_OF_INPUT_SECONDS, watermarked
+from shopsignal.streaming.sessions import cached_in, streaming_session
 
 log = logging.getLogger(__name__)
 
@@ -27,25 +25,6 @@ Until = Literal["end", "caught_up", "stopped"]
 
 ENDED = "the input of {} has ended; further events need a new output folder"
 
-# State lives on disk, so it can outgrow the heap; a busy key's sessions merge before the shuffle.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# On a local disk Hadoop checksums files by itself, and the default manager forks for each rename.
-LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -82,8 +61,7 @@ class StreamJob:
         _require_unchanged(self.output, fixed)
         self.schedule = schedule
         self.late_rows = 0
-        defaults = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if self.output.is_on_local_disk() else {})
-        self._session = _streaming_session(spark, defaults)
+        self._session = streaming_session(spark, self.output.is_on_local_disk())
         self._end_of_input = Folder(spark, self.output.child("_end_of_input"))
         self._has_ended = self._end_of_input.has("reached")
         if self._has_ended and schedule.until != "end":
@@ -251,7 +229,7 @@ class StreamJob:
 
     def _batch_writer(self, rows: DataFrame, handle: Callable) -> DataStreamWriter:
         def handle_unless_empty(batch: DataFrame, batch_id: int) -> None:
-            with _cached_in(self.spark, batch) as cached:
+            with cached_in(self.spark, batch) as cached:
                 # Counting reads every partition, which Spark needs in order to commit its state.
                 if cached.count():
                     handle(cached, batch_id)
@@ -296,27 +274,3 @@ def _require_unchanged(output: Folder, options: dict[str, object]) -> None:
         output.put(note, "")
     elif earlier != [note]:
         raise ValueError(f"{output.path} was started with other options: {earlier[0]}")
-
-
-def _streaming_session(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
-    """A copy of the caller's session, with ``defaults`` for what the caller has not set."""
-    session = spark.newSession()
-    for name, value in (defaults | spark.conf.getAll).items():
-        if name in defaults or spark.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", fixed_partitions(spark))
-    return session
-
-
-@contextmanager
-def _cached_in(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
-    """A micro-batch in the caller's session. Its own has adaptive execution and skew joins off."""
-    view = f"batch_{uuid.uuid4().hex}"
-    # This merges no partitions. It hides the batch's sort order, which Spark 4.1 cannot cache.
-    batch.coalesce(2**31 - 1).createGlobalTempView(view)
-    cached = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
-        spark.catalog.dropGlobalTempView(view)

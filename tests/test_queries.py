@@ -1,5 +1,6 @@
 """Every query with an exact result returns what the SQL beside it does, or else a plain loop."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -12,7 +13,8 @@ from tests.support import assert_same_rows, rows, sql_table
 
 QUERIES = find_queries()
 
-DOES_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNPARTITIONED_WINDOW = r"windowspecdefinition\((\w+#\w+ (ASC|DESC)|specifiedwindowframe)"
+DOES_NOT_SCALE = f"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|{UNPARTITIONED_WINDOW}"
 
 
 def statement_of(name: str) -> str | None:
@@ -34,7 +36,7 @@ def check_query(spark, data_dir, name):
     assert expected
     assert_same_rows(result, expected)
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in DOES_NOT_SCALE if operator in plan]
+    assert not re.search(DOES_NOT_SCALE, plan)
 
 
 @pytest.fixture(scope="module")

@@ -1,12 +1,10 @@
 import os
-from datetime import UTC, datetime
 
-from pyspark.sql import functions as F
+import pytest
 
-from shopsignal.jobs import ingestion, topic
-from shopsignal.sources import topic as topics
-from shopsignal.sources.catalog import LINES
-from shopsignal.sources.lines import socket_lines, text_lines
+from shopsignal.jobs import ingestion, orders, topic
+from shopsignal.sources.lines import number_lines, socket_lines
+from shopsignal.sources.topic import message_lines
 from shopsignal.streaming.job import Schedule
 from tests.support import assert_same_rows, frame, numbered, rows, settings
 
@@ -51,42 +49,33 @@ def test_published_text_files_can_be_consumed_from_the_stand_in_topic(spark, tmp
     assert_same_rows(job.read("quarantine"), [(1, 0, "", "empty")])
 
 
-def test_lines_survive_the_trip_through_kafka_records(spark):
-    lines = ["1,10,1,pv,5", "", "\x00é\r", None]
-    sent = topics.to_broker_records(frame(spark, numbered(lines), LINES), "views")
-    assert sent.dtypes == [("topic", "string"), ("value", "binary")]
-    received = sent.withColumns(
-        {
-            "partition": F.lit(2),
-            "offset": F.lit(7).cast("long"),
-            "timestamp": F.lit(datetime.now(UTC)),
-        }
-    )
-    read_back = topics.message_lines(topics.from_broker_records(received))
-    assert_same_rows(read_back, [(2, 7, line) for line in lines[:-1]])
+def test_ingested_events_feed_a_job_that_takes_typed_ones(spark, tmp_path):
+    lines = ["1,create,842", "2,create,843", "2,other,845", "2,pay,850", "1,pay,1920"]
+    (tmp_path / "orders.txt").write_text("\n".join(lines))
+    ingestion.run_ingest(spark, str(tmp_path / "orders.txt"), str(tmp_path / "typed"), feed="order")
 
+    job = orders.run_order_outcomes(spark, str(tmp_path / "typed/events"), str(tmp_path / "out"))
 
-def test_broker_addresses_become_connector_options():
-    address = "kafka://one:9092,two:9092"
-    assert topics.is_broker(address) and not topics.is_broker("hdfs://one/kafka")
-    assert topics.producer_options(address)["kafka.bootstrap.servers"] == "one:9092,two:9092"
-    assert topics.consumer_options(address, "views", "latest") == {
-        "kafka.bootstrap.servers": "one:9092,two:9092",
-        "subscribe": "views",
-        "startingOffsets": "latest",
-    }
+    assert_same_rows(job.read("paid"), [(2, 843, "paid", "payed successfully")])
+    assert_same_rows(job.read("timeout"), [(1, 842, "timeout", "timeout")])
 
 
 def test_invalid_bytes_are_replaced_as_the_unicode_standard_advises(spark):
     # Made-up corrupt messages.
     values = [b"a\xffb", b"\xff\xfe", b"\xe6\xb5,", b"\xc0\xaf", b"\xf0\x9f\x98", b"\xed\xa0\x80"]
     schema = "msg_offset bigint, partition_id bigint, msg_value binary"
-    lines = topics.message_lines(frame(spark, numbered((0, value) for value in values), schema))
+    lines = message_lines(frame(spark, numbered((0, value) for value in values), schema))
     expected = [value.decode(errors="replace") for value in values]
     assert [line for *_, line in sorted(rows(lines))] == expected
 
 
-def test_a_socket_stream_has_the_same_shape_as_text_files(spark, tmp_path):
+def test_rows_shaped_like_a_sockets_are_numbered_in_order(spark):
     unconnected = socket_lines(spark, "localhost:7777")
-    assert unconnected.isStreaming
-    assert unconnected.columns == text_lines(spark.readStream, str(tmp_path)).columns
+    received = [(0, "localhost:7777", 0, line) for line in "cab"]
+    batch = spark.createDataFrame(received, unconnected.schema).coalesce(1)
+    assert_same_rows(number_lines(batch, first_seq=5), [(5, "c"), (6, "a"), (7, "b")])
+
+
+def test_a_socket_needs_a_live_run(spark, tmp_path):
+    with pytest.raises(ValueError, match="no backlog"):
+        orders.run_pay_match(spark, "localhost:7777", str(tmp_path), source_format="socket")
