@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import LONG_MIN, floor_div, plus
+from shopsignal.operators.arrival import with_high_water
 from shopsignal.operators.joins import lookup
-from shopsignal.operators.sequences import with_high_water
 from shopsignal.operators.timeline import oversized_keys
 from shopsignal.operators.watches import LAST_BLOCK, handovers, replay
 from shopsignal.session import materialize

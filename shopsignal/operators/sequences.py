@@ -24,11 +24,6 @@ def with_previous(
     return Timeline.of(events, keys, order).before(previous=nearest(F.struct(*columns))).rows
 
 
-def with_high_water(events: DataFrame, time: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``high_water``, the highest ``time`` among the events that arrived earlier."""
-    return Timeline.of(events, keys, ARRIVAL_ORDER).before(high_water=highest(time)).rows
-
-
 def next_match(
     events: DataFrame,
     keys: Sequence[str],

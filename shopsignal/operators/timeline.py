@@ -60,6 +60,26 @@ def block_rows(rows: DataFrame, row_count: int) -> int:
     return max(smallest, -(-row_count // blocks))
 
 
+def same_for_all(never_null: str) -> Column:
+    """The key ``_all``, which is equal on all rows but, unlike a literal, is not optimized away."""
+    return F.isnull(never_null).alias("_all")
+
+
+def bisect(
+    rows: DataFrame, name: str, holds_at: Callable[[Column], Column], most: int
+) -> DataFrame:
+    """Add how many leading entries of a sorted array meet a condition, by binary search.
+
+    ``holds_at`` takes an index and is false or null beyond those entries, of which there are at
+    ``most`` so many. Do not filter on the result: Spark would inline every step into the filter.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(most.bit_length())):
+        last = F.expr(f"{name} + {(1 << bit) - 1}")
+        rows = rows.withColumn(name, F.when(holds_at(last), last + 1).otherwise(F.col(name)))
+    return rows
+
+
 def oversized_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that a timeline would cut, if there are any. There are fewer than ``MAX_BLOCKS``."""
     cuts, _ = _find_cuts(rows, keys, order=keys)
@@ -90,8 +110,7 @@ class Timeline:
         """
         like = rows if like is None else like
         if not keys:
-            # Any key will do that is equal on all rows and that Spark cannot fold away.
-            rows, like = (part.withColumn("_all", F.isnull(order[0])) for part in (rows, like))
+            rows, like = (part.select("*", same_for_all(order[0])) for part in (rows, like))
             keys = ["_all"]
         cuts, most = _find_cuts(like, keys, order)
         if cuts is None:
@@ -177,11 +196,7 @@ def _find_cuts(
 def _assign_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most: int
 ) -> DataFrame:
-    """Number each row by the cuts at or before it, found by binary search."""
-    searching = rows.join(F.broadcast(cuts), list(keys), "left")
-    searching = searching.withColumns({"_position": F.struct(*order), "_block": F.lit(0)})
-    for bit in reversed(range(most.bit_length())):
-        further = f"_block + {1 << bit}"
-        step = F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, _block)")
-        searching = searching.withColumn("_block", step)
-    return searching.select(*rows.columns, F.col("_cuts").isNotNull().alias("_oversized"), "_block")
+    """Number each row by the cuts at or before it."""
+    joined = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_at", F.struct(*order))
+    placed = bisect(joined, "_block", lambda index: F.get("_cuts", index) <= F.col("_at"), most)
+    return placed.select(*rows.columns, F.isnotnull("_cuts").alias("_oversized"), "_block")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import elapsed, floor_div, to_millis
-from shopsignal.operators.sequences import with_high_water
+from shopsignal.operators.arrival import with_high_water
 from shopsignal.operators.timeline import Timeline, highest, total
 from shopsignal.session import materialize
 from shopsignal.sources.catalog import LATENESS, read_table

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import HOUR, MINUTE, plus
 from shopsignal.functions.reports import ITEM_REPORT, render_reports
+from shopsignal.operators.arrival import with_high_water
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.ranking import top_k
-from shopsignal.operators.sequences import with_high_water
 from shopsignal.operators.windows import (
     Sliding,
     count_spans,

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import HOUR, MINUTE, elapsed, floor_div, plus, utc_day
+from shopsignal.operators.arrival import with_high_water
 from shopsignal.operators.deadlines import verdicts_in_arrival_order, verdicts_in_event_order
-from shopsignal.operators.sequences import next_match, with_high_water
+from shopsignal.operators.sequences import next_match
 from shopsignal.operators.windows import Sliding, each_window
 from shopsignal.sources.catalog import LATENESS, read_table
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import HOUR, MINUTE, plus, to_seconds, utc_day
 from shopsignal.functions.reports import URL_REPORT, render_reports
-from shopsignal.operators.sequences import trailing_totals, with_high_water
+from shopsignal.operators.arrival import with_high_water
+from shopsignal.operators.sequences import trailing_totals
 from shopsignal.operators.windows import (
     Sliding,
     count_spans,
@@ -45,8 +46,9 @@ def count_late_losses(
     requests: DataFrame, windows: Sliding = URL_WINDOWS, lateness: int = LATENESS["access"]
 ) -> DataFrame:
     """Per window, how many of its hits arrived after the watermark had closed it."""
-    arrived = with_high_water(requests.dropna(subset="event_time_ms"), "event_time_ms")
-    last_closed = windows.first(plus(to_seconds("high_water"), -lateness)) - 1
+    timed = requests.withColumn("second", to_seconds("event_time_ms")).dropna(subset="second")
+    arrived = with_high_water(timed, "second")
+    last_closed = windows.first(plus("high_water", -lateness)) - 1
     lost_until = F.when(last_closed >= F.col("first"), F.least("last", last_closed))
     counts = count_spans(
         windows.spanned(hits(arrived), "event_time").withColumn("lost_until", lost_until),

@@ -7,6 +7,7 @@ from importlib.util import find_spec
 import pytest
 
 from shopsignal.cli import find_queries
+from shopsignal.operators import arrival
 from shopsignal.operators.timeline import MIN_BLOCK_ROWS_SETTING
 from tests import by_hand
 from tests.support import assert_same_rows, rows, sql_table
@@ -59,6 +60,12 @@ def test_on_awkward_tables(unusual_session, awkward_dir, side_by_side, request,
     side_by_side(lambda name: check_query(unusual_session, awkward_dir, name), request)
 
 
+@pytest.mark.parametrize("name", [name for name in EXACT if re.search("late|as_arrived", name)])
+def test_with_the_high_water_mark_looked_up(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(arrival, "MIN_EVENTS_PER_TIME", 1)
+    check_query(spark, awkward_dir, name)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_empty_tables_give_no_rows(spark, empty_dir, side_by_side, request, name):
     assert side_by_side(lambda name: QUERIES[name](spark, empty_dir).collect(), request) == []

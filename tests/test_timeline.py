@@ -3,6 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignal.operators import arrival
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.sequences import leading_totals, trailing_totals
 from shopsignal.operators.timeline import Timeline, highest, nearest, total
@@ -63,6 +64,30 @@ def test_a_third_of_all_rows_at_one_instant_is_spread_over_blocks(spark):
     assert placed.where(F.col("place") * 3 != F.col("id")).isEmpty()
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("max_records, is_shuffled", [(1_000, False), (10, True)])
+def test_high_water_is_looked_up_while_the_records_are_few(
+    spark, tmp_path, monkeypatch, keys, max_records, is_shuffled
+):
+    chance = random.Random(6)
+    data = [
+        (seq, chance.choice("ab"), seq // 150 - chance.choice([0, 0, 0, 1, 9]), None)
+        for seq in range(-3_000, 3_000, 2)
+    ]
+    marks, expected = {}, []
+    for row in data:
+        feed = row[1] if keys else None
+        expected.append((*row, marks.get(feed)))
+        marks[feed] = max(row[2], marks.get(feed, row[2]))
+    frame(spark, chance.sample(data, len(data)), SCHEMA).write.parquet(str(tmp_path / "events"))
+    monkeypatch.setattr(arrival, "MAX_RECORDS", max_records)
+
+    marked = arrival.with_high_water(spark.read.parquet(str(tmp_path / "events")), "time", keys)
+
+    assert_same_rows(marked, expected)
+    assert ("Window" in final_plan(marked)) == is_shuffled
+
+
 def test_totals_behind_and_ahead_of_each_probe(spark, tiny_blocks):
     probes, events = random_rows(seed=4, count=150), random_rows(seed=5, count=150)
 
