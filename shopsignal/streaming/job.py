@@ -1,6 +1,7 @@
 """The streaming queries of one job: their sources, outputs, checkpoints and how long they run."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -35,6 +36,7 @@ class Schedule:
     state for the next run. ``"stopped"`` follows a live feed, every ``interval`` seconds.
 
     Without ``files_per_batch`` all waiting files form one micro-batch, within which no row is late.
+    With it, files are taken by age, so a table's files must have been written in ``seq`` order.
     """
 
     until: Until = "end"
@@ -245,12 +247,16 @@ class StreamJob:
             raise
 
     def _run_to_end(self) -> None:
+        was_closed = self._end_of_input.has("_all_closed")
         if not self._has_ended:
             if self.schedule.files_per_batch:
                 self._catch_up(self._writers)
             self._end_of_input.put("reached", "\n".join(map(str, END_OF_INPUT_SECONDS)))
+        elif not was_closed:
+            # After a restart Spark runs the closing batch only if there is a new file to read.
+            self._end_of_input.put(f"resumed-{uuid.uuid4().hex}", "")
         self._catch_up(self._writers)
-        if not self._end_of_input.has("_all_closed"):
+        if not was_closed:
             self._end_of_input.put("_all_closed", "")
         elif self.late_rows:
             raise ValueError(ENDED.format(self.output.path))

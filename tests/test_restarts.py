@@ -148,10 +148,10 @@ NOT_COMPARED = {
 }
 
 
-def forget_last_commits(output: Path) -> None:
-    """Leave the checkpoints as a crash does that comes just after a batch's results are written."""
-    for commits in output.glob("_checkpoints/*/commits"):
-        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+def forget_last(log: str, output: Path) -> None:
+    """Leave the checkpoints as a crash does that comes just before a log's next entry."""
+    for entries in output.glob(f"_checkpoints/*/{log}"):
+        last = max(entries.glob("[0-9]*"), key=lambda path: int(path.name))
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
@@ -185,7 +185,7 @@ def test_result_survives_batching_and_a_crash(
             feed.deliver(first)
             feed.deliver(second)
         entry_point(spark, *arguments, **options, schedule=Schedule("caught_up", files_per_batch=1))
-        forget_last_commits(folder / "output")
+        forget_last("commits", folder / "output")
         for feed, (*_, last) in feeds.items():
             feed.deliver(last)
         job = entry_point(spark, *arguments, **options, schedule=Schedule("end"))
@@ -227,6 +227,19 @@ def test_a_failure_between_two_outputs_repeats_neither(spark, tmp_path, fail_onc
     assert_same_rows(job.read("timeout"), [(1, DAY, "timeout", "timeout")])
 
 
+def test_a_stop_just_before_the_closing_batch_loses_nothing(spark, tmp_path, fail_once_on):
+    feed = Feed(tmp_path / "in", ORDER_EVENTS)
+    feed.send((1, "create", DAY))
+    fail_once_on("paid")
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        orders.run_order_outcomes(spark, feed.path, str(tmp_path / "out"))
+    forget_last("offsets", tmp_path / "out")
+
+    job = orders.run_order_outcomes(spark, feed.path, str(tmp_path / "out"))
+
+    assert_same_rows(job.read("timeout"), [(1, DAY, "timeout", "timeout")])
+
+
 def test_a_failure_before_the_last_attempts_are_stored_repeats_no_alert(
     spark, tmp_path, fail_once_on
 ):
