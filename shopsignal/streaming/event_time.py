@@ -7,6 +7,7 @@ slices. When the watermark closes a slice, the batch operator runs on it, and th
 due in the slice's last part are published.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,7 @@ BACKFILL = {"lateness": FOREVER, "publish_every": DAY}
 # The first marker closes everything before it. The second lets the first one out, which tells a
 # batch that it is the last.
 END_OF_INPUT_SECONDS = (2 * LAST_TICK, 4 * LAST_TICK)
+END_MARKERS = "\n".join(json.dumps({"clock": second}) for second in END_OF_INPUT_SECONDS)
 
 
 def tick(seconds: Column | str) -> Column:
@@ -42,18 +44,18 @@ def clock(seconds: Column | str) -> Column:
 
 
 def watermarked(
-    events: DataFrame, markers: DataFrame, lateness: int, keep: Column | None, drop_late: bool
+    events: DataFrame, markers_path: str, lateness: int, keep: Column | None, drop_late: bool
 ) -> DataFrame:
     """Give ``events`` a watermark that trails their ``clock`` column by ``lateness`` seconds.
 
     Spark closes a window only when a later event arrives. The end of the input is therefore
-    announced by ``markers``: lines with far-future times, which become otherwise null rows.
+    announced by writing ``END_MARKERS`` to ``markers_path``: far-future rows, otherwise null.
 
     All events move the watermark, but only those to ``keep`` go on. A late one still counts in the
     windows that are open, unless ``drop_late`` removes it from all of them.
     """
-    far_future = markers.select(F.timestamp_seconds(F.col("value").cast("long")).alias("clock"))
-    rows = _nullable(events).unionByName(far_future, allowMissingColumns=True)
+    markers = events.sparkSession.readStream.schema(events.schema).json(markers_path)
+    rows = _nullable(events).unionByName(markers)
     drop_late = drop_late and lateness < FOREVER
     # Spark drops a row at the watermark too. A millisecond's lead spares the one just in time.
     lead = int(drop_late)

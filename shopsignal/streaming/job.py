@@ -17,7 +17,7 @@ from shopsignal.sources.catalog import LINES, MESSAGES
 from shopsignal.sources.folders import Folder
 from shopsignal.sources.lines import LineFormat, number_lines, socket_lines, text_lines
 from shopsignal.sources.outputs import KeyedTable, Table
-from shopsignal.streaming.event_time import END_OF_INPUT_SECONDS, watermarked
+from shopsignal.streaming.event_time import END_MARKERS, watermarked
 from shopsignal.streaming.sessions import cached_in, streaming_session
 
 log = logging.getLogger(__name__)
@@ -113,8 +113,8 @@ class StreamJob:
     ) -> DataFrame:
         """Apply :func:`watermarked`, with the markers that end this job's input."""
         self._end_of_input.make()
-        markers = self._session.readStream.text(self._end_of_input.path)
-        return watermarked(events.withColumn("clock", clock), markers, lateness, keep, drop_late)
+        timed = events.withColumn("clock", clock)
+        return watermarked(timed, self._end_of_input.path, lateness, keep, drop_late)
 
     def append(self, name: str, rows: DataFrame, path: str | None = None) -> None:
         """Append ``rows`` to the output ``name``, exactly once. ``path`` puts it elsewhere."""
@@ -251,7 +251,7 @@ class StreamJob:
         if not self._has_ended:
             if self.schedule.files_per_batch:
                 self._catch_up(self._writers)
-            self._end_of_input.put("reached", "\n".join(map(str, END_OF_INPUT_SECONDS)))
+            self._end_of_input.put("reached", END_MARKERS)
         elif not was_closed:
             # After a restart Spark runs the closing batch only if there is a new file to read.
             self._end_of_input.put(f"resumed-{uuid.uuid4().hex}", "")

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal.session import cached, fixed_partitions
 
-# State lives on disk, so it can outgrow the heap; a busy key's sessions merge before the shuffle.
 STATE_SETTINGS = {
+    # State lives on disk, so it can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A busy key's sessions merge before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -36,6 +37,8 @@ def streaming_session(spark: SparkSession, on_local_disk: bool) -> SparkSession:
         if name in defaults or spark.conf.isModifiable(name):
             session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", fixed_partitions(spark))
+    # Spark would take what is true of a batch's input to be true of the rows released from state.
+    session.conf.set("spark.sql.constraintPropagation.enabled", False)
     return session
 
 

@@ -148,9 +148,9 @@ NOT_COMPARED = {
 }
 
 
-def forget_last(log: str, output: Path) -> None:
+def forget_last(log: str, output: Path, query: str = "*") -> None:
     """Leave the checkpoints as a crash does that comes just before a log's next entry."""
-    for entries in output.glob(f"_checkpoints/*/{log}"):
+    for entries in output.glob(f"_checkpoints/{query}/{log}"):
         last = max(entries.glob("[0-9]*"), key=lambda path: int(path.name))
         last.unlink()
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
@@ -228,16 +228,31 @@ def test_a_failure_between_two_outputs_repeats_neither(spark, tmp_path, fail_onc
 
 
 def test_a_stop_just_before_the_closing_batch_loses_nothing(spark, tmp_path, fail_once_on):
-    feed = Feed(tmp_path / "in", ORDER_EVENTS)
-    feed.send((1, "create", DAY))
-    fail_once_on("paid")
+    feed, output = Feed(tmp_path / "in", LINES), tmp_path / "out"
+    feed.send(f"1,create,{DAY}", f"1,pay,{2 * DAY}")
+    orders.run_pay_match(spark, feed.path, str(output), **TABLE, schedule=Schedule("caught_up"))
+    fail_once_on("matches")
     with pytest.raises(StreamingQueryException, match="disk full"):
-        orders.run_order_outcomes(spark, feed.path, str(tmp_path / "out"))
-    forget_last("offsets", tmp_path / "out")
+        orders.run_pay_match(spark, feed.path, str(output), **TABLE)
+    forget_last("offsets", output, "matches")
 
-    job = orders.run_order_outcomes(spark, feed.path, str(tmp_path / "out"))
+    job = orders.run_pay_match(spark, feed.path, str(output), **TABLE)
 
-    assert_same_rows(job.read("timeout"), [(1, DAY, "timeout", "timeout")])
+    assert_same_rows(job.read("matches"), [(1, 1, 1, DAY, 2 * DAY, DAY, "paid_late")])
+
+
+def test_purchases_released_by_a_batch_of_only_logins_stay_purchases(spark, tmp_path):
+    purchases = Feed(tmp_path / "behavior", SCHEMAS["behavior_events"])
+    attempts = Feed(tmp_path / "logins", SCHEMAS["login_events"])
+    purchases.send((1, 10, 1, "buy", DAY), (2, 10, 1, "buy", DAY), (3, 10, 1, "pv", 9 * DAY))
+    for day in (1, 2, 3):
+        attempts.send((1, "a", "fail", day * DAY))
+
+    job = logins.run_risky_purchases(
+        spark, purchases.path, attempts.path, str(tmp_path / "out"), schedule=Schedule("end", 1)
+    )
+
+    assert_same_rows(job.read("flagged"), [(0, 1, 10, DAY, 1, DAY)])
 
 
 def test_a_failure_before_the_last_attempts_are_stored_repeats_no_alert(
