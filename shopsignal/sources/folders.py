@@ -35,12 +35,20 @@ class Folder:
         if self.has(new) or not self._files.rename(self._resolve(old), self._resolve(new)):
             raise OSError(f"could not rename {self.child(old)} to {self.child(new)}")
 
-    def put(self, name: str, text: str) -> None:
+    def remove(self) -> None:
+        """Delete the folder. Only for scratch folders that the caller has just made."""
+        self._files.delete(self._resolve("."), True)
+
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
+    def put(self, name: str, content: str | bytes) -> None:
         """Create a small file. Readers see all of it or nothing."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._resolve(draft))
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.rename(draft, name)
