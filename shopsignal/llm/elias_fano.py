@@ -27,6 +27,7 @@ class EliasFano:
         low_bytes = -(-self.count * self.low_bits // 8)
         self._lows = np.ndarray(low_bytes + 1, "<i8", body, strides=(1,))
         self._highs = body[low_bytes:]
+        self._pages, self._values = range(0), encoded[:0]
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -55,14 +56,22 @@ class EliasFano:
         return start + places, values[places]
 
     def _decode(self, first_page: int, last_page: int) -> tuple[int, np.ndarray]:
-        """Only the pages that a batch of questions spans are read."""
-        places = np.arange(first_page * PAGE, min((last_page + 1) * PAGE, self.count))
-        begin, end = self._high_bit(first_page), self._high_bit(last_page + 1)
+        """Only the pages that a batch of questions spans are read, and kept for the next batch."""
+        if first_page not in self._pages:
+            self._pages, self._values = range(first_page, first_page), self._values[:0]
+        if last_page >= self._pages.stop:
+            self._values = np.append(self._values, self._read(self._pages.stop, last_page + 1))
+            self._pages = range(self._pages.start, last_page + 1)
+        return self._pages.start * PAGE, self._values
+
+    def _read(self, first_page: int, stop_page: int) -> np.ndarray:
+        places = np.arange(first_page * PAGE, min(stop_page * PAGE, self.count))
+        begin, end = self._high_bit(first_page), self._high_bit(stop_page)
         bits = np.unpackbits(self._highs[begin // 8 : end // 8 + 1], bitorder="little").view(bool)
         highs = np.flatnonzero(bits[begin % 8 :])[: len(places)] + begin - places
         at = places * self.low_bits
         lows = self._lows[at >> 3] >> (at & 7) & (1 << self.low_bits) - 1
-        return places[0], highs << self.low_bits | lows
+        return highs << self.low_bits | lows
 
     def _high_bit(self, page: int) -> int:
         if page == len(self.skips):
@@ -91,16 +100,18 @@ def build_trie(columns: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
 
 
 def walk_trie(levels: Mapping[str, np.ndarray], columns: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """For each level, the node that each row reaches there, or -1."""
+    """For each level, the node that each row reaches there, or -1. Sorted rows share searches."""
     reached = [np.zeros(len(columns[0]), np.int64)]
     for depth, column in enumerate(columns):
-        alive = np.flatnonzero(reached[-1] >= 0)
-        nodes = np.full(len(column), -1)
+        runs = run_offsets(reached[-1], column)
+        nodes = reached[-1][runs[:-1]]
+        alive = np.flatnonzero(nodes >= 0)
         if len(alive):
-            pointers, labels = (EliasFano(levels[f"{name}{depth}"]) for name in ("pointers", "labels"))
-            first, stop = pointers.take(reached[-1][alive] + np.array([[0], [1]]))
-            wanted = labels.take(first) + column[alive] + 1
+            pointers = EliasFano(levels[f"pointers{depth}"])
+            labels = EliasFano(levels[f"labels{depth}"])
+            first, stop = pointers.take(nodes[alive] + np.array([[0], [1]]))
+            wanted = labels.take(first) + column[runs[alive]] + 1
             places, found = labels.successor(wanted)
-            nodes[alive] = np.where((found == wanted) & (places <= stop), places - 1, -1)
-        reached.append(nodes)
+            nodes[alive] = places * ((found == wanted) & (places <= stop)) - 1
+        reached.append(np.repeat(nodes, np.diff(runs)))
     return reached[1:]

@@ -29,7 +29,7 @@ Weigh = Callable[[list[str | None]], Sequence[float]]
 MAX_SOURCES = 1_000_000
 
 # The penalty on the slopes. It keeps them finite when the features cannot be balanced exactly.
-RIDGE = 0.001
+RIDGE = 0.01
 TOLERANCE = 1e-6
 MAX_NEWTON_PASSES = 200
 

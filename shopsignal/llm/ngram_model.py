@@ -6,17 +6,17 @@ successors, ``P(w | context) = (count - discount) / (n + strength) + backoff * P
 No n-gram is pruned. Both terms are stored in one byte each, beside a trie whose levels are the last
 word of the context, the word before it (0 for a bigram) and the successor.
 
-The model grows with the corpus, so it is cut into shard files by context, and texts send their
-distinct n-grams to the shards. The successors of frequent contexts are spread over several shards.
+The model grows with the corpus, so it is cut into shard files by order and context, and texts send
+them their distinct n-grams. The successors of frequent contexts are spread over several shards.
 
 A null text is empty and has only the end token. Rows without an id are left out and rows that share
 one count once. Other columns are not read. An empty table gives an empty result, and a model that
 has learned nothing gives every text a score of 0.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,15 @@ from shopsignal.llm.corpus import texts_by_id
 from shopsignal.llm.elias_fano import build_trie, walk_trie
 from shopsignal.llm.packets import BLOCK_BYTES, PACKETS
 from shopsignal.llm.runtime import scratch_tables, ship_library, store
-from shopsignal.llm.text import offsets_of, run_offsets, scramble
+from shopsignal.llm.text import distinct_rows, offsets_of, run_offsets, scramble
 from shopsignal.llm.vocabulary import TokenBlock, Vocabulary
 from shopsignal.sources.folders import Folder
 
+ORDERS = (2, 3)
+
+# Documents are scored in so many waves. Each frees its scratch space before the next.
+SCORING_WAVES = 2
+
 # What a stored byte stands for. The steps are finest near 1, and the last code means "absent".
 ABSENT = 255
 LOWEST_LOG10 = -14.0
@@ -47,7 +52,10 @@ SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model in a shared folder. ``tokens`` and ``words`` count all and distinct training tokens."""
+    """A model in a shared folder, with ``shards`` files per order.
+
+    ``tokens`` counts all training tokens, and ``words`` the distinct ones.
+    """
 
     folder: str
     shards: int
@@ -65,12 +73,15 @@ class NgramModel:
         spark, texts = docs.sparkSession, texts_by_id(docs)
         ship_library(spark)
         size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-        folder, shards = new_folder(spark, folder), packets.bucket_count(docs, size, BLOCK_BYTES)
+        folder = new_folder(spark, folder)
+        shards = packets.bucket_count(docs, size, 3 * BLOCK_BYTES // 2)
         vocabulary = Vocabulary(folder, packets.bucket_count(docs, size, 8 * BLOCK_BYTES))
         sizes = [shards, vocabulary.shards, *vocabulary.learn(texts)]
         model = cls(folder, *sizes)
         with scratch_tables(spark) as keep:
-            model._write_shards(vocabulary.encode(texts, keep), discount, strength)
+            blocks = vocabulary.encode(texts, keep)
+            for order in reversed(ORDERS):
+                keep(model._write_shards(blocks, order, discount, strength))
         write_arrays(f"{folder}/model.arrow", {"sizes": np.array(sizes)})
         return model
 
@@ -84,59 +95,66 @@ class NgramModel:
 
         ``score`` is that of the model, and ``unigram_score`` that of its single words alone.
         """
+        texts = texts_by_id(docs)
+        wave = F.pmod(F.xxhash64("doc_id"), F.lit(SCORING_WAVES))
+        waves = [self._score_wave(texts.where(wave == number)) for number in range(SCORING_WAVES)]
+        return reduce(DataFrame.union, waves)
 
+    def _score_wave(self, texts: DataFrame) -> DataFrame:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, block in _blocks(batches):
-                grams, _ = _distinct_ngrams(block)
-                shards, _ = self._place(block, grams)
-                yield from packets.deal(shards, *block.ids[grams], sender=number).to_batches()
+                for order in ORDERS:
+                    rows, _ = self._ngrams(block, order)
+                    yield from packets.deal(*rows, sender=number).to_batches()
 
         def answer(questions: pa.Table) -> pa.Table:
             shard = map_arrays(self._file(questions["bucket"][0].as_py()))
-            grams, offsets = packets.gather(questions)
+            asked, offsets = packets.gather(questions)
+            grams, places = distinct_rows(asked)
             _, contexts, successors = walk_trie(shard, grams)
             shares, backoffs = shard["shares"][successors], shard["backoffs"][contexts]
-            return packets.reply(questions, offsets, shares, backoffs)
+            return packets.reply(questions, offsets, shares[places], backoffs[places])
 
         def add_up(stored: pa.Table, replies: pa.Table) -> pa.Table:
             block = TokenBlock.of(stored["packet"][0])
-            grams, of_token = _distinct_ngrams(block)
-            sent = packets.bucket_order(self._place(block, grams)[0])
-            shares, backoffs = np.empty((2, len(sent)))
-            shares[sent], backoffs[sent] = (PROBABILITIES[c] for c in packets.read_replies(replies))
-            counts = block.counts[block.tokens]
+            shares, backoffs = packets.read_replies(replies)
+            counts, earlier = block.counts[block.tokens], 0
             chances = alone = (counts + 1) / (self.tokens + self.words + 1)
-            for gram in of_token.reshape(2, -1):
-                chances = shares[gram] + backoffs[gram] * chances
+            for order in ORDERS:
+                rows, places = self._ngrams(block, order)
+                own, earlier = earlier + places, earlier + len(rows[0])
+                chances = PROBABILITIES[shares[own]] + PROBABILITIES[backoffs[own]] * chances
             starts = offsets_of(block.lengths)[:-1]
             terms = (np.sign(counts), np.log10(alone), np.log10(np.minimum(chances, 1)))
             sums = [np.add.reduceat(term, starts) for term in terms]
             names = ["doc_id", "n_tokens", "n_known", "unigram_score", "score"]
             return pa.table([block.doc_ids, block.lengths, *sums], names)
 
-        with scratch_tables(docs.sparkSession) as keep:
-            blocks = Vocabulary(self.folder, self.word_shards).encode(texts_by_id(docs), keep)
-            replies = blocks.mapInArrow(ask, PACKETS).groupBy("bucket").applyInArrow(answer, PACKETS)
+        with scratch_tables(texts.sparkSession) as keep:
+            blocks = Vocabulary(self.folder, self.word_shards).encode(texts, keep)
+            questions = blocks.mapInArrow(ask, PACKETS)
+            replies = questions.groupBy("bucket").applyInArrow(answer, PACKETS)
             paired = blocks.groupBy("bucket").cogroup(replies.groupBy("bucket"))
             return store(paired.applyInArrow(add_up, SCORES))
 
-    def _write_shards(self, blocks: DataFrame, discount: float, strength: float) -> None:
-        def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, block in _blocks(batches):
-                grams, of_token = _distinct_ngrams(block)
-                shards, is_spread = self._place(block, grams)
-                counts = np.bincount(of_token)
-                yield from packets.deal(shards, *block.ids[grams], counts, is_spread).to_batches()
-
-        def size_spread_contexts(received: pa.Table) -> pa.Table:
-            (*counted, is_spread), _ = packets.gather(received)
-            _, _, contexts = _merge(*(column[is_spread > 0] for column in counted))
+    def _write_shards(
+        self, blocks: DataFrame, order: int, discount: float, strength: float
+    ) -> DataFrame:
+        def counted(only_spread: bool) -> DataFrame:
+            def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for _, block in _blocks(batches):
+                    rows, places = self._ngrams(block, order, only_spread)
+                    yield from packets.deal(*rows, np.bincount(places)).to_batches()
+
+            return blocks.mapInArrow(count_blocks, PACKETS)
+
+        def size_contexts(received: pa.Table) -> pa.Table:
+            _, _, contexts = _merge(received)
             shard = np.full(contexts.shape[1], received["bucket"][0].as_py())
             return pa.table([shard, *contexts], ["bucket", "last", "before", "seen", "successors"])
 
         def write_shard(received: pa.Table, spread: pa.Table) -> pa.Table:
-            (*counted, _), _ = packets.gather(received)
-            grams, counts, (_, _, seen, successors) = _merge(*counted)
+            grams, counts, (_, _, seen, successors) = _merge(received)
             levels, own_successors = build_trie(grams), successors.copy()
             _, places = walk_trie(levels, [spread[name].to_numpy() for name in ("last", "before")])
             seen[places], successors[places] = spread["seen"], spread["successors"]
@@ -148,28 +166,45 @@ class NgramModel:
             write_arrays(self._file(received["bucket"][0].as_py()), levels)
             return pa.table({"ngrams": [len(counts)]})
 
-        counted = packets.to_every_bucket(blocks.mapInArrow(count_block, PACKETS), self.shards, 5)
-        # A spread context has one row per shard that it reaches.
+        # A spread context has one row per shard that it reaches, and needs their totals.
         whole = Window.partitionBy("last", "before")
         spread = (
-            counted.groupBy("bucket")
-            .applyInArrow(size_spread_contexts, CONTEXT_SIZES)
+            counted(only_spread=True)
+            .groupBy("bucket")
+            .applyInArrow(size_contexts, CONTEXT_SIZES)
             .withColumns({name: F.sum(name).over(whole) for name in ("seen", "successors")})
         )
-        paired = counted.groupBy("bucket").cogroup(spread.groupBy("bucket"))
-        store(paired.applyInArrow(write_shard, "ngrams long"))
+        everything = packets.to_every_bucket(counted(only_spread=False), self._shards_of(order), 4)
+        paired = everything.groupBy("bucket").cogroup(spread.groupBy("bucket"))
+        return paired.applyInArrow(write_shard, "ngrams long")
 
-    def _place(self, block: TokenBlock, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shard of each n-gram, and whether its context is spread over several.
+    def _ngrams(
+        self, block: TokenBlock, order: int, only_spread: bool = False
+    ) -> tuple[list[np.ndarray], np.ndarray]:
+        """A block's sorted, distinct ``(shard, last, before, word)``, and the row of each token.
 
-        A context is seen at most as often as its rarer word, so word counts tell how far to spread.
+        A text starts after two end tokens. A context is seen at most as often as its rarer word, so
+        word counts tell over how many shards, or *lanes*, its successors are to be spread.
         """
-        last, before, word = grams
-        lanes = 1 + block.counts // (1 + self.tokens // (LANES_PER_SHARD * self.shards))
-        lanes[0] = lanes.max()
-        lanes = np.minimum(lanes[last], lanes[before])
-        hashes = (scramble(block.ids) >> np.uint64(4)).view(np.int64)
-        return (3 * hashes[last] + hashes[before] + hashes[word] % lanes) % self.shards, lanes > 1
+        word = block.tokens.astype(np.int32)
+        last, before = np.roll(word, 1), np.zeros_like(word)
+        lanes_of = 1 + block.counts // (1 + self.tokens // (LANES_PER_SHARD * self.shards))
+        hash_of = (scramble(block.ids) >> np.uint64(4)).view(np.int64)
+        lanes, shard = lanes_of[last], 3 * hash_of[last]
+        if order == 3:
+            before = np.roll(word, 2)
+            before[offsets_of(block.lengths)[:-1]] = word[-1]
+            lanes, shard = np.minimum(lanes, lanes_of[before]), shard + hash_of[before]
+        spread = np.flatnonzero(lanes > 1)
+        shard[spread] += hash_of[word[spread]] % lanes[spread]
+        shard = (self._shards_of(order).start + shard % self.shards).astype(np.int32)
+        columns = [column[spread] if only_spread else column for column in (shard, last, before, word)]
+        (shard, *grams), places = distinct_rows(columns)
+        return [shard, *(block.ids[column] for column in grams)], places
+
+    def _shards_of(self, order: int) -> range:
+        first = ORDERS.index(order) * self.shards
+        return range(first, first + self.shards)
 
     def _file(self, shard: int) -> str:
         return f"{self.folder}/ngrams-{shard:05}.arrow"
@@ -180,41 +215,16 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint((ABSENT - 1) * np.sqrt(depth)).astype(np.uint8)
 
 
-def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct rows of non-negative columns, and the place of each row among them."""
-    sizes = [int(column.max(initial=0)) + 1 for column in columns]
-    if math.prod(sizes) < 2**63:
-        keys = [np.ravel_multi_index(columns, sizes)]
-        order = np.argsort(keys[0])
-    else:
-        keys, order = columns, np.lexsort(columns[::-1])
-    runs = run_offsets(*(key[order] for key in keys))
-    places = np.empty(len(order), np.int64)
-    places[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
-    firsts = order[runs[:-1]]
-    return np.stack([column[firsts] for column in columns]), places
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, TokenBlock]]:
     for batch in batches:
         yield from zip(batch["bucket"].to_pylist(), map(TokenBlock.of, batch["packet"]))
 
 
-def _distinct_ngrams(block: TokenBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``(last, before, word)``, and the row of each token's bigram, then of its trigram.
-
-    A text starts after two end tokens.
-    """
-    word = block.tokens.astype(np.int32)
-    last, before = np.roll(word, 1), np.roll(word, 2)
-    before[offsets_of(block.lengths)[:-1]] = word[-1]
-    return distinct_rows([np.tile(last, 2), np.append(0 * before, before), np.tile(word, 2)])
-
-
-def _merge(*counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams, their counts, and ``(last, before, seen, successors)`` of their contexts."""
-    grams, places = distinct_rows(counted[:3])
-    counts = np.bincount(places, counted[3]).astype(np.int64)
+def _merge(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams, their counts, and ``(last, before, seen, successors)`` per context."""
+    (*columns, counts), _ = packets.gather(received)
+    grams, places = distinct_rows(columns)
+    counts = np.bincount(places, counts).astype(np.int64)
     runs = run_offsets(*grams[:2])
     contexts = np.stack([*grams[:2, runs[:-1]], np.add.reduceat(counts, runs[:-1]), np.diff(runs)])
     return grams, counts, contexts

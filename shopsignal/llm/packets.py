@@ -78,10 +78,11 @@ def deal(buckets: np.ndarray, *columns: np.ndarray, sender: int = 0) -> pa.Table
     return pa.table([buckets[offsets[:-1]], [sender] * len(packets), packets], schema=_SCHEMA)
 
 
-def to_every_bucket(packets: DataFrame, buckets: int, columns: int) -> DataFrame:
+def to_every_bucket(packets: DataFrame, buckets: range, columns: int) -> DataFrame:
     """Add an empty packet per bucket, so that buckets without records are handled too."""
     empty = pack(*[np.zeros(0)] * (columns + 1))
-    return packets.union(packets.sparkSession.range(buckets).select("id", F.lit(0), F.lit(empty)))
+    numbers = packets.sparkSession.range(buckets.start, buckets.stop)
+    return packets.union(numbers.select("id", F.lit(0), F.lit(empty)))
 
 
 def gather(packets: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:

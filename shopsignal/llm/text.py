@@ -4,7 +4,7 @@ A word is a run of characters other than ASCII white space. Many short arrays ar
 array and its *offsets*: part ``i`` is ``flat[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +73,42 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The stable order of rows of non-negative integers below ``2**63 / rows``.
+
+    NumPy sorts plain integers many times faster than it finds an order. So the row's number is put
+    behind as many columns as fit one integer, and these are sorted, last columns first.
+    """
+    numbers = np.arange(len(columns[0]))
+    number_bits = len(numbers).bit_length()
+    waiting = [(column, int(column.max(initial=0)).bit_length()) for column in columns]
+    if number_bits + max(bits for _, bits in waiting) > 63:
+        raise OverflowError("the values are too large to be sorted with their row numbers")
+    order = numbers
+    while waiting:
+        keys, used = np.zeros_like(numbers), number_bits
+        while waiting and used + waiting[-1][1] <= 63:
+            column, bits = waiting.pop()
+            keys |= np.left_shift(column, used, dtype=np.int64)
+            used += bits
+        keys = keys[order] | numbers
+        keys.sort()
+        order = order[keys & (1 << number_bits) - 1]
+    return order
+
+
+def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of the sorted, distinct rows, and the place of each row among those."""
+    order = sort_order(columns)
+    ordered = [column[order] for column in columns]
+    firsts = run_offsets(*ordered)[:-1]
+    steps = np.zeros_like(order)
+    steps[firsts[1:]] = 1
+    places = np.empty_like(order)
+    places[order] = steps.cumsum()
+    return np.stack([column[firsts] for column in ordered]), places
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map of 64-bit values that mixes all bits."""
     values = values.astype(np.uint64)

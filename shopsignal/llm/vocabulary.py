@@ -66,7 +66,8 @@ class Vocabulary:
             write_arrays(self._file(shard), {"hashes": hashes, "ids": ids, "counts": counts})
             return pa.table({"tokens": [int(counts.sum())], "words": [len(hashes)]})
 
-        counted = packets.to_every_bucket(texts.mapInArrow(count_block, PACKETS), self.shards, 2)
+        counted = texts.mapInArrow(count_block, PACKETS)
+        counted = packets.to_every_bucket(counted, range(self.shards), 2)
         sizes = counted.groupBy("bucket").applyInArrow(write_shard, "tokens long, words long")
         return tuple(sizes.agg(F.sum("tokens"), F.sum("words")).first())
 

@@ -31,20 +31,25 @@ def test_the_standard_mix_meets_its_targets_on_every_run(spark, shop_dir):
     assert_same_rows(again, rows(plan.select(["doc_id", "copies"])))
 
 
-def test_rates_are_tilted_to_keep_a_balanced_share(spark):
+@pytest.mark.parametrize("weight", [2.0, 2.5])
+def test_rates_are_tilted_to_keep_a_share_as_far_as_the_cap_allows(spark, weight):
     draw = random.Random(2)
     records = [
         (number, prose(0, draw.randint(20, 60)), source, "de" if draw.random() < share else "en")
         for number, (source, share) in enumerate([("a", 0.7), ("b", 0.1)] * 700)
     ]
     docs = documents(spark, records)
-    plan = mixing.plan_mix(docs, mixing.by_name({"a": 5, "b": 2}), balance=[F.col("lang") == "de"])
+    weigh = mixing.by_name({"a": weight, "b": 1})
+    plan = mixing.plan_mix(docs, weigh, balance=[F.col("lang") == "de"])
     table = plan.toArrow().to_pandas().sort_values("doc_id")
-    is_german, words = np.array([row[3] == "de" for row in records]), table["size"] * table.rate
-    assert words[table.source == "a"].sum() == pytest.approx(table["size"].sum() * 5 / 7, rel=1e-5)
-    natural = np.average(is_german, weights=table["size"])
-    assert np.average(is_german, weights=words) == pytest.approx(natural, abs=0.01)
-    assert table.rate.max() == 2
+    is_german, in_a = np.array([row[3] == "de" for row in records]), table.source == "a"
+    shares = table["size"] / table["size"].sum()
+    taken = shares * table.rate
+    assert taken[in_a].sum() == pytest.approx(weight / (weight + 1), rel=1e-5)
+    unavoidable = taken[in_a].sum() - 2 * shares[in_a & ~is_german].sum()
+    closest = max(shares[is_german].sum(), unavoidable)
+    assert taken[is_german].sum() == pytest.approx(closest, abs=0.01)
+    assert table.rate.max() <= 2
 
 
 def test_odd_rows(spark):

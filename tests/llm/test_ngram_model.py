@@ -8,7 +8,8 @@ import pytest
 
 from shopsignal.llm import packets, queries, queries_sql
 from shopsignal.llm.elias_fano import EliasFano, build_trie, walk_trie
-from shopsignal.llm.ngram_model import PROBABILITIES, NgramModel, distinct_rows, quantise
+from shopsignal.llm.ngram_model import PROBABILITIES, NgramModel, quantise
+from shopsignal.llm.text import distinct_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, sql_over, words_of
 from tests.support import assert_same_rows, rows
 
