@@ -1,5 +1,7 @@
 """Groups that emerge from behaviour: segments of shoppers and communities of items."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,10 @@ from shopsignal.plans.shoppers import BEHAVIORS, SESSION_GAP, did
 from shopsignal.session import materialize
 from shopsignal.sources.catalog import read_table
 
+log = logging.getLogger(__name__)
+
 MAX_FITS = 10
+MAX_ITERATIONS = 300
 
 
 def segment_shoppers(events: DataFrame, segments: int = 4) -> DataFrame:
@@ -43,12 +48,14 @@ def segment_shoppers(events: DataFrame, segments: int = 4) -> DataFrame:
 
 def _fit_k_means(points: DataFrame, k: int) -> KMeansModel:
     """Fit again from other starting points in the rare case that a cluster ends up empty."""
-    learner = KMeans(k=k, initSteps=k, maxIter=60, weightCol="count", predictionCol="segment")
+    learner = KMeans(k=k, initSteps=k, weightCol="count", predictionCol="segment")
     for seed in range(MAX_FITS):
-        model = learner.setSeed(seed).fit(points)
+        model = learner.setMaxIter(MAX_ITERATIONS).setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            if model.summary.numIter >= MAX_ITERATIONS:
+                log.warning("the segments had not settled after %d iterations", MAX_ITERATIONS)
+            return model
+    raise RuntimeError(f"one of {k} segments stayed empty in {MAX_FITS} fits; ask for fewer")
 
 
 def group_items(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:

@@ -1,5 +1,6 @@
 """The classifier behind the risk and propensity scores."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from shopsignal.functions.epoch import DAY, floor_div, utc_hour_of_day
 from shopsignal.session import materialize
 
+log = logging.getLogger(__name__)
+
 NIGHT_ENDS_AT_HOUR = 6
+MAX_ITERATIONS = 200
 
 
 def last_day(events: DataFrame) -> int:
@@ -43,8 +47,10 @@ def with_probability(
     training = rows.where(~F.col("held_out") & F.col("label").isNotNull())
     count, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < positives < count:
-        learner = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=50)
+        learner = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=MAX_ITERATIONS)
         model = learner.fit(training.select("label", array_to_vector("features").alias("features")))
+        if model.summary.totalIterations >= MAX_ITERATIONS:
+            log.warning("the classifier had not converged after %d iterations", MAX_ITERATIONS)
         terms = (
             F.col("features")[i] * float(c) for i, c in enumerate(model.coefficients.toArray())
         )

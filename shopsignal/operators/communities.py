@@ -1,21 +1,27 @@
 """Communities of a weighted, undirected graph."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.operators.joins import lookup
+from shopsignal.operators.joins import lookup, relabel
 from shopsignal.session import materialize
 
 # The percentage of nodes that may move to a smaller community in one sweep.
 FREE_TO_MOVE = 70
 
+# Moves made at once can cancel out, so it takes so many sweeps without a gain to stop.
+PATIENCE = 2
+
 
-def modularity_communities(edges: DataFrame, sweeps: int = 8) -> DataFrame:
+def modularity_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """``(node, community)`` from ``(src, dst, weight)`` edges, each given in one direction.
 
-    In every sweep all nodes at once join the neighbouring community that raises modularity most
-    (the moving phase of Blondel et al., 2008). Modularity discounts the ties expected by chance,
-    so a hub that touches everything does not pull the graph into one community.
+    In every sweep all nodes at once join the neighbouring community that raises modularity most.
+    When sweeps gain less than ``tolerance``, each community becomes one node and the same is done
+    again, until that gains less too (Blondel et al., 2008). Modularity discounts the ties expected
+    by chance, so a hub that touches everything does not pull the graph into one community.
     """
     src, dst, weight = F.col("src"), F.col("dst"), F.col("weight").cast("double").alias("weight")
     both_ways = F.array(F.struct(src, dst), F.struct(dst.alias("src"), src.alias("dst")))
@@ -24,9 +30,44 @@ def modularity_communities(edges: DataFrame, sweeps: int = 8) -> DataFrame:
         ties.groupBy(src.alias("node"), src.alias("community")).agg(F.sum("weight").alias("degree"))
     )
     all_weight = members.agg(F.sum("degree")).first()[0]
-    for sweep in range(sweeps if all_weight else 0):
+    labels = members.select("node", "community")
+    while not ties.isEmpty():
+        members, gain = _settle(members, ties, all_weight, tolerance)
+        moves = members.select("node", "community")
+        labels = materialize(relabel(labels, "community", moves))
+        if gain < tolerance:
+            break
+        between = relabel(relabel(ties, "src", moves), "dst", moves).where(src != dst)
+        ties = materialize(between.groupBy(src, dst).agg(F.sum("weight").alias("weight")))
+        merged = members.groupBy(F.col("community").alias("node"), "community")
+        members = materialize(merged.agg(F.sum("degree").alias("degree")))
+    return labels
+
+
+def _settle(
+    members: DataFrame, ties: DataFrame, all_weight: float, tolerance: float
+) -> tuple[DataFrame, float]:
+    """The best placement that sweeps reach, and the modularity that it gains."""
+    best, idle = members, 0
+    start = highest = _modularity(members, ties, all_weight)
+    for sweep in count():
         members = materialize(_move(members, ties, all_weight, sweep))
-    return members.select("node", "community")
+        reached = _modularity(members, ties, all_weight)
+        idle = 0 if reached >= highest + tolerance else idle + 1
+        if reached > highest:
+            best, highest = members, reached
+        if idle == PATIENCE:
+            break
+    return best, highest - start
+
+
+def _modularity(members: DataFrame, ties: DataFrame, all_weight: float) -> float:
+    """Leaves out the ties inside merged nodes, which no move changes."""
+    homes = members.select("node", "community")
+    inside = relabel(relabel(ties, "src", homes), "dst", homes).where(F.col("src") == F.col("dst"))
+    by_chance = members.groupBy("community").agg((-F.sum("degree") ** 2).alias("term"))
+    terms = by_chance.select("term").union(inside.select(F.col("weight") * all_weight))
+    return terms.agg(F.sum("term")).first()[0] / all_weight**2
 
 
 def _move(members: DataFrame, ties: DataFrame, all_weight: float, sweep: int) -> DataFrame:

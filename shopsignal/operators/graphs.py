@@ -96,16 +96,18 @@ def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, distance)`` in hops for every node that can be reached from the ``sources``.
 
     Each stage pushes the newly improved distances a few hops on. It then drops the edges into nodes
-    whose distance is final, and folds paths without side entrances in half, so that a long trail
-    takes a logarithmic number of stages.
+    whose distance is final, and folds paths without side entrances in half, so that a long trail,
+    one-way or two-way, takes a logarithmic number of stages.
     """
     src, dst, value, before = map(F.col, ("src", "dst", "value", "before"))
-    hops = edges.where(src != dst).select(src, dst, F.lit(1).alias("weight"))
+    # A folded edge remembers the second and the second last node of the path that it stands for.
+    columns = "src", "dst", "weight", "second", "second_last"
+    hops = edges.where(src != dst).select(src, dst, F.lit(1), dst, src).toDF(*columns)
     known = improved = sources.select("node", F.lit(0).alias("value"))
     steps = final_up_to = STEPS_PER_STAGE
     while True:
         # An edge of length 0 from each node to itself keeps what earlier steps have reached.
-        links = Links(hops.union(hops.select(dst, dst, F.lit(0)).distinct()))
+        links = Links(hops.union(hops.select(dst).distinct().select(dst, dst, F.lit(0), dst, dst)))
         reached = improved
         for _ in range(steps):
             reached = links.step(reached, value + F.col("weight"), F.min)
@@ -127,17 +129,22 @@ def distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _skip_single_entrances(edges: DataFrame) -> DataFrame:
-    """If only one edge leads into a node, start the node's own edges where that one starts."""
+    """If only one edge leads to an edge without turning back, start it where that one starts."""
+    entrance = F.struct("src", "weight", "second", "second_last")
     entrances = (
         edges.groupBy("dst")
-        .agg(F.count("*").alias("ways"), F.min("src").alias("via"), F.min("weight").alias("extra"))
-        .where((F.col("ways") == 1) & (F.col("extra") < MAX_FOLDED_HOPS))
-        .select(F.col("dst").alias("src"), "via", "extra")
+        .agg(F.count("*").alias("ways"), F.array(F.min(entrance), F.max(entrance)).alias("both"))
+        .where(F.col("ways") <= 2)
+        .select(F.col("dst").alias("src"), F.slice("both", 1, F.col("ways").cast("int")).alias("ins"))
     )
-    return lookup(edges, entrances, ["src"], "left").select(
-        F.coalesce("via", "src").alias("src"),
+    onward = F.filter("ins", lambda way: way.second_last != F.col("second"))
+    via = F.when((F.size(onward) == 1) & (F.get(onward, 0).weight < MAX_FOLDED_HOPS), F.get(onward, 0))
+    return lookup(edges, entrances, ["src"], "left").withColumn("via", via).select(
+        F.coalesce("via.src", "src").alias("src"),
         "dst",
-        (F.col("weight") + F.zeroifnull("extra")).alias("weight"),
+        (F.col("weight") + F.zeroifnull("via.weight")).alias("weight"),
+        F.coalesce("via.second", "second").alias("second"),
+        "second_last",
     )
 
 

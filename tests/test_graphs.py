@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from shopsignal.operators import graphs
 from shopsignal.operators.baskets import shared_pairs
 from shopsignal.operators.communities import modularity_communities
 from shopsignal.operators.graphs import connected_components, distances
@@ -36,6 +37,25 @@ def test_distances_along_a_long_trail_with_shortcuts_and_an_unreachable_loop(spa
     assert_same_rows(reached, by_hand.hops_from(0, edges).items())
 
 
+@pytest.mark.parametrize("length, longest_fold", [(2000, graphs.MAX_FOLDED_HOPS), (120, 2)])
+def test_a_chain_linked_both_ways_takes_few_stages(spark, monkeypatch, length, longest_fold):
+    stages, fold = [], graphs._skip_single_entrances
+    monkeypatch.setattr(graphs, "MAX_FOLDED_HOPS", longest_fold)
+    monkeypatch.setattr(graphs, "_skip_single_entrances", lambda e: stages.append(e) or fold(e))
+    edges = [*pairwise(range(length)), *pairwise(reversed(range(length))), (30, 60)]
+    reached = distances(frame(spark, edges, EDGES), frame(spark, [(3,)], "node bigint"))
+    assert_same_rows(reached, by_hand.hops_from(3, edges).items())
+    assert len(stages) < length.bit_length()
+
+
+def test_neighbouring_cliques_of_a_long_ring_are_merged(spark):
+    # No single node gains by leaving its triangle, so only a merging phase gets further.
+    edges = [(*pair, 1) for at in range(0, 180, 3) for pair in combinations(range(at, at + 3), 2)]
+    edges += [(at + 2, (at + 3) % 180, 1) for at in range(0, 180, 3)]
+    found = groups_of(modularity_communities(frame(spark, edges, f"{EDGES}, weight bigint")))
+    assert 8 <= len(found) <= 30
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     chance = random.Random(0)
     edges = [
