@@ -28,6 +28,23 @@ class Folder:
         matches = self._files.globStatus(self._resolve(pattern)) or []
         return [match.getPath().getName() for match in matches]
 
+    def last(self, pattern: str) -> str | None:
+        """The matching name that sorts last."""
+        matches = self._files.globStatus(self._resolve(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
+    def get(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._files.open(self._resolve(name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def make(self, name: str = ".") -> None:
         self._files.mkdirs(self._resolve(name))
 

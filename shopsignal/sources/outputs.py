@@ -6,8 +6,9 @@ time does nothing. Nothing is ever deleted: superseded batches are kept in ``_re
 Parquet readers skip.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from shopsignal.sources.folders import Folder
 COMPLETE = "_COMPLETE"
 REPLACED = "_replaced"
 
+# A lookup names its keys to the Parquet reader, or just their range if there are more than this.
+MAX_KEYS_TO_LIST = 500
+
 
 class Table:
     """A table with one writer, which appends to it or replaces it."""
@@ -60,9 +64,7 @@ class Table:
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the table's content. If this fails, the earlier content stays."""
         self._commit(rows, batch, complete=True)
-        for number in set(self._numbers("batch=*")) - set(self.batches()):
-            self.folder.make(REPLACED)
-            self.folder.rename(f"batch={number}", f"{REPLACED}/batch={number}")
+        self._retire(set(self._numbers("batch=*")) - set(self.batches()))
 
     def has_batch(self, batch: int) -> bool:
         return self.folder.has(f"batch={batch}") or self.folder.has(f"{REPLACED}/batch={batch}")
@@ -78,6 +80,11 @@ class Table:
             self.folder.put(f"{draft}/{COMPLETE}-{batch}", "")
         self.folder.rename(draft, f"batch={batch}")
 
+    def _retire(self, batches: Iterable[int]) -> None:
+        for number in batches:
+            self.folder.make(REPLACED)
+            self.folder.rename(f"batch={number}", f"{REPLACED}/batch={number}")
+
     def _numbers(self, pattern: str) -> list[int]:
         return sorted(int(name.removeprefix("batch=")) for name in self.folder.names(pattern))
 
@@ -89,8 +96,9 @@ class Table:
 class KeyedTable(Table):
     """A table with one current row per key: the one in the newest batch.
 
-    An upsert writes only the changed rows. Once ``max_batches`` have piled up, the next upsert
-    folds them into one, which bounds the versions of a key that a reader has to look through.
+    An upsert writes only the changed rows, sorted by key so that lookups can skip most pages. Once
+    ``max_batches`` have piled up, the next upsert folds the newest into one. A batch is folded only
+    when those after it add up to half its size, so small changes never rewrite a large table.
     """
 
     def __init__(
@@ -109,20 +117,37 @@ class KeyedTable(Table):
         """The current rows, or only those whose key occurs in ``matching``."""
         batches = self.batches()
         rows = self.read_batches(batches)
-        if matching is not None:
-            rows = rows.join(matching.select(*self.keys).distinct(), self.keys, "left_semi")
-        if len(batches) > 1:
-            newest = F.max("batch").over(Window.partitionBy(*self.keys))
-            rows = rows.withColumn("_is_current", F.col("batch") == newest).where("_is_current")
-        return rows.select(*self.schema.names)
+        if matching is not None and batches:
+            rows = with_keys_of(rows, matching, self.keys)
+        return self._newest(rows) if len(batches) > 1 else rows.select(*self.schema.names)
 
     def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
         """Insert or overwrite rows. ``changes`` holds at most one row per key."""
-        if len(self.batches()) < self.max_batches:
-            self.append(changes, batch)
-        else:
-            unchanged = self.read().join(changes, self.keys, "left_anti")
-            self.replace(unchanged.unionByName(changes.select(*self.schema.names)), batch)
+        batch = self.next_batch() if batch is None else batch
+        if self.has_batch(batch):
+            return
+        if folded := self._due_for_folding():
+            latest = changes.select(*self.schema.names, F.lit(batch).alias("batch"))
+            changes = self._newest(self.read_batches(folded).union(latest))
+        self.append(changes.sortWithinPartitions(*self.keys), batch)
+        self._retire(folded)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = F.max("batch").over(Window.partitionBy(*self.keys))
+        marked = versions.withColumn("_is_current", F.col("batch") == newest)
+        return marked.where("_is_current").select(*self.schema.names)
+
+    def _due_for_folding(self) -> list[int]:
+        batches, folded, total = self.batches(), [], 0
+        if len(batches) < self.max_batches:
+            return []
+        for number in reversed(batches):
+            size = self.folder.size(f"batch={number}")
+            if folded and size > 2 * total:
+                break
+            folded.append(number)
+            total += size
+        return folded
 
 
 class DeliveryTable(Table):
@@ -138,3 +163,46 @@ class DeliveryTable(Table):
         if not self.batches() or self.read().where(is_this).isEmpty():
             self.append(rows.withColumn("delivery", F.lit(delivery)))
         return self.read().where(is_this)
+
+    def add_next(self, make_rows: Callable[[], DataFrame], delivery: str) -> None:
+        """Store a delivery of at least one row that is made from what the table holds.
+
+        If another writer takes the next batch number first, the rows are made again.
+        """
+        while self.read().where(F.col("delivery") == delivery).isEmpty():
+            batch = self.next_batch()
+            try:
+                self.append(make_rows().withColumn("delivery", F.lit(delivery)), batch)
+            except OSError:
+                if not self.has_batch(batch):
+                    raise
+
+
+class Notes:
+    """A few facts per batch, each in a small file, from which a job resumes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = Folder(spark, path)
+
+    def has(self, batch: int) -> bool:
+        return self.folder.has(f"{batch:012}.json")
+
+    def last(self) -> dict | None:
+        name = self.folder.last("*.json")
+        return json.loads(self.folder.get(name)) if name else None
+
+    def add(self, batch: int, facts: dict) -> dict:
+        facts = facts | {"batch": batch}
+        self.folder.put(f"{batch:012}.json", json.dumps(facts))
+        return facts
+
+
+def with_keys_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose key is wanted. A filter on the first key column reaches the scan."""
+    first = F.col(keys[0])
+    values = [row[0] for row in wanted.select(first).distinct().take(MAX_KEYS_TO_LIST + 1)]
+    if len(values) <= MAX_KEYS_TO_LIST:
+        stored = stored.where(first.isin(values))
+    else:
+        stored = stored.where(first.between(*wanted.agg(F.min(first), F.max(first)).first()))
+    return stored.join(wanted.select(*keys).distinct(), list(keys), "left_semi")

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignal.sources import outputs
 from shopsignal.sources.outputs import DeliveryTable, KeyedTable, Table
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 
 SCHEMA = "key bigint, rank string"
 
@@ -47,6 +48,28 @@ def test_upserts_keep_the_newest_row_and_fold_old_batches(spark, tmp_path, make)
     assert_same_rows(table.read(matching=make((3, "x"), (3, "y"), (4, "z"))), [(3, "c")])
 
 
+def test_small_upserts_neither_read_nor_rewrite_a_large_table(spark, tmp_path, make):
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"], max_batches=3)
+    table.upsert(spark.range(0, 10**6, 1, 2).selectExpr("id AS key", "'old' AS rank"))
+    for version in "abcd":
+        changes = make(*((key, version) for key in range(700_000, 700_010)))
+        table.upsert(changes)
+    assert table.batches() == [0, 3, 4]
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(matching=changes)
+        assert sorted(found.collect()) == sorted(changes.collect())
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 50_000
+
+
+def test_a_lookup_of_many_keys_goes_by_their_range(spark, tmp_path, make, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_KEYS_TO_LIST", 1)
+    table = KeyedTable(spark, tmp_path, SCHEMA, ["key"])
+    table.upsert(make(*enumerate("abcde")))
+    assert_same_rows(table.read(matching=make((1, "x"), (3, "x"))), [(1, "b"), (3, "d")])
+
+
 def test_a_delivery_is_stored_once(spark, tmp_path, make):
     table = DeliveryTable(spark, tmp_path, SCHEMA)
     for delivery in ("monday", "tuesday", "monday"):
