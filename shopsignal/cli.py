@@ -12,8 +12,8 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignal import jobs, models, plans
-from shopsignal.jobs import audience, behavior, ingestion, leaderboards, logins, orders
-from shopsignal.jobs import summary, topic, web
+from shopsignal.jobs import attribution, audience, behavior, corrections, ingestion, leaderboards
+from shopsignal.jobs import logins, orders, summary, topic, web
 from shopsignal.jobs.console import run_print
 from shopsignal.session import build_session
 from shopsignal.sources.outputs import Table
@@ -56,6 +56,7 @@ COMMANDS = {
     "ingest": ingestion.run_ingest,
     "validate": ingestion.run_validation,
     "publish": topic.run_publish,
+    "consume": topic.run_consumer,
     "ingest-topic": topic.run_topic_ingest,
     "hot-items": leaderboards.run_hot_items,
     "hot-items-from-topic": leaderboards.run_hot_items_from_topic,
@@ -68,6 +69,7 @@ COMMANDS = {
     "risky-purchases": logins.run_risky_purchases,
     "order-outcomes": orders.run_order_outcomes,
     "order-deadlines": orders.run_order_deadlines,
+    "corrections": corrections.run_corrections,
     "pay-match": orders.run_pay_match,
     "order-status": orders.run_order_status,
     "merge-archive": behavior.run_archive_merge,
@@ -75,6 +77,7 @@ COMMANDS = {
     "item-stats": behavior.run_item_stats,
     "visits": web.run_visits,
     "url-silence": web.run_url_silence,
+    "attribute-requests": attribution.run_attribution,
     "window-visitors": audience.run_window_visitors,
     "category-reach": audience.run_category_reach,
     "returning-visitors": audience.run_returning_visitors,
@@ -128,7 +131,7 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         elif is_required and parameter.kind is not parameter.KEYWORD_ONLY:
-            command.add_argument(name)
+            command.add_argument(name, **_accepted_values(kind))
         elif is_required:
             command.add_argument(flag, required=True, **_accepted_values(kind))
         else:
@@ -137,6 +140,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
 
 
 def _accepted_values(kind: type) -> dict:
+    if NoneType in get_args(kind):
+        return _accepted_values(get_args(kind)[0])
     if get_origin(kind) is Literal:
         return {"choices": get_args(kind)}
-    return {"type": next(option for option in get_args(kind) or [kind] if option is not NoneType)}
+    return {"nargs": "+"} if get_origin(kind) is Sequence else {"type": kind}

@@ -18,7 +18,7 @@ class Layout:
     footer: str
 
 
-# The published report formats. Their readers rely on the mix of ASCII and full-width colons.
+# The report formats, which are fixed down to the mix of ASCII and full-width colons.
 ITEM_REPORT = Layout(
     key="item_id",
     header="\n" + "=" * 27 + "\n时间:%s.0\n",

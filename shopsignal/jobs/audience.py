@@ -19,7 +19,8 @@ from shopsignal.sources.catalog import ACCESS_EVENTS, BEHAVIOR_EVENTS, LATENESS,
 from shopsignal.sources.feeds import parse_access
 from shopsignal.sources.lines import StoredFormat, read_lines
 from shopsignal.sources.outputs import KeyedTable, Table
-from shopsignal.streaming.event_time import BACKFILL, clock, closed_spans
+from shopsignal.streaming.event_time import BACKFILL
+from shopsignal.streaming.holding import window_rule
 from shopsignal.streaming.job import Schedule, StreamJob
 
 WINDOW_VISITORS = "window_end bigint, page_views bigint, approx_visitors bigint"
@@ -42,7 +43,7 @@ def run_window_visitors(
     The state is one count and one sketch of fixed size per open span of windows.
     """
     windows = Sliding(size, slide)
-    job = StreamJob(spark, output, schedule, size=size, slide=slide, publish_every=publish_every)
+    job = StreamJob(spark, output, schedule, size=size, slide=slide)
     visitors = job.table("visitors", WINDOW_VISITORS)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
@@ -53,9 +54,10 @@ def run_window_visitors(
         visitors.append(totals, batch_id)
 
     spanned = windows.spanned(job.read_table(source, BEHAVIOR_EVENTS), "event_time")
-    timed = job.with_watermark(spanned, clock("event_time"), lateness, keep=is_view())
-    measures = F.count("*").alias("views"), distinct_sketch("user_id").alias("users")
-    job.each_batch("visitors", closed_spans(timed, windows, publish_every, [], *measures), publish)
+    measures = [F.count("*").alias("views"), distinct_sketch("user_id").alias("users")]
+    options = {"lateness": lateness, "every": publish_every, "keep": is_view()}
+    rule = window_rule(publish, windows, [], measures, **options)
+    job.apply("visitors", spanned, "event_time", rule)
     return job.start()
 
 

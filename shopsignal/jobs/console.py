@@ -1,33 +1,95 @@
-"""Watching a job's results go by."""
+"""Watching the results of jobs go by."""
 
-from pyspark.sql import DataFrame, SparkSession
+import threading
+import uuid
+from collections.abc import Sequence
+from functools import partial
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopsignal.jobs.leaderboards import run_hot_items
+from shopsignal.jobs.logins import run_failure_pairs
+from shopsignal.jobs.orders import run_order_outcomes
 from shopsignal.session import scratch_folder
+from shopsignal.sources.catalog import table_path
+from shopsignal.sources.folders import Folder
+from shopsignal.streaming.event_time import BACKFILL
 from shopsignal.streaming.job import Schedule, StreamJob
 
+# The fixed printed forms. A row with these columns is shown as the name and their values.
+RECORDS = {
+    "LoginEvent": ["user_id", "ip", "event_type", "event_time"],
+    "Warning": ["user_id", "first_fail_time", "last_fail_time", "warning_msg"],
+    "OrderResult": ["order_id", "result_msg"],
+}
+
+_console = threading.Lock()
+
 
 def run_print(
     spark: SparkSession,
-    source: str,
+    sources: Sequence[str],
     *,
-    label: str | None = None,
-    rows: int = 100,
+    labels: Sequence[str] = (),
+    destination: str | None = None,
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
-    """Print what a job writes to one of its outputs, up to so many ``rows`` at a time.
+    """Print every row that jobs write to some of their outputs, which need not exist yet.
 
-    Each row starts with the ``label``, by default the name of the output's folder. The output must
-    have been written to at least once.
+    Each row starts with its source's label, by default the name of the folder. With a
+    ``destination`` the printout goes to text files below it, and a restart prints nothing twice.
     """
-    label = label or source.rstrip("/").rpartition("/")[2]
+    labels = labels or [source.rstrip("/").rpartition("/")[2] for source in sources]
+    job = StreamJob(spark, destination or scratch_folder(spark, "print"), schedule)
 
-    def show(batch: DataFrame, _batch_id: int) -> None:
-        for row in batch.orderBy(*batch.columns).take(rows):
-            print(f"{label}>", *row, flush=True)
-        if (omitted := batch.count() - rows) > 0:
-            print(f"{label}> ... and {omitted} more", flush=True)
+    def show(name: str, label: str, files: DataFrame, batch_id: int) -> None:
+        rows = spark.read.parquet(*(file.path for file in files.collect()))
+        record = F.concat(F.lit(f"{label}> "), _text_of(rows))
+        if destination:
+            _write_once(rows.select(record), job.output, f"{name}-batch-{batch_id}")
+            return
+        for (text,) in rows.orderBy(*rows.columns).select(record).toLocalIterator():
+            with _console:
+                print(text, flush=True)
 
-    job = StreamJob(spark, scratch_folder(spark, "print"), schedule)
-    written = job.read_table(source, spark.read.parquet(source).schema.toDDL())
-    job.each_batch("console", written.drop("batch"), show)
+    for place, (source, label) in enumerate(zip(sources, labels, strict=True)):
+        name = f"source-{place}"
+        job.each_batch(name, job.read_file_names(source), partial(show, name, label))
     return job.start()
+
+
+def _text_of(rows: DataFrame) -> Column:
+    def joined(separator: str, names: Sequence[str]) -> Column:
+        values = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in names)
+        return F.concat_ws(separator, *values)
+
+    for kind, names in RECORDS.items():
+        if set(names) <= set(rows.columns):
+            return F.concat(F.lit(f"{kind}("), joined(",", names), F.lit(")"))
+    return F.col("report") if "report" in rows.columns else joined(" ", rows.columns)
+
+
+def _write_once(records: DataFrame, folder: Folder, name: str) -> None:
+    if not folder.has(name):
+        draft = f"_draft-{uuid.uuid4().hex}"
+        records.write.text(folder.child(draft), lineSep="\n")
+        folder.rename(draft, name)
+
+
+def print_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The printout of the item leaderboard, the failure pairs and the order outcomes, by line."""
+    items, logins, orders, printout = (scratch_folder(spark, "print") for _ in range(4))
+    run_hot_items(spark, table_path(data_dir, "behavior_lines"), items, source_format="table")
+    lines = table_path(data_dir, "login_lines")
+    run_failure_pairs(spark, lines, logins, source_format="table", **BACKFILL)
+    run_order_outcomes(spark, table_path(data_dir, "order_events"), orders, **BACKFILL)
+    outputs = {
+        "top3 items": f"{items}/reports",
+        "input": f"{logins}/input",
+        "warning": f"{logins}/warning",
+        "payed order": f"{orders}/paid",
+        "timeout order": f"{orders}/timeout",
+    }
+    run_print(spark, list(outputs.values()), labels=list(outputs), destination=printout)
+    return spark.read.text(printout, lineSep="\n", recursiveFileLookup=True).toDF("line")

@@ -1,5 +1,8 @@
 """Publishing the item and URL leaderboards."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +13,12 @@ from shopsignal.plans.items import ITEM_WINDOWS, TOP_ITEMS, is_view, rank_items,
 from shopsignal.plans.urls import TOP_URLS, URL_WINDOWS, hits
 from shopsignal.session import materialize, scratch_folder
 from shopsignal.sources.catalog import BEHAVIOR_EVENTS, LATENESS, table_path
-from shopsignal.sources.feeds import parse_access, parse_behavior
+from shopsignal.sources.feeds import Parsed, parse_access, parse_behavior
 from shopsignal.sources.lines import LineFormat, StoredFormat, fingerprint, read_lines
 from shopsignal.sources.outputs import DeliveryTable, KeyedTable, Table
-from shopsignal.sources.topic import BEHAVIOR_TOPIC, StartingPosition, is_broker, message_lines
-from shopsignal.streaming.event_time import BACKFILL, clock, closed_spans
+from shopsignal.sources.topic import BEHAVIOR_TOPIC, Consumer, StartingPosition, message_lines
+from shopsignal.streaming.event_time import BACKFILL
+from shopsignal.streaming.holding import window_rule
 from shopsignal.streaming.job import Schedule, StreamJob
 from shopsignal.streaming.repeats import first_deliveries
 
@@ -55,7 +59,10 @@ def run_hot_items_from_topic(
     output: str,
     *,
     topic: str = BEHAVIOR_TOPIC,
-    start: StartingPosition = "latest",
+    start: StartingPosition | None = None,
+    group: str | None = None,
+    batch_limit: int | None = None,
+    properties: Sequence[str] = (),
     size: int = ITEM_WINDOWS.size,
     slide: int = ITEM_WINDOWS.slide,
     n: int = TOP_ITEMS,
@@ -65,26 +72,32 @@ def run_hot_items_from_topic(
 ) -> StreamJob:
     """Follow the behaviour topic and write each window's item ``ranking`` when it closes.
 
-    The messages that are already in the topic count only with ``start="earliest"``.
+    A live run starts after the messages that are already there, unless ``start`` says otherwise.
+    ``group``, ``batch_limit`` and ``properties`` (``name=value``) go to a broker's client.
     """
     windows = Sliding(size, slide)
-    job = StreamJob(spark, output, schedule, size=size, slide=slide, publish_every=publish_every)
-    parsed = parse_behavior(message_lines(job.read_messages(source, topic, start)))
-    job.append("quarantine", first_deliveries(parsed.rejected))
-
-    # Spark reads a broker exactly once. Stored messages can repeat and are told apart by place.
-    place = [] if is_broker(source) else ["partition_id", "msg_offset"]
-    count = F.max(F.lit(1).cast("long")) if place else F.count("*")
-    spanned = windows.spanned(parsed.accepted, "event_time")
-    timed = job.with_watermark(spanned, clock("event_time"), lateness, keep=is_view())
-    spans = closed_spans(timed, windows, publish_every, ["item_id", *place], count.alias("cnt"))
+    job = StreamJob(spark, output, schedule, size=size, slide=slide)
+    messages = job.read_messages(source, Consumer(topic, start, group, batch_limit, properties))
+    parsed = parse_behavior(first_deliveries(message_lines(messages)))
+    quarantine = job.table("quarantine", parsed.rejected.schema)
     ranking = job.table("ranking", ITEM_RANKING)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
-        per_item = closed.groupBy("item_id", "first", "last").agg(F.sum("cnt").alias("cnt"))
-        ranking.append(top_per_window(per_item, windows, "item_id", n), batch_id)
+        ranking.append(top_per_window(closed, windows, "item_id", n), batch_id)
+
+    def timed(lines: Parsed) -> DataFrame:
+        return windows.spanned(lines.accepted, "event_time").withColumn("clock", F.col("event_time"))
+
+    options = {"lateness": lateness, "every": publish_every, "keep": is_view()}
+    rule = window_rule(publish, windows, ["item_id"], [F.count("*").alias("cnt")], **options)
+    holding = job.holding("ranking", timed(parsed), rule)
 
-    job.each_batch("ranking", spans, publish)
+    def take(batch: DataFrame, batch_id: int) -> None:
+        lines = replace(parsed, rows=batch)
+        quarantine.append(lines.rejected, batch_id)
+        holding.take(timed(lines), batch_id)
+
+    job.each_batch("ranking", parsed.rows, take)
     return job.start()
 
 
@@ -107,20 +120,18 @@ def run_hot_urls(
     ``zone`` is the time zone of the log's times and of the times in the reports.
     """
     windows = Sliding(size, slide)
-    job = StreamJob(spark, output, schedule, size=size, slide=slide, publish_every=publish_every)
+    job = StreamJob(spark, output, schedule, size=size, slide=slide, zone=zone)
     parsed = parse_access(job.read_lines(source, source_format, ordered=False), zone)
     job.append("quarantine", parsed.rejected)
-
-    spanned = windows.spanned(hits(parsed.accepted), "event_time")
-    timed = job.with_watermark(spanned, clock("event_time"), lateness)
-    spans = closed_spans(timed, windows, publish_every, ["url"], F.count("*").alias("cnt"))
     reports = job.table("reports", REPORTS)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
         leaderboard = top_per_window(closed, windows, "url", n)
         reports.append(render_reports(leaderboard, URL_REPORT, zone), batch_id)
 
-    job.each_batch("reports", spans, publish)
+    options = {"lateness": lateness, "every": publish_every}
+    rule = window_rule(publish, windows, ["url"], [F.count("*").alias("cnt")], **options)
+    job.apply("reports", windows.spanned(hits(parsed.accepted), "event_time"), "event_time", rule)
     return job.start()
 
 
@@ -190,7 +201,7 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_items_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item leaderboard of the whole behaviour topic, consumed as a stream."""
     source, output = table_path(data_dir, "behavior_topic"), scratch_folder(spark, "hot-items")
-    job = run_hot_items_from_topic(spark, source, output, start="earliest", **BACKFILL)
+    job = run_hot_items_from_topic(spark, source, output, **BACKFILL)
     return job.read("ranking")
 
 

@@ -1,9 +1,9 @@
 """Live alerts on the login feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import HOUR, MINUTE
+from shopsignal.functions.epoch import HOUR
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.sequences import trailing_totals
 from shopsignal.plans.logins import (
@@ -11,6 +11,7 @@ from shopsignal.plans.logins import (
     BURST_SPAN,
     CONSECUTIVE_GAP,
     PAIR_WITHIN,
+    USER,
     attempts,
     detect_bursts,
     detect_consecutive,
@@ -21,7 +22,8 @@ from shopsignal.session import scratch_folder
 from shopsignal.sources.catalog import BEHAVIOR_EVENTS, LATENESS, LOGIN_EVENTS, table_path
 from shopsignal.sources.feeds import parse_logins
 from shopsignal.sources.lines import LineFormat
-from shopsignal.streaming.event_time import BACKFILL, Slices, clock, is_end_marker
+from shopsignal.streaming.event_time import BACKFILL
+from shopsignal.streaming.holding import Due, Rule
 from shopsignal.streaming.job import Schedule, StreamJob
 from shopsignal.streaming.repeats import first_seen
 
@@ -37,8 +39,6 @@ RISKY_PURCHASES = (
     "last_fail_time bigint"
 )
 
-USER_IN_SLICE = ("slice_end", "user_id")
-
 
 def run_consecutive_failures(
     spark: SparkSession,
@@ -53,13 +53,14 @@ def run_consecutive_failures(
 
     Arrival order decides, so nothing is ever late. Each micro-batch is put behind its users' last
     attempts, which are kept in a table rather than in keyed state: that way the attempts of one
-    very busy account can still be split over many tasks.
+    very busy account can still be split over many tasks. Files out of ``seq`` order fail the job.
     """
     job = StreamJob(spark, output, schedule)
     warnings = job.table("warning", WARNINGS)
     last_attempts = job.table("last_attempts", ATTEMPTS, keys=["user_id"])
 
     def alert(tried: DataFrame, batch_id: int) -> None:
+        job.require_arrival_order("warning", tried, batch_id)
         continued = last_attempts.read(matching=tried).where("failed").unionByName(tried)
         # Warnings go first: until they are stored, a replay must find the earlier attempts.
         warnings.append(detect_consecutive(continued, gap), batch_id)
@@ -82,18 +83,15 @@ def run_failure_pairs(
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
     """Write a ``warning`` for two failures adjacent in event time; echo all logins to ``input``."""
-    job = StreamJob(spark, output, schedule, within=within, publish_every=publish_every)
+    job = StreamJob(spark, output, schedule, within=within)
     logins = _read_logins(job, source, source_format)
     job.append("input", logins)
     warnings = job.table("warning", WARNINGS)
-    slices = Slices(reach=within, every=publish_every)
 
-    def alert(closed: DataFrame, batch_id: int) -> None:
-        pairs = detect_pairs(closed.where(~is_end_marker()), within, USER_IN_SLICE)
-        warnings.append(pairs.where(slices.publishes("last_fail_time")), batch_id)
+    def alert(held: DataFrame, due: Due, batch_id: int) -> None:
+        warnings.append(detect_pairs(held, within).where(due.holds("last_fail_time")), batch_id)
 
-    timed = job.with_watermark(_bare(logins), clock("event_time"), lateness, drop_late=True)
-    job.each_batch("warning", slices.hold(timed), alert)
+    job.apply("warning", _bare(logins), "event_time", Rule(alert, within, lateness, publish_every))
     return job.start()
 
 
@@ -110,18 +108,15 @@ def run_failure_bursts(
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
     """Write a ``warning`` whenever a user's timer runs out on a pile of failures."""
-    job = StreamJob(spark, output, schedule, span=span, publish_every=publish_every)
+    job = StreamJob(spark, output, schedule, span=span)
     warnings = job.table("warning", BURST_WARNINGS)
-    # A pile goes back one span, and timers set a span before that can cut into it.
-    slices = Slices(reach=2 * span, every=publish_every)
 
-    def alert(closed: DataFrame, batch_id: int) -> None:
-        bursts = detect_bursts(closed.where(~is_end_marker()), span, min_count, USER_IN_SLICE)
-        warnings.append(bursts.where(slices.publishes("fired_at")), batch_id)
+    def alert(held: DataFrame, due: Due, batch_id: int) -> None:
+        warnings.append(detect_bursts(held, span, min_count).where(due.holds("fired_at")), batch_id)
 
-    tried = _bare(_read_logins(job, source, source_format))
-    timed = job.with_watermark(tried, clock("event_time"), lateness, drop_late=True)
-    job.each_batch("warning", slices.hold(timed), alert)
+    # A pile goes back one span, and timers set a span before that can cut into it.
+    rule = Rule(alert, 2 * span, lateness, publish_every)
+    job.apply("warning", _bare(_read_logins(job, source, source_format)), "event_time", rule)
     return job.start()
 
 
@@ -168,7 +163,7 @@ def run_risky_purchases(
     *,
     span: int = HOUR,
     lateness: int = LATENESS["login"],
-    publish_every: int = 5 * MINUTE,
+    publish_every: int = 1,
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
     """Write the purchases made within ``span`` after their user's failed logins to ``flagged``.
@@ -176,28 +171,26 @@ def run_risky_purchases(
     Both sources are tables of typed events. Each has its own watermark, and a purchase waits for
     the slower one, so it does not matter which stream runs ahead.
     """
-    job = StreamJob(spark, output, schedule, span=span, publish_every=publish_every)
+    job = StreamJob(spark, output, schedule, span=span)
     flagged = job.table("flagged", RISKY_PURCHASES)
-    slices = Slices(reach=span, every=publish_every)
+    is_purchase = F.col("feed") == "behavior"
 
-    def flag(closed: DataFrame, batch_id: int) -> None:
-        due = closed.where(F.isnotnull("seq") & slices.publishes("event_time"))
-        failed = closed.where(F.isnull("seq") & ~is_end_marker())
-        counted = trailing_totals(due, failed, USER_IN_SLICE, "event_time", span, weight="copies")
+    def flag(held: DataFrame, due: Due, batch_id: int) -> None:
+        purchases = held.where(is_purchase & due.holds("event_time"))
+        counted = trailing_totals(purchases, held.where(~is_purchase), USER, "event_time", span)
         names = {"event_time": "buy_time", "recent": "failures", "latest": "last_fail_time"}
         flagged.append(counted.where(F.col("recent") > 0).withColumnsRenamed(names), batch_id)
 
-    def stream(source: str, schema: str, keep: Column) -> DataFrame:
+    def stream(feed: str, source: str, schema: str) -> DataFrame:
         events = job.read_table(source, schema).dropna(subset=["user_id", "event_time"])
-        return job.with_watermark(events, clock("event_time"), lateness, keep)
+        return events.withColumn("feed", F.lit(feed)).drop("category_id", "ip")
 
-    purchases = stream(behavior_source, BEHAVIOR_EVENTS, did("buy"))
-    failures = stream(login_source, LOGIN_EVENTS, F.col("event_type") == "fail")
-    # Failures go without their seq, so that those of one second are held as one row.
-    both = purchases.select("clock", "user_id", "event_time", "seq", "item_id").unionByName(
-        failures.select("clock", "user_id", "event_time"), allowMissingColumns=True
+    both = stream("behavior", behavior_source, BEHAVIOR_EVENTS).unionByName(
+        stream("login", login_source, LOGIN_EVENTS), allowMissingColumns=True
     )
-    job.each_batch("flagged", slices.hold(both), flag)
+    matters = did("buy") | (F.col("event_type") == "fail")
+    rule = Rule(flag, span, lateness, publish_every, keep=matters, keep_late=True)
+    job.apply("flagged", both, "event_time", rule, feeds=2)
     return job.start()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import MINUTE, plus
+from shopsignal.functions.epoch import plus
 from shopsignal.plans.orders import (
     PAYMENT_TIMEOUT,
     describe_verdicts,
@@ -18,8 +18,9 @@ from shopsignal.session import cached, scratch_folder
 from shopsignal.sources.catalog import LATENESS, ORDER_EVENTS, table_path
 from shopsignal.sources.feeds import parse_orders
 from shopsignal.sources.lines import LineFormat
-from shopsignal.streaming.deadlines import stream_deadline_verdicts
-from shopsignal.streaming.event_time import BACKFILL, FOREVER, Slices, clock
+from shopsignal.streaming.deadlines import WATCHES, decide_due
+from shopsignal.streaming.event_time import BACKFILL
+from shopsignal.streaming.holding import Due, Rule
 from shopsignal.streaming.job import Schedule, StreamJob
 
 RESULTS = "order_id bigint, create_time bigint, status string, result_msg string"
@@ -40,27 +41,24 @@ def run_order_outcomes(
     *,
     timeout: int = PAYMENT_TIMEOUT,
     lateness: int = LATENESS["order"],
-    publish_every: int = MINUTE,
+    publish_every: int = 1,
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
     """Sort the creations in a table of typed order events into ``paid`` and ``timeout``.
 
     A paid creation is due at its payment, and any other when its time has run out.
     """
-    job = StreamJob(spark, output, schedule, timeout=timeout, publish_every=publish_every)
+    job = StreamJob(spark, output, schedule, timeout=timeout)
     outputs = {status: job.table(status, RESULTS) for status in ("paid", "timeout")}
-    slices = Slices(reach=timeout, every=publish_every)
 
-    def sort_out(closed: DataFrame, batch_id: int) -> None:
-        due = F.least("next_pay_time", plus("create_time", timeout))
-        outcomes = match_payments(closed, timeout, ["slice_end", "order_id"])
-        with cached(outcomes.where(slices.publishes(due))) as decided:
+    def sort_out(held: DataFrame, due: Due, batch_id: int) -> None:
+        is_due = due.holds(F.least("next_pay_time", plus("create_time", timeout)))
+        with cached(match_payments(held, timeout).where(is_due)) as decided:
             for status, table in outputs.items():
                 table.append(decided.where(F.col("status") == status), batch_id)
 
-    # A payment that missed the slice it was due in must not pass for paid in later ones.
-    timed = _creates_and_pays(job, job.read_table(source, ORDER_EVENTS), lateness, drop_late=True)
-    job.each_batch("outcomes", slices.hold(timed), sort_out)
+    rule = Rule(sort_out, timeout, lateness, publish_every, keep=is_create() | is_pay())
+    job.apply("outcomes", identified(job.read_table(source, ORDER_EVENTS)), "event_time", rule)
     return job.start()
 
 
@@ -74,11 +72,23 @@ def run_order_deadlines(
     lateness: int = LATENESS["order"],
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
-    """Write to ``verdicts``, at each order's deadline, whether it has been paid by then."""
+    """Write to ``verdicts``, at each order's deadline, whether it has been paid by then.
+
+    A late creation still gets its verdict, and a late payment counts until the verdict is given.
+    """
     job = StreamJob(spark, output, schedule, timeout=timeout)
-    timed = _creates_and_pays(job, _read_orders(job, source, source_format), lateness)
-    verdicts = stream_deadline_verdicts(timed, "order_id", is_create(), timeout)
-    job.append("verdicts", describe_verdicts(verdicts, timeout))
+    verdicts = job.table("verdicts", RESULTS)
+    watches = job.table("watches", WATCHES, keys=["key"])
+
+    def decide(held: DataFrame, due: Due, batch_id: int) -> None:
+        def write(decided: DataFrame) -> None:
+            verdicts.append(describe_verdicts(decided, timeout), batch_id)
+
+        events = held.withColumns({"key": F.col("order_id"), "opens": is_create()})
+        decide_due(events, due, batch_id, watches, timeout, write)
+
+    rule = Rule(decide, timeout, lateness, keep=is_create() | is_pay(), keep_late=True)
+    job.apply("verdicts", _read_orders(job, source, source_format).drop("ts"), "event_time", rule)
     return job.start()
 
 
@@ -89,21 +99,20 @@ def run_pay_match(
     *,
     source_format: LineFormat = "text",
     timeout: int = PAYMENT_TIMEOUT,
-    lateness: int = LATENESS["order"],
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
     """Keep one row per order in ``matches`` that sets its first creation against its first payment.
 
-    The row is written once the order has been quiet for ``timeout``, so the two may come in either
-    order. Anything after that corrects it: an ``unpaid`` order can still become ``paid_late``.
+    Every event corrects its order's row on arrival, however late, so the two may come in either
+    order. ``unpaid`` means that no payment has come so far.
     """
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, timeout=timeout)
     matches = job.table("matches", MATCHES, keys=["order_id"])
 
-    def settle(quiet: DataFrame, batch_id: int) -> None:
-        orders = quiet.dropna(subset="order_id")
+    def settle(events: DataFrame, batch_id: int) -> None:
+        orders = events.groupBy("order_id").agg(*ledger_totals())
         totals = (
-            orders.unionByName(matches.read(matching=orders).select(*orders.columns))
+            orders.unionByName(matches.read(matching=events).select(*orders.columns))
             .groupBy("order_id")
             .agg(
                 *(F.sum(name).alias(name) for name in ("creates", "pays")),
@@ -114,9 +123,8 @@ def run_pay_match(
         matched = totals.withColumns({"wait_seconds": wait, "status": ledger_status(timeout)})
         matches.upsert(matched, batch_id)
 
-    timed = _creates_and_pays(job, _read_orders(job, source, source_format), lateness)
-    spells = timed.groupBy("order_id", F.session_window("clock", f"{timeout} seconds"))
-    job.each_batch("matches", spells.agg(*ledger_totals()).drop("session_window"), settle)
+    events = _read_orders(job, source, source_format).where(is_create() | is_pay())
+    job.each_batch("matches", events, settle)
     return job.start()
 
 
@@ -135,7 +143,7 @@ def run_order_status(
     No line is too late. An order's last event is the latest by time; ties go to the live feed,
     then to the later arrival. The table keeps both facts in ``last_is_live`` and ``last_seq``.
     """
-    job = StreamJob(spark, output, schedule)
+    job = StreamJob(spark, output, schedule, timeout=timeout)
     table = job.table("status", STATUSES, keys=["order_id"])
     if not table.batches():
         stored = spark.read.schema(ORDER_EVENTS).parquet(history).dropna()
@@ -173,13 +181,6 @@ def _merge_statuses(statuses: DataFrame, timeout: int) -> DataFrame:
     )
 
 
-def _creates_and_pays(
-    job: StreamJob, events: DataFrame, lateness: int, drop_late: bool = False
-) -> DataFrame:
-    keep = is_create() | is_pay()
-    return job.with_watermark(identified(events), clock("event_time"), lateness, keep, drop_late)
-
-
 def _read_orders(job: StreamJob, source: str, source_format: LineFormat) -> DataFrame:
     parsed = parse_orders(job.read_lines(source, source_format))
     job.append("quarantine", parsed.rejected)
@@ -196,14 +197,14 @@ def order_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_deadlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict at each ten-minute deadline, from the stream of order lines."""
     source, output = table_path(data_dir, "order_lines"), scratch_folder(spark, "deadlines")
-    job = run_order_deadlines(spark, source, output, source_format="table", lateness=FOREVER)
+    job = run_order_deadlines(spark, source, output, source_format="table", **BACKFILL)
     return job.read("verdicts")
 
 
 def order_pay_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's creation matched with its payment, from the stream of order lines."""
     source, output = table_path(data_dir, "order_lines"), scratch_folder(spark, "matches")
-    job = run_pay_match(spark, source, output, source_format="table", lateness=FOREVER)
+    job = run_pay_match(spark, source, output, source_format="table")
     return job.read("matches")
 
 

@@ -1,4 +1,7 @@
-"""Filling the behaviour topic, and landing it in a table."""
+"""Filling the behaviour topic, consuming it, and landing it in a table."""
+
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +10,13 @@ from shopsignal.session import scratch_folder
 from shopsignal.sources.catalog import table_path
 from shopsignal.sources.feeds import parse_behavior
 from shopsignal.sources.lines import LineFormat
+from shopsignal.sources.outputs import DeliveryTable, Notes
 from shopsignal.sources.topic import (
     BEHAVIOR_TOPIC,
+    KEYED_MESSAGES,
+    Consumer,
     StartingPosition,
+    end_offsets,
     is_broker,
     message_lines,
     producer_options,
@@ -19,6 +26,8 @@ from shopsignal.sources.topic import (
 from shopsignal.streaming.job import Schedule, StreamJob
 from shopsignal.streaming.repeats import first_deliveries
 
+RECEIVED = "group_id string, run int, partition_id bigint, msg_offset bigint, msg_value string"
+
 
 def run_publish(
     spark: SparkSession,
@@ -29,21 +38,66 @@ def run_publish(
     source_format: LineFormat = "text",
     topic: str = BEHAVIOR_TOPIC,
     partitions: int = 8,
+    properties: Sequence[str] = (),
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
     """Publish every line, unchanged, as one keyless message.
 
     ``destination`` is a broker, or a folder that stands in for one with so many ``partitions``.
     ``output`` keeps the progress. After a failure a folder still gets each line exactly once, and
-    a broker at least once.
+    a broker at least once. Several producers can share a topic, each with its own ``output``.
+    ``properties`` go to a broker's client, as ``name=value``.
     """
     job = StreamJob(spark, output, schedule)
     lines = job.read_lines(source, source_format, ordered=not is_broker(destination))
     if is_broker(destination):
         records = to_broker_records(lines, topic).writeStream
-        job.write("messages", records.format("kafka").options(**producer_options(destination)))
-    else:
-        job.append("messages", to_stored_messages(lines, topic, partitions), destination)
+        options = producer_options(destination, properties)
+        job.write("messages", records.format("kafka").options(**options))
+        return job.start()
+
+    notes = Notes(spark, job.output.child("_producer"))
+    producer = (notes.last() or notes.add(0, {"name": uuid.uuid4().hex}))["name"]
+    stored = DeliveryTable(spark, destination, KEYED_MESSAGES)
+    stored.folder.make()
+    job.offer("messages", lambda: stored.read().drop("delivery"))
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        def messages() -> DataFrame:
+            ends = end_offsets(spark, destination, topic)
+            return to_stored_messages(batch, topic, partitions, ends)
+
+        stored.add_next(messages, f"{producer}-{batch_id}")
+
+    job.each_batch("messages", lines.dropna(subset="line"), send)
+    return job.start()
+
+
+def run_consumer(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    group: str,
+    topic: str = BEHAVIOR_TOPIC,
+    start: StartingPosition | None = None,
+    batch_limit: int | None = None,
+    properties: Sequence[str] = (),
+    schedule: Schedule = Schedule(),
+) -> StreamJob:
+    """Write a topic to the ``messages`` of a consumer ``group``, resuming where that one stopped.
+
+    Each group has a folder of its own below ``output``. A message carries the number of the run
+    that received it. ``batch_limit`` and ``properties`` (``name=value``) go to a broker's client.
+    """
+    job = StreamJob(spark, f"{output}/{group}", schedule, topic=topic)
+    runs = Notes(spark, job.output.child("_runs"))
+    run = runs.add((runs.last() or {"batch": 0})["batch"] + 1, {})["batch"]
+    messages = job.read_messages(source, Consumer(topic, start, group, batch_limit, properties))
+    received = first_deliveries(message_lines(messages)).withColumns(
+        {"group_id": F.lit(group), "run": F.lit(run), "msg_value": F.col("line")}
+    )
+    job.each_batch("messages", received, job.table("messages", RECEIVED).append)
     return job.start()
 
 
@@ -54,11 +108,14 @@ def run_topic_ingest(
     *,
     topic: str = BEHAVIOR_TOPIC,
     start: StartingPosition = "earliest",
+    batch_limit: int | None = None,
+    properties: Sequence[str] = (),
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
     """Land each message of the behaviour topic exactly once, in ``events`` or ``quarantine``."""
     job = StreamJob(spark, output, schedule)
-    lines = message_lines(job.read_messages(source, topic, start))
+    consumer = Consumer(topic, start, batch_limit=batch_limit, properties=properties)
+    lines = message_lines(job.read_messages(source, consumer))
     events = job.table("events", parse_behavior(lines).accepted.schema)
     quarantine = job.table("quarantine", parse_behavior(lines).rejected.schema)
 

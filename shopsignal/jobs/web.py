@@ -3,23 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import FIRST_SECOND, MINUTE, plus, to_seconds
-from shopsignal.operators.sequences import trailing_totals
+from shopsignal.functions.epoch import FIRST_SECOND, MINUTE, elapsed, plus, to_seconds
+from shopsignal.operators.sequences import label_runs, trailing_totals
 from shopsignal.operators.timeline import Timeline, nearest
 from shopsignal.plans.navigation import VISIT_GAP
 from shopsignal.plans.urls import hits
 from shopsignal.session import cached, scratch_folder
 from shopsignal.sources.catalog import ACCESS_EVENTS, LATENESS, table_path
-from shopsignal.streaming.event_time import (
-    BACKFILL,
-    FOREVER,
-    LAST_TICK,
-    Slices,
-    clock,
-    is_end_marker,
-)
+from shopsignal.streaming.event_time import BACKFILL, FOREVER, LAST_TICK
+from shopsignal.streaming.holding import Due, Rule
 from shopsignal.streaming.job import Schedule, StreamJob
 
+VISITS = "ip string, start_ms bigint, end_ms bigint, hits bigint, entry_url string, exit_url string"
 SILENCE_ALERTS = "url string, last_hit_ms bigint, alert_ms bigint, recent_hits bigint"
 
 
@@ -44,17 +39,36 @@ def run_visits(
     since_earliest = F.greatest(F.least(plus("event_time_ms", -earliest * 1000), limit), -limit)
     timed = job.with_watermark(requests, F.timestamp_millis(since_earliest), lateness)
     request = F.struct("event_time_ms", "seq", "url")
-    visits = timed.groupBy("ip", F.session_window("clock", f"{gap} seconds")).agg(
+    # Times beyond the stream's clock all show its limit, so they are kept apart and joined later.
+    beyond = F.when(F.abs(since_earliest) == limit, F.col("event_time_ms")).alias("beyond")
+    pieces = timed.groupBy("ip", beyond, F.session_window("clock", f"{gap} seconds")).agg(
         F.min("event_time_ms").alias("start_ms"),
         F.max("event_time_ms").alias("end_ms"),
         F.count("url").alias("hits"),
         F.min(request)["url"].alias("entry_url"),
         F.max(request)["url"].alias("exit_url"),
     )
-    job.append("visits", visits.where(F.col("hits") > 0).drop("session_window"))
+    visits = job.table("visits", VISITS)
+
+    def write(closed: DataFrame, batch_id: int) -> None:
+        is_whole = closed.dropna(subset="beyond").isEmpty()
+        visits.append(closed if is_whole else _join_pieces(closed, gap), batch_id)
+
+    job.each_batch("visits", pieces.where(F.col("hits") > 0).drop("session_window"), write)
     return job.start()
 
 
+def _join_pieces(pieces: DataFrame, gap: int) -> DataFrame:
+    line = Timeline.of(pieces, ["ip"], ["start_ms"]).before(paused_at=nearest("end_ms"))
+    runs = label_runs(line, elapsed("paused_at", "start_ms") <= gap * 1000, F.col("start_ms"))
+    return runs.groupBy("ip", F.col("run").alias("start_ms")).agg(
+        F.max("end_ms").alias("end_ms"),
+        F.sum("hits").alias("hits"),
+        F.min_by("entry_url", "end_ms").alias("entry_url"),
+        F.max_by("exit_url", "end_ms").alias("exit_url"),
+    )
+
+
 def run_url_silence(
     spark: SparkSession,
     source: str,
@@ -63,7 +77,7 @@ def run_url_silence(
     quiet: int = 10 * MINUTE,
     min_hits: int = 5,
     lateness: int = LATENESS["access"],
-    publish_every: int = MINUTE,
+    publish_every: int = 1,
     schedule: Schedule = Schedule(),
 ) -> StreamJob:
     """Write to ``alerts`` when a busy URL in a table of typed requests has been ``quiet`` too long.
@@ -71,29 +85,30 @@ def run_url_silence(
     A URL is busy if it had ``min_hits`` in as long a time before. Only other traffic shows that
     time has passed, so the end of the input raises no alerts by itself.
     """
-    job = StreamJob(spark, output, schedule, quiet=quiet, publish_every=publish_every)
+    job = StreamJob(spark, output, schedule, quiet=quiet)
     alerts = job.table("alerts", SILENCE_ALERTS)
-    slices = Slices(reach=2 * quiet, every=publish_every)
-    keys, time, quiet_ms = ["slice_end", "url"], "event_time_ms", quiet * 1000
-
-    def alert(closed: DataFrame, batch_id: int) -> None:
-        seen = closed.where(~is_end_marker())
-        due = slices.publishes(to_seconds("alert_ms"))
-        has_ended, newest_hit = closed.agg(F.bool_or(is_end_marker()), F.max(time)).first()
-        if has_ended:
-            due &= F.col("alert_ms") < newest_hit
+    keys, time, quiet_ms = ["url"], "event_time_ms", quiet * 1000
+
+    def alert(held: DataFrame, due: Due, batch_id: int) -> None:
+        seen = held.groupBy(*keys, time).agg(F.sum("copies").alias("copies"))
+        is_due = due.holds(to_seconds("alert_ms"))
+        if due.is_last:
+            is_due &= F.col("alert_ms") < held.agg(F.max(time)).first()[0]
         followed = Timeline.of(seen, keys, [time]).after(next_hit=nearest(time)).rows
         unanswered = F.isnull("next_hit") | (F.col("next_hit") > F.col("alert_ms"))
-        silences = followed.withColumn("alert_ms", plus(time, quiet_ms)).where(unanswered & due)
+        silences = followed.withColumn("alert_ms", plus(time, quiet_ms)).where(unanswered & is_due)
         with cached(silences):
             counted = trailing_totals(silences, seen, keys, time, quiet_ms, weight="copies")
             were_busy = counted.where(F.col("recent") >= min_hits)
             names = {time: "last_hit_ms", "recent": "recent_hits"}
             alerts.append(were_busy.withColumnsRenamed(names), batch_id)
 
-    requests = hits(job.read_table(source, ACCESS_EVENTS)).select("url", time)
-    timed = job.with_watermark(requests, clock(to_seconds(time)), lateness)
-    job.each_batch("alerts", slices.hold(timed), alert)
+    def condense(requests: DataFrame) -> DataFrame:
+        return requests.groupBy(*keys, time, "clock").agg(F.count("*").alias("copies"))
+
+    requests = hits(job.read_table(source, ACCESS_EVENTS)).select("seq", "url", time)
+    rule = Rule(alert, 2 * quiet, lateness, publish_every, keep_late=True, condense=condense)
+    job.apply("alerts", requests, to_seconds(time), rule)
     return job.start()
 
 

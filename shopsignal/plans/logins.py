@@ -35,7 +35,7 @@ PAIR_WITHIN = 10
 BURST_SPAN = 2
 BURST_MIN_COUNT = 2
 
-# The alert texts, as the security team's tools expect them.
+# The alert texts, whose format is fixed.
 CONSECUTIVE_WARNING = "在{gap}秒内连续两次登录失败。"
 PAIR_WARNING = "最近2次登陆连续2次登陆失败"
 BURST_WARNING = "在{span}秒之内连续登录失败%s次。"

@@ -20,7 +20,7 @@ from shopsignal.sources.catalog import LATENESS, read_table
 
 PAYMENT_TIMEOUT = 10 * MINUTE
 
-# The result texts of the two rules by status, as their readers expect them, spaces included.
+# The result texts of the two rules by status. Their format is fixed, spaces included.
 OUTCOME_MESSAGES = {"paid": "payed successfully", "timeout": "timeout"}
 DEADLINE_MESSAGES = {"paid": " order payed successfully.", "timeout": " order timeout."}
 

@@ -4,9 +4,12 @@ An address like ``kafka://host:9092,other:9092`` names a cluster and needs Spark
 on the class path. Any other address is a Parquet folder with the columns of ``MESSAGES``.
 """
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import floor_div
@@ -19,20 +22,51 @@ KEYED_MESSAGES = f"{MESSAGES}, msg_key binary"
 StartingPosition = Literal["earliest", "latest"]
 
 
+@dataclass(frozen=True)
+class Consumer:
+    """How to read a topic.
+
+    Without a ``start``, a run to the end of the input starts at the earliest message and any other
+    after the latest. ``group``, ``batch_limit`` and ``properties`` (as ``name=value``) go to a
+    broker's client; the batches of a folder are limited by the schedule instead.
+    """
+
+    topic: str = BEHAVIOR_TOPIC
+    start: StartingPosition | None = None
+    group: str | None = None
+    batch_limit: int | None = None
+    properties: Sequence[str] = ()
+
+
 def is_broker(address: str) -> bool:
     return str(address).startswith(KAFKA)
 
 
-def producer_options(address: str) -> dict[str, str]:
-    return {"kafka.bootstrap.servers": address.removeprefix(KAFKA), "kafka.acks": "all"}
+def producer_options(address: str, properties: Sequence[str] = ()) -> dict[str, str]:
+    return _client_options(address, ["acks=all", *properties])
 
 
-def consumer_options(address: str, topic: str, start: StartingPosition) -> dict[str, str]:
-    return {
-        "kafka.bootstrap.servers": address.removeprefix(KAFKA),
-        "subscribe": topic,
+def consumer_options(address: str, consumer: Consumer, start: StartingPosition) -> dict[str, str]:
+    options = {
+        "subscribe": consumer.topic,
         "startingOffsets": start,
+        "kafka.group.id": consumer.group,
+        "maxOffsetsPerTrigger": consumer.batch_limit,
     }
+    given = {name: str(value) for name, value in options.items() if value is not None}
+    return _client_options(address, consumer.properties) | given
+
+
+def end_offsets(spark: SparkSession, folder: str, topic: str) -> dict[int, int]:
+    """The offset after the last message of each of a stored topic's partitions."""
+    stored = spark.read.schema(MESSAGES).parquet(folder, recursiveFileLookup=True)
+    newest = stored.where(F.col("topic") == topic).groupBy("partition_id").max("msg_offset")
+    return {partition: offset + 1 for partition, offset in newest.collect()}
+
+
+def is_before(offsets: Mapping[int, int]) -> Column:
+    """Whether a message lies before the offset given for its partition."""
+    return (F.col("msg_offset") < _of_partition(offsets)).eqNullSafe(True)
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
@@ -53,12 +87,17 @@ def to_broker_records(lines: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def to_stored_messages(lines: DataFrame, topic: str, partitions: int) -> DataFrame:
-    """One keyless message per line. Lines are dealt to the partitions in turn, by their ``seq``."""
-    return lines.dropna(subset="line").select(
+def to_stored_messages(
+    lines: DataFrame, topic: str, partitions: int, ends: Mapping[int, int]
+) -> DataFrame:
+    """One keyless message per line, dealt to the partitions by ``seq``, from their ``ends`` on."""
+    first_round = (lines.agg(F.min("seq")).first()[0] or 0) // partitions
+    offset = F.zeroifnull(_of_partition(ends)) + (floor_div("seq", partitions) - first_round)
+    dealt = lines.dropna(subset="line").withColumn("partition_id", F.pmod("seq", F.lit(partitions)))
+    return dealt.select(
         F.lit(topic).alias("topic"),
-        F.pmod("seq", F.lit(partitions)).alias("partition_id"),
-        floor_div("seq", partitions).alias("msg_offset"),
+        "partition_id",
+        offset.alias("msg_offset"),
         F.col("line").cast("binary").alias("msg_value"),
         F.current_timestamp().alias("appended_at"),
         F.lit(None).cast("binary").alias("msg_key"),
@@ -69,3 +108,15 @@ def message_lines(messages: DataFrame) -> DataFrame:
     """The text of each message with its place in the topic. Invalid UTF-8 becomes U+FFFD."""
     line = F.make_valid_utf8(F.col("msg_value").cast("string"))
     return messages.select("partition_id", "msg_offset", line.alias("line"))
+
+
+def _client_options(address: str, properties: Sequence[str]) -> dict[str, str]:
+    servers = f"bootstrap.servers={address.removeprefix(KAFKA)}"
+    if not all("=" in entry for entry in properties):
+        raise ValueError("client properties are given as name=value")
+    return dict(f"kafka.{entry}".split("=", 1) for entry in (servers, *properties))
+
+
+def _of_partition(offsets: Mapping[int, int]) -> Column:
+    entries = (F.lit(number).cast("long") for number in chain(*offsets.items()))
+    return F.create_map(*entries)[F.col("partition_id")] if offsets else F.lit(None).cast("long")

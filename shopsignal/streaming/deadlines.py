@@ -1,87 +1,71 @@
 """The deadline rule of :mod:`shopsignal.operators.deadlines` on a stream.
 
-A flag can stay set for ever, so this rule has no fixed reach and needs keyed state and timers. A
-watermarked aggregation comes first. It waits for stragglers and leaves at most two steps per key
-and second, however busy the key is.
+A flag can stay set for ever, so this rule cannot go by recent events alone. Each key's flag and
+pending deadlines are kept in an upserted table. When a key has news or a deadline falls due, they
+are turned back into events and the batch operator decides, which also splits a busy key.
+
+A late event takes its true place among these. It is passed over only if the verdict that it would
+have made or changed has been given already.
 """
 
-import json
-import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-from shopsignal.functions.epoch import LONG_MAX, floor_div
-from shopsignal.operators.deadlines import steps_per_second
-from shopsignal.operators.watches import VERDICTS, Watch
-from shopsignal.streaming.event_time import LAST_TICK
-
-# Executors get this module's code with the task, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Consecutive ids tend to be active together, so they share one state entry and one timer.
-KEYS_PER_BLOCK = 128
-
-Verdict = Row("key", "deadline", "closed")
-
-
-def stream_deadline_verdicts(events: DataFrame, key: str, opens: Column, timeout: int) -> DataFrame:
-    """``(key, deadline, closed)`` as soon as the watermark has passed a deadline.
-
-    ``events`` is watermarked and holds only opening and closing events.
-    """
-    steps = steps_per_second(events, key, opens, timeout, F.window("clock", "1 second"))
-    # Rows reach Python cell by cell, so a step travels as one array.
-    step = F.array("clock", "seq", "key", "deadline").alias("step")
-    blocks = steps.select(floor_div("key", KEYS_PER_BLOCK).alias("block"), step).groupBy("block")
-    return blocks.transformWithState(_Watches(), VERDICTS, "append", "eventTime")
-
-
-class _Watches(StatefulProcessor):
-    """Keeps the watches of a block's keys, with a timer for the earliest of their deadlines."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("watches", "watches string, timer bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        is_end_marker = key[0] is None
-        steps = [] if is_end_marker else sorted(row["step"] for row in rows)
-        return self._advance(steps, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        return self._advance([], timerValues.getCurrentWatermarkInMs())
-
-    def close(self) -> None:
-        """There is nothing to release."""
-
-    def _advance(self, steps: Iterable[tuple], watermark_ms: int) -> Iterator[Row]:
-        stored, timer = self.state.get() if self.state.exists() else ("[]", None)
-        watches = defaultdict(Watch, {key: Watch(*watch) for key, *watch in json.loads(stored)})
-
-        verdicts = []
-        for clock, _, key, deadline in steps:
-            verdicts += (Verdict(key, *verdict) for verdict in watches[key].fire(clock))
-            watches[key].take(deadline)
-        last_whole_second = watermark_ms // 1000 - 1
-        clock = last_whole_second if last_whole_second < LAST_TICK else LONG_MAX
-        for key, watch in watches.items():
-            verdicts += (Verdict(key, *verdict) for verdict in watch.fire(clock))
-
-        self._keep(watches, timer)
-        return iter(verdicts)
 
-    def _keep(self, watches: dict[int, Watch], old_timer: int | None) -> None:
-        deadlines = [watch.pending[0] for watch in watches.values() if watch.pending]
-        timer = (min(*deadlines, LAST_TICK) + 1) * 1000 if deadlines else None
-        if timer not in (None, old_timer):
-            self.handle.registerTimer(timer)
-        active = [(key, w.closed, w.pending) for key, w in watches.items() if w.closed or w.pending]
-        if active:
-            self.state.update((json.dumps(active), timer))
-        else:
-            self.state.clear()
+from shopsignal.functions.epoch import LONG_MAX, LONG_MIN, plus
+from shopsignal.operators.deadlines import verdicts_in_event_order
+from shopsignal.operators.joins import lookup
+from shopsignal.session import cached
+from shopsignal.sources.outputs import KeyedTable
+from shopsignal.streaming.holding import Due
+
+# "closed_at" is when the flag was set, if it is. At most one deadline per second can be pending.
+WATCHES = "key bigint, closed_at bigint, fired_through bigint, pending array<bigint>"
+
+
+def decide_due(
+    held: DataFrame,
+    due: Due,
+    batch: int,
+    watches: KeyedTable,
+    timeout: int,
+    write: Callable[[DataFrame], None],
+) -> None:
+    """``write`` the due ``(key, deadline, closed)`` of ``(key, seq, event_time, opens, clock)``."""
+    opens, deadline = F.col("opens"), plus("event_time", timeout)
+    news = held.where(due.holds("clock")).select("key", "seq", "event_time", opens)
+    known = watches.read(matching=held.where(due.holds("clock") | opens & due.holds(deadline)))
+    is_decided = F.when(opens, deadline).otherwise(F.col("event_time")) <= F.col("fired_through")
+    pending = known.select("key", F.explode("pending").alias("deadline"))
+    flagged = known.dropna(subset="closed_at")
+    events = (
+        lookup(news, known.select("key", "fired_through"), ["key"], "left")
+        .where(~is_decided.eqNullSafe(True))
+        .select(*news.columns)
+        .union(pending.select("key", F.lit(LONG_MIN), F.col("deadline") - timeout, F.lit(True)))
+        .union(flagged.select("key", F.lit(LONG_MAX), "closed_at", F.lit(False)))
+    )
+    verdicts = verdicts_in_event_order(events, "key", opens, ~opens, timeout)
+    if due.is_last:
+        write(verdicts)
+        return
+    has_fired = F.col("deadline") < due.stop
+    with cached(verdicts):
+        # Verdicts go first: until they are stored, a replay must find the earlier watches.
+        write(verdicts.where(has_fired))
+        closings = events.where(~opens).select("key", F.col("event_time").alias("closed_at"))
+        fired = F.max(F.when(has_fired, F.col("deadline")))
+        is_set = fired.isNull() | (F.max("closed_at") > fired)
+        changed = (
+            verdicts.select("key", "deadline")
+            .union(known.select("key", "fired_through"))
+            .unionByName(closings, allowMissingColumns=True)
+            .groupBy("key")
+            .agg(
+                F.when(is_set, F.max("closed_at")).alias("closed_at"),
+                fired.alias("fired_through"),
+                F.collect_list(F.when(~has_fired, F.col("deadline"))).alias("pending"),
+            )
+        )
+        watches.upsert(changed, batch)

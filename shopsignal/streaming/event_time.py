@@ -1,21 +1,11 @@
-"""Running event-time rules on a stream.
-
-Streams have no window functions, and per-key state would put a busy key into a single task. But
-each result here is *due* at some event time, and depends only on the events within a fixed *reach*
-before that time. So events wait in an ordinary watermarked aggregation over overlapping time
-slices. When the watermark closes a slice, the batch operator runs on it, and the results that are
-due in the slice's last part are published.
-"""
+"""Spark's own watermark for any 64-bit time, and a way to tell it that the input has ended."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import DAY, column
-from shopsignal.operators.windows import Sliding
+from shopsignal.functions.epoch import column
 
 # The epoch seconds that a stream tells apart; other events wait with those at either end. Spark's
 # watermark starts at the epoch, and the end markers below still have to fit a timestamp.
@@ -26,7 +16,7 @@ LAST_TICK = 2**41
 FOREVER = LAST_TICK
 
 # The options for replaying stored events, where all that counts is that no event is lost.
-BACKFILL = {"lateness": FOREVER, "publish_every": DAY}
+BACKFILL = {"lateness": FOREVER}
 
 # The first marker closes everything before it. The second lets the first one out, which tells a
 # batch that it is the last.
@@ -43,28 +33,14 @@ def clock(seconds: Column | str) -> Column:
     return F.timestamp_seconds(tick(seconds))
 
 
-def watermarked(
-    events: DataFrame, markers_path: str, lateness: int, keep: Column | None, drop_late: bool
-) -> DataFrame:
+def watermarked(events: DataFrame, markers_path: str, lateness: int) -> DataFrame:
     """Give ``events`` a watermark that trails their ``clock`` column by ``lateness`` seconds.
 
     Spark closes a window only when a later event arrives. The end of the input is therefore
     announced by writing ``END_MARKERS`` to ``markers_path``: far-future rows, otherwise null.
-
-    All events move the watermark, but only those to ``keep`` go on. A late one still counts in the
-    windows that are open, unless ``drop_late`` removes it from all of them.
     """
     markers = events.sparkSession.readStream.schema(events.schema).json(markers_path)
-    rows = _nullable(events).unionByName(markers)
-    drop_late = drop_late and lateness < FOREVER
-    # Spark drops a row at the watermark too. A millisecond's lead spares the one just in time.
-    lead = int(drop_late)
-    rows = rows.withColumn("clock", F.timestamp_millis(F.unix_millis("clock") + lead))
-    rows = rows.withWatermark("clock", f"{lateness} seconds {lead} milliseconds")
-    if keep is not None:
-        rows = rows.where(keep | (F.unix_seconds("clock") >= END_OF_INPUT_SECONDS[0]))
-    # Events differ in their seq, so late rows are all that this removes.
-    return rows.dropDuplicates(["seq", "clock"]) if drop_late else rows
+    return _nullable(events).unionByName(markers).withWatermark("clock", f"{lateness} seconds")
 
 
 def _nullable(rows: DataFrame) -> DataFrame:
@@ -73,58 +49,3 @@ def _nullable(rows: DataFrame) -> DataFrame:
         if not field.nullable:
             rows = rows.withColumn(field.name, F.explode_outer(F.array(field.name)))
     return rows
-
-
-@dataclass(frozen=True)
-class Slices:
-    """A slice ends every ``every`` seconds and is ``reach`` seconds longer than that.
-
-    A result is published less than ``every`` seconds after it is due, and an event is held
-    ``1 + reach / every`` times. A longer ``every`` thus trades promptness for smaller state.
-    """
-
-    reach: int
-    every: int
-
-    def assign(self, events: DataFrame) -> DataFrame:
-        """Repeat watermarked events for each ``slice`` that they lie in."""
-        window = F.window("clock", f"{self.reach + self.every} seconds", f"{self.every} seconds")
-        return events.withColumn("slice", window).drop("clock")
-
-    def hold(self, events: DataFrame) -> DataFrame:
-        """Release the distinct events of each slice, with their ``copies``, when it closes."""
-        columns = [name for name in events.columns if name != "clock"]
-        held = self.assign(events).groupBy("slice", *columns).agg(F.count("*").alias("copies"))
-        return held.select(F.unix_seconds("slice.end").alias("slice_end"), *columns, "copies")
-
-    def publishes(self, due: Column | str) -> Column:
-        """Whether a row's slice is the one that has the whole context of a result due then."""
-        return tick(due).between(F.col("slice_end") - self.every, F.col("slice_end") - 1)
-
-
-def is_end_marker() -> Column:
-    """Whether a row released by :meth:`Slices.hold` announces the end of the input."""
-    return F.col("slice_end") > END_OF_INPUT_SECONDS[0]
-
-
-def closed_spans(
-    events: DataFrame, windows: Sliding, every: int | None, keys: Sequence[str], *measures: Column
-) -> DataFrame:
-    """Aggregate watermarked events by key and span, and release each span when its windows close.
-
-    ``events`` carry the ``first`` and ``last`` of :meth:`Sliding.spanned`. Windows close in groups,
-    one group ``every`` so many seconds. By default that is the slide, which makes this a plain
-    sliding-window aggregation. A late event still counts in those of its windows that are open.
-    """
-    every = every or windows.slide
-    if every % windows.slide:
-        raise ValueError(f"windows close at multiples of {windows.slide} seconds, not of {every}")
-    end = F.unix_seconds("slice.end")
-    start = end - every
-    own_part = {
-        "first": F.greatest("first", F.when(start > FIRST_TICK, windows.first(start))),
-        "last": F.least("last", F.when(end <= LAST_TICK, windows.first(end) - 1)),
-    }
-    sliced = Slices(windows.size - windows.slide, every).assign(events).withColumns(own_part)
-    owned = sliced.where((start <= LAST_TICK) & (F.col("first") <= F.col("last")))
-    return owned.groupBy("slice", *keys, "first", "last").agg(*measures).drop("slice")

@@ -1,6 +1,7 @@
 """The streaming queries of one job: their sources, outputs, checkpoints and how long they run."""
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shopsignal.functions.epoch import column
 from shopsignal.sources import topic as topics
 from shopsignal.sources.catalog import LINES, MESSAGES
 from shopsignal.sources.folders import Folder
 from shopsignal.sources.lines import LineFormat, number_lines, socket_lines, text_lines
-from shopsignal.sources.outputs import KeyedTable, Table
+from shopsignal.sources.outputs import KeyedTable, Notes, Table
 from shopsignal.streaming.event_time import END_MARKERS, watermarked
+from shopsignal.streaming.holding import Holding, Rule
 from shopsignal.streaming.sessions import cached_in, streaming_session
 
 log = logging.getLogger(__name__)
@@ -26,6 +29,9 @@ Until = Literal["end", "caught_up", "stopped"]
 
 ENDED = "the input of {} has ended; further events need a new output folder"
 
+# Spark remembers the progress of a hundred micro-batches, so it is read more often than that.
+BATCHES_PER_TALLY = 50
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -62,7 +68,6 @@ class StreamJob:
         self.output = Folder(spark, output)
         _require_unchanged(self.output, fixed)
         self.schedule = schedule
-        self.late_rows = 0
         self._session = streaming_session(spark, self.output.is_on_local_disk())
         self._end_of_input = Folder(spark, self.output.child("_end_of_input"))
         self._has_ended = self._end_of_input.has("reached")
@@ -72,6 +77,14 @@ class StreamJob:
         self._writers: list[DataStreamWriter] = []
         self._running: list[StreamingQuery] = []
         self._readers: dict[str, Callable[[], DataFrame]] = {}
+        self._holdings: list[Holding] = []
+        self._has_watermark = False
+        self._dropped: dict[tuple[str, int], int] = {}
+
+    @property
+    def late_rows(self) -> int:
+        """How many events of this run came behind the watermark."""
+        return sum(self._dropped.values()) + sum(held.late_events for held in self._holdings)
 
     def read_table(self, path: str, schema: str) -> DataFrame:
         """A Parquet file, or a folder that new files are added to."""
@@ -91,37 +104,70 @@ class StreamJob:
             return self._land(lines) if ordered else lines.select("file", "line")
         raise ValueError(f"lines come as one of {get_args(LineFormat)}, not {source_format!r}")
 
-    def read_messages(self, address: str, topic: str, start: topics.StartingPosition) -> DataFrame:
-        """A topic's messages. ``start`` applies to the first run; later runs resume."""
+    def read_file_names(self, path: str) -> DataFrame:
+        """The ``path`` of each Parquet file that is committed below a folder, whatever its schema."""
+        Folder(self.spark, path).make()
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        reader = self._reader().option("recursiveFileLookup", True).schema(schema)
+        return reader.option("pathGlobFilter", "*.parquet").load(path, "binaryFile").select("path")
+
+    def read_messages(self, address: str, consumer: topics.Consumer) -> DataFrame:
+        """A topic's messages. The consumer's ``start`` applies to the first run; later runs resume."""
+        start = consumer.start or ("earliest" if self.schedule.until == "end" else "latest")
         if topics.is_broker(address):
-            options = topics.consumer_options(address, topic, start)
+            options = topics.consumer_options(address, consumer, start)
             records = self._session.readStream.load(format="kafka", **options)
             return topics.from_broker_records(records)
-        messages = self.read_table(address, MESSAGES).where(F.col("topic") == topic)
-        if start == "earliest":
-            return messages
-        newest = self._newest_message(address, topic)
-        return messages if newest is None else messages.where(F.unix_micros("appended_at") > newest)
-
-    def with_watermark(
-        self,
-        events: DataFrame,
-        clock: Column,
-        lateness: int,
-        keep: Column | None = None,
-        drop_late: bool = False,
-    ) -> DataFrame:
+        reader = self._reader().option("recursiveFileLookup", True).schema(MESSAGES)
+        messages = reader.parquet(self._watchable(address)).where(F.col("topic") == consumer.topic)
+        notes = Notes(self.spark, self.output.child("_started_at"))
+        if not notes.has(0):
+            ends = topics.end_offsets(self.spark, address, consumer.topic) if start == "latest" else {}
+            notes.add(0, {"offsets": list(ends.items())})
+        return messages.where(~topics.is_before(dict(notes.last()["offsets"])))
+
+    def with_watermark(self, events: DataFrame, clock: Column, lateness: int) -> DataFrame:
         """Apply :func:`watermarked`, with the markers that end this job's input."""
         self._end_of_input.make()
-        timed = events.withColumn("clock", clock)
-        return watermarked(timed, self._end_of_input.path, lateness, keep, drop_late)
-
-    def append(self, name: str, rows: DataFrame, path: str | None = None) -> None:
-        """Append ``rows`` to the output ``name``, exactly once. ``path`` puts it elsewhere."""
-        path = path or self.output.child(name)
-        self._readers[name] = lambda: self.spark.read.schema(rows.schema).parquet(path)
+        self._has_watermark = True
+        return watermarked(events.withColumn("clock", clock), self._end_of_input.path, lateness)
+
+    def holding(
+        self, name: str, events: DataFrame, rule: Rule, feeds: int = 1, late: str | None = "late"
+    ) -> Holding:
+        """A :class:`Holding` that is closed when the input ends. ``late`` names its output."""
+        late_events = self.table(late or f"_held/{name}/late", events.drop("clock").schema)
+        folder = Folder(self.spark, self.output.child(f"_held/{name}"))
+        self._holdings.append(Holding(folder, events, rule, late_events, feeds))
+        return self._holdings[-1]
+
+    def apply(
+        self, name: str, events: DataFrame, time: Column | str, rule: Rule, feeds: int = 1
+    ) -> None:
+        """Apply a rule to a stream of events whose epoch second is ``time``."""
+        timed = events.withColumn("clock", column(time))
+        self.each_batch(name, timed, self.holding(name, timed, rule, feeds).take)
+
+    def require_arrival_order(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Fail if a micro-batch has a ``seq`` that is not above those of all earlier ones."""
+        notes = Notes(self.spark, self.output.child(f"_arrivals/{name}"))
+        if notes.has(batch_id):
+            return
+        lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
+        if (earlier := notes.last()) and lowest <= earlier["seq"]:
+            raise ValueError(f"files are out of seq order: {lowest} came after {earlier['seq']}")
+        notes.add(batch_id, {"seq": highest})
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Append ``rows`` to the output ``name``, exactly once."""
+        path = self.output.child(name)
+        self.offer(name, lambda: self.spark.read.schema(rows.schema).parquet(path))
         self.write(name, rows.writeStream.format("parquet").option("path", path))
 
+    def offer(self, name: str, read: Callable[[], DataFrame]) -> None:
+        """Say how :meth:`read` gets at an output."""
+        self._readers[name] = read
+
     def write(self, name: str, writer: DataStreamWriter) -> None:
         """Run a query with any sink as part of this job."""
         self._writers.append(self._checkpointed(name, writer))
@@ -133,7 +179,7 @@ class StreamJob:
             table = KeyedTable(self.spark, path, schema, keys)
         else:
             table = Table(self.spark, path, schema)
-        self._readers[name] = table.read
+        self.offer(name, table.read)
         return table
 
     def each_batch(
@@ -151,16 +197,18 @@ class StreamJob:
 
     def start(self) -> "StreamJob":
         """Run as scheduled. A live job is left running in the background."""
-        holds_results = self._end_of_input.has()
         # A micro-batch without input is only worth running if the watermark can release results.
-        self._session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", holds_results)
+        setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+        self._session.conf.set(setting, self._has_watermark)
         if self.schedule.until == "stopped":
             interval = f"{self.schedule.interval} seconds"
             self._launch(self._landings + self._writers, processingTime=interval)
             return self
         self._catch_up(self._landings)
-        if self.schedule.until == "end" and holds_results:
+        if self.schedule.until == "end" and self._has_watermark:
             self._run_to_end()
+        elif self.schedule.until == "end" and self._holdings:
+            self._run_and_close()
         else:
             self._catch_up(self._writers)
         return self
@@ -179,14 +227,12 @@ class StreamJob:
             query.processAllAvailable()
 
     def stop(self) -> None:
-        while self._running:
-            query = self._running.pop()
+        queries, self._running = self._running, []
+        for query in reversed(queries):
             query.stop()
-            states = (state for batch in query.recentProgress for state in batch.stateOperators)
-            dropped = sum(state.numRowsDroppedByWatermark for state in states)
-            if dropped:
-                log.warning("%s dropped %d rows that came too late", self.output.path, dropped)
-                self.late_rows += dropped
+        self._tally_dropped(queries)
+        if queries and self.late_rows:
+            log.warning("%s has had %d late events", self.output.path, self.late_rows)
 
     def read(self, name: str) -> DataFrame:
         """What the job has written to an output so far."""
@@ -218,12 +264,10 @@ class StreamJob:
         reader = self._session.readStream.schema(LINES).option("recursiveFileLookup", True)
         return reader.parquet(landed.folder.path)
 
-    def _newest_message(self, address: str, topic: str) -> int | None:
-        """When the last message before the job's first run was appended, in epoch microseconds."""
-        noted = Table(self.spark, self.output.child("_started_after"), "appended_at bigint")
-        stored = self.spark.read.schema(MESSAGES).parquet(address).where(F.col("topic") == topic)
-        noted.append(stored.agg(F.unix_micros(F.max("appended_at")).alias("appended_at")), batch=0)
-        return noted.read().first()[0]
+    def _tally_dropped(self, queries: Sequence[StreamingQuery]) -> None:
+        for batch in (batch for query in queries for batch in query.recentProgress):
+            if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                self._dropped[batch.name, batch.batchId] = dropped
 
     def _checkpointed(self, name: str, writer: DataStreamWriter) -> DataStreamWriter:
         checkpoint = self.output.child(f"_checkpoints/{name}")
@@ -231,6 +275,8 @@ class StreamJob:
 
     def _batch_writer(self, rows: DataFrame, handle: Callable) -> DataStreamWriter:
         def handle_unless_empty(batch: DataFrame, batch_id: int) -> None:
+            if batch_id % BATCHES_PER_TALLY == 0:
+                self._tally_dropped(list(self._running))
             with cached_in(self.spark, batch) as cached:
                 # Counting reads every partition, which Spark needs in order to commit its state.
                 if cached.count():
@@ -261,6 +307,15 @@ class StreamJob:
         elif self.late_rows:
             raise ValueError(ENDED.format(self.output.path))
 
+    def _run_and_close(self) -> None:
+        self._catch_up(self._writers)
+        if not self._has_ended:
+            self._end_of_input.put("reached", "")
+        for holding in self._holdings:
+            holding.close()
+        if self._has_ended and self.late_rows:
+            raise ValueError(ENDED.format(self.output.path))
+
     def _catch_up(self, writers: Sequence[DataStreamWriter]) -> None:
         self._launch(writers, availableNow=True)
         try:
@@ -274,7 +329,8 @@ def _require_unchanged(output: Folder, options: dict[str, object]) -> None:
     """Note the options of the first run, in the name of an empty file, and insist on them."""
     if not options:
         return
-    note = "_options-" + "-".join(f"{name}-{value}" for name, value in options.items())
+    listed = "-".join(f"{name}-{value}" for name, value in options.items())
+    note = "_options-" + re.sub(r"[^\w.+-]", "_", listed)
     earlier = output.names("_options-*")
     if not earlier:
         output.put(note, "")

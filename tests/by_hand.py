@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from shopsignal.plans.navigation_sql import PAGE_REQUESTS, PAGE_TRANSITIONS
 from shopsignal.plans.orders_sql import ORDER_OUTCOMES
-from shopsignal.sources.feeds_sql import PARSED_ORDERS
+from shopsignal.sources.feeds_sql import PARSED_LOGINS, PARSED_ORDERS
 from tests.support import sql
 
 
@@ -170,3 +170,30 @@ def checkout_reach_probability(data_dir: str) -> list[tuple]:
                 further[start] += count / hits[start] * chances[end]
         chances = further
     return [(page, hits[page], chance) for page, chance in chances.items()]
+
+
+def late_event_corrections_job(data_dir: str) -> list[tuple]:
+    def verdicts(events):
+        texts = {"paid": " order payed successfully.", "timeout": " order timeout."}
+        return {row[:2]: texts[row[2]] for row in deadline_verdicts(events)}
+
+    def alerts(events):
+        return {row[:2]: f"在2秒之内连续登录失败{row[3]}次。" for row in bursts(events)}
+
+    results = []
+    for name, key, table, lateness, decide in (
+        ("deadline", "order_id", PARSED_ORDERS, 8, verdicts),
+        ("burst", "user_id", PARSED_LOGINS, 3, alerts),
+    ):
+        events = sql(data_dir, f"SELECT seq, {key}, event_type, event_time FROM {table} ORDER BY 1")
+        newest, in_time = float("-inf"), []
+        for event in events:
+            newest = max(newest, event[3])
+            in_time += [event] * (newest - event[3] <= lateness)
+        first, final = decide(in_time), decide(events)
+        for subject in first | final:
+            old, new = first.get(subject), final.get(subject)
+            same = "unchanged" if old == new else "changed"
+            kind = "added" if not old else "withdrawn" if not new else same
+            results.append((name, *subject, old, new, kind))
+    return results

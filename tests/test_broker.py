@@ -65,8 +65,9 @@ def test_records_are_ranked_or_quarantined(spark, tmp_path, broker):
     now = datetime.now(UTC)
     records.deliver([(None, value, "views", 3, at, now, 0) for at, value in enumerate(values)])
 
+    client = {"group": "board", "batch_limit": 500, "properties": ["security.protocol=SSL"]}
     job = leaderboards.run_hot_items_from_topic(
-        spark, ADDRESS, str(tmp_path / "out"), topic="views", size=300
+        spark, ADDRESS, str(tmp_path / "out"), topic="views", size=300, **client
     )
 
     assert_same_rows(job.read("ranking"), [(300_000, 1, 20, 2), (300_000, 2, 10, 1)])
@@ -75,5 +76,8 @@ def test_records_are_ranked_or_quarantined(spark, tmp_path, broker):
         "format": "kafka",
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "views",
-        "startingOffsets": "latest",
+        "startingOffsets": "earliest",
+        "kafka.group.id": "board",
+        "maxOffsetsPerTrigger": "500",
+        "kafka.security.protocol": "SSL",
     }

@@ -1,7 +1,10 @@
 import pytest
 
 from shopsignal.cli import COMMANDS, main
+from shopsignal.jobs.console import run_print
 from shopsignal.plans.items_sql import ITEM_MEAN_EVENT_TIME
+from shopsignal.sources.outputs import Table
+from shopsignal.streaming.job import Schedule
 from tests.support import assert_same_rows, sql
 
 
@@ -34,12 +37,26 @@ def test_a_streaming_job_takes_its_options(spark, tmp_path):
 def test_reports_are_printed_in_order_under_their_label(spark, tmp_path, capsys):
     (tmp_path / "views.csv").write_text("1,10,1,pv,0\n")
     main(["hot-items", str(tmp_path / "views.csv"), str(tmp_path / "out")])
-    main(["print", str(tmp_path / "out" / "reports"), "--label", "items", "--rows", "1"])
-    assert capsys.readouterr().out.splitlines() == [
-        "items> 300000 ",
+    main(["print", str(tmp_path / "out" / "reports"), "--labels", "items"])
+    printed = capsys.readouterr().out.splitlines()
+    assert len(printed) == 12 * 5
+    assert printed[:5] == [
+        "items> ",
         "=" * 27,
         "时间:1970-01-01 00:05:00.0",
         "No1:商品ID：10浏览量：1",
         "=" * 47,
-        "items> ... and 11 more",
     ]
+
+
+def test_printing_starts_before_the_first_result_and_leaves_no_row_out(spark, tmp_path, capsys):
+    results = spark.range(250).selectExpr("id AS order_id", "'timeout' AS result_msg")
+    table = Table(spark, str(tmp_path / "unpaid"), results.schema)
+    job = run_print(spark, [table.folder.path], schedule=Schedule("stopped", interval=0))
+    try:
+        table.append(results)
+        job.process_available()
+    finally:
+        job.stop()
+    expected = [f"unpaid> OrderResult({number},timeout)" for number in range(250)]
+    assert capsys.readouterr().out.splitlines() == expected

@@ -72,6 +72,7 @@ def test_a_late_payment_is_dropped_and_its_order_still_gets_an_outcome(go_live):
     live.send((1, "create", T), (2, "create", T + 100))
     live.send((1, "pay", T + 7), (3, "create", T + 668))
     assert (live.written("paid", "order_id"), live.written("timeout", "order_id")) == ([], [(1,)])
+    assert live.written("late", "order_id", "event_type") == [(1, "pay")]
 
 
 def test_consecutive_failures_alert_at_once_however_old(go_live):
@@ -101,7 +102,8 @@ def test_a_late_hit_misses_only_the_windows_that_have_closed(go_live):
     live.send(hit(1, "/late"), hit(1, "/late"), hit(11, "/b"))
     assert live.written("reports", *leader) == [(T + 5, "/a流量：1"), (T + 10, "/late流量：2")]
     live.job.stop()
-    assert live.job.late_rows > 0
+    assert live.job.late_rows == 2
+    assert live.written("late", "url") == [("/late",)] * 2
 
 
 def test_a_silent_url_is_reported_without_another_hit_of_its_own(go_live):
@@ -111,7 +113,7 @@ def test_a_silent_url_is_reported_without_another_hit_of_its_own(go_live):
     live = go_live(web.run_url_silence, ACCESS_EVENTS)
     live.send(*(hit(second, "/busy") for second in range(5)), hit(3, "/rare"), hit(604, "/other"))
     assert live.written("alerts", "url") == []
-    live.send(hit(661, "/other"))
+    live.send(hit(606, "/other"))
     alerts = live.written("alerts", "url", "alert_ms / 1000", "recent_hits")
     assert alerts == [("/busy", T + 604, 5)]
 

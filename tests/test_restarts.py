@@ -111,7 +111,7 @@ JOBS = {
     ),
     orders.run_pay_match: (
         ["order_lines"],
-        TABLE | PATIENT,
+        TABLE,
         {"matches": orders_sql.ORDER_PAY_MATCH_JOB, "quarantine": BAD_ORDERS},
     ),
     behavior.run_deduplication: (
@@ -218,7 +218,7 @@ def test_a_failure_between_two_outputs_repeats_neither(spark, tmp_path, fail_onc
     feed = Feed(tmp_path / "in", ORDER_EVENTS)
     feed.send((1, "create", DAY), (2, "create", DAY), (2, "pay", DAY + 7))
     fail_once_on("timeout")
-    with pytest.raises(StreamingQueryException, match="disk full"):
+    with pytest.raises(OSError, match="disk full"):
         orders.run_order_outcomes(spark, feed.path, str(tmp_path / "out"))
 
     job = orders.run_order_outcomes(spark, feed.path, str(tmp_path / "out"))
@@ -228,17 +228,17 @@ def test_a_failure_between_two_outputs_repeats_neither(spark, tmp_path, fail_onc
 
 
 def test_a_stop_just_before_the_closing_batch_loses_nothing(spark, tmp_path, fail_once_on):
-    feed, output = Feed(tmp_path / "in", LINES), tmp_path / "out"
-    feed.send(f"1,create,{DAY}", f"1,pay,{2 * DAY}")
-    orders.run_pay_match(spark, feed.path, str(output), **TABLE, schedule=Schedule("caught_up"))
-    fail_once_on("matches")
+    feed, output = Feed(tmp_path / "in", SCHEMAS["access_events"]), tmp_path / "out"
+    feed.send(("a", "-", 5000, "GET", "/"))
+    web.run_visits(spark, feed.path, str(output), schedule=Schedule("caught_up"))
+    fail_once_on("visits")
     with pytest.raises(StreamingQueryException, match="disk full"):
-        orders.run_pay_match(spark, feed.path, str(output), **TABLE)
-    forget_last("offsets", output, "matches")
+        web.run_visits(spark, feed.path, str(output))
+    forget_last("offsets", output, "visits")
 
-    job = orders.run_pay_match(spark, feed.path, str(output), **TABLE)
+    job = web.run_visits(spark, feed.path, str(output))
 
-    assert_same_rows(job.read("matches"), [(1, 1, 1, DAY, 2 * DAY, DAY, "paid_late")])
+    assert_same_rows(job.read("visits"), [("a", 5000, 5000, 1, "/", "/")])
 
 
 def test_purchases_released_by_a_batch_of_only_logins_stay_purchases(spark, tmp_path):
