@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from shopsignal.llm.corpus import whole_text
 from shopsignal.llm.runtime import in_python, store
@@ -42,7 +43,10 @@ SERVICES = "postgres|postgresql|mysql|mariadb|sqlserver|mongodb|redis|amqps?|lda
 # The base kinds come first. Spans that start together are listed in this order.
 PATTERNS = (
     Pattern(
-        "assign", "secret", rf"(?i:password|passwd|secret|token|api_?key){IS}([A-Za-z0-9+/_.=-]+)", 6
+        "assign",
+        "secret",
+        rf"(?i:password|passwd|secret|token|api_?key){IS}([A-Za-z0-9+/_.=-]+)",
+        6,
     ),
     Pattern("access", "identifier", r"(AKIA[A-Z0-9]+)", 20),
     Pattern("hex", "secret", r"([0-9a-f]{24,})", 24),
@@ -73,7 +77,9 @@ COMPLEMENTS = {"secret": ("identifier", "endpoint"), "identifier": ("secret",)}
 
 SCOPE_BREAK = re.compile(r"\n[ \t\r]*\n")
 MIN_BITS_PER_CHARACTER = 3.5
-PARTS = "array<struct<pattern: int, scope: int, start: long, end: long>>"
+PARTS = pa.list_(
+    pa.struct({"pattern": pa.int32(), "scope": pa.int32(), "start": pa.int64(), "end": pa.int64()})
+)
 
 
 def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
@@ -99,16 +105,16 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", reach: int = 300) -> D
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([found and _cover(text, found, mask) for text, found in pairs], pa.string())
 
-    suspect = _is_suspect()
+    is_suspect = in_python(_are_suspect, "boolean")(whole_text())
+    suspects = store(docs.where(is_suspect))
     masked = in_python(cover, "string")(whole_text("row.text"), "spans")
     changed = (
-        docs.where(suspect)
-        .select(F.struct("*").alias("row"), _row_key())
-        .join(_spans_by_key(docs, reach), "key", "left")
+        suspects.select(F.struct("*").alias("row"), _row_key())
+        .join(_spans_by_key(suspects, reach), "key", "left")
         .select(F.col("row").withField("text", F.coalesce(masked, "row.text")).alias("row"))
         .select("row.*")
     )
-    return docs.where(~suspect).union(changed)
+    return docs.where(~is_suspect).union(changed)
 
 
 def link_parts(parts: DataFrame, reach: int) -> DataFrame:
@@ -161,13 +167,12 @@ def parts_of(text: str) -> Iterator[tuple[int, int, int, int]]:
 
 def _spans_by_key(docs: DataFrame, reach: int) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
-        fields = {"pattern": pa.int32(), "scope": pa.int32(), "start": pa.int64(), "end": pa.int64()}
-        found = [list(parts_of(text.as_py())) for text in texts]
-        return pa.array(found, pa.list_(pa.struct(fields)))
+        pairs = zip(texts, _are_suspect(texts).to_pylist())
+        found = [list(parts_of(text.as_py())) if suspect else None for text, suspect in pairs]
+        return pa.array(found, PARTS)
 
-    scanned = docs.where(_is_suspect()).select(
-        _row_key(), in_python(scan, PARTS)(whole_text()).alias("parts")
-    )
+    scan_text = in_python(scan, from_arrow_type(PARTS).simpleString())
+    scanned = docs.select(_row_key(), scan_text(whole_text()).alias("parts"))
     parts = store(scanned.select("key", F.inline("parts")))
     reported = parts.where(F.col("pattern") < len(BASE_KINDS)).union(link_parts(parts, reach))
     span = F.struct("start", "pattern", "end", _field("kind").alias("kind"))
@@ -187,14 +192,10 @@ def _field(name: str) -> Column:
     return F.lit([getattr(pattern, name) for pattern in PATTERNS])[F.col("pattern")]
 
 
-def _is_suspect() -> Column:
+def _are_suspect(texts: pa.Array) -> pa.Array:
     """One linear-time search that passes every text in which something could be reported."""
     needed = [p.expression for p in PATTERNS if p.role == "secret" or p.kind in BASE_KINDS]
-
-    def search(texts: pa.Array) -> pa.Array:
-        return pc.match_substring_regex(texts, "|".join(needed))
-
-    return in_python(search, "boolean")(whole_text())
+    return pc.match_substring_regex(texts, "|".join(needed))
 
 
 def _looks_random(value: str) -> bool:
