@@ -23,7 +23,9 @@ def new_folder(spark: SparkSession, path: str) -> str:
 def write_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
     """The file appears whole or not at all, so a task that is run again may write it again."""
     files, path = fs.FileSystem.from_uri(uri)
-    row = pa.table({name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
+    row = pa.table(
+        {name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
+    )
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft) as stream, pa.ipc.new_file(stream, row.schema) as writer:
         writer.write_table(row)

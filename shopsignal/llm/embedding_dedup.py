@@ -50,7 +50,9 @@ def embedding_groups(
     ``recall`` is the chance to find a pair right at the threshold among evenly spread vectors.
     """
     if not 0 < threshold < 1 or not 0 < recall < 1 or window < 1:
-        raise ValueError("threshold and recall must lie between 0 and 1, and the window be 1 or more")
+        raise ValueError(
+            "threshold and recall must lie between 0 and 1, and the window be 1 or more"
+        )
     rows = one_row_per_id(vectors, "vec_id").select(F.col("vec_id").cast("long"), "embedding")
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     with scratch_tables(vectors.sparkSession) as keep:
@@ -118,7 +120,8 @@ def _sorted_links(
 
     coded = (
         points.withColumn("codes", in_python(hash_codes, "array<long>")("embedding"))
-        .select("*", F.size("embedding").alias("length"), F.posexplode("codes").alias("pass", "code"))
+        .withColumn("length", F.size("embedding"))
+        .select("*", F.posexplode("codes").alias("pass", "code"))
         .select(*ORDER, "embedding")
     )
     schema = f"src long, dst long, seam int, edge {coded.schema.simpleString()}"
@@ -142,7 +145,7 @@ def _findings(rows: pa.Table, seam: int | None, edge_schema: pa.Schema) -> pa.Ta
 def _window_links(
     batches: Iterable[pa.RecordBatch], threshold: float, window: int
 ) -> Iterator[tuple[pa.Table, pa.Table]]:
-    """Step through sorted rows. Yield the rows in view, and links that span their verified pairs."""
+    """Step through sorted rows; yield those in view, and links spanning their verified pairs."""
     recent = None
     for batch in batches:
         for start in range(0, len(batch), window):
@@ -152,7 +155,8 @@ def _window_links(
             earlier, later = np.nonzero(units @ units[old:].T >= threshold)
             later += old
             lengths, ids = recent["length"].to_numpy(), recent["id"].to_numpy()
-            near = (earlier < later) & (later - earlier <= window) & (lengths[earlier] == lengths[later])
+            near = (earlier < later) & (later - earlier <= window)
+            near &= lengths[earlier] == lengths[later]
             roots = _roots(len(recent), earlier[near], later[near])
             linked = np.flatnonzero(roots != np.arange(len(recent)))
             yield recent, pa.table({"src": ids[linked], "dst": ids[roots[linked]]})
@@ -180,7 +184,9 @@ def _count_links(members: DataFrame, threshold: float, keep: Store) -> DataFrame
 
     def count_tile(tile: pa.Table) -> pa.Table:
         units = _unit_rows(tile["unit"].combine_chunks())
-        ids, copies, in_core, asks = (tile[name].to_numpy() for name in ("id", "copies", "in_core", "asks"))
+        ids, copies, in_core, asks = (
+            tile[name].to_numpy() for name in ("id", "copies", "in_core", "asks")
+        )
         linked = (units[asks] @ units[~asks].T >= threshold) & (ids[asks, None] != ids[~asks])
         links = np.zeros(len(tile), np.int64)
         links[asks] = linked @ copies[~asks]
@@ -198,9 +204,8 @@ def _count_links(members: DataFrame, threshold: float, keep: Store) -> DataFrame
     )
     half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
     is_central = _dot("unit", "centre") > half_angle * F.sqrt(_dot("centre", "centre"))
-    members = keep(
-        lookup(members, centres, ["component"]).select(*members.columns, is_central.alias("in_core"))
-    )
+    centred = lookup(members, centres, ["component"])
+    members = keep(centred.select(*members.columns, is_central.alias("in_core")))
     in_core = F.col("in_core")
     sizes = members.groupBy("component").agg(
         F.sum(F.when(in_core, F.col("copies"))).alias("core_rows"),
@@ -222,7 +227,9 @@ def _count_links(members: DataFrame, threshold: float, keep: Store) -> DataFrame
         .groupBy("component", "rim_tiles", "tiles")
         .applyInArrow(count_tile, "id long, component long, links long")
     )
-    within_core = members.where(in_core).select("id", "component", F.col("core_rows") - F.col("copies"))
+    within_core = members.where(in_core).select(
+        "id", "component", F.col("core_rows") - F.col("copies")
+    )
     return with_rim.union(within_core).groupBy("id", "component").agg(F.sum("links").alias("links"))
 
 

@@ -42,7 +42,7 @@ OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{8})[0-9]*+|&#0+(?=[0-9])")
 
 
 class Block(NamedTuple):
-    """``container`` numbers the enclosing layout element; ``hops`` lead there from the last block."""
+    """``container`` numbers its layout element; ``hops`` lead there from the last block."""
 
     text: str
     link_share: float

@@ -87,7 +87,9 @@ def label_blocks(pages: DataFrame, weights: BlockWeights = BlockWeights()) -> Da
         return pa.array([page_blocks(page) for page in html.to_pylist()], BLOCKS)
 
     def cut(gains: pa.Array, containers: pa.Array, hops: pa.Array) -> pa.Array:
-        graphs = zip(gains.to_pylist(), map(weights.edges, containers.to_pylist(), hops.to_pylist()))
+        graphs = zip(
+            gains.to_pylist(), map(weights.edges, containers.to_pylist(), hops.to_pylist())
+        )
         return pa.array([source_side(*graph) for graph in graphs], pa.list_(pa.bool_()))
 
     def gain(block: Column) -> Column:

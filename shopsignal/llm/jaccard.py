@@ -37,7 +37,7 @@ POSTING = ["doc_id", "size", "max_partner", "component"]
 
 
 def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it is linked to."""
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, its group's least id."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be in (0, 1] and the width at least 1")
     exact = Fraction(threshold).limit_denominator(10_000)
@@ -120,7 +120,11 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     from_here = least_overlap + F.size("prefix") - 1 - F.col("place")
     max_partner = F.call_function("div", from_here * (part + whole), F.lit(part)) - size
     return sets.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
-        "shingle", "doc_id", size, max_partner.alias("max_partner"), F.col("doc_id").alias("component")
+        "shingle",
+        "doc_id",
+        size,
+        max_partner.alias("max_partner"),
+        F.col("doc_id").alias("component"),
     )
 
 
@@ -185,9 +189,8 @@ def _pivot_pairs(postings: DataFrame, tested: DataFrame, threshold: Fraction) ->
 def _remaining_pairs(postings: DataFrame, tested: DataFrame, threshold: Fraction) -> DataFrame:
     """All untested candidates in different groups. One of the two is outside the pivot's group."""
     tiles, other = F.ceil(F.col("members") / TILE), F.col("other")
-    tiled = postings.select(
-        "shingle", F.pmod(F.xxhash64("doc_id"), tiles).alias("tile"), F.struct(*POSTING).alias("other")
-    )
+    tile = F.pmod(F.xxhash64("doc_id"), tiles).alias("tile")
+    tiled = postings.select("shingle", tile, F.struct(*POSTING).alias("other"))
     # Two outsiders meet twice; the one in the lower group makes the pair.
     is_new = (other.component == F.col("pivot.component")) | (other.component > F.col("component"))
     return (

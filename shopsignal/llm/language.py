@@ -1,13 +1,14 @@
 """Language identification with error-correcting output codes.
 
 Each language has a codeword of +1 and -1 (Dietterich and Bakiri, 1995). One logistic classifier per
-bit reads hashed byte n-grams of the whole text. Loss-weighted decoding (Escalera et al., 2010) picks
-the codeword with the least loss, trusting each bit as far as it proved right for that language.
-
-A null text, or one without a letter, is ``und`` with a score of 0; so is every text if nothing could
-be learned. Rows without a language or a letter teach nothing, and equal rows teach once. A tie goes
-to the language that sorts first. Every row gets its own result, and only its text decides it. Other
-columns are not read, and an empty table gives an empty result.
+bit reads hashed byte n-grams of the whole text. Loss-weighted decoding (Escalera et al., 2010)
+picks the codeword with the least loss, trusting each bit as far as it proved right for that
+language.
+
+A null text, or one without a letter, is ``und`` with a score of 0; so is every text if nothing
+could be learned. Rows without a language or a letter teach nothing, and equal rows teach once. A
+tie goes to the language that sorts first. Every row gets its own result, and only its text decides
+it. Other columns are not read, and an empty table gives an empty result.
 """
 
 from dataclasses import dataclass
@@ -80,18 +81,16 @@ def train_languages(labelled: DataFrame, max_rows: int = 4000) -> LanguageModel:
     # About the place of a text among those of its language, in an order that is as good as random.
     place = (F.xxhash64("text") / 2.0**64 + 0.5) * F.col("texts")
     middle = (F.length("text") / 2).cast("int")
-    excerpt = F.substring("text", middle, 8 + F.pmod(F.hash("text"), 40))
+    whole, excerpt = (
+        over_texts(_packed_features, text, "binary", FEATURE_SLICE_BYTES)
+        for text in (F.col("text"), F.substring("text", middle, 8 + F.pmod(F.hash("text"), 40)))
+    )
     sample = (
         rows.join(F.broadcast(rows.sparkSession.createDataFrame(sizes)), "lang")
         .select("lang", "text", place.alias("place"))
         .where(F.col("place") <= max_rows / max(len(sizes), 1))
         .distinct()
-        .select(
-            "place",
-            "lang",
-            over_texts(_packed_features, F.col("text"), "binary", FEATURE_SLICE_BYTES).alias("whole"),
-            over_texts(_packed_features, excerpt, "binary", FEATURE_SLICE_BYTES).alias("excerpt"),
-        )
+        .select("place", "lang", whole.alias("whole"), excerpt.alias("excerpt"))
         .orderBy("place", "lang")
         .limit(max_rows)
         .toArrow()

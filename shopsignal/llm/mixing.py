@@ -2,9 +2,9 @@
 
 Of all sampling rates that give each source its target of words, the mix takes those closest to the
 corpus in relative entropy that also keep the word-weighted means of some features, by default the
-logarithm of a document's length. The rates are ``min(max_copies, exp(level[source] + slopes · x))``.
-Newton's method finds levels and slopes on the convex dual, with one Spark aggregation per step, and
-the rates are then rounded into whole copies.
+logarithm of a document's length. The rates are ``min(max_copies, exp(level[source] + slopes ·
+x))``. Newton's method finds levels and slopes on the convex dual, with one Spark aggregation per
+step, and the rates are then rounded into whole copies.
 
 A document's size is its number of words; a null or empty text has none and is not taken. Null is a
 source like any other. Rows without an id are left out and rows that share one count once. Other
@@ -111,7 +111,8 @@ class _Dual:
         targets: np.ndarray,
         cap: int,
     ):
-        self.sized, self.names, self.sizes, self.targets, self.cap = sized, names, sizes, targets, cap
+        self.sized, self.cap = sized, cap
+        self.names, self.sizes, self.targets = names, sizes, targets
         self.features = _standardised(sized, features)
         self.ridge = RIDGE * max(targets.sum(), 1.0)
         # A source that gives nothing, or all that it can, has no choice of rates.
@@ -215,9 +216,10 @@ def _round_rates(rated: DataFrame) -> DataFrame:
         return group.drop_columns(["draw", "group"]).append_column("copies", copies)
 
     draw = F.xxhash64("doc_id", F.lit("draw")) / 2.0**64 + 0.5
+    own_group = F.pmod(F.xxhash64("doc_id"), "groups")
     return (
         rated.join(F.broadcast(groups), F.col("source").eqNullSafe(F.col("name")))
-        .select(*rated.columns, draw.alias("draw"), F.pmod(F.xxhash64("doc_id"), "groups").alias("group"))
+        .select(*rated.columns, draw.alias("draw"), own_group.alias("group"))
         .groupBy("source", "group")
         .applyInArrow(add_copies, rated.withColumn("copies", F.col("size")).schema)
     )

@@ -1,10 +1,10 @@
 """A trigram language model in Elias-Fano tries, learned from and applied to a whole corpus.
 
 The model interpolates with absolute discounting. For a context seen ``n`` times with ``k`` distinct
-successors, ``P(w | context) = (count - discount) / (n + strength) + backoff * P(w | shorter)``, where
-``backoff = (strength + discount * k) / (n + strength)``. Single words have add-one probabilities.
-No n-gram is pruned. Both terms are stored in one byte each, beside a trie whose levels are the last
-word of the context, the word before it (0 for a bigram) and the successor.
+successors, ``P(w | context) = (count - discount) / (n + strength) + backoff * P(w | shorter)``,
+where ``backoff = (strength + discount * k) / (n + strength)``. Single words have add-one
+probabilities. No n-gram is pruned. Both terms are stored in one byte each, beside a trie whose
+levels are the last word of the context, the word before it (0 for a bigram) and the successor.
 
 The model grows with the corpus, so it is cut into shard files by order and context, and texts send
 them their distinct n-grams. The successors of frequent contexts are spread over several shards.
@@ -198,7 +198,9 @@ class NgramModel:
         spread = np.flatnonzero(lanes > 1)
         shard[spread] += hash_of[word[spread]] % lanes[spread]
         shard = (self._shards_of(order).start + shard % self.shards).astype(np.int32)
-        columns = [column[spread] if only_spread else column for column in (shard, last, before, word)]
+        columns = [
+            column[spread] if only_spread else column for column in (shard, last, before, word)
+        ]
         (shard, *grams), places = distinct_rows(columns)
         return [shard, *(block.ids[column] for column in grams)], places
 

@@ -1,8 +1,8 @@
 """Best paths through the pieces of a SentencePiece model, in the max-plus semiring.
 
 A path's state is its last piece. In a unigram model a step scores the piece's log probability. In a
-BPE model it scores 0 if merging the two pieces' text gives these two pieces again, and minus infinity
-otherwise. Exactly one path is then finite: the one that merging the whole text would give.
+BPE model it scores 0 if merging the two pieces' text gives these two pieces again, and minus
+infinity otherwise. Exactly one path is then finite: the one that merging the whole text would give.
 """
 
 import math
@@ -61,7 +61,8 @@ class Lattice:
                 self._byte_ids[surfaces[number][0]] = number
             elif piece.type == kinds.NORMAL:
                 text = piece.piece.replace(SPACE_MARK, " ")
-                self._ids[text], self._scores[text], surfaces[number] = number, piece.score, text.encode()
+                self._ids[text], self._scores[text] = number, piece.score
+                surfaces[number] = text.encode()
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self._longest = max(map(len, self._ids))
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
@@ -196,7 +197,9 @@ class Lattice:
         return ids[::-1]
 
     def _encode_stretches(self, texts: list[str]) -> pa.ListArray:
-        return pa.array([self._ids_of(self._best(text, (0, 0), len(text))) for text in texts], ID_LISTS)
+        return pa.array(
+            [self._ids_of(self._best(text, (0, 0), len(text))) for text in texts], ID_LISTS
+        )
 
 
 @lru_cache(maxsize=1)

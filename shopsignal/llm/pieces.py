@@ -1,12 +1,12 @@
 """SentencePiece encoding by a max-plus parallel scan, and decoding.
 
-A giant document is cut into chunks at fixed places, even inside a word. Each chunk yields a transfer
-matrix between the pieces that could span its two ends. A document's matrices are combined
+A giant document is cut into chunks at fixed places, even inside a word. Each chunk yields a
+transfer matrix between the pieces that could span its two ends. A document's matrices are combined
 associatively, which fixes the piece at every cut, and each chunk is then traced back on its own. A
 short document is a single chunk with known ends, and is encoded where it is read.
 
-The ids are those of the ``sentencepiece`` library, except that a unigram model may break ties another
-way, and that a model without byte pieces gives one unknown id per unknown character.
+The ids are those of the ``sentencepiece`` library, except that a unigram model may break ties
+another way, and that a model without byte pieces gives one unknown id per unknown character.
 
 A null text is empty and has no ids. Every row gets its own result, also repeated rows and rows
 without an id. Other columns are not read, and an empty table gives an empty result.
@@ -70,7 +70,9 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
         texts = strings(data, offsets[_offsets(lists)]).cast(pa.binary())
         if not lattice.has_dummy_prefix:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        return pc.if_else(
+            pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts
+        )
 
     def decode(lists: pa.Array) -> pa.Array:
         parts = slices_at(_offsets(lists), SLICE_BYTES)

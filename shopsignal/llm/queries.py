@@ -71,7 +71,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     return secrets.find_secrets(read_corpus(spark, data_dir)).select(
         "doc_id",
@@ -84,7 +86,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards; report the place and checksum of each as read back."""
     docs, folder = read_corpus(spark, data_dir), scratch_folder(spark, "tokens")
-    return TokenShards.write(docs, folder, tokenizer_file(SHARD_TOKENIZER), SHARD_END_ID).checksums()
+    shards = TokenShards.write(docs, folder, tokenizer_file(SHARD_TOKENIZER), SHARD_END_ID)
+    return shards.checksums()
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.packets import BLOCK_BYTES, PACKETS, bucket_count, deal, gather
-from shopsignal.llm.text import Words, count_flags, offsets_of, owners, run_offsets, scramble, slices
+from shopsignal.llm.text import (
+    Words,
+    count_flags,
+    offsets_of,
+    owners,
+    run_offsets,
+    scramble,
+    slices,
+)
 
 HASH_BITS = 56
 SHINGLES_PER_BUCKET = 1 << 20
@@ -116,8 +124,11 @@ def ordered_sets(
         packed = [own.tobytes() for own in sets]
         return pa.table([own_ids[kept], sizes[kept], packed, heads], schema=schema)
 
-    shared = docs.mapInArrow(send_shingles, PACKETS).groupBy("bucket").applyInArrow(return_shared, PACKETS)
-    documents = wanted.select(_bucket_of(F.col("doc_id"), buckets).alias("bucket"), "doc_id", "size")
+    sent = docs.mapInArrow(send_shingles, PACKETS)
+    shared = sent.groupBy("bucket").applyInArrow(return_shared, PACKETS)
+    documents = wanted.select(
+        _bucket_of(F.col("doc_id"), buckets).alias("bucket"), "doc_id", "size"
+    )
     return (
         shared.groupBy("bucket")
         .cogroup(documents.groupBy("bucket"))

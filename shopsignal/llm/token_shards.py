@@ -74,7 +74,9 @@ class TokenShards:
                 before += len(tokens)
 
         ordered = texts_by_id(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        files = store(ordered.mapInArrow(write_range, "file string, start long, n_tokens long, task long"))
+        files = store(
+            ordered.mapInArrow(write_range, "file string, start long, n_tokens long, task long")
+        )
         # One number per task is all that has to be added up in one place.
         tasks, sizes = files.groupBy("task").sum("n_tokens").toArrow().sort_by("task").columns
         earlier = pa.table({"task": tasks, "earlier": offsets_of(sizes.to_numpy())[:-1]})
@@ -108,7 +110,9 @@ class TokenShards:
         """``(position, token)`` for a stretch of the corpus, from the files that hold it."""
 
         def read(shard: Shard) -> list:
-            own = np.arange(max(start - shard.start, 0), min(stop - shard.start, shard.tokens.length))
+            own = np.arange(
+                max(start - shard.start, 0), min(stop - shard.start, shard.tokens.length)
+            )
             return [shard.start + own, shard.tokens.access(own)]
 
         overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
@@ -125,7 +129,7 @@ class TokenShards:
         return counts.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
     def occurrences(self, token: int) -> DataFrame:
-        """``(doc_id, offset)`` for each occurrence of a token; ``offset`` is within the document."""
+        """``(doc_id, offset)`` for each occurrence of a token, counted within its document."""
 
         def read(shard: Shard) -> list:
             positions = shard.tokens.locate(token)
@@ -134,7 +138,9 @@ class TokenShards:
 
         return self._from_each(self.manifest, read, doc_id="long", offset="long")
 
-    def _from_each(self, files: DataFrame, read: Callable[[Shard], list], **types: str) -> DataFrame:
+    def _from_each(
+        self, files: DataFrame, read: Callable[[Shard], list], **types: str
+    ) -> DataFrame:
         uri = self.folder.uri()
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

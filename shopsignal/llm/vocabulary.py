@@ -54,7 +54,8 @@ class Vocabulary:
 
         def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, _, tokens, hashes in self._split(batches):
-                yield from packets.deal(hashes % self.shards, hashes, np.bincount(tokens)).to_batches()
+                counted = packets.deal(hashes % self.shards, hashes, np.bincount(tokens))
+                yield from counted.to_batches()
 
         def write_shard(received: pa.Table) -> pa.Table:
             shard = received["bucket"][0].as_py()
@@ -76,13 +77,16 @@ class Vocabulary:
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for *block, hashes in self._split(batches):
-                yield pa.record_batch({"packet": [packets.pack(*block)], "hashes": [hashes.tobytes()]})
+                yield pa.record_batch(
+                    {"packet": [packets.pack(*block)], "hashes": [hashes.tobytes()]}
+                )
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, packed in zip(batch["bucket"].to_pylist(), batch["hashes"]):
                     hashes = np.frombuffer(packed.as_py(), np.int64)
-                    yield from packets.deal(hashes % self.shards, hashes, sender=number).to_batches()
+                    asked = packets.deal(hashes % self.shards, hashes, sender=number)
+                    yield from asked.to_batches()
 
         def answer(questions: pa.Table) -> pa.Table:
             shard = map_arrays(self._file(questions["bucket"][0].as_py()))
@@ -95,7 +99,9 @@ class Vocabulary:
             doc_ids, lengths, tokens = packets.unpack(block["packet"][0].as_py())
             ids, counts = (np.append(column, 0) for column in packets.read_replies(replies))
             ids, firsts, places = np.unique(ids, return_index=True, return_inverse=True)
-            packet = packets.pack(*TokenBlock(doc_ids, lengths, places[tokens], ids, counts[firsts]))
+            packet = packets.pack(
+                *TokenBlock(doc_ids, lengths, places[tokens], ids, counts[firsts])
+            )
             return pa.table({"bucket": block["bucket"], "packet": [packet]})
 
         with scratch_tables(texts.sparkSession) as keep_briefly:

@@ -43,7 +43,9 @@ def test_the_sample_matches_sql_and_context_helps_held_out_texts(spark, shop_dir
     table = sample_table(shop_dir)
     folds = [zlib.crc32(str(number).encode()) % 7 == 2 for number in table["doc_id"].to_pylist()]
     result = queries.document_likelihoods(spark, shop_dir).toArrow()
-    expected = sql_over(table.append_column("held_out", pa.array(folds)), queries_sql.UNIGRAM_SCORES)
+    expected = sql_over(
+        table.append_column("held_out", pa.array(folds)), queries_sql.UNIGRAM_SCORES
+    )
     assert_same_rows(rows(result.drop_columns("score")), expected)
     held_out = result.to_pandas().query("held_out")
     assert held_out.score.sum() > held_out.base_score.sum()

@@ -28,7 +28,8 @@ CASES = [
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
-    assign = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(?ai:password|passwd|secret|token|api_?key)"
+    assign = names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     return sorted(
         (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
