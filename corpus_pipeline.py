@@ -20,7 +20,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a rule, null and empty texts among them, or whose host is blocked."""
+    """Drop documents that break a rule, as null and empty texts do, or whose host is blocked."""
     return keep_good_documents(docs.select(*COLUMNS))
 
 
