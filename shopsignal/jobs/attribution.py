@@ -50,14 +50,18 @@ def attribute_requests(requests: DataFrame, logins: DataFrame, span: int = DAY)
         F.when(user.isNotNull(), "log").otherwise("unknown").alias("basis"),
         F.lit(None).cast("long").alias("login_time"),
     )
-    return others.union(line.rows.where(is_request).select("seq", sole.user_id, basis, sole.event_time))
+    return others.union(
+        line.rows.where(is_request).select("seq", sole.user_id, basis, sole.event_time)
+    )
 
 
 def run_attribution(
     spark: SparkSession, data_dir: str, output: str, *, span: int = DAY
 ) -> DataFrame:
     """Write the stored web ``requests`` with their users; a rerun replaces them."""
-    requests, logins = (read_table(spark, data_dir, f"{feed}_events") for feed in ("access", "login"))
+    requests, logins = (
+        read_table(spark, data_dir, f"{feed}_events") for feed in ("access", "login")
+    )
     table = Table(spark, f"{output}/requests", ATTRIBUTED)
     table.replace(attribute_requests(requests, logins, span))
     return table.read()

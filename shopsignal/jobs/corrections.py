@@ -28,7 +28,7 @@ RESULTS = (
 
 @dataclass(frozen=True)
 class Detector:
-    """``decide`` gives ``(subject, start time, firing time, message)``; timers run ``delay`` long."""
+    """``decide`` gives ``(subject, start, firing time, message)``; timers run ``delay`` long."""
 
     name: str
     feed: str
@@ -123,10 +123,11 @@ def _changes(detector: Detector, records: DataFrame, written: DataFrame, due: Du
         .when(on_time != final, "changed")
         .otherwise("unchanged")
     )
+    earlier = written.select(*RESULT_KEY, F.struct(on_time, final).alias("was"))
     return (
         decided(records.where(~F.col("is_late")), "on_time_msg")
         .join(decided(records, "final_msg"), RESULT_KEY, "full")
-        .join(written.select(*RESULT_KEY, F.struct(on_time, final).alias("was")), RESULT_KEY, "full")
+        .join(earlier, RESULT_KEY, "full")
         .where(~F.col("was").eqNullSafe(F.struct(on_time, final)))
         .withColumns({"detector": F.lit(detector.name), "change_kind": kind})
     )

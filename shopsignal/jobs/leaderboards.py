@@ -86,7 +86,8 @@ def run_hot_items_from_topic(
         ranking.append(top_per_window(closed, windows, "item_id", n), batch_id)
 
     def timed(lines: Parsed) -> DataFrame:
-        return windows.spanned(lines.accepted, "event_time").withColumn("clock", F.col("event_time"))
+        spanned = windows.spanned(lines.accepted, "event_time")
+        return spanned.withColumn("clock", F.col("event_time"))
 
     options = {"lateness": lateness, "every": publish_every, "keep": is_view()}
     rule = window_rule(publish, windows, ["item_id"], [F.count("*").alias("cnt")], **options)

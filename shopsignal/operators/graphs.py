@@ -135,10 +135,14 @@ def _skip_single_entrances(edges: DataFrame) -> DataFrame:
         edges.groupBy("dst")
         .agg(F.count("*").alias("ways"), F.array(F.min(entrance), F.max(entrance)).alias("both"))
         .where(F.col("ways") <= 2)
-        .select(F.col("dst").alias("src"), F.slice("both", 1, F.col("ways").cast("int")).alias("ins"))
+        .select(
+            F.col("dst").alias("src"), F.slice("both", 1, F.col("ways").cast("int")).alias("ins")
+        )
     )
     onward = F.filter("ins", lambda way: way.second_last != F.col("second"))
-    via = F.when((F.size(onward) == 1) & (F.get(onward, 0).weight < MAX_FOLDED_HOPS), F.get(onward, 0))
+    via = F.when(
+        (F.size(onward) == 1) & (F.get(onward, 0).weight < MAX_FOLDED_HOPS), F.get(onward, 0)
+    )
     return lookup(edges, entrances, ["src"], "left").withColumn("via", via).select(
         F.coalesce("via.src", "src").alias("src"),
         "dst",

@@ -198,7 +198,7 @@ class Notes:
 
 
 def with_keys_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows whose key is wanted. A filter on the first key column reaches the scan."""
+    """The ``stored`` rows whose key is wanted. A filter on the first key reaches the scan."""
     first = F.col(keys[0])
     values = [row[0] for row in wanted.select(first).distinct().take(MAX_KEYS_TO_LIST + 1)]
     if len(values) <= MAX_KEYS_TO_LIST:

@@ -42,9 +42,13 @@ class Due:
 
     def closing(self, spans: DataFrame, windows: Sliding) -> DataFrame:
         """Cut spans of windows down to the windows whose last second is due."""
-        first, stop = ((time - windows.size) // windows.slide + 1 for time in (self.start, self.stop))
+        first, stop = (
+            (time - windows.size) // windows.slide + 1 for time in (self.start, self.stop)
+        )
         first, last = (F.lit(max(number, LONG_MIN)) for number in (first, stop - 1))
-        cut = spans.withColumns({"first": F.greatest("first", first), "last": F.least("last", last)})
+        cut = spans.withColumns(
+            {"first": F.greatest("first", first), "last": F.least("last", last)}
+        )
         return cut.where(F.col("first") <= F.col("last")).drop("clock")
 
 
@@ -93,14 +97,16 @@ def window_rule(
 class Holding:
     """Applies a rule to micro-batches. A batch that comes again after a failure changes nothing.
 
-    Events from several ``feeds`` name theirs in the column ``feed``; the slowest sets the watermark.
+    Events from several ``feeds`` name theirs in ``feed``; the slowest sets the watermark.
     Every event that comes behind the watermark is written once to the table ``late``.
     """
 
     def __init__(self, folder: Folder, events: DataFrame, rule: Rule, late: Table, feeds: int = 1):
         spark, schema = late.spark, rule.condense(events).schema
         self.rule, self.late, self.feeds = rule, late, feeds
-        self._tables = {name: Table(spark, folder.child(name), schema) for name in ("new", "merged")}
+        self._tables = {
+            name: Table(spark, folder.child(name), schema) for name in ("new", "merged")
+        }
         self._notes = Notes(spark, folder.child("notes"))
         # "new" and "merged" list the batches that are still in reach, each with its highest clock.
         start = {"batch": -1, "watermark": LONG_MIN, "newest": {}, "new": [], "merged": []}
@@ -163,5 +169,7 @@ class Holding:
             state["merged"] = [*state["merged"], (batch, max(top for _, top in state["new"]))]
             state["new"] = []
         for name in self._tables:
-            state[name] = [entry for entry in state[name] if entry[1] >= watermark - self.rule.reach]
+            state[name] = [
+                entry for entry in state[name] if entry[1] >= watermark - self.rule.reach
+            ]
         self._state = self._notes.add(batch, state | {"watermark": watermark})

@@ -105,14 +105,14 @@ class StreamJob:
         raise ValueError(f"lines come as one of {get_args(LineFormat)}, not {source_format!r}")
 
     def read_file_names(self, path: str) -> DataFrame:
-        """The ``path`` of each Parquet file that is committed below a folder, whatever its schema."""
+        """The ``path`` of each Parquet file committed below a folder, whatever its schema."""
         Folder(self.spark, path).make()
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         reader = self._reader().option("recursiveFileLookup", True).schema(schema)
         return reader.option("pathGlobFilter", "*.parquet").load(path, "binaryFile").select("path")
 
     def read_messages(self, address: str, consumer: topics.Consumer) -> DataFrame:
-        """A topic's messages. The consumer's ``start`` applies to the first run; later runs resume."""
+        """A topic's messages. ``start`` applies to the first run; later runs resume."""
         start = consumer.start or ("earliest" if self.schedule.until == "end" else "latest")
         if topics.is_broker(address):
             options = topics.consumer_options(address, consumer, start)
@@ -122,7 +122,8 @@ class StreamJob:
         messages = reader.parquet(self._watchable(address)).where(F.col("topic") == consumer.topic)
         notes = Notes(self.spark, self.output.child("_started_at"))
         if not notes.has(0):
-            ends = topics.end_offsets(self.spark, address, consumer.topic) if start == "latest" else {}
+            skips = start == "latest"
+            ends = topics.end_offsets(self.spark, address, consumer.topic) if skips else {}
             notes.add(0, {"offsets": list(ends.items())})
         return messages.where(~topics.is_before(dict(notes.last()["offsets"])))
 
