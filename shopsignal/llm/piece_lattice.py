@@ -6,6 +6,7 @@ infinity otherwise. Exactly one path is then finite: the one that merging the wh
 """
 
 import math
+import sys
 from collections import defaultdict
 from functools import lru_cache
 from itertools import pairwise
@@ -22,6 +23,7 @@ from shopsignal.llm.word_cache import ID_LISTS, WordCache
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 NEVER = -math.inf
+MAX_REMEMBERED_PAIRS = 1 << 20
 
 # The start and the end of a piece in a chunk's text.
 State = tuple[int, int]
@@ -74,7 +76,8 @@ class Lattice:
         self._may_join[:, 0x80:0xC0] = True
         for a, b in self._neighbours:
             self._may_join[a.encode()[-1], b.encode()[0]] = True
-        self._may_follow = lru_cache(maxsize=1 << 18)(self._stays_apart)
+        self._may_precede: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._remembered_pairs = 0
         self._stretches = WordCache(self._encode_stretches)
 
     def normalise(self, text: str) -> str:
@@ -165,8 +168,14 @@ class Lattice:
         if not self._is_bpe:
             best = max(arrivals, key=lambda path: path[0])
             return best[0] + self._scores.get(piece, self._unknown_score), piece, best
+        may_precede = self._may_precede[piece]
         for path in arrivals:
-            if self._may_follow(path[1], piece):
+            if (fits := may_precede.get(path[1])) is None:
+                fits = may_precede[sys.intern(path[1])] = self._stays_apart(path[1], piece)
+                self._remembered_pairs += 1
+                if self._remembered_pairs % MAX_REMEMBERED_PAIRS == 0:
+                    self._may_precede.clear()
+            if fits:
                 return 0.0, piece, path
         return None
 

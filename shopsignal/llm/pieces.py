@@ -12,7 +12,7 @@ A null text is empty and has no ids. Every row gets its own result, also repeate
 without an id. Other columns are not read, and an empty table gives an empty result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.corpus import whole_text
-from shopsignal.llm.piece_lattice import Chunk, best_states, lattice_of
+from shopsignal.llm.piece_lattice import Chunk, Lattice, best_states, lattice_of
 from shopsignal.llm.runtime import in_python, over_texts, store
-from shopsignal.llm.text import SLICE_BYTES, offsets_of, slices_at, strings, utf8
+from shopsignal.llm.text import SLICE_BYTES, offsets_of, slices, slices_at, strings, utf8
 from shopsignal.llm.word_cache import CALL_BYTES, ID_LISTS
 
 CHUNKS = pa.list_(pa.struct({"text": pa.string(), "begin": pa.int32(), "stop": pa.int32()}))
@@ -37,22 +37,30 @@ def encode_pieces(
     carry: Sequence[Column | str] = ("doc_id",),
     chunk_chars: int = 1 << 15,
 ) -> DataFrame:
-    """Per row: the columns in ``carry``, the ``ids`` of its text, and ``n_chunks``."""
+    """Per row: the columns in ``carry``, the ``ids`` of its text, ``n_chunks`` and ``round_trip``.
+
+    ``round_trip`` tells whether the ids decode to the very same text.
+    """
     model = Path(model_file).read_bytes()
 
-    def encode(texts: pa.Array) -> pa.Array:
-        lattice = lattice_of(model)
-        return lattice.encode(list(map(lattice.normalise, texts.to_pylist())))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"], CALL_BYTES // 2):
+                lattice, texts = lattice_of(model), batch["text"][part]
+                ids = lattice.encode(list(map(lattice.normalise, texts.to_pylist())))
+                is_same = pc.equal(_decode(lattice, ids), texts.cast(pa.binary()))
+                columns = [batch["row"][part], ids, np.ones(len(ids), np.int64), is_same]
+                yield pa.record_batch(columns, ["row", "ids", "n_chunks", "round_trip"])
 
     rows = docs.select(F.struct(*carry).alias("row"), whole_text().alias("text"))
     is_giant = F.octet_length("text") > chunk_chars
-    short = rows.where(~is_giant).select(
-        "row",
-        over_texts(encode, F.col("text"), "array<int>", CALL_BYTES).alias("ids"),
-        F.lit(1).cast("long").alias("n_chunks"),
-    )
+    carried = rows.select("row").schema.toDDL()
+    schema = f"{carried}, ids array<int>, n_chunks long, round_trip boolean"
+    short = rows.where(~is_giant).mapInArrow(encode, schema)
     giant = _scan(rows.where(is_giant), model, chunk_chars)
-    return short.unionByName(giant).select("row.*", "ids", "n_chunks")
+    is_same = F.xxhash64(decode_pieces("ids", model_file)) == F.col("digest")
+    both = short.union(giant.select("row", "ids", "n_chunks", is_same))
+    return both.select("row.*", "ids", "n_chunks", "round_trip")
 
 
 def decode_pieces(ids: Column | str, model_file: str) -> Column:
@@ -62,21 +70,9 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
     """
     model = Path(model_file).read_bytes()
 
-    def decode_some(lists: pa.Array) -> pa.Array:
-        lattice = lattice_of(model)
-        flat = lists.flatten().fill_null(-1).to_numpy()
-        flat = np.where((flat >= 0) & (flat < len(lattice.surfaces)), flat, lattice.unknown_id)
-        data, offsets = utf8(lattice.surfaces.take(flat))
-        texts = strings(data, offsets[_offsets(lists)]).cast(pa.binary())
-        if not lattice.has_dummy_prefix:
-            return texts
-        return pc.if_else(
-            pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts
-        )
-
     def decode(lists: pa.Array) -> pa.Array:
         parts = slices_at(_offsets(lists), SLICE_BYTES)
-        return pa.concat_arrays([decode_some(lists[part]) for part in parts])
+        return pa.concat_arrays([_decode(lattice_of(model), lists[part]) for part in parts])
 
     return F.make_valid_utf8(in_python(decode, "binary")(ids).cast("string"))
 
@@ -99,7 +95,7 @@ def _scan(rows: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     def trace(chunks: pa.Array, ends: pa.Array) -> pa.Array:
         lattice, traced = lattice_of(model), []
         backtrace = cache(lattice.backtrace)
-        for part in slices_at(utf8(chunks.field("text"))[1], CALL_BYTES):
+        for part in slices_at(utf8(chunks.field("text"))[1], CALL_BYTES // 2):
             tasks = zip(chunks[part].to_pylist(), ends[part].to_pylist())
             paths = [backtrace(Chunk(**chunk), *states) for chunk, states in tasks]
             middles = lattice.encode([middle for _, middle, _ in paths])
@@ -112,8 +108,9 @@ def _scan(rows: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     cuts = over_texts(cut, F.col("text"), "array<struct<text: string, begin: int, stop: int>>")
     # Once stored, a document keeps its number whichever tasks are run again.
     chunks = store(
-        rows.select("row", F.monotonically_increasing_id().alias("document"), cuts.alias("cuts"))
-        .select("row", "document", F.posexplode("cuts").alias("place", "chunk"))
+        rows.withColumns({"document": F.monotonically_increasing_id(), "cuts": cuts})
+        .withColumn("digest", F.xxhash64("text"))
+        .select("row", "document", "digest", F.posexplode("cuts").alias("place", "chunk"))
     ).repartition("document", "place")
     ends = (
         chunks.withColumn("matrix", in_python(transfer, "array<array<double>>")("chunk"))
@@ -128,6 +125,7 @@ def _scan(rows: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
         .groupBy("document")
         .agg(
             F.first("row").alias("row"),
+            F.first("digest").alias("digest"),
             F.flatten(_in_order("ids")).alias("ids"),
             F.count("*").alias("n_chunks"),
         )
@@ -135,6 +133,16 @@ def _scan(rows: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
     )
 
 
+def _decode(lattice: Lattice, lists: pa.Array) -> pa.Array:
+    flat = lists.flatten().fill_null(-1).to_numpy()
+    flat = np.where((flat >= 0) & (flat < len(lattice.surfaces)), flat, lattice.unknown_id)
+    data, offsets = utf8(lattice.surfaces.take(flat))
+    texts = strings(data, offsets[_offsets(lists)]).cast(pa.binary())
+    if not lattice.has_dummy_prefix:
+        return texts
+    return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+
+
 def _in_order(name: str) -> Column:
     """One document's values by chunk. They take about as much room as the row that it came in."""
     return F.sort_array(F.collect_list(F.struct("place", name)))[name]

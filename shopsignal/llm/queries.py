@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.llm import html_extraction, language, mixing, pieces, quality, secrets
-from shopsignal.llm.corpus import read_corpus, whole_text
+from shopsignal.llm.corpus import read_corpus
 from shopsignal.llm.embedding_dedup import embedding_groups
 from shopsignal.llm.jaccard import jaccard_groups
 from shopsignal.llm.ngram_model import NgramModel
@@ -53,15 +53,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
-    model = tokenizer_file(PIECE_MODEL)
-    carry = ["doc_id", F.xxhash64(whole_text()).alias("digest")]
-    return pieces.encode_pieces(read_corpus(spark, data_dir), model, carry).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "n_chunks",
-        (F.xxhash64(pieces.decode_pieces("ids", model)) == F.col("digest")).alias("round_trip"),
-    )
+    encoded = pieces.encode_pieces(read_corpus(spark, data_dir), tokenizer_file(PIECE_MODEL))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
