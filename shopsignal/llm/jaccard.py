@@ -205,7 +205,8 @@ def _remaining_pairs(postings: DataFrame, tested: DataFrame, threshold: Fraction
 
 
 def _ends(other: Column) -> list[Column]:
-    return [F.least("doc_id", other.doc_id).alias("src"), F.greatest("doc_id", other.doc_id).alias("dst")]
+    both = "doc_id", other.doc_id
+    return [F.least(*both).alias("src"), F.greatest(*both).alias("dst")]
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
