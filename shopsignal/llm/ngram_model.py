@@ -20,9 +20,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsignal.functions.epoch import LONG_MAX
 from shopsignal.llm import packets
 from shopsignal.llm.array_files import map_arrays, new_folder, write_arrays
 from shopsignal.llm.corpus import texts_by_id
@@ -46,7 +47,6 @@ PROBABILITIES = np.append(10 ** (LOWEST_LOG10 * np.linspace(0, 1, ABSENT) ** 2),
 # A context is spread so that its part of a shard holds about this share of the shard's tokens.
 LANES_PER_SHARD = 4
 
-CONTEXT_SIZES = "bucket long, last long, before long, seen long, successors long"
 SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -81,6 +81,7 @@ class NgramModel:
         with scratch_tables(spark) as keep:
             blocks = vocabulary.encode(texts, keep)
             for order in reversed(ORDERS):
+                model._find_hot_contexts(blocks, order, discount, strength)
                 keep(model._write_shards(blocks, order, discount, strength))
         write_arrays(f"{folder}/model.arrow", {"sizes": np.array(sizes)})
         return model
@@ -108,11 +109,15 @@ class NgramModel:
                     yield from packets.deal(*rows, sender=number).to_batches()
 
         def answer(questions: pa.Table) -> pa.Table:
-            shard = map_arrays(self._file(questions["bucket"][0].as_py()))
+            number = questions["bucket"][0].as_py()
+            shard, order = map_arrays(self._file(number)), ORDERS[number // self.shards]
             asked, offsets = packets.gather(questions)
             grams, places = distinct_rows(asked)
             _, contexts, successors = walk_trie(shard, grams)
             shares, backoffs = shard["shares"][successors], shard["backoffs"][contexts]
+            # A hot context may have no successor in this lane, and still has its backoff.
+            absent = np.flatnonzero(contexts < 0)
+            backoffs[absent] = self._of_hot(order, _contexts(grams[:, absent]), "backoffs")
             return packets.reply(questions, offsets, shares[places], backoffs[places])
 
         def add_up(stored: pa.Table, replies: pa.Table) -> pa.Table:
@@ -137,73 +142,96 @@ class NgramModel:
             paired = blocks.groupBy("bucket").cogroup(replies.groupBy("bucket"))
             return store(paired.applyInArrow(add_up, SCORES))
 
-    def _write_shards(
+    def _find_hot_contexts(
         self, blocks: DataFrame, order: int, discount: float, strength: float
-    ) -> DataFrame:
-        def counted(only_spread: bool) -> DataFrame:
-            def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for _, block in _blocks(batches):
-                    rows, places = self._ngrams(block, order, only_spread)
-                    yield from packets.deal(*rows, np.bincount(places)).to_batches()
-
-            return blocks.mapInArrow(count_blocks, PACKETS)
+    ) -> None:
+        """Store the totals of the contexts that fill more than a lane: a few per shard at most."""
 
         def size_contexts(received: pa.Table) -> pa.Table:
-            _, _, contexts = _merge(received)
-            shard = np.full(contexts.shape[1], received["bucket"][0].as_py())
-            return pa.table([shard, *contexts], ["bucket", "last", "before", "seen", "successors"])
-
-        def write_shard(received: pa.Table, spread: pa.Table) -> pa.Table:
-            grams, counts, (_, _, seen, successors) = _merge(received)
-            levels, own_successors = build_trie(grams), successors.copy()
-            _, places = walk_trie(levels, [spread[name].to_numpy() for name in ("last", "before")])
-            seen[places], successors[places] = spread["seen"], spread["successors"]
-            shares = (counts - discount) / np.repeat(seen + strength, own_successors)
-            backoffs = (strength + discount * successors) / (seen + strength)
-            # The last entries answer for node -1: no share of its own, and a full backoff.
-            levels["shares"] = np.append(quantise(shares), np.uint8(ABSENT))
-            levels["backoffs"] = quantise(np.append(backoffs, 1.0))
-            write_arrays(self._file(received["bucket"][0].as_py()), levels)
-            return pa.table({"ngrams": [len(counts)]})
+            return pa.table(list(_merge(received)[2]), ["context", "seen", "successors"])
 
-        # A spread context has one row per shard that it reaches, and needs their totals.
-        whole = Window.partitionBy("last", "before")
-        spread = (
-            counted(only_spread=True)
+        hot = (
+            self._counted(blocks, order, probing=True)
             .groupBy("bucket")
-            .applyInArrow(size_contexts, CONTEXT_SIZES)
-            .withColumns({name: F.sum(name).over(whole) for name in ("seen", "successors")})
+            .applyInArrow(size_contexts, "context long, seen long, successors long")
+            .groupBy("context")
+            .agg(F.sum("seen").alias("seen"), F.sum("successors"))
+            .where(F.col("seen") >= self._lane_size)
+            .toArrow()
+            .sort_by("context")
         )
-        everything = packets.to_every_bucket(counted(only_spread=False), self._shards_of(order), 4)
-        paired = everything.groupBy("bucket").cogroup(spread.groupBy("bucket"))
-        return paired.applyInArrow(write_shard, "ngrams long")
+        contexts, seen, successors = (column.to_numpy() for column in hot.columns)
+        backoffs = (strength + discount * successors) / (seen + strength)
+        # The last entries answer for all other contexts.
+        arrays = {
+            "contexts": np.append(contexts, LONG_MAX),
+            "seen": np.append(seen, 0),
+            "backoffs": quantise(np.append(backoffs, 1.0)),
+        }
+        write_arrays(f"{self.folder}/hot-{order}.arrow", arrays)
+
+    def _of_hot(self, order: int, contexts: np.ndarray, name: str) -> np.ndarray:
+        hot = map_arrays(f"{self.folder}/hot-{order}.arrow")
+        places = np.searchsorted(hot["contexts"], contexts)
+        return hot[name][np.where(hot["contexts"][places] == contexts, places, -1)]
+
+    def _write_shards(
+        self, blocks: DataFrame, order: int, discount: float, strength: float
+    ) -> DataFrame:
+        def write_shard(received: pa.Table) -> pa.Table:
+            grams, counts, (contexts, seen, successors) = _merge(received)
+            backoffs = quantise((strength + discount * successors) / (seen + strength))
+            seen = np.maximum(seen, self._of_hot(order, contexts, "seen"))
+            is_hot = seen >= self._lane_size
+            backoffs[is_hot] = self._of_hot(order, contexts[is_hot], "backoffs")
+            shares = quantise((counts - discount) / np.repeat(seen + strength, successors))
+            levels = build_trie(grams)
+            # The last entries answer for node -1.
+            levels["shares"] = np.append(shares, np.uint8(ABSENT))
+            levels["backoffs"] = np.append(backoffs, np.uint8(ABSENT))
+            write_arrays(self._file(received["bucket"][0].as_py()), levels)
+            return pa.table({"ngrams": [len(counts)]})
+
+        counted = packets.to_every_bucket(self._counted(blocks, order), self._shards_of(order), 4)
+        return counted.groupBy("bucket").applyInArrow(write_shard, "ngrams long")
+
+    def _counted(self, blocks: DataFrame, order: int, probing: bool = False) -> DataFrame:
+        def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, block in _blocks(batches):
+                rows, places = self._ngrams(block, order, probing)
+                yield from packets.deal(*rows, np.bincount(places)).to_batches()
+
+        return blocks.mapInArrow(count_blocks, PACKETS)
 
     def _ngrams(
-        self, block: TokenBlock, order: int, only_spread: bool = False
+        self, block: TokenBlock, order: int, probing: bool = False
     ) -> tuple[list[np.ndarray], np.ndarray]:
         """A block's sorted, distinct ``(shard, last, before, word)``, and the row of each token.
 
-        A text starts after two end tokens. A context is seen at most as often as its rarer word, so
-        word counts tell over how many shards, or *lanes*, its successors are to be spread.
+        A text starts after two end tokens. A hot context's successors are spread over several
+        shards, its *lanes*. It is seen at most as often as its rarer word, so ``probing`` for hot
+        contexts takes only those of frequent words, and spreads them by that bound.
         """
         word = block.tokens.astype(np.int32)
         last, before = np.roll(word, 1), np.zeros_like(word)
-        lanes_of = 1 + block.counts // (1 + self.tokens // (LANES_PER_SHARD * self.shards))
-        hash_of = (scramble(block.ids) >> np.uint64(4)).view(np.int64)
-        lanes, shard = lanes_of[last], 3 * hash_of[last]
+        hash_of = _hashed(block.ids)
+        seen, context = block.counts[last], 3 * hash_of[last]
         if order == 3:
             before = np.roll(word, 2)
             before[offsets_of(block.lengths)[:-1]] = word[-1]
-            lanes, shard = np.minimum(lanes, lanes_of[before]), shard + hash_of[before]
-        spread = np.flatnonzero(lanes > 1)
-        shard[spread] += hash_of[word[spread]] % lanes[spread]
-        shard = (self._shards_of(order).start + shard % self.shards).astype(np.int32)
-        columns = [
-            column[spread] if only_spread else column for column in (shard, last, before, word)
-        ]
+            seen, context = np.minimum(seen, block.counts[before]), context + hash_of[before]
+        busy = np.flatnonzero(seen >= self._lane_size)
+        seen = seen[busy] if probing else self._of_hot(order, context[busy], "seen")
+        context[busy] += hash_of[word[busy]] % (1 + seen // self._lane_size)
+        shard = (self._shards_of(order).start + context % self.shards).astype(np.int32)
+        columns = [column[busy] if probing else column for column in (shard, last, before, word)]
         (shard, *grams), places = distinct_rows(columns)
         return [shard, *(block.ids[column] for column in grams)], places
 
+    @property
+    def _lane_size(self) -> int:
+        return 1 + self.tokens // (LANES_PER_SHARD * self.shards)
+
     def _shards_of(self, order: int) -> range:
         first = ORDERS.index(order) * self.shards
         return range(first, first + self.shards)
@@ -223,10 +251,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, TokenBlock
 
 
 def _merge(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams, their counts, and ``(last, before, seen, successors)`` per context."""
+    """Distinct n-grams, their counts, and ``(hash, seen, successors)`` per context."""
     (*columns, counts), _ = packets.gather(received)
     grams, places = distinct_rows(columns)
     counts = np.bincount(places, counts).astype(np.int64)
     runs = run_offsets(*grams[:2])
-    contexts = np.stack([*grams[:2, runs[:-1]], np.add.reduceat(counts, runs[:-1]), np.diff(runs)])
-    return grams, counts, contexts
+    seen = np.add.reduceat(counts, runs[:-1])
+    return grams, counts, np.stack([_contexts(grams[:, runs[:-1]]), seen, np.diff(runs)])
+
+
+def _contexts(grams: np.ndarray) -> np.ndarray:
+    return 3 * _hashed(grams[0]) + _hashed(grams[1])
+
+
+def _hashed(ids: np.ndarray) -> np.ndarray:
+    """Hashes of 60 bits, which can be added up. Id 0 gives 0."""
+    return (scramble(ids) >> np.uint64(4)).view(np.int64)
