@@ -17,6 +17,10 @@ from shopsignal.sources.folders import Folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A batch is copied several times outside the heap on its way to Python, so Spark's 64 MB is too
+# much for rows as long as documents.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+
 Store = Callable[[DataFrame], DataFrame]
 
 _shipping = threading.Lock()
@@ -24,7 +28,9 @@ _shipped_to: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers, once per application."""
+    """Make this package importable in the Python workers, and size their batches if nobody has."""
+    if spark.conf.get(BATCH_BYTES[0], None) is None:
+        spark.conf.set(*BATCH_BYTES)
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:

@@ -28,7 +28,7 @@ from shopsignal.llm.text import (
 )
 
 HASH_BITS = 56
-SHINGLES_PER_BUCKET = 1 << 20
+SHINGLES_PER_BUCKET = 1 << 19
 
 # One in so many shingles is probed to find those that would overfill a bucket. They are spread over
 # all buckets, and rank by their probes. This affects the balance of the work, never a result.
@@ -141,7 +141,10 @@ def _sets_in_blocks(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
         for part in slices(batch["text"], BLOCK_BYTES):
-            yield batch["doc_id"][part].to_numpy(), *shingle_sets(batch["text"][part], width)
+            texts = batch["text"][part]
+            hashes, offsets = zip(*(shingle_sets(texts[some], width) for some in slices(texts)))
+            sizes = np.concatenate(list(map(np.diff, offsets)))
+            yield batch["doc_id"][part].to_numpy(), np.concatenate(hashes), offsets_of(sizes)
 
 
 def _hot_shingles(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -40,7 +40,10 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 def slices_at(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """At least one run of whole parts of about ``size`` elements. A part costs 64 extra."""
     starts = offsets[:-1] + 64 * np.arange(len(offsets) - 1)
-    cuts = [0, *(np.flatnonzero(np.diff(starts // size)) + 1).tolist(), len(starts)]
+    # Runs of equal length leave no small remainder.
+    total = int(starts.max(initial=0)) + 1
+    runs = starts * (total // size + (total % size > size // 8)) // total
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(starts)]
     return map(slice, cuts, cuts[1:])
 
 

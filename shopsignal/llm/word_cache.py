@@ -47,4 +47,6 @@ class WordCache:
         while self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
+        # Arrow would hold on to the outgrown copies for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
