@@ -83,7 +83,8 @@ def mix_documents(docs: DataFrame, weigh: Weigh, **options) -> DataFrame:
     return (
         one_row_per_id(docs)
         .select("doc_id", F.struct("*").alias("row"))
-        .join(store(copies), "doc_id")
+        # The plan grows with the corpus, so it is never broadcast. Hashing it spares sorting texts.
+        .join(store(copies).hint("shuffle_hash"), "doc_id")
         .select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
     )
 
