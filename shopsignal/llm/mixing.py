@@ -4,7 +4,11 @@ Of all sampling rates that give each source its target of words, the mix takes t
 corpus in relative entropy that also keep the word-weighted means of some features, by default the
 logarithm of a document's length. The rates are ``min(max_copies, exp(level[source] + slopes ·
 x))``. Newton's method finds levels and slopes on the convex dual, with one Spark aggregation per
-step, and the rates are then rounded into whole copies.
+step.
+
+A rate is rounded into whole copies by a hash of the document's id, and a few hundred *balancers*
+per source make up for the words by which those draws miss. A document's copies thus follow from its
+own row and two small tables, so the texts are mixed where they are read, without a shuffle.
 
 A document's size is its number of words; a null or empty text has none and is not taken. Null is a
 source like any other. Rows without an id are left out and rows that share one count once. Other
@@ -33,8 +37,11 @@ RIDGE = 0.01
 TOLERANCE = 1e-6
 MAX_NEWTON_PASSES = 200
 
-# So many documents of a source are rounded together, on average.
-ROUNDING_GROUP = 256
+# A source has about so many balancers drawn evenly, and at most as many more drawn by their size.
+BALANCERS = 256
+
+# The balancers that overrule their draw are broadcast, 16 bytes each, unless there are more.
+MAX_BROADCAST_OVERRULED = 1_000_000
 
 
 def repeating(*weights: float) -> Weigh:
@@ -59,34 +66,26 @@ def plan_mix(
     The sources share ``budget`` times the words of the corpus. ``balance`` gives numeric features
     whose means the mix should keep, beside the log length; a null there counts as the mean.
     """
-    size = over_texts(lambda texts: pa.array(Words(texts).counts), whole_text(), "long")
-    features = F.array(*(feature.cast("double") for feature in balance)).cast("array<double>")
-    sized = store(
-        one_row_per_id(docs)
-        .select("doc_id", F.col("source").cast("string"), size.alias("size"), features.alias("x"))
-        .withColumn("x", F.array_prepend("x", F.log1p("size")))
-    )
-    totals = sized.groupBy("source").agg(F.sum("size")).orderBy(F.asc_nulls_last("source"))
-    names, sizes = totals.limit(MAX_SOURCES + 1).toArrow().columns
-    if len(names) > MAX_SOURCES:
-        raise ValueError(f"a mix can have at most {MAX_SOURCES} sources")
-    sizes = sizes.to_numpy()
-    weights = np.array(weigh(names.to_pylist()), float)
-    targets = share_out(budget * sizes.sum(), weights, max_copies * sizes.astype(float))
-    rated = _Dual(sized, 1 + len(balance), names, sizes, targets, max_copies).solve()
-    return _round_rates(rated)
-
-
-def mix_documents(docs: DataFrame, weigh: Weigh, **options) -> DataFrame:
-    """Each document as often as ``plan_mix`` takes it, with all its columns."""
-    copies = plan_mix(docs, weigh, **options).where(F.col("copies") > 0).select("doc_id", "copies")
-    return (
-        one_row_per_id(docs)
-        .select("doc_id", F.struct("*").alias("row"))
-        # The plan grows with the corpus, so it is never broadcast. Hashing it spares sorting texts.
-        .join(store(copies).hint("shuffle_hash"), "doc_id")
-        .select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
-    )
+    mix = _Mix(one_row_per_id(docs), weigh, budget, max_copies, balance)
+    columns = ["doc_id", "source", "size", "source_size", "target", "rate", "copies"]
+    return mix.with_copies(mix.sized).select(*columns)
+
+
+def mix_documents(
+    docs: DataFrame,
+    weigh: Weigh,
+    budget: float = 1.0,
+    max_copies: int = 2,
+    balance: Sequence[Column] = (),
+) -> DataFrame:
+    """Each document as often as ``plan_mix`` takes it, with all its columns.
+
+    The words are counted twice, which is cheaper than shuffling the texts to meet a plan.
+    """
+    docs = one_row_per_id(docs)
+    mix = _Mix(docs, weigh, budget, max_copies, balance)
+    rows = mix.with_copies(_measured(docs, balance, F.struct("*").alias("row")))
+    return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
 def share_out(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -100,6 +99,57 @@ def share_out(total: float, weights: np.ndarray, limits: np.ndarray) -> np.ndarr
         is_full |= shares > limits
 
 
+def _measured(docs: DataFrame, balance: Sequence[Column], *carried: Column) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` and the features ``x``, of which the log length is first."""
+    size = over_texts(lambda texts: pa.array(Words(texts).counts), whole_text(), "long")
+    features = F.array(*(feature.cast("double") for feature in balance)).cast("array<double>")
+    return docs.select(
+        "doc_id", F.col("source").cast("string"), size.alias("size"), features.alias("x"), *carried
+    ).withColumn("x", F.array_prepend("x", F.log1p("size")))
+
+
+class _Mix:
+    """The rates and the balancers that are fitted to one corpus."""
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        weigh: Weigh,
+        budget: float,
+        max_copies: int,
+        balance: Sequence[Column],
+    ):
+        self.sized = store(_measured(docs, balance))
+        totals = self.sized.groupBy("source").agg(F.sum("size")).orderBy(F.asc_nulls_last("source"))
+        names, sizes = totals.limit(MAX_SOURCES + 1).toArrow().columns
+        if len(names) > MAX_SOURCES:
+            raise ValueError(f"a mix can have at most {MAX_SOURCES} sources")
+        sizes = sizes.to_numpy()
+        weights = np.array(weigh(names.to_pylist()), float)
+        targets = share_out(budget * sizes.sum(), weights, max_copies * sizes.astype(float))
+        self.dual = _Dual(self.sized, 1 + len(balance), names, sizes, targets, max_copies)
+        self.point = self.dual.solve()
+        self.overruled = store(_overruled_draws(self._drawn(self.sized)))
+        if self.overruled.count() <= MAX_BROADCAST_OVERRULED:
+            self.overruled = F.broadcast(self.overruled)
+
+    def with_copies(self, measured: DataFrame) -> DataFrame:
+        drawn = self._drawn(measured).join(self.overruled, "doc_id", "left")
+        return drawn.withColumn("copies", F.coalesce("copies", "drawn"))
+
+    def _drawn(self, measured: DataFrame) -> DataFrame:
+        """Add each document's ``rate``, its ``draw`` and the copies ``drawn`` by it."""
+        rate, whole = F.col("rate"), F.floor("rate")
+        drawn = whole + (F.col("draw") < rate - whole).cast("long")
+        return (
+            self.dual.rated(measured, self.point)
+            # The last digits depend on the order in which Spark adds, and must not decide a copy.
+            .withColumn("rate", F.round(rate, 6))
+            .withColumn("draw", _uniform("draw"))
+            .withColumn("drawn", F.when(F.col("size") > 0, drawn).otherwise(0))
+        )
+
+
 class _Dual:
     """The dual problem. A point is the levels of all sources, followed by the slopes."""
 
@@ -119,7 +169,7 @@ class _Dual:
         # A source that gives nothing, or all that it can, has no choice of rates.
         self.is_free = (targets > 0) & (targets < cap * sizes * (1 - TOLERANCE))
 
-    def solve(self) -> DataFrame:
+    def solve(self) -> np.ndarray:
         count = len(self.sizes)
         point = np.zeros(count + len(self.features))
         point[:count][self.is_free] = np.log(self.targets[self.is_free] / self.sizes[self.is_free])
@@ -127,7 +177,7 @@ class _Dual:
         for _ in range(MAX_NEWTON_PASSES):
             value, error, next_step = self._newton_step(point + step)
             if error < TOLERANCE:
-                return self._rated(point + step)
+                return point + step
             if value > lowest + 1e-12 * abs(lowest):
                 step /= 2
             else:
@@ -135,7 +185,7 @@ class _Dual:
                 step = next_step / max(1.0, np.abs(next_step).max())
         raise RuntimeError(f"the mix did not converge in {MAX_NEWTON_PASSES} passes")
 
-    def _rated(self, point: np.ndarray) -> DataFrame:
+    def rated(self, measured: DataFrame, point: np.ndarray) -> DataFrame:
         levels, slopes = np.split(point, [len(self.sizes)])
         fixed = pa.array(np.where(self.targets > 0, float(self.cap), 0.0), mask=self.is_free)
         sources = pa.table(
@@ -145,7 +195,8 @@ class _Dual:
         sources = F.broadcast(self.sized.sparkSession.createDataFrame(sources))
         tilt = sum((x * float(slope) for x, slope in zip(self.features, slopes)), F.col("level"))
         return (
-            self.sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
+            measured.join(sources, F.col("source").eqNullSafe(F.col("name")))
+            .drop("name")
             .withColumn("tilt", tilt)
             .withColumn("rate", F.coalesce("fixed", F.least(F.exp("tilt"), F.lit(self.cap))))
         )
@@ -162,7 +213,8 @@ class _Dual:
         curvature = F.when(F.isnull("fixed") & (over_cap == 0), words).otherwise(0.0)
         sums = [potential, *(words * x for x in terms)]
         sums += [curvature * x * y for x in terms for y in terms]
-        table = self._rated(point).groupBy("source").agg(F.array(*map(F.sum, sums))).toArrow()
+        by_source = self.rated(self.sized, point).groupBy("source")
+        table = by_source.agg(F.array(*map(F.sum, sums))).toArrow()
         sums = np.stack(table.sort_by("source").column(1).to_numpy())
         first = sums[:, 1 : 1 + len(terms)]
         second = sums[:, 1 + len(terms) :].reshape(-1, len(terms), len(terms))
@@ -200,41 +252,58 @@ def _standardised(sized: DataFrame, count: int) -> list[Column]:
     ]
 
 
-def _round_rates(rated: DataFrame) -> DataFrame:
-    """Round in small groups of one source, so that no task gets all of a large source."""
-    # The last digits of a rate depend on the order in which Spark adds, and must not decide a copy.
-    rated = rated.select(
-        "doc_id", "source", "size", "source_size", "target", F.round("rate", 6).alias("rate")
+def _uniform(purpose: str) -> Column:
+    """A number between 0 and 1 that depends only on the document's id."""
+    return F.xxhash64("doc_id", F.lit(purpose)) / 2.0**64 + 0.5
+
+
+def _overruled_draws(drawn: DataFrame) -> DataFrame:
+    """``(doc_id, copies)`` of the balancers that are rounded against their draw.
+
+    Every document that is a large part of its source is a balancer. So the balancers either can
+    make up for all the other draws, or those miss by a tiny share of the source.
+    """
+    same_source = F.col("source").eqNullSafe(F.col("name"))
+    undecided = drawn.where((F.col("size") > 0) & (F.col("rate") != F.floor("rate")))
+    totals = undecided.groupBy(F.col("source").alias("name")).agg(
+        F.count("*").alias("documents"), F.sum("size").alias("words")
     )
-    groups = rated.groupBy(F.col("source").alias("name")).agg(
-        F.ceil(F.count("*") / ROUNDING_GROUP).alias("groups")
+    undecided = undecided.join(F.broadcast(totals), same_source).drop("name")
+    share = 1 / F.col("documents") + F.col("size") / F.col("words")
+    is_balancer = _uniform("balancer") < BALANCERS * share
+    # Decimals add up to the same in any order.
+    missed = (F.col("rate").cast("decimal(16, 6)") - F.col("drawn").cast("int")) * F.col("size")
+    debts = undecided.groupBy(F.col("source").alias("name")).agg(
+        F.sum(F.when(~is_balancer, missed).otherwise(0)).cast("double").alias("owed")
     )
 
-    def add_copies(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("size", "descending"), ("draw", "ascending")])
-        sizes, rates, draws = (group[name].to_numpy() for name in ("size", "rate", "draw"))
-        copies = pa.array(round_to_copies(sizes, rates, draws))
-        return group.drop_columns(["draw", "group"]).append_column("copies", copies)
+    def settle(balancers: pa.Table) -> pa.Table:
+        balancers = balancers.sort_by([("size", "descending"), ("draw", "ascending")])
+        columns = (balancers[name].to_numpy() for name in ("size", "rate", "draw"))
+        copies = round_to_copies(*columns, owed=balancers["owed"][0].as_py())
+        settled = balancers.select(["doc_id"]).append_column("copies", pa.array(copies))
+        return settled.filter(copies != balancers["drawn"].to_numpy())
 
-    draw = F.xxhash64("doc_id", F.lit("draw")) / 2.0**64 + 0.5
-    own_group = F.pmod(F.xxhash64("doc_id"), "groups")
     return (
-        rated.join(F.broadcast(groups), F.col("source").eqNullSafe(F.col("name")))
-        .select(*rated.columns, draw.alias("draw"), own_group.alias("group"))
-        .groupBy("source", "group")
-        .applyInArrow(add_copies, rated.withColumn("copies", F.col("size")).schema)
+        undecided.where(is_balancer)
+        .join(F.broadcast(debts), same_source)
+        .select("doc_id", "source", "size", "rate", "draw", "drawn", "owed")
+        .groupBy("source")
+        .applyInArrow(settle, drawn.select("doc_id", F.col("drawn").alias("copies")).schema)
     )
 
 
-def round_to_copies(sizes: np.ndarray, rates: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """Round each rate up or down so that the words taken stay close to the words due.
+def round_to_copies(
+    sizes: np.ndarray, rates: np.ndarray, draws: np.ndarray, owed: float = 0.0
+) -> np.ndarray:
+    """Round each rate up or down so that the words taken stay close to those due and ``owed``.
 
     Documents come longest first. Each is rounded by its draw and passes its error on to the shorter
     ones, unless the other choice leaves less of an error that they could not make up for.
     """
     copies = np.floor(rates).astype(np.int64)
     due = (rates - copies) * sizes
-    wanted, on_offer, owed = due.sum(), sizes[due > 0].sum(), 0.0
+    wanted, on_offer = due.sum() + owed, sizes[due > 0].sum()
     for place in np.flatnonzero(due > 0):
         size = sizes[place]
         owed += due[place]

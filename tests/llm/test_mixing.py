@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.llm import mixing, queries
+from shopsignal.llm.runtime import store
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, words_of
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, final_plan, rows, settings
 
 
 def test_excess_is_shared_again_until_all_fit():
@@ -52,6 +53,25 @@ def test_rates_are_tilted_to_keep_a_share_as_far_as_the_cap_allows(spark, weight
     assert table.rate.max() <= 2
 
 
+def test_a_few_balancers_settle_large_sources_and_no_text_is_shuffled(spark, monkeypatch):
+    draw = random.Random(3)
+    lengths = [min(int(draw.paretovariate(1.2)), 5000) for _ in range(30_000)]
+    records = [(number, "w " * size, "aab"[number % 3]) for number, size in enumerate(lengths)]
+    docs, weigh = store(documents(spark, records)), mixing.repeating(1)
+    plan = mixing.plan_mix(docs, weigh).toArrow().to_pandas()
+    taken = (plan.copies * plan["size"]).groupby(plan.source).sum()
+    assert np.allclose(taken, plan.groupby("source").target.max(), rtol=0, atol=2)
+    assert ((plan.copies - plan.rate).abs() < 1).all()
+
+    expected = [(number,) for number in np.repeat(plan.doc_id, plan.copies)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for most, is_shuffled in [(4 * mixing.BALANCERS, False), (0, True)]:
+            monkeypatch.setattr(mixing, "MAX_BROADCAST_OVERRULED", most)
+            mixed = mixing.mix_documents(docs, weigh).select("doc_id")
+            assert ("hashpartitioning" in final_plan(mixed)) == is_shuffled
+            assert_same_rows(mixed, expected)
+
+
 def test_odd_rows(spark):
     records = [(number, text, "a") for number, text in enumerate(ODD_TEXTS)]
     records += [(20, "b c", None), (20, "b c", None), (21, None, "silent"), (None, "no id", "a")]
