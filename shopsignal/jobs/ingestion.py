@@ -25,11 +25,11 @@ def ingest(
     A line whose ``seq`` is already stored is skipped, so the same lines can be loaded again. With
     ``strict`` a malformed line fails the load before anything is written.
     """
-    parsed = parse_feed(lines, feed, zone)
-    if strict:
-        parsed.require_well_formed()
-    _add_missing(parsed.rejected, f"{output}/quarantine", lines)
-    return _add_missing(parsed.accepted, f"{output}/events", lines).read()
+    with parse_feed(lines, feed, zone).once() as parsed:
+        if strict:
+            parsed.require_well_formed()
+        _add_missing(parsed.rejected, f"{output}/quarantine", lines)
+        return _add_missing(parsed.accepted, f"{output}/events", lines).read()
 
 
 def run_ingest(

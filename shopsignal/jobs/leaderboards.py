@@ -43,13 +43,13 @@ def run_hot_items(
 
     Malformed lines go to ``quarantine``, or with ``strict`` fail the run before it writes anything.
     """
-    parsed = parse_behavior(read_lines(spark, source, source_format))
-    if strict:
-        parsed.require_well_formed()
-    leaderboard = rank_items(parsed.accepted, Sliding(size, slide), n)
-    Table(spark, f"{output}/quarantine", parsed.rejected.schema).replace(parsed.rejected)
     reports = Table(spark, f"{output}/reports", REPORTS)
-    reports.replace(render_reports(leaderboard, ITEM_REPORT, zone))
+    with parse_behavior(read_lines(spark, source, source_format)).once() as parsed:
+        if strict:
+            parsed.require_well_formed()
+        leaderboard = rank_items(parsed.accepted, Sliding(size, slide), n)
+        Table(spark, f"{output}/quarantine", parsed.rejected.schema).replace(parsed.rejected)
+        reports.replace(render_reports(leaderboard, ITEM_REPORT, zone))
     return reports.read()
 
 

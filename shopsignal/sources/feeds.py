@@ -4,8 +4,9 @@ The parsers take a batch or streaming DataFrame with a ``line`` column. Its othe
 each line came from and stay with the line, whether it is accepted or rejected.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import instant
 from shopsignal.functions.fields import integer, log_time, split_fields, trimmed, unquoted
+from shopsignal.session import cached
 
 
 class MalformedLineError(ValueError):
@@ -39,6 +41,13 @@ class Parsed:
         """The malformed lines, unchanged, with the first reason that applies."""
         return self.rows.where(F.col("reason").isNotNull()).select(*self.origin, "line", "reason")
 
+    @contextmanager
+    def once(self) -> Iterator["Parsed"]:
+        """Parse a batch once for all its uses in the block. Only malformed lines stay as text."""
+        slim = self.rows.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+        with cached(slim) as rows:
+            yield replace(self, rows=rows)
+
     def require_well_formed(self) -> None:
         malformed = self.rejected.first()
         if malformed is not None:

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import DAY
 from shopsignal.jobs import behavior, ingestion, leaderboards, summary
@@ -35,6 +36,16 @@ def test_strict_ingestion_fails_before_writing(spark, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
+def test_strict_ingestion_reads_each_line_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: reads.add(1) or line).asNondeterministic()
+    lines = frame(spark, numbered(["1,create,5", "1,pay,6"]), LINES)
+    lines = lines.withColumn("line", counted("line"))
+
+    assert ingestion.ingest(lines, "order", str(tmp_path), strict=True).count() == 2
+    assert reads.value == 2
+
+
 def test_validation_counts_add_up_to_each_feed(spark, tmp_path):
     feeds = {"order": ["1,create,5", None, "1,pay,6"], "login": ["1,a,fail,5"], "access": []}
     tables = {feed: frame(spark, numbered(lines), LINES) for feed, lines in feeds.items()}
@@ -87,7 +98,12 @@ def test_applying_a_delivery_twice_leaves_the_leaderboard_alone(spark, awkward_d
     assert_same_rows(changed, [(1, 2, 2, "updated")] * 12)
 
 
-def test_merging_the_same_lines_again_inserts_nothing(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("most_days", [behavior.MAX_DAYS_TO_LIST, 0])
+def test_merging_the_same_lines_again_inserts_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, most_days
+):
+    monkeypatch.setattr(behavior, "MAX_DAYS_TO_LIST", most_days)
+
     def merge():
         paths = [table_path(awkward_dir, name) for name in ("behavior_events", "behavior_lines")]
         days = rows(behavior.run_archive_merge(spark, *paths, str(tmp_path), source_format="table"))
