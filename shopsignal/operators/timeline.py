@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import column
-from shopsignal.session import shuffle_partitions
+from shopsignal.session import materialize, shuffle_partitions
 
 MIN_BLOCK_ROWS_SETTING = "spark.shopsignal.minBlockRows"
 DEFAULT_MIN_BLOCK_ROWS = 2_500
@@ -122,6 +122,14 @@ class Timeline:
     def rows(self) -> DataFrame:
         return self.blocked.drop("_all", "_oversized", "_block")
 
+    def for_many_scans(self) -> "Timeline":
+        """Store the oversized keys' rows, so that no scan rereads the input to sum them up."""
+        if not self.is_cut:
+            return self
+        uncut = {"_oversized": F.lit(False), "_block": F.lit(0)}
+        others = self.blocked.where(~F.col("_oversized")).withColumns(uncut)
+        return replace(self, blocked=others.union(materialize(self.blocked.where("_oversized"))))
+
     def before(self, **values: Running) -> "Timeline":
         """Add columns gathered over the rows of the same key that come before each row."""
         return self._scan(values, F.asc, F.max_by)

@@ -101,6 +101,7 @@ def fold_incidents(tried: DataFrame, within: int = PAIR_WITHIN) -> DataFrame:
     """One row per chain of failure pairs, with the attempt that came next, however much later."""
     line = (
         Timeline.of(tried, USER, EVENT_ORDER)
+        .for_many_scans()
         .after(next=nearest(F.struct("event_type", "event_time")))
         .before(previous=nearest(F.struct("failed", "event_time")))
     )

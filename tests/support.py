@@ -3,7 +3,7 @@
 import os
 import time
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shopsignal.sources.catalog import SCHEMAS, table_path
 
@@ -130,7 +130,25 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def on_written_plans(look: Callable[[str], None]):
+    """Show ``look`` the physical plan of everything that is written as Parquet in the block."""
+    write = DataFrameWriter.parquet
+
+    def look_and_write(writer, *arguments, **options):
+        look(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", look_and_write)
+        yield
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after running it, when adaptive execution has had its say."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(result).split("== Initial Plan ==")[0]

@@ -7,7 +7,9 @@ from shopsignal.operators import arrival
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.sequences import leading_totals, trailing_totals
 from shopsignal.operators.timeline import Timeline, highest, nearest, total
-from tests.support import assert_same_rows, final_plan, frame, settings
+from shopsignal.plans.logins import login_incidents
+from shopsignal.plans.logins_sql import LOGIN_INCIDENTS
+from tests.support import assert_same_rows, final_plan, frame, on_written_plans, settings, sql
 
 SCHEMA = "seq bigint, key string, time bigint, value bigint"
 
@@ -88,6 +90,16 @@ def test_high_water_is_looked_up_while_the_records_are_few(
     assert ("Window" in final_plan(marked)) == is_shuffled
 
 
+def test_chained_scans_of_a_busy_user_read_the_input_twice(spark, awkward_dir, tiny_blocks):
+    plans = []
+    with on_written_plans(plans.append):
+        incidents = login_incidents(spark, awkward_dir)
+    lines = "\n".join([*plans, final_plan(incidents)]).splitlines()
+
+    assert sum("FileScan" in line and "_block" not in line for line in lines) == 2
+    assert_same_rows(incidents, sql(awkward_dir, LOGIN_INCIDENTS))
+
+
 def test_totals_behind_and_ahead_of_each_probe(spark, tiny_blocks):
     probes, events = random_rows(seed=4, count=150), random_rows(seed=5, count=150)
 
