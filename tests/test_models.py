@@ -201,6 +201,14 @@ def test_each_of_a_few_kinds_of_shopper_gets_its_own_segment(spark, rare):
     assert sorted(count for _, count in rows(sizes)) == [1] * len(rare) + [5_000]
 
 
+def test_a_segment_that_stays_empty_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [2, 0])
+    monkeypatch.setattr(groups, "MAX_FITS", 2)
+    events = frame(spark, numbered([(1, 1, 1, "pv", 0), (2, 1, 1, "buy", 0)]), BEHAVIOR_EVENTS)
+    with pytest.raises(RuntimeError, match="stayed empty in 2 fits"):
+        groups.segment_shoppers(events)
+
+
 def test_every_viewed_item_is_in_one_community_named_after_its_lowest(spark, awkward_dir):
     result = rows(groups.item_communities(spark, awkward_dir))
     members = defaultdict(list)

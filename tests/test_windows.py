@@ -27,7 +27,7 @@ VIEWS = numbered(
 
 
 @pytest.mark.parametrize("size, slide", [(60, 60), (60, 5), (50, 7), (120, 1), (101, 2)])
-def test_counts_and_ranks_equal_those_of_sparks_own_windows(spark, size, slide):
+def test_counts_and_ranks_equal_those_of_sparks_own_windows(spark, monkeypatch, size, slide):
     chance = random.Random(size)
     data = [(int(chance.paretovariate(0.8)), chance.randint(-1_500, 1_500)) for _ in range(900)]
     events = frame(spark, data + [(999, 700)] * 30, "key bigint, time bigint")
@@ -49,6 +49,8 @@ def test_counts_and_ranks_equal_those_of_sparks_own_windows(spark, size, slide):
 
     assert_same_rows(window_counts(spans, windows, "key"), counts)
     assert_same_rows(top_per_window(spans, windows, "key", 3), leaders)
+    monkeypatch.setattr("shopsignal.operators.windows.MAX_BARS", 2)
+    assert_same_rows(top_per_window(spans, windows, "key", 3), leaders)
 
 
 def test_ties_go_to_the_lower_item_and_a_window_excludes_its_end(spark):
