@@ -104,25 +104,25 @@ class NgramModel:
     def _score_wave(self, texts: DataFrame) -> DataFrame:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, block in _blocks(batches):
+                asked = 0
                 for order in ORDERS:
                     rows, _ = self._ngrams(block, order)
-                    yield from packets.deal(*rows, sender=number).to_batches()
+                    yield from trip.ask(number, *rows, after=asked).to_batches()
+                    asked += len(rows[0])
 
-        def answer(questions: pa.Table) -> pa.Table:
-            number = questions["bucket"][0].as_py()
+        def answer(number: int, *asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             shard, order = map_arrays(self._file(number)), ORDERS[number // self.shards]
-            asked, offsets = packets.gather(questions)
             grams, places = distinct_rows(asked)
             _, contexts, successors = walk_trie(shard, grams)
             shares, backoffs = shard["shares"][successors], shard["backoffs"][contexts]
             # A hot context may have no successor in this lane, and still has its backoff.
             absent = np.flatnonzero(contexts < 0)
             backoffs[absent] = self._of_hot(order, _contexts(grams[:, absent]), "backoffs")
-            return packets.reply(questions, offsets, shares[places], backoffs[places])
+            return shares[places], backoffs[places]
 
         def add_up(stored: pa.Table, replies: pa.Table) -> pa.Table:
             block = TokenBlock.of(stored["packet"][0])
-            shares, backoffs = packets.read_replies(replies)
+            shares, backoffs = trip.read(replies)
             counts, earlier = block.counts[block.tokens], 0
             chances = alone = (counts + 1) / (self.tokens + self.words + 1)
             for order in ORDERS:
@@ -137,8 +137,8 @@ class NgramModel:
 
         with scratch_tables(texts.sparkSession) as keep:
             blocks = Vocabulary(self.folder, self.word_shards).encode(texts, keep)
-            questions = blocks.mapInArrow(ask, PACKETS)
-            replies = questions.groupBy("bucket").applyInArrow(answer, PACKETS)
+            trip = packets.RoundTrip(blocks.count(), len(ORDERS) * self.shards)
+            replies = trip.replies(blocks.mapInArrow(ask, PACKETS), answer)
             paired = blocks.groupBy("bucket").cogroup(replies.groupBy("bucket"))
             return store(paired.applyInArrow(add_up, SCORES))
 
@@ -196,12 +196,14 @@ class NgramModel:
         return counted.groupBy("bucket").applyInArrow(write_shard, "ngrams long")
 
     def _counted(self, blocks: DataFrame, order: int, probing: bool = False) -> DataFrame:
+        route = packets.Route(self.shards)
+
         def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, block in _blocks(batches):
                 rows, places = self._ngrams(block, order, probing)
-                yield from packets.deal(*rows, np.bincount(places)).to_batches()
+                yield from route.send(*rows, np.bincount(places)).to_batches()
 
-        return blocks.mapInArrow(count_blocks, PACKETS)
+        return route.deliver(blocks.mapInArrow(count_blocks, PACKETS))
 
     def _ngrams(
         self, block: TokenBlock, order: int, probing: bool = False

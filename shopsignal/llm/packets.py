@@ -2,8 +2,11 @@
 
 A Spark row costs some 24 bytes and a microsecond, which is too much per word of a corpus. A task
 therefore sends each *bucket* one *packet* that holds all its records for that bucket as columns.
+Buckets grow in number with the corpus, so a large one is reached by way of relays; see ``Route``.
 """
 
+import math
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.llm.text import offsets_of, run_offsets
+from shopsignal.llm.text import offsets_of, run_offsets, scramble
 from shopsignal.session import fixed_partitions
 
 PACKETS = "bucket long, sender long, packet binary"
@@ -20,6 +23,9 @@ PACKETS = "bucket long, sender long, packet binary"
 # The text that a task turns into packets at a time.
 BLOCK_BYTES = 4 << 20
 
+# The most packets that a block is cut into. Each costs as much as several hundred records.
+FAN_OUT = 2048
+
 _SCHEMA = pa.schema({"bucket": pa.int64(), "sender": pa.int64(), "packet": pa.binary()})
 
 
@@ -94,13 +100,100 @@ def gather(packets: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     return list(map(np.concatenate, zip(*opened))), offsets_of([len(part[0]) for part in opened])
 
 
-def reply(questions: pa.Table, offsets: np.ndarray, *answers: np.ndarray) -> pa.Table:
-    """Send one answer per gathered record back to the senders."""
-    packets = [pack(*(column[a:b] for column in answers)) for a, b in pairwise(offsets.tolist())]
-    return pa.table([questions["sender"], questions["bucket"], packets], schema=_SCHEMA)
-
-
-def read_replies(replies: pa.Table) -> list[np.ndarray]:
-    """The answers to a sender's records, in the order in which it sent them."""
-    opened = map(unpack, replies.sort_by("sender")["packet"].to_pylist())
-    return list(map(np.concatenate, zip(*opened)))
+class Route:
+    """The way from blocks of records to so many buckets.
+
+    With more than ``FAN_OUT`` buckets, direct packets would hold only a few records each. A block
+    then sends one packet per *relay*, which pools those of many blocks and deals them more finely.
+    Packets stay large at any size, for one more shuffle per factor of ``FAN_OUT``.
+    """
+
+    def __init__(self, buckets: int):
+        hops = math.ceil(math.log(max(buckets, 2), FAN_OUT))
+        self.buckets = buckets
+        self.relays = [math.ceil(buckets ** (1 / hops)) ** hop for hop in range(1, hops)]
+
+    def send(self, buckets: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """A block's packets, which ``deliver`` takes to the buckets of their records."""
+        return self._forward(0, 0, buckets, columns)
+
+    def deliver(self, packets: DataFrame) -> DataFrame:
+        """Pass packets through the relays. A relay works in lanes of about a bucket's size.
+
+        The lane depends on the sending task alone, so a task that is run again, and cuts its rows
+        into other blocks, still sends each record the same way.
+        """
+        sender = F.spark_partition_id().cast("long")
+        for hop, relays in enumerate(self.relays, 1):
+            in_lanes = packets.withColumn("sender", sender % math.ceil(self.buckets / relays))
+            packets = in_lanes.groupBy("bucket", "sender").applyInArrow(self._relay(hop), PACKETS)
+            sender = F.col("sender")
+        return packets
+
+    def _relay(self, hop: int) -> Callable[[pa.Table], pa.Table]:
+        def pass_on(received: pa.Table) -> pa.Table:
+            columns, _ = gather(received)
+            order = np.argsort(columns[0], kind="stable")
+            *columns, buckets = (column[order] for column in columns)
+            return self._forward(hop, received["sender"][0].as_py(), buckets, columns)
+
+        return pass_on
+
+    def _forward(
+        self, hop: int, lane: int, buckets: np.ndarray, columns: Sequence[np.ndarray]
+    ) -> pa.Table:
+        if hop == len(self.relays):
+            return deal(buckets, *columns, sender=lane)
+        relays = (scramble(buckets) % np.uint64(self.relays[hop])).view(np.int64)
+        return deal(relays, *columns, buckets, sender=lane)
+
+
+class RoundTrip:
+    """Questions from numbered blocks to buckets, and one answer to each on the way back.
+
+    A direct reply answers one packet in its order. Relays mix packets, so there each question
+    carries the number of its block and its place in it.
+    """
+
+    def __init__(self, blocks: int, buckets: int):
+        self.route = Route(max(blocks, buckets) if buckets > FAN_OUT else buckets)
+        self.lanes = max(blocks // buckets, 1)
+
+    def ask(
+        self, block: int, buckets: np.ndarray, *columns: np.ndarray, after: int = 0
+    ) -> pa.Table:
+        """A block's next questions, ``after`` so many. Their ``buckets`` must ascend throughout."""
+        if not self.route.relays:
+            return deal(buckets, *columns, sender=block)
+        places = after + np.arange(len(buckets))
+        return self.route.send(buckets, *columns, np.full_like(places, block), places)
+
+    def replies(
+        self, questions: DataFrame, answer: Callable[..., Sequence[np.ndarray]]
+    ) -> DataFrame:
+        """Packets of ``answer(bucket, *columns)``, whose ``bucket`` is the block that asked.
+
+        A bucket answers about one block's worth of questions at a time, however many blocks ask.
+        """
+
+        def reply(received: pa.Table) -> pa.Table:
+            bucket, (columns, offsets) = received["bucket"][0].as_py(), gather(received)
+            if self.route.relays:
+                *columns, blocks, places = columns
+                return self.route.send(blocks, places, *answer(bucket, *columns))
+            answers = answer(bucket, *columns)
+            packets = [pack(*(each[a:b] for each in answers)) for a, b in pairwise(offsets)]
+            return pa.table([received["sender"], received["bucket"], packets], schema=_SCHEMA)
+
+        lane = F.pmod(F.xxhash64("sender"), F.lit(self.lanes))
+        in_lanes = self.route.deliver(questions).withColumn("lane", lane)
+        return self.route.deliver(in_lanes.groupBy("bucket", "lane").applyInArrow(reply, PACKETS))
+
+    def read(self, replies: pa.Table) -> list[np.ndarray]:
+        """The answers to one block's questions, in the order in which it asked them."""
+        if self.route.relays:
+            (places, *answers), _ = gather(replies)
+            order = np.argsort(places)
+            return [column[order] for column in answers]
+        opened = map(unpack, replies.sort_by("sender")["packet"].to_pylist())
+        return list(map(np.concatenate, zip(*opened)))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.llm.packets import BLOCK_BYTES, PACKETS, bucket_count, deal, gather
+from shopsignal.llm.packets import BLOCK_BYTES, PACKETS, Route, bucket_count, gather
 from shopsignal.llm.text import (
     Words,
     count_flags,
@@ -79,6 +79,7 @@ def ordered_sets(
     """
     total = described.agg(F.sum("size")).first()[0] or 0
     buckets = bucket_count(docs, total, SHINGLES_PER_BUCKET)
+    route = Route(buckets)
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(described))
 
     def hot_frequency(hashes: np.ndarray) -> np.ndarray:
@@ -93,7 +94,7 @@ def ordered_sets(
             to = hashes % buckets
             is_hot = hot_frequency(hashes) > 0
             to[is_hot] = _bucket_of(ids[is_hot], buckets)
-            yield from deal(to, hashes, ids).to_batches()
+            yield from route.send(to, hashes, ids).to_batches()
 
     def return_shared(packets: pa.Table) -> pa.Table:
         (hashes, ids), _ = gather(packets)
@@ -104,7 +105,7 @@ def ordered_sets(
         frequency = np.repeat(np.where(estimate > 0, estimate, counts), counts)
         shared = np.flatnonzero(frequency > 1)
         rank = np.minimum(3 * np.log2(frequency[shared]), 127).astype(np.int64)
-        return deal(_bucket_of(ids[shared], buckets), hashes[shared], ids[shared], rank)
+        return route.send(_bucket_of(ids[shared], buckets), hashes[shared], ids[shared], rank)
 
     def assemble(packets: pa.Table, documents: pa.Table) -> pa.Table:
         schema = {"doc_id": pa.int64(), "size": pa.int64(), "keys": pa.binary()}
@@ -124,8 +125,8 @@ def ordered_sets(
         packed = [own.tobytes() for own in sets]
         return pa.table([own_ids[kept], sizes[kept], packed, heads], schema=schema)
 
-    sent = docs.mapInArrow(send_shingles, PACKETS)
-    shared = sent.groupBy("bucket").applyInArrow(return_shared, PACKETS)
+    sent = route.deliver(docs.mapInArrow(send_shingles, PACKETS))
+    shared = route.deliver(sent.groupBy("bucket").applyInArrow(return_shared, PACKETS))
     documents = wanted.select(
         _bucket_of(F.col("doc_id"), buckets).alias("bucket"), "doc_id", "size"
     )

@@ -51,10 +51,11 @@ class Vocabulary:
 
     def learn(self, texts: DataFrame) -> tuple[int, int]:
         """Count the tokens of ``(doc_id, text)``; return the number of all and of distinct ones."""
+        route = packets.Route(self.shards)
 
         def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, _, tokens, hashes in self._split(batches):
-                counted = packets.deal(hashes % self.shards, hashes, np.bincount(tokens))
+                counted = route.send(hashes % self.shards, hashes, np.bincount(tokens))
                 yield from counted.to_batches()
 
         def write_shard(received: pa.Table) -> pa.Table:
@@ -67,7 +68,7 @@ class Vocabulary:
             write_arrays(self._file(shard), {"hashes": hashes, "ids": ids, "counts": counts})
             return pa.table({"tokens": [int(counts.sum())], "words": [len(hashes)]})
 
-        counted = texts.mapInArrow(count_block, PACKETS)
+        counted = route.deliver(texts.mapInArrow(count_block, PACKETS))
         counted = packets.to_every_bucket(counted, range(self.shards), 2)
         sizes = counted.groupBy("bucket").applyInArrow(write_shard, "tokens long, words long")
         return tuple(sizes.agg(F.sum("tokens"), F.sum("words")).first())
@@ -85,19 +86,17 @@ class Vocabulary:
             for batch in batches:
                 for number, packed in zip(batch["bucket"].to_pylist(), batch["hashes"]):
                     hashes = np.frombuffer(packed.as_py(), np.int64)
-                    asked = packets.deal(hashes % self.shards, hashes, sender=number)
-                    yield from asked.to_batches()
+                    yield from trip.ask(number, hashes % self.shards, hashes).to_batches()
 
-        def answer(questions: pa.Table) -> pa.Table:
-            shard = map_arrays(self._file(questions["bucket"][0].as_py()))
-            (hashes,), offsets = packets.gather(questions)
+        def answer(number: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            shard = map_arrays(self._file(number))
             places = pd.Index(shard["hashes"]).get_indexer(hashes)
             ids, counts = np.append(shard["ids"], UNKNOWN), np.append(shard["counts"], 0)
-            return packets.reply(questions, offsets, ids[places], counts[places])
+            return ids[places], counts[places]
 
         def number_words(block: pa.Table, replies: pa.Table) -> pa.Table:
             doc_ids, lengths, tokens = packets.unpack(block["packet"][0].as_py())
-            ids, counts = (np.append(column, 0) for column in packets.read_replies(replies))
+            ids, counts = (np.append(column, 0) for column in trip.read(replies))
             ids, firsts, places = np.unique(ids, return_index=True, return_inverse=True)
             packet = packets.pack(
                 *TokenBlock(doc_ids, lengths, places[tokens], ids, counts[firsts])
@@ -108,8 +107,9 @@ class Vocabulary:
             # Once stored, a block keeps its number and content whichever tasks are run again.
             blocks = texts.mapInArrow(split, "packet binary, hashes binary")
             blocks = keep_briefly(blocks.withColumn("bucket", F.monotonically_increasing_id()))
+            trip = packets.RoundTrip(blocks.count(), self.shards)
             questions = blocks.select("bucket", "hashes").mapInArrow(ask, PACKETS)
-            replies = questions.groupBy("bucket").applyInArrow(answer, PACKETS)
+            replies = trip.replies(questions, answer)
             return keep(
                 blocks.select("bucket", "packet")
                 .groupBy("bucket")

@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shopsignal.llm import jaccard, queries, queries_sql, shingles
+from shopsignal.llm import jaccard, packets, queries, queries_sql, shingles
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -47,8 +47,11 @@ def test_the_sample_matches_sql(spark, shop_dir):
     assert_same_rows(queries.similar_documents(spark, shop_dir), expected)
 
 
-@pytest.mark.parametrize("width, percent", [(4, 85), (2, 80)])
-def test_families_around_the_threshold_match_all_pairs(spark, monkeypatch, width, percent):
+@pytest.mark.parametrize("width, percent, relayed", [(4, 85, False), (2, 80, False), (5, 80, True)])
+def test_families_around_the_threshold_match_all_pairs(spark, monkeypatch, width, percent, relayed):
+    if relayed:
+        monkeypatch.setattr(packets, "FAN_OUT", 4)
+        monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 4000)
     monkeypatch.setattr(jaccard, "TILE", 7)
     monkeypatch.setattr(shingles, "MIN_PROBES", 1)
     draw = random.Random(width)

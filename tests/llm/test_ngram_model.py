@@ -51,7 +51,9 @@ def test_the_sample_matches_sql_and_context_helps_held_out_texts(spark, shop_dir
     assert held_out.score.sum() > held_out.base_score.sum()
 
 
-def test_scores_match_a_model_in_dictionaries(spark, tmp_path):
+@pytest.mark.parametrize("fan_out", [packets.FAN_OUT, 2], ids=["direct", "relayed"])
+def test_scores_match_a_model_in_dictionaries(spark, tmp_path, monkeypatch, fan_out):
+    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
     # A third of the tokens are one pair of words, whose contexts are spread over the shards.
     training = [prose(seed, 40, 60).replace(" w1", " of the w1") for seed in range(60)]
     training += ["of the " * 400, *ODD_TEXTS[:-1]]
@@ -97,11 +99,3 @@ def test_the_trie_holds_exactly_its_rows(stride):
     numbers = {tuple(row): number for number, row in enumerate(stored.T.tolist())}
     found = walk_trie(build_trie(stored), asked)[-1]
     assert found.tolist() == [numbers.get(tuple(row), -1) for row in asked.T.tolist()]
-
-
-def test_packets_carry_any_integers():
-    values = np.array([2**63 - 1, -(2**63), 0, 7, 7, -1])
-    buckets = np.array([5, 5, 0, 300, 0, 5])
-    (first, second), _ = packets.gather(packets.deal(buckets, values, -values))
-    order = packets.bucket_order(buckets)
-    assert (first == values[order]).all() and (second == -values[order]).all()
