@@ -82,7 +82,7 @@ def run_order_deadlines(
 
     def decide(held: DataFrame, due: Due, batch_id: int) -> None:
         def write(decided: DataFrame) -> None:
-            verdicts.append(describe_verdicts(decided, timeout), batch_id)
+            verdicts.append(describe_verdicts(decided), batch_id)
 
         events = held.withColumns({"key": F.col("order_id"), "opens": is_create()})
         decide_due(events, due, batch_id, watches, timeout, write)

@@ -2,17 +2,18 @@
 
 A closing event sets a key's flag. An opening event adds a deadline unless the flag is set, and
 equal deadlines are one. Each deadline reports whether the flag is set, and clears it. The result is
-one ``(key, deadline, closed)`` row for every deadline that fires.
+one ``(key, opened_at, closed)`` row for every deadline that fires.
 
-Events are first reduced to *steps*: ``(key, clock, seq, deadline, copies)``. ``deadline`` is null
-for a closing event, and all deadlines up to ``clock`` fire before the step is taken. Events that
-would have the same effect share one step.
+Events are first reduced to *steps*: ``(key, clock, seq, opened_at, copies)``. ``opened_at`` is null
+for a closing event. All deadlines opened at least ``delay`` before ``clock`` fire before the step
+is taken. Events that would have the same effect share one step. Nothing is ever added to a time, so
+the rule holds at both ends of the 64-bit range.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import LONG_MIN, floor_div, plus
+from shopsignal.functions.epoch import LONG_MIN, elapsed, floor_div
 from shopsignal.operators.arrival import with_high_water
 from shopsignal.operators.joins import lookup
 from shopsignal.operators.timeline import oversized_keys
@@ -28,8 +29,8 @@ def verdicts_in_event_order(
 ) -> DataFrame:
     """Take the events by ``event_time``. A deadline fires after the events of its own second."""
     relevant = events.where(opens | closes)
-    steps = steps_per_second(relevant, key, opens, timeout)
-    return _decide(steps, oversized_keys(relevant, [key]), reach=timeout)
+    steps = _steps_per_second(relevant, key, opens)
+    return _decide(steps, oversized_keys(relevant, [key]), delay=timeout + 1)
 
 
 def verdicts_in_arrival_order(
@@ -44,53 +45,52 @@ def verdicts_in_arrival_order(
     actions = materialize(
         arrived.select(
             F.col(key).alias("key"),
-            F.coalesce(plus("high_water", -lateness), F.lit(LONG_MIN)).alias("clock"),
+            F.coalesce("high_water", F.lit(LONG_MIN)).alias("clock"),
             "seq",
-            F.when(opens, plus("event_time", timeout)).alias("deadline"),
+            F.when(opens, F.col("event_time")).alias("opened_at"),
         )
     )
-    closings = actions.where(F.isnull("deadline"))
+    delay = timeout + lateness
+    closings = actions.where(F.isnull("opened_at"))
     closed_at = closings.groupBy("key", "clock").agg(F.min("seq").alias("closed_at"))
-    copies = F.when(F.col("deadline") <= F.col("clock"), F.count("*")).otherwise(1)
+    copies = F.when(elapsed("opened_at", "clock") >= delay, F.count("*")).otherwise(1)
     steps = (
         lookup(actions, closed_at, ["key", "clock"], "left")
         .where(F.isnull("closed_at") | (F.col("seq") <= F.col("closed_at")))
-        .groupBy("key", "clock", "deadline")
+        .groupBy("key", "clock", "opened_at")
         .agg(F.min("seq").alias("seq"), copies.alias("copies"))
     )
-    return _decide(steps, oversized_keys(actions, ["key"]), reach=timeout + lateness)
+    return _decide(steps, oversized_keys(actions, ["key"]), delay)
 
 
-def steps_per_second(
-    events: DataFrame, key: str, opens: Column, timeout: int, *also_by: Column
-) -> DataFrame:
+def _steps_per_second(events: DataFrame, key: str, opens: Column) -> DataFrame:
     """The steps of opening and closing events in event order: at most two per key and second."""
     return (
         events.groupBy(
             F.col(key).alias("key"),
-            plus("event_time", -1).alias("clock"),
-            F.when(opens, plus("event_time", timeout)).alias("deadline"),
-            *also_by,
+            F.col("event_time").alias("clock"),
+            F.when(opens, F.col("event_time")).alias("opened_at"),
         )
         .agg(F.min("seq").alias("seq"))
-        .select("key", "clock", "seq", "deadline", F.lit(1).cast("long").alias("copies"))
+        .select("key", "clock", "seq", "opened_at", F.lit(1).cast("long").alias("copies"))
     )
 
 
-def _decide(steps: DataFrame, oversized: DataFrame | None, reach: int) -> DataFrame:
+def _decide(steps: DataFrame, oversized: DataFrame | None, delay: int) -> DataFrame:
     if oversized is None:
-        return _decide_whole_keys(steps)
+        return _decide_whole_keys(steps, delay)
     steps, oversized = materialize(steps), F.broadcast(oversized.toDF("key"))
-    block = floor_div("clock", TIMEOUTS_PER_BLOCK * max(reach, 1))
+    block = floor_div("clock", TIMEOUTS_PER_BLOCK * max(delay, 1))
     blocks = steps.join(oversized, "key", "left_semi").withColumn("block", block)
-    in_blocks = replay(blocks.unionByName(handovers(blocks, reach)))
-    return _decide_whole_keys(steps.join(oversized, "key", "left_anti")).unionByName(in_blocks)
+    in_blocks = replay(blocks.unionByName(handovers(blocks, delay)), delay)
+    whole_keys = _decide_whole_keys(steps.join(oversized, "key", "left_anti"), delay)
+    return whole_keys.unionByName(in_blocks)
 
 
-def _decide_whole_keys(steps: DataFrame) -> DataFrame:
+def _decide_whole_keys(steps: DataFrame, delay: int) -> DataFrame:
     """A key that opens once is decided by a formula. The few others are replayed step by step."""
     per_key = Window.partitionBy("key")
-    opening = F.isnotnull("deadline")
+    opening = F.isnotnull("opened_at")
     place, first_close = F.struct("clock", "seq"), F.col("first_close")
     marked = steps.withColumns(
         {
@@ -98,11 +98,11 @@ def _decide_whole_keys(steps: DataFrame) -> DataFrame:
             "first_close": F.min(F.when(~opening, place)).over(per_key),
         }
     )
-    in_time = F.coalesce(first_close["clock"] < F.col("deadline"), F.lit(False))
+    in_time = F.coalesce(elapsed("opened_at", first_close["clock"]) < delay, F.lit(False))
     single = (
         marked.where((F.col("openings") == 1) & opening)
         .where(first_close.isNull() | (place < first_close))
-        .select("key", "deadline", in_time.alias("closed"))
+        .select("key", "opened_at", in_time.alias("closed"))
     )
     repeated = marked.where(F.col("openings") > 1).withColumn("block", F.lit(LAST_BLOCK))
-    return single.unionByName(replay(repeated))
+    return single.unionByName(replay(repeated, delay))

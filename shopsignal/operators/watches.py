@@ -3,6 +3,9 @@
 A key's steps can be cut into blocks although each depends on all before it. Whether the flag is
 clear or a deadline is pending at a block's end is always an *or* of such facts at its start. So
 every block can work out, by itself, which starting facts lead to which final ones: its *effect*.
+
+A deadline is known by the time at which it was opened, since its own time may not fit 64 bits. It
+fires once the clock is ``delay`` past that.
 """
 
 import json
@@ -24,9 +27,9 @@ from shopsignal.functions.epoch import LONG_MAX, LONG_MIN
 # Executors get this module's code with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STEPS = "key bigint, block bigint, clock bigint, seq bigint, deadline bigint, copies bigint"
+STEPS = "key bigint, block bigint, clock bigint, seq bigint, opened_at bigint, copies bigint"
 EFFECTS = "key bigint, block bigint, start bigint, effect string"
-VERDICTS = "key bigint, deadline bigint, closed boolean"
+VERDICTS = "key bigint, opened_at bigint, closed boolean"
 
 # The block at whose end all deadlines fire that are still pending.
 LAST_BLOCK = LONG_MAX
@@ -41,42 +44,42 @@ class Watch:
         self.closed = closed
         self.pending = list(pending)
 
-    def take(self, deadline: int | None) -> None:
-        """Take a step: add its deadline, or set the flag if it has none."""
-        if deadline is None:
+    def take(self, opened_at: int | None) -> None:
+        """Take a step: add its deadline, or set the flag if it opens none."""
+        if opened_at is None:
             self.closed = True
         elif not self.closed:
-            place = bisect_left(self.pending, deadline)
-            if self.pending[place : place + 1] != [deadline]:
-                self.pending.insert(place, deadline)
+            place = bisect_left(self.pending, opened_at)
+            if self.pending[place : place + 1] != [opened_at]:
+                self.pending.insert(place, opened_at)
 
-    def fire(self, clock: int) -> list[tuple[int, bool]]:
-        """The verdicts ``(deadline, closed)`` that are due by ``clock``."""
+    def fire(self, opened_by: int) -> list[tuple[int, bool]]:
+        """The verdicts ``(opened_at, closed)`` of the deadlines opened up to that time."""
         verdicts = []
-        while self.pending and self.pending[0] <= clock:
+        while self.pending and self.pending[0] <= opened_by:
             verdicts.append((self.pending.pop(0), self.closed))
             self.closed = False
         return verdicts
 
 
-def replay(steps: DataFrame) -> DataFrame:
+def replay(steps: DataFrame, delay: int) -> DataFrame:
     """The verdicts of each block of ``STEPS``, starting from a fresh watch."""
-    return _stream_through(_sorted_blocks(steps), _replay, VERDICTS)
+    return _stream_through(_sorted_blocks(steps), lambda rows: _replay(rows, delay), VERDICTS)
 
 
-def handovers(steps: DataFrame, reach: int) -> DataFrame:
+def handovers(steps: DataFrame, delay: int) -> DataFrame:
     """Further steps that, put in front of each block, recreate the watch left by the one before.
 
-    No deadline that is pending at a step lies more than ``reach`` after that step's clock.
+    No deadline that is pending at a step may have been opened after that step's clock.
     """
-    effects = _stream_through(_sorted_blocks(steps), lambda rows: _effects(rows, reach), EFFECTS)
+    effects = _stream_through(_sorted_blocks(steps), lambda rows: _effects(rows, delay), EFFECTS)
     in_order = effects.repartition("key").sortWithinPartitions("key", "block")
-    return _stream_through(in_order, _hand_over, STEPS)
+    return _stream_through(in_order, lambda rows: _hand_over(rows, delay), STEPS)
 
 
 def _sorted_blocks(steps: DataFrame) -> DataFrame:
     order = ["key", "block", "clock", "seq"]
-    blocks = steps.select(*order, "deadline", "copies").repartition("key", "block")
+    blocks = steps.select(*order, "opened_at", "copies").repartition("key", "block")
     return blocks.sortWithinPartitions(*order)
 
 
@@ -92,19 +95,19 @@ def _stream_through(rows: DataFrame, function: Callable, schema: str) -> DataFra
     return rows.mapInArrow(convert, schema)
 
 
-def _replay(steps: Iterator[tuple]) -> Iterator[tuple]:
+def _replay(steps: Iterator[tuple], delay: int) -> Iterator[tuple]:
     for (key, block), own_steps in groupby(steps, itemgetter(0, 1)):
         watch = Watch()
-        for _, _, clock, _, deadline, copies in own_steps:
-            yield from ((key, *verdict) for verdict in watch.fire(clock))
+        for _, _, clock, _, opened_at, copies in own_steps:
+            yield from ((key, *verdict) for verdict in watch.fire(clock - delay))
             for _ in range(copies):
-                watch.take(deadline)
-                yield from ((key, *verdict) for verdict in watch.fire(clock))
+                watch.take(opened_at)
+                yield from ((key, *verdict) for verdict in watch.fire(clock - delay))
         if block == LAST_BLOCK:
             yield from ((key, *verdict) for verdict in watch.fire(LONG_MAX))
 
 
-def _effects(steps: Iterator[tuple], reach: int) -> Iterator[tuple]:
+def _effects(steps: Iterator[tuple], delay: int) -> Iterator[tuple]:
     """Follow a :class:`Watch` with each fact replaced by the bit set of its possible causes.
 
     Bit 0 stands for the flag being clear at the block's start, bit ``i`` for a deadline pending
@@ -113,34 +116,34 @@ def _effects(steps: Iterator[tuple], reach: int) -> Iterator[tuple]:
     for (key, block), own_steps in groupby(steps, itemgetter(0, 1)):
         first = next(own_steps)
         start = first[2]
-        clear, pending = 1, {start + i: 1 << i for i in range(1, reach + 1)}
+        clear, pending = 1, {start - delay + i: 1 << i for i in range(1, delay + 1)}
         queue = list(pending)
-        for _, _, clock, _, deadline, _ in chain([first], own_steps):
-            while queue and queue[0] <= clock:
+        for _, _, clock, _, opened_at, _ in chain([first], own_steps):
+            while queue and queue[0] + delay <= clock:
                 clear |= pending.pop(heappop(queue))
-            if deadline is None:
+            if opened_at is None:
                 clear = 0
-            elif deadline in pending:
-                pending[deadline] |= clear
-            elif deadline > clock:
-                pending[deadline] = clear
-                heappush(queue, deadline)
-        causes = [(deadline, hex(bits)) for deadline, bits in sorted(pending.items()) if bits]
+            elif opened_at in pending:
+                pending[opened_at] |= clear
+            elif opened_at + delay > clock:
+                pending[opened_at] = clear
+                heappush(queue, opened_at)
+        causes = [(opened_at, hex(bits)) for opened_at, bits in sorted(pending.items()) if bits]
         yield key, block, start, json.dumps([hex(clear), causes])
 
 
-def _hand_over(effects: Iterator[tuple]) -> Iterator[tuple]:
+def _hand_over(effects: Iterator[tuple], delay: int) -> Iterator[tuple]:
     def as_steps(key: int, block: int, watch: Watch) -> Iterator[tuple]:
-        deadlines = [*watch.pending, None] if watch.closed else watch.pending
-        return ((key, block, LONG_MIN, seq, deadline, 1) for seq, deadline in enumerate(deadlines))
+        openings = [*watch.pending, None] if watch.closed else watch.pending
+        return ((key, block, LONG_MIN, seq, time, 1) for seq, time in enumerate(openings))
 
     for key, own_effects in groupby(effects, itemgetter(0)):
         watch = Watch()
         for _, block, start, effect in own_effects:
             yield from as_steps(key, block, watch)
-            watch.fire(start)
-            facts = sum(1 << (deadline - start) for deadline in watch.pending) | (not watch.closed)
+            watch.fire(start - delay)
+            facts = sum(1 << (time + delay - start) for time in watch.pending) | (not watch.closed)
             clear, causes = json.loads(effect)
-            pending = (deadline for deadline, bits in causes if int(bits, 16) & facts)
+            pending = (opened_at for opened_at, bits in causes if int(bits, 16) & facts)
             watch = Watch(not int(clear, 16) & facts, pending)
         yield from as_steps(key, LAST_BLOCK, watch)

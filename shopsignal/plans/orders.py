@@ -74,7 +74,7 @@ def decide_deadlines(events: DataFrame, timeout: int = PAYMENT_TIMEOUT) -> DataF
     """The deadline rule, with events taken in event time."""
     known = identified(events)
     verdicts = verdicts_in_event_order(known, "order_id", is_create(), is_pay(), timeout)
-    return describe_verdicts(verdicts, timeout)
+    return describe_verdicts(verdicts)
 
 
 def decide_deadlines_as_arrived(
@@ -88,14 +88,14 @@ def decide_deadlines_as_arrived(
     verdicts = verdicts_in_arrival_order(
         known, "order_id", is_create(), is_pay(), timeout, lateness
     )
-    return describe_verdicts(verdicts, timeout)
+    return describe_verdicts(verdicts)
 
 
-def describe_verdicts(verdicts: DataFrame, timeout: int) -> DataFrame:
-    """From ``(key, deadline, closed)`` to ``(order_id, create_time, status, result_msg)``."""
+def describe_verdicts(verdicts: DataFrame) -> DataFrame:
+    """From ``(key, opened_at, closed)`` to ``(order_id, create_time, status, result_msg)``."""
     return verdicts.withColumns(_result(F.col("closed"), DEADLINE_MESSAGES)).select(
         F.col("key").alias("order_id"),
-        (F.col("deadline") - timeout).alias("create_time"),
+        F.col("opened_at").alias("create_time"),
         "status",
         "result_msg",
     )

@@ -13,14 +13,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import LONG_MAX, LONG_MIN, plus
+from shopsignal.functions.epoch import LONG_MAX, LONG_MIN, elapsed, plus
 from shopsignal.operators.deadlines import verdicts_in_event_order
 from shopsignal.operators.joins import lookup
 from shopsignal.session import cached
 from shopsignal.sources.outputs import KeyedTable
 from shopsignal.streaming.holding import Due
 
-# "closed_at" is when the flag was set, if it is. At most one deadline per second can be pending.
+# "closed_at" is when the flag was set, if it is. Deadlines are known by their opening times, so at
+# most one per second can be pending.
 WATCHES = "key bigint, closed_at bigint, fired_through bigint, pending array<bigint>"
 
 
@@ -32,40 +33,40 @@ def decide_due(
     timeout: int,
     write: Callable[[DataFrame], None],
 ) -> None:
-    """``write`` the due ``(key, deadline, closed)`` of ``(key, seq, event_time, opens, clock)``."""
+    """``write`` the due verdicts on events ``(key, seq, event_time, opens, clock)``."""
     opens, deadline = F.col("opens"), plus("event_time", timeout)
     news = held.where(due.holds("clock")).select("key", "seq", "event_time", opens)
     known = watches.read(matching=held.where(due.holds("clock") | opens & due.holds(deadline)))
-    is_decided = F.when(opens, deadline).otherwise(F.col("event_time")) <= F.col("fired_through")
-    pending = known.select("key", F.explode("pending").alias("deadline"))
+    is_decided = elapsed("fired_through", "event_time") <= F.when(opens, 0).otherwise(timeout)
+    pending = known.select("key", F.explode("pending").alias("opened_at"))
     flagged = known.dropna(subset="closed_at")
     events = (
         lookup(news, known.select("key", "fired_through"), ["key"], "left")
         .where(~is_decided.eqNullSafe(True))
         .select(*news.columns)
-        .union(pending.select("key", F.lit(LONG_MIN), F.col("deadline") - timeout, F.lit(True)))
+        .union(pending.select("key", F.lit(LONG_MIN), "opened_at", F.lit(True)))
         .union(flagged.select("key", F.lit(LONG_MAX), "closed_at", F.lit(False)))
     )
     verdicts = verdicts_in_event_order(events, "key", opens, ~opens, timeout)
     if due.is_last:
         write(verdicts)
         return
-    has_fired = F.col("deadline") < due.stop
+    has_fired = F.col("opened_at") < max(due.stop - timeout, LONG_MIN)
     with cached(verdicts):
         # Verdicts go first: until they are stored, a replay must find the earlier watches.
         write(verdicts.where(has_fired))
         closings = events.where(~opens).select("key", F.col("event_time").alias("closed_at"))
-        fired = F.max(F.when(has_fired, F.col("deadline")))
-        is_set = fired.isNull() | (F.max("closed_at") > fired)
+        fired = F.max(F.when(has_fired, F.col("opened_at")))
+        is_set = fired.isNull() | (elapsed(fired, F.max("closed_at")) > timeout)
         changed = (
-            verdicts.select("key", "deadline")
+            verdicts.select("key", "opened_at")
             .union(known.select("key", "fired_through"))
             .unionByName(closings, allowMissingColumns=True)
             .groupBy("key")
             .agg(
                 F.when(is_set, F.max("closed_at")).alias("closed_at"),
                 fired.alias("fired_through"),
-                F.collect_list(F.when(~has_fired, F.col("deadline"))).alias("pending"),
+                F.collect_list(F.when(~has_fired, F.col("opened_at"))).alias("pending"),
             )
         )
         watches.upsert(changed, batch)

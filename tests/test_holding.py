@@ -92,6 +92,16 @@ def test_a_busy_order_over_many_days(spark, tmp_path, tiny_blocks):
     assert_same_rows(job.read("verdicts"), expected)
 
 
+def test_deadlines_beyond_the_64_bit_range_fire_at_the_end(spark, tmp_path):
+    events = [(1, "create", 700), (2, "create", 20), (2, "create", 10), (2, "pay", 0)]
+    lines = numbered(f"{order},{kind},{2**63 - 1 - before}" for order, kind, before in events)
+    paths = fed(tmp_path / "in", lines, files=2).path, str(tmp_path / "out")
+    job = orders.run_order_deadlines(spark, *paths, **TABLE, schedule=ONE_BY_ONE)
+    expected = by_hand.order_deadlines_job(write_tables(tmp_path, order_lines=lines))
+    assert len(expected) == 3
+    assert_same_rows(job.read("verdicts"), expected)
+
+
 def test_a_late_payment_corrects_its_match_and_the_timeout_is_pinned(spark, tmp_path):
     feed = Feed(tmp_path / "in", LINES)
     feed.send(f"1,create,{T}", f"2,other,{T + 2000}")

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from shopsignal.functions.epoch import LONG_MAX, LONG_MIN
 from shopsignal.functions.epoch_sql import utc_day
 from shopsignal.plans import orders
 from shopsignal.plans.orders_sql import ORDER_OUTCOMES
@@ -65,14 +66,17 @@ def tangled_history(seed):
     return numbered(events)
 
 
-@pytest.mark.parametrize("seed", range(3))
-@pytest.mark.parametrize(
+both_deadline_rules = pytest.mark.parametrize(
     "rule, by_hand_rule, options",
     [
         (orders.decide_deadlines, by_hand.deadline_verdicts, {}),
         (orders.decide_deadlines_as_arrived, by_hand.deadline_verdicts_as_arrived, {"lateness": 3}),
     ],
 )
+
+
+@pytest.mark.parametrize("seed", range(3))
+@both_deadline_rules
 def test_cutting_a_busy_order_into_blocks_changes_no_verdict(
     spark, tiny_blocks, seed, rule, by_hand_rule, options
 ):
@@ -85,6 +89,19 @@ def test_cutting_a_busy_order_into_blocks_changes_no_verdict(
     assert_same_rows(verdicts.select(*VERDICT), expected)
 
 
+@both_deadline_rules
+def test_verdicts_at_both_ends_of_the_64_bit_range(spark, tiny_blocks, rule, by_hand_rule, options):
+    history = [event[1:] for event in tangled_history(seed=0)[:3_000] if event[3] >= -500]
+    last = max(time for _, _, time in history)
+    events = numbered(
+        (order, kind, time + shift)
+        for shift in (LONG_MIN + 500, LONG_MAX - last)
+        for order, kind, time in [*history, (99, "create", last - 1), (99, "create", last)]
+    )
+    verdicts = rule(frame(spark, events, ORDER_EVENTS), timeout=10, **options)
+    assert_same_rows(verdicts.select(*VERDICT), by_hand_rule(events, timeout=10, **options))
+
+
 def test_latency_percentiles_are_observed_waits_of_nearly_the_right_rank(spark, data_dir):
     waits = defaultdict(list)
     for day, wait in sql(
