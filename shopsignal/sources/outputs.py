@@ -54,7 +54,8 @@ class Table:
         paths = [self.folder.child(f"batch={number}") for number in batches]
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls)
+            # The limit lets the optimizer drop every join and union with these rows.
+            return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*schema.names)
 

@@ -9,6 +9,7 @@ operator runs on those still in reach, and the results that have fallen due are
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,9 @@ class Due:
     def holds(self, time: Column | str) -> Column:
         return column(time).between(self.start, self.stop - 1)
 
+    def meets(self, first: int, last: int) -> bool:
+        return first < self.stop and last >= self.start
+
     def closing(self, spans: DataFrame, windows: Sliding) -> DataFrame:
         """Cut spans of windows down to the windows whose last second is due."""
         first, stop = (
@@ -108,7 +112,7 @@ class Holding:
             name: Table(spark, folder.child(name), schema) for name in ("new", "merged")
         }
         self._notes = Notes(spark, folder.child("notes"))
-        # "new" and "merged" list the batches that are still in reach, each with its highest clock.
+        # "new" and "merged" list the batches still in reach, with their lowest and highest clock.
         start = {"batch": -1, "watermark": LONG_MIN, "newest": {}, "new": [], "merged": []}
         self._state = self._notes.last() or start
         self.late_events = 0
@@ -130,17 +134,27 @@ class Holding:
         is_kept = F.lit(True) if rule.keep is None else rule.keep
         is_late = F.col("clock") < watermark
         feed = F.col("feed") if self.feeds > 1 else F.lit("all")
-        arrived = events.groupBy(feed).agg(F.max("clock"), F.count_if(is_kept & is_late)).collect()
-        if late_events := sum(late for _, _, late in arrived):
+        is_held = is_kept if rule.keep_late else is_kept & ~is_late
+        held_at = F.when(is_held, F.greatest("clock", F.lit(watermark)))
+        arrived = (
+            events.groupBy(feed.alias("feed"))
+            .agg(
+                F.max("clock").alias("newest"),
+                F.count_if(is_kept & is_late).alias("late"),
+                F.array_compact(F.array(F.min(held_at), F.max(held_at))).alias("held"),
+            )
+            .collect()
+        )
+        if late_events := sum(row.late for row in arrived):
             self.late.append(events.where(is_kept & is_late), batch)
             self.late_events += late_events
 
-        kept = events.where(is_kept if rule.keep_late else is_kept & ~is_late)
-        kept = kept.withColumn("clock", F.greatest("clock", F.lit(watermark)))
-        self._tables["new"].append(rule.condense(kept), batch)
-        state["new"] = [*state["new"], (batch, max([watermark, *(top for _, top, _ in arrived)]))]
+        if clocks := [clock for row in arrived for clock in row.held]:
+            held = events.where(is_held).withColumn("clock", held_at)
+            self._tables["new"].append(rule.condense(held), batch)
+            state["new"] = [*state["new"], (batch, min(clocks), max(clocks))]
         state["newest"] = newest = state["newest"] | {
-            name: max(top, state["newest"].get(name, top)) for name, top, _ in arrived
+            row.feed: max(row.newest, state["newest"].get(row.feed, LONG_MIN)) for row in arrived
         }
         if len(newest) == self.feeds:
             reached = min(newest.values()) - rule.lateness
@@ -155,21 +169,27 @@ class Holding:
             self._advance(dict(self._state), END_OF_TIME, CLOSING_BATCH)
 
     def _advance(self, state: dict, watermark: int, batch: int) -> None:
-        new, merged = (
-            table.read_batches([number for number, _ in state[name]]).drop("batch")
-            for name, table in self._tables.items()
-        )
         if watermark > state["watermark"]:
-            in_reach = Due(max(state["watermark"] - self.rule.reach, LONG_MIN), watermark)
-            held = new.union(merged).where(in_reach.holds("clock"))
-            if not held.isEmpty():
-                self.rule.publish(held, Due(state["watermark"], watermark), batch)
+            self._publish(state, Due(state["watermark"], watermark), batch)
         if len(state["new"]) >= BATCHES_PER_MERGE:
-            self._tables["merged"].append(new, batch)
-            state["merged"] = [*state["merged"], (batch, max(top for _, top in state["new"]))]
+            numbers, lowest, highest = zip(*state["new"])
+            self._tables["merged"].append(self._tables["new"].read_batches(numbers), batch)
+            state["merged"] = [*state["merged"], (batch, min(lowest), max(highest))]
             state["new"] = []
         for name in self._tables:
             state[name] = [
-                entry for entry in state[name] if entry[1] >= watermark - self.rule.reach
+                entry for entry in state[name] if entry[-1] >= watermark - self.rule.reach
             ]
         self._state = self._notes.add(batch, state | {"watermark": watermark})
+
+    def _publish(self, state: dict, due: Due, batch: int) -> None:
+        """Run the rule on the batches whose clocks are in reach, if there are any."""
+        in_reach = Due(max(due.start - self.rule.reach, LONG_MIN), due.stop)
+        parts = [
+            table.read_batches(numbers).drop("batch")
+            for name, table in self._tables.items()
+            if (numbers := [number for number, *ends in state[name] if in_reach.meets(*ends)])
+        ]
+        if parts:
+            held = reduce(DataFrame.union, parts).where(in_reach.holds("clock"))
+            self.rule.publish(held, due, batch)
