@@ -1,7 +1,6 @@
 """Publishing the item and URL leaderboards."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from shopsignal.plans.items import ITEM_WINDOWS, TOP_ITEMS, is_view, rank_items,
 from shopsignal.plans.urls import TOP_URLS, URL_WINDOWS, hits
 from shopsignal.session import materialize, scratch_folder
 from shopsignal.sources.catalog import BEHAVIOR_EVENTS, LATENESS, table_path
-from shopsignal.sources.feeds import Parsed, parse_access, parse_behavior
+from shopsignal.sources.feeds import parse_access, parse_behavior
 from shopsignal.sources.lines import LineFormat, StoredFormat, fingerprint, read_lines
 from shopsignal.sources.outputs import DeliveryTable, KeyedTable, Table
 from shopsignal.sources.topic import BEHAVIOR_TOPIC, Consumer, StartingPosition, message_lines
@@ -79,26 +78,14 @@ def run_hot_items_from_topic(
     job = StreamJob(spark, output, schedule, size=size, slide=slide)
     messages = job.read_messages(source, Consumer(topic, start, group, batch_limit, properties))
     parsed = parse_behavior(first_deliveries(message_lines(messages)))
-    quarantine = job.table("quarantine", parsed.rejected.schema)
     ranking = job.table("ranking", ITEM_RANKING)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
         ranking.append(top_per_window(closed, windows, "item_id", n), batch_id)
 
-    def timed(lines: Parsed) -> DataFrame:
-        spanned = windows.spanned(lines.accepted, "event_time")
-        return spanned.withColumn("clock", F.col("event_time"))
-
     options = {"lateness": lateness, "every": publish_every, "keep": is_view()}
     rule = window_rule(publish, windows, ["item_id"], [F.count("*").alias("cnt")], **options)
-    holding = job.holding("ranking", timed(parsed), rule)
-
-    def take(batch: DataFrame, batch_id: int) -> None:
-        lines = replace(parsed, rows=batch)
-        quarantine.append(lines.rejected, batch_id)
-        holding.take(timed(lines), batch_id)
-
-    job.each_batch("ranking", parsed.rows, take)
+    job.apply_to_lines("ranking", parsed, lambda rows: windows.spanned(rows, "event_time"), rule)
     return job.start()
 
 
@@ -123,16 +110,18 @@ def run_hot_urls(
     windows = Sliding(size, slide)
     job = StreamJob(spark, output, schedule, size=size, slide=slide, zone=zone)
     parsed = parse_access(job.read_lines(source, source_format, ordered=False), zone)
-    job.append("quarantine", parsed.rejected)
     reports = job.table("reports", REPORTS)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
         leaderboard = top_per_window(closed, windows, "url", n)
         reports.append(render_reports(leaderboard, URL_REPORT, zone), batch_id)
 
+    def spanned_hits(requests: DataFrame) -> DataFrame:
+        return windows.spanned(hits(requests), "event_time")
+
     options = {"lateness": lateness, "every": publish_every}
     rule = window_rule(publish, windows, ["url"], [F.count("*").alias("cnt")], **options)
-    job.apply("reports", windows.spanned(hits(parsed.accepted), "event_time"), "event_time", rule)
+    job.apply_to_lines("reports", parsed, spanned_hits, rule)
     return job.start()
 
 

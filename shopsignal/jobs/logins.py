@@ -84,14 +84,14 @@ def run_failure_pairs(
 ) -> StreamJob:
     """Write a ``warning`` for two failures adjacent in event time; echo all logins to ``input``."""
     job = StreamJob(spark, output, schedule, within=within)
-    logins = _read_logins(job, source, source_format)
-    job.append("input", logins)
+    logins = parse_logins(job.read_lines(source, source_format))
     warnings = job.table("warning", WARNINGS)
 
     def alert(held: DataFrame, due: Due, batch_id: int) -> None:
         warnings.append(detect_pairs(held, within).where(due.holds("last_fail_time")), batch_id)
 
-    job.apply("warning", _bare(logins), "event_time", Rule(alert, within, lateness, publish_every))
+    rule = Rule(alert, within, lateness, publish_every)
+    job.apply_to_lines("warning", logins, _bare, rule, echo="input")
     return job.start()
 
 
@@ -116,7 +116,7 @@ def run_failure_bursts(
 
     # A pile goes back one span, and timers set a span before that can cut into it.
     rule = Rule(alert, 2 * span, lateness, publish_every)
-    job.apply("warning", _bare(_read_logins(job, source, source_format)), "event_time", rule)
+    job.apply_to_lines("warning", parse_logins(job.read_lines(source, source_format)), _bare, rule)
     return job.start()
 
 

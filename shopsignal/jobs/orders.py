@@ -88,7 +88,8 @@ def run_order_deadlines(
         decide_due(events, due, batch_id, watches, timeout, write)
 
     rule = Rule(decide, timeout, lateness, keep=is_create() | is_pay(), keep_late=True)
-    job.apply("verdicts", _read_orders(job, source, source_format).drop("ts"), "event_time", rule)
+    lines = parse_orders(job.read_lines(source, source_format))
+    job.apply_to_lines("verdicts", lines, lambda records: records.drop("ts"), rule)
     return job.start()
 
 

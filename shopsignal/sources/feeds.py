@@ -41,11 +41,15 @@ class Parsed:
         """The malformed lines, unchanged, with the first reason that applies."""
         return self.rows.where(F.col("reason").isNotNull()).select(*self.origin, "line", "reason")
 
+    @property
+    def slim_rows(self) -> DataFrame:
+        """The rows as they are worth caching: only malformed lines stay as text."""
+        return self.rows.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+
     @contextmanager
     def once(self) -> Iterator["Parsed"]:
-        """Parse a batch once for all its uses in the block. Only malformed lines stay as text."""
-        slim = self.rows.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
-        with cached(slim) as rows:
+        """Parse a batch once for all its uses in the block."""
+        with cached(self.slim_rows) as rows:
             yield replace(self, rows=rows)
 
     def require_well_formed(self) -> None:

@@ -4,7 +4,7 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 from typing import Literal, get_args
 
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from shopsignal.functions.epoch import column
 from shopsignal.sources import topic as topics
 from shopsignal.sources.catalog import LINES, MESSAGES
+from shopsignal.sources.feeds import Parsed
 from shopsignal.sources.folders import Folder
 from shopsignal.sources.lines import LineFormat, number_lines, socket_lines, text_lines
 from shopsignal.sources.outputs import KeyedTable, Notes, Table
@@ -149,6 +150,36 @@ class StreamJob:
         timed = events.withColumn("clock", column(time))
         self.each_batch(name, timed, self.holding(name, timed, rule, feeds).take)
 
+    def apply_to_lines(
+        self,
+        name: str,
+        lines: Parsed,
+        to_events: Callable[[DataFrame], DataFrame],
+        rule: Rule,
+        echo: str | None = None,
+    ) -> None:
+        """Apply a rule to the events, with an ``event_time``, that a feed's records stand for.
+
+        Each line is read and parsed once. Malformed lines go to ``quarantine``, and all records to
+        the output ``echo`` if there is one.
+        """
+        quarantine = self.table("quarantine", lines.rejected.schema)
+        echoed = echo and self.table(echo, lines.accepted.schema)
+
+        def timed(parsed: Parsed) -> DataFrame:
+            return to_events(parsed.accepted).withColumn("clock", F.col("event_time"))
+
+        holding = self.holding(name, timed(lines), rule)
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            parsed = replace(lines, rows=batch)
+            quarantine.append(parsed.rejected, batch_id)
+            if echoed:
+                echoed.append(parsed.accepted, batch_id)
+            holding.take(timed(parsed), batch_id)
+
+        self.each_batch(name, lines.slim_rows, take)
+
     def require_arrival_order(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Fail if a micro-batch has a ``seq`` that is not above those of all earlier ones."""
         notes = Notes(self.spark, self.output.child(f"_arrivals/{name}"))
