@@ -84,7 +84,8 @@ def match_carts(events: DataFrame, timeout: int = CART_TIMEOUT) -> DataFrame:
 def cut_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """One row per stretch of a user's activity without a pause of more than ``gap``."""
     known = events.dropna(subset=["user_id", "event_time"])
-    line = Timeline.of(known, ["user_id"], EVENT_ORDER).before(previous_time=highest("event_time"))
+    line = Timeline.of(known, ["user_id"], EVENT_ORDER).for_many_scans()
+    line = line.before(previous_time=highest("event_time"))
     continues = elapsed("previous_time", "event_time") <= gap
     return (
         label_runs(line, continues, F.struct("event_time", "item_id"))

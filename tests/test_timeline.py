@@ -9,6 +9,8 @@ from shopsignal.operators.sequences import leading_totals, trailing_totals
 from shopsignal.operators.timeline import Timeline, highest, nearest, total
 from shopsignal.plans.logins import login_incidents
 from shopsignal.plans.logins_sql import LOGIN_INCIDENTS
+from shopsignal.plans.shoppers import shopper_sessions
+from shopsignal.plans.shoppers_sql import SHOPPER_SESSIONS
 from tests.support import assert_same_rows, final_plan, frame, on_written_plans, settings, sql
 
 SCHEMA = "seq bigint, key string, time bigint, value bigint"
@@ -90,14 +92,21 @@ def test_high_water_is_looked_up_while_the_records_are_few(
     assert ("Window" in final_plan(marked)) == is_shuffled
 
 
-def test_chained_scans_of_a_busy_user_read_the_input_twice(spark, awkward_dir, tiny_blocks):
+@pytest.mark.parametrize(
+    "query, statement",
+    [(login_incidents, LOGIN_INCIDENTS), (shopper_sessions, SHOPPER_SESSIONS)],
+    ids=["incidents", "sessions"],
+)
+def test_chained_scans_of_a_busy_user_read_the_input_twice(
+    spark, awkward_dir, tiny_blocks, query, statement
+):
     plans = []
     with on_written_plans(plans.append):
-        incidents = login_incidents(spark, awkward_dir)
-    lines = "\n".join([*plans, final_plan(incidents)]).splitlines()
+        result = query(spark, awkward_dir)
+    lines = "\n".join([*plans, final_plan(result)]).splitlines()
 
     assert sum("FileScan" in line and "_block" not in line for line in lines) == 2
-    assert_same_rows(incidents, sql(awkward_dir, LOGIN_INCIDENTS))
+    assert_same_rows(result, sql(awkward_dir, statement))
 
 
 def test_totals_behind_and_ahead_of_each_probe(spark, tiny_blocks):
