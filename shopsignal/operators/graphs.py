@@ -85,7 +85,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
         .groupBy("src", "dst")
         .agg(F.sum("weight").alias("weight"))
     )
-    start = nodes.sparkSession.range(1).select(base_node, F.lit(1.0 / node_count))
+    # A literal node would be folded into the first join and leave it without a key.
+    start = nodes.sparkSession.range(BASE_NODE, BASE_NODE + 1).select("id", F.lit(1.0 / node_count))
     values = Links(flows).spread(start.toDF("node", "value"), iterations)
     base = values.where(F.col("node") == base_node).select("value").scalar()
     score = (F.zeroifnull("value") + base).alias("score")
