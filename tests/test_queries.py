@@ -3,16 +3,20 @@
 import re
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
 from shopsignal.cli import find_queries
 from shopsignal.operators import arrival
 from shopsignal.operators.timeline import MIN_BLOCK_ROWS_SETTING
+from shopsignal.session import materialize
 from tests import by_hand
-from tests.support import assert_same_rows, rows, sql_table
+from tests.support import assert_same_rows, on_written_plans, plan_of, rows, sql_table
 
 QUERIES = find_queries()
+COLUMNS_FILE = Path(__file__).with_name("result_columns.txt")
+COLUMNS = dict(line.split(": ") for line in COLUMNS_FILE.read_text().splitlines())
 
 UNPARTITIONED_WINDOW = r"windowspecdefinition\((\w+#\w+ (ASC|DESC)|specifiedwindowframe)"
 DOES_NOT_SCALE = f"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|{UNPARTITIONED_WINDOW}"
@@ -36,10 +40,20 @@ def check_query(spark, data_dir, name):
         expected = getattr(by_hand, name)(data_dir)
     assert expected
     assert_same_rows(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    check_plan(plan_of(result))
+
+
+def check_plan(plan: str) -> None:
     assert not re.search(DOES_NOT_SCALE, plan)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def written_plans_are_checked():
+    """A job's result is only a read of what it wrote, so its work shows in the written plans."""
+    with on_written_plans(check_plan):
+        yield
+
+
 @pytest.fixture(scope="module")
 def unusual_session(spark):
     """Busy keys are cut into blocks, nothing is broadcast unasked, and the zone is not UTC."""
@@ -67,5 +81,21 @@ def test_with_the_high_water_mark_looked_up(spark, awkward_dir, monkeypatch, nam
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_give_no_rows(spark, empty_dir, side_by_side, request, name):
-    assert side_by_side(lambda name: QUERIES[name](spark, empty_dir).collect(), request) == []
+def test_empty_tables_give_the_columns_and_no_rows(spark, empty_dir, side_by_side, request, name):
+    def run(name):
+        result = QUERIES[name](spark, empty_dir)
+        return ", ".join(map(" ".join, result.dtypes)), result.collect()
+
+    assert side_by_side(run, request) == (COLUMNS[name], [])
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT a.id FROM range(3) a, range(3) b",
+        "SELECT row_number() OVER (ORDER BY id) AS place FROM range(3)",
+    ],
+)
+def test_a_written_plan_that_does_not_scale_is_caught(spark, statement):
+    with pytest.raises(AssertionError):
+        materialize(spark.sql(statement))
