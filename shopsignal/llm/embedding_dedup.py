@@ -2,7 +2,13 @@
 
 Each pass sorts the vectors by 64 concatenated random-hyperplane bits and compares every vector with
 a window of its predecessors, by exact cosine in double precision. The verified pairs of all passes
-are united into groups. The number of passes grows with the table so as to hold the recall.
+are united into groups.
+
+Vectors that share their leading bits form a *run*. Where a run is too crowded for the window, all
+its pairs that still lie in different groups are compared, in tiles. So a pass connects every linked
+pair within a run, and the recall does not depend on how the vectors are spread. A crowd of near
+copies costs linear time; one of vectors that mostly just miss the threshold costs quadratic time.
+The number of passes grows with the table, and more follow for as long as they merge groups.
 
 Links are then counted exactly within each group, without listing them. Vectors within half the
 threshold's angle of their group's centre all link with each other, so a tight group of any size
@@ -16,7 +22,7 @@ count once. Other columns are not read, and an empty table gives an empty result
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +34,19 @@ from pyspark.sql import functions as F
 from shopsignal.llm.corpus import one_row_per_id, smallest_reachable
 from shopsignal.llm.runtime import Store, in_python, scratch_tables, store
 from shopsignal.llm.text import offsets_of
-from shopsignal.operators.joins import lookup
+from shopsignal.operators.joins import lookup, relabel
 
 HASH_BITS = 64
 ORDER = ["pass", "length", "code", "id"]
+RUN = ["pass", "length", "prefix"]
 
 # So many passes share one sort, whose shuffle files are freed before the next.
 PASSES_PER_SORT = 3
 TILE = 1024
 
+# A crowded run is cut into tiles of about this size, and each task holds two of them at a time.
+RUN_TILE = 4096
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -47,7 +57,7 @@ def embedding_groups(
 ) -> DataFrame:
     """Per ``(vec_id, embedding)``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    ``recall`` is the chance to find a pair right at the threshold among evenly spread vectors.
+    ``recall`` is the least chance to find a pair right at the threshold, however crowded it lies.
     """
     if not 0 < threshold < 1 or not 0 < recall < 1 or window < 1:
         raise ValueError(
@@ -61,12 +71,7 @@ def embedding_groups(
             .groupBy("embedding")
             .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         )
-        passes = range(seed, seed + passes_needed(points.count(), threshold, window, recall))
-        links = [
-            _sorted_links(points, some, threshold, window, keep)
-            for some in batched(passes, PASSES_PER_SORT)
-        ]
-        components = smallest_reachable(reduce(DataFrame.union, links)).toDF("id", "component")
+        components = _connect(points, threshold, window, recall, seed, keep)
         counted = _count_links(points.join(components, "id"), threshold, keep)
 
         repeated = keep(points.where(F.col("copies") > 1))
@@ -85,16 +90,52 @@ def embedding_groups(
 
 
 def passes_needed(count: int, threshold: float, window: int, recall: float) -> int:
-    """A pass finds a pair that agrees on enough leading bits to leave half a window of vectors."""
-    bits = max(math.log2(max(2 * count, 1) / window), 1)
-    chance = (1 - math.acos(threshold) / math.pi) ** bits
+    """A pass finds a pair that agrees on the leading bits that make a run."""
+    chance = (1 - math.acos(threshold) / math.pi) ** _run_bits(count, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-chance))
 
 
-def _sorted_links(
-    points: DataFrame, passes: Sequence[int], threshold: float, window: int, keep: Store
+def _run_bits(count: int, window: int) -> int:
+    """So many bits leave at most half a window of vectors in the average run."""
+    return max(math.ceil(math.log2(max(2 * count, 1) / window)), 1)
+
+
+def _connect(
+    points: DataFrame, threshold: float, window: int, recall: float, seed: int, keep: Store
 ) -> DataFrame:
-    """``(src, dst)`` links that connect whatever the windows of these passes find."""
+    """``(id, component)`` for each of the points that has a link."""
+    links = points.sparkSession.range(0).select(F.col("id").alias("src"), F.col("id").alias("dst"))
+    components, count = links.toDF("id", "component"), points.count()
+
+    def unite(found: list[DataFrame]) -> bool:
+        """Take in links; say whether any of them merges two groups."""
+        nonlocal links, components
+        if not found:
+            return False
+        new = reduce(DataFrame.union, found)
+        for end in ("src", "dst"):
+            new = relabel(new, end, components)
+        new = keep(new.where(F.col("src") != F.col("dst")).distinct())
+        if new.isEmpty():
+            return False
+        links = links.union(new)
+        components = smallest_reachable(links).toDF("id", "component")
+        return True
+
+    passes = range(seed, seed + passes_needed(count, threshold, window, recall))
+    while True:
+        sorts = list(batched(passes, PASSES_PER_SORT))
+        merged = unite([_sorted_links(points, some, threshold, window, keep) for some in sorts])
+        grouped = keep(relabel(points.withColumn("component", points.id), "component", components))
+        crowded = [_crowded_links(grouped, count, some, threshold, window, keep) for some in sorts]
+        merged |= unite(list(chain.from_iterable(crowded)))
+        if not merged:
+            return components
+        passes = range(passes.stop, passes.stop + PASSES_PER_SORT)
+
+
+def _coded(points: DataFrame, passes: Sequence[int]) -> DataFrame:
+    """Each point once per ``pass``, with its ``length`` and its hash ``code`` in that pass."""
 
     def hash_codes(embeddings: pa.Array) -> pa.Array:
         units = _unit_rows(embeddings)
@@ -103,6 +144,18 @@ def _sorted_links(
         codes = np.packbits(np.stack(signs, axis=1)).view(">i8").astype(np.int64)
         return pa.ListArray.from_arrays(np.arange(len(units) + 1) * len(passes), codes)
 
+    return (
+        points.withColumn("codes", in_python(hash_codes, "array<long>")("embedding"))
+        .withColumn("length", F.size("embedding"))
+        .select("*", F.posexplode("codes").alias("pass", "code"))
+    )
+
+
+def _sorted_links(
+    points: DataFrame, passes: Sequence[int], threshold: float, window: int, keep: Store
+) -> DataFrame:
+    """``(src, dst)`` links that connect whatever the windows of these passes find."""
+
     def scan_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links within a task's range, and its first and last rows for the seams on either side."""
         task, head, tail = TaskContext.get().partitionId(), None, None
@@ -110,36 +163,106 @@ def _sorted_links(
             head = recent[:window] if head is None or len(head) < window else head
             tail = recent[-window:]
             yield from _findings(links, None, recent.schema).to_batches()
-        for seam, edge in ((task, head), (task + 1, tail)):
+        for side, edge in ((2 * task, head), (2 * task + 1, tail)):
             if edge is not None:
-                yield from _findings(edge, seam, edge.schema).to_batches()
+                yield from _findings(edge, side, edge.schema).to_batches()
 
     def scan_seam(edges: pa.Table) -> pa.Table:
         ordered = edges.sort_by([(name, "ascending") for name in ORDER]).to_batches()
         return pa.concat_tables(links for _, links in _window_links(ordered, threshold, window))
 
-    coded = (
-        points.withColumn("codes", in_python(hash_codes, "array<long>")("embedding"))
-        .withColumn("length", F.size("embedding"))
-        .select("*", F.posexplode("codes").alias("pass", "code"))
-        .select(*ORDER, "embedding")
-    )
-    schema = f"src long, dst long, seam int, edge {coded.schema.simpleString()}"
+    coded = _coded(points, passes).select(*ORDER, "embedding")
+    schema = f"src long, dst long, side int, edge {coded.schema.simpleString()}"
     ordered = coded.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     found = keep(ordered.mapInArrow(scan_range, schema))
-    edges = found.where(F.isnotnull("seam")).select("seam", "edge.*")
-    across = edges.groupBy("seam").applyInArrow(scan_seam, "src long, dst long")
-    return found.where(F.isnull("seam")).select("src", "dst").union(across)
-
-
-def _findings(rows: pa.Table, seam: int | None, edge_schema: pa.Schema) -> pa.Table:
+    within = found.where(F.isnull("side")).select("src", "dst")
+    edges = found.where(F.isnotnull("side")).select("side", "edge.*")
+    seams = list(_seams(dict(edges.groupBy("side").count().collect()), window))
+    if not seams:
+        return within
+    seams = F.broadcast(points.sparkSession.createDataFrame(pa.Table.from_pylist(seams)))
+    across = edges.join(seams, "side").groupBy("seam").applyInArrow(scan_seam, "src long, dst long")
+    return within.union(across)
+
+
+def _seams(sizes: dict[int, int], window: int) -> Iterator[dict[str, int]]:
+    """The head of each range, an even side, meets as many tails before it as fill a window."""
+    heads = sorted(sizes)[::2]
+    for place, head in enumerate(heads[1:], 1):
+        yield {"side": head, "seam": head}
+        missing = window
+        while place and missing > 0:
+            place -= 1
+            yield {"side": heads[place] + 1, "seam": head}
+            missing -= sizes[heads[place] + 1]
+
+
+def _findings(rows: pa.Table, side: int | None, edge_schema: pa.Schema) -> pa.Table:
     """Links, or the rows beside a seam, in the one schema that a task can return."""
-    seams = pa.array([seam] * len(rows), pa.int32())
-    if seam is None:
-        columns = [*rows.columns, seams, pa.nulls(len(rows), pa.struct(edge_schema))]
+    sides = pa.array([side] * len(rows), pa.int32())
+    if side is None:
+        columns = [*rows.columns, sides, pa.nulls(len(rows), pa.struct(edge_schema))]
     else:
-        columns = [pa.nulls(len(rows), pa.int64())] * 2 + [seams, rows.to_struct_array()]
-    return pa.table(columns, ["src", "dst", "seam", "edge"])
+        columns = [pa.nulls(len(rows), pa.int64())] * 2 + [sides, rows.to_struct_array()]
+    return pa.table(columns, ["src", "dst", "side", "edge"])
+
+
+def _crowded_links(
+    points: DataFrame, count: int, passes: Sequence[int], threshold: float, window: int, keep: Store
+) -> Iterator[DataFrame]:
+    """``(src, dst)`` links between the components that meet in a run longer than the window.
+
+    The tiles of a run's largest component come last and need not meet each other. Pairs of tiles
+    are shuffled in waves of about the size of a sort, so the disk they take stays linear.
+    """
+
+    def link_tiles(rows: pa.Table) -> pa.Table:
+        units, tiles = _unit_rows(rows["embedding"].combine_chunks()), rows["tile"].to_numpy()
+        names, groups = np.unique(rows["component"].to_numpy(), return_inverse=True)
+        low, high = (np.flatnonzero(tiles == rows[end][0].as_py()) for end in ("low", "high"))
+        roots, partners = np.arange(len(names)), units[high].T
+        for start in range(0, len(low), window):
+            some = low[start : start + window]
+            ones, others = np.nonzero(units[some] @ partners >= threshold)
+            root_of = roots[groups]
+            roots = _roots(len(names), root_of[some[ones]], root_of[high[others]])[roots]
+        linked = np.flatnonzero(roots != np.arange(len(names)))
+        return pa.table({"src": names[linked], "dst": names[roots[linked]]})
+
+    prefix = F.shiftrightunsigned("code", HASH_BITS - _run_bits(count, window))
+    coded = _coded(points, passes).withColumn("prefix", prefix)
+    size, largest, tile = F.col("size"), F.col("largest"), F.col("tile")
+    outer, inner = F.col("outer_tiles"), F.col("inner_tiles")
+    runs = keep(
+        coded.groupBy(*RUN, "component")
+        .agg(F.count("*").alias("rows"))
+        .groupBy(*RUN)
+        .agg(F.sum("rows").alias("size"), F.max(F.struct("rows", "component")).alias("largest"))
+        .where((size > window) & (size > largest.rows))
+        .withColumn("outer_tiles", F.ceil((size - largest.rows) / RUN_TILE))
+        .withColumn("inner_tiles", F.ceil(largest.rows / RUN_TILE))
+    )
+    shuffled = runs.agg(F.sum(size * outer + (size - largest.rows) * inner)).first()[0]
+    if not shuffled:
+        return
+    is_inner, spread = F.col("component") == largest.component, F.xxhash64("id")
+    own_tile = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    last_partner = F.when(is_inner, outer).otherwise(outer + inner) - 1
+    members = keep(
+        lookup(coded, runs, RUN).select(
+            *RUN, "component", "embedding", own_tile.alias("tile"), last_partner.alias("last")
+        )
+    )
+    waves = math.ceil(shuffled / (PASSES_PER_SORT * count))
+    for wave in range(waves):
+        first = F.pmod(wave - tile, F.lit(waves))
+        yield keep(
+            members.where(first <= F.col("last"))
+            .withColumn("partner", F.explode(F.sequence(first, "last", F.lit(waves).cast("long"))))
+            .withColumns({"low": F.least(tile, "partner"), "high": F.greatest(tile, "partner")})
+            .groupBy(*RUN, "low", "high")
+            .applyInArrow(link_tiles, "src long, dst long")
+        )
 
 
 def _window_links(

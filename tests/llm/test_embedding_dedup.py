@@ -5,8 +5,9 @@ import pyarrow as pa
 
 from shopsignal.llm import embedding_dedup
 from shopsignal.llm.embedding_dedup import embedding_groups, passes_needed
+from shopsignal.llm.runtime import store
 from tests.llm.corpora import least_connected, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def vectors(spark, records):
@@ -15,6 +16,13 @@ def vectors(spark, records):
     return with_clashes(spark.createDataFrame(table))
 
 
+def all_pairs(points: np.ndarray) -> list[tuple]:
+    units = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
+    least = least_connected(range(len(units)), np.argwhere(np.triu(linked)).tolist())
+    return [(n, int(linked[n].sum()), least[n], least[n] == n) for n in least]
+
+
 def test_groups_and_link_counts_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE", 50)
     noise = np.random.default_rng(3).standard_normal
@@ -30,14 +38,32 @@ def test_groups_and_link_counts_match_all_pairs(spark, monkeypatch):
             np.cos(angles) * spread[204] + np.sin(angles) * spread[205],
         ]
     ).astype(np.float32)
-    units = points / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
-    least = least_connected(range(len(units)), np.argwhere(np.triu(linked)).tolist())
-    expected = [(n, int(linked[n].sum()), least[n], least[n] == n) for n in least]
+    expected = all_pairs(points)
     result = embedding_groups(vectors(spark, enumerate(points.tolist())), window=64, recall=0.9999)
     assert_same_rows(result, expected)
 
 
+def test_a_crowd_much_wider_than_the_window_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "RUN_TILE", 60)
+    noise = np.random.default_rng(5).standard_normal
+    points = np.concatenate([noise((2000, 64)), 3 + noise((1000, 64))]).astype(np.float32)
+    expected = all_pairs(points)
+    assert sum(not kept for *_, kept in expected) > 20
+    result = embedding_groups(vectors(spark, enumerate(points.tolist())), window=16)
+    assert_same_rows(result, expected)
+
+
+def test_a_window_reaches_across_ranges_shorter_than_itself(spark):
+    noise = np.random.default_rng(7).standard_normal
+    spread = noise((60, 64))
+    rows = enumerate(np.concatenate([spread, spread + 0.2 * noise((60, 64))]).tolist())
+    points = spark.createDataFrame(rows, "id long, embedding array<double>")
+    short_ranges = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, short_ranges):
+        links = embedding_dedup._sorted_links(points, [0], 0.95, 120, store).collect()
+    assert {tuple(sorted(link)) for link in links} == {(n, n + 60) for n in range(60)}
+
+
 def test_odd_vectors(spark):
     invalid = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     records = [*enumerate(2 * invalid), (None, [1.0, 0.0]), (20, [1.0, 0.0]), (20, [1.0, 0.0])]
