@@ -8,6 +8,7 @@ remaining pair is verified once.
 The result is the connected groups, so a pair that is already connected needs no test. Documents
 first try one *pivot* each, which connects a group of near copies with one test per member. Only the
 pairs that still lie in different groups are then enumerated. No link between groups is missed.
+``jaccard_pairs`` takes no such shortcut: it verifies every candidate and lists every link.
 
 A null text, or one without words, has an empty set and links with nothing. Rows without an id are
 left out and rows that share one count once. Other columns are not read, and an empty table gives an
@@ -60,6 +61,36 @@ def jaccard_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> D
         return store(relabel(copies, "component_id", components))
 
 
+def jaccard_pairs(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8
+) -> tuple[DataFrame, DataFrame]:
+    """All links ``(src, dst)`` between originals, ``src < dst``, and each ``(doc_id, original)``.
+
+    Documents with equal sets link with each other, and the least id among them is their original.
+    A document without words is its own. A group of n distinct near copies has up to n²/2 links.
+    """
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("the threshold must be in (0, 1] and the width at least 1")
+    exact = Fraction(threshold).limit_denominator(10_000)
+    texts = texts_by_id(docs)
+    with scratch_tables(docs.sparkSession) as keep:
+        described = keep(describe_sets(texts, width))
+        original_of = keep(
+            described.where(F.col("size") > 0)
+            .groupBy("digest")
+            .agg(F.min("doc_id").alias("original"), F.min("size").alias("size"))
+        )
+        originals = original_of.withColumnRenamed("original", "doc_id")
+        sets = keep(ordered_sets(texts, described, originals, width, exact))
+        postings = keep(_open_postings(_postings(sets, exact)))
+        tested = sets.select("doc_id", "doc_id").toDF("src", "dst").limit(0)
+        candidates = keep(_remaining_pairs(postings, tested, exact))
+        members = lookup(described, original_of.drop("size"), ["digest"], "left").select(
+            "doc_id", F.coalesce("original", "doc_id").alias("original")
+        )
+        return store(_verify(candidates, sets, exact)), store(members)
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the least id of each group, with all its columns."""
     groups = jaccard_groups(docs, width, threshold)

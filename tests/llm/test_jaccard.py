@@ -17,7 +17,7 @@ from tests.llm.corpora import (
 from tests.support import assert_same_rows
 
 
-def all_pairs(texts: dict[int, str | None], width: int, percent: int) -> list[tuple]:
+def sets_and_links(texts: dict[int, str | None], width: int, percent: int) -> tuple[dict, list]:
     sets = {}
     for number, text in texts.items():
         words = words_of(text, lower=True)
@@ -29,6 +29,11 @@ def all_pairs(texts: dict[int, str | None], width: int, percent: int) -> list[tu
         if (shared := len(sets[a] & sets[b]))
         and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared)
     ]
+    return sets, links
+
+
+def all_pairs(texts: dict[int, str | None], width: int, percent: int) -> list[tuple]:
+    sets, links = sets_and_links(texts, width, percent)
     least = least_connected(sets, links)
     return [(number, len(sets[number]), least[number]) for number in sets]
 
@@ -63,6 +68,28 @@ def test_families_around_the_threshold_match_all_pairs(spark, monkeypatch, width
     assert_same_rows(result, all_pairs(texts, width, percent))
 
 
+def test_every_link_between_originals_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE", 7)
+    draw = random.Random(0)
+    # Made up for the test: prose with random edits, which forms chains, cliques and exact copies.
+    texts = [prose(seed, length) for seed, length in enumerate([30, 90, 150])]
+    for _ in range(200):
+        texts.append(edited(draw.choice(texts), draw.randint(0, 3), draw))
+    texts += [f"{texts[2]} own{number}" for number in range(30)]
+    texts = {7 * number - 900: text for number, text in enumerate(texts + 2 * ODD_TEXTS)}
+    sets, links = sets_and_links(texts, 5, 80)
+    original = {a: min(b for b in sets if sets[b] == sets[a]) if sets[a] else a for a in sets}
+    expected = [(a, b) for a, b in links if original[a] == a and original[b] == b]
+    assert len(texts) < len(expected) < len(links)
+    pairs, members = jaccard.jaccard_pairs(documents(spark, texts.items()))
+    assert_same_rows(pairs, expected)
+    assert_same_rows(members, list(original.items()))
+
+
+def test_an_empty_table_has_no_pairs(spark):
+    assert [rows.collect() for rows in jaccard.jaccard_pairs(documents(spark, []))] == [[], []]
+
+
 def test_a_large_group_of_near_copies_takes_about_one_test_each(spark, monkeypatch):
     verified, verify = [], jaccard._verify
 
