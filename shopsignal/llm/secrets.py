@@ -78,16 +78,26 @@ COMPLEMENTS = {"secret": ("identifier", "endpoint"), "identifier": ("secret",)}
 SCOPE_BREAK = re.compile(r"\n[ \t\r]*\n")
 MIN_BITS_PER_CHARACTER = 3.5
 PARTS = pa.list_(
-    pa.struct({"pattern": pa.int32(), "scope": pa.int32(), "start": pa.int64(), "end": pa.int64()})
+    pa.struct(
+        {
+            "pattern": pa.int32(),
+            "scope": pa.int32(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "span_start": pa.int64(),
+        }
+    )
 )
 
 
 def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
-    """Per row: ``doc_id`` and ``spans``, an array of ``(kind, start, end)`` in order of start.
+    """Per row: ``doc_id`` and ``spans``, an array of ``(kind, start, end, value_start)`` by start.
 
-    Two parts are close if at most ``reach`` characters lie between them.
+    An ``assign`` span is the whole assignment, so it starts with the name and before its value.
+    Two parts are close if at most ``reach`` characters lie between their values.
     """
-    nothing = F.array().cast("array<struct<kind: string, start: long, end: long>>")
+    span = "struct<kind: string, start: long, end: long, value_start: long>"
+    nothing = F.array().cast(f"array<{span}>")
     return (
         docs.select("doc_id", _row_key())
         .join(_spans_by_key(docs, reach), "key", "left")
@@ -96,7 +106,7 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", reach: int = 300) -> DataFrame:
-    """All rows, with each run of reported spans in ``text`` replaced by ``mask``.
+    """All rows, with each run of reported values in ``text`` replaced by ``mask``. Names stay.
 
     Texts without anything like a secret pass through unchanged and are not shuffled.
     """
@@ -165,20 +175,31 @@ def parts_of(text: str) -> Iterator[tuple[int, int, int, int]]:
             yield number, bisect_right(breaks, start), start, end
 
 
+def _with_span_starts(text: str) -> list[tuple[int, int, int, int, int]]:
+    """Each part, followed by the start of its span: that of the name for an assigned value."""
+    assignments = re.finditer(PATTERNS[0].expression, text, re.ASCII)
+    name_starts = {match.start(1): match.start() for match in assignments}
+    return [
+        (pattern, scope, start, end, name_starts[start] if pattern == 0 else start)
+        for pattern, scope, start, end in parts_of(text)
+    ]
+
+
 def _spans_by_key(docs: DataFrame, reach: int) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         pairs = zip(texts, _are_suspect(texts).to_pylist())
-        found = [list(parts_of(text.as_py())) if suspect else None for text, suspect in pairs]
+        found = [_with_span_starts(text.as_py()) if suspect else None for text, suspect in pairs]
         return pa.array(found, PARTS)
 
     scan_text = in_python(scan, from_arrow_type(PARTS).simpleString())
     scanned = docs.select(_row_key(), scan_text(whole_text()).alias("parts"))
     parts = store(scanned.select("key", F.inline("parts")))
     reported = parts.where(F.col("pattern") < len(BASE_KINDS)).union(link_parts(parts, reach))
-    span = F.struct("start", "pattern", "end", _field("kind").alias("kind"))
+    span = F.struct("span_start", "pattern", "end", "start", _field("kind").alias("kind"))
+    fields = {"kind": "kind", "start": "span_start", "end": "end", "value_start": "start"}
     spans = F.transform(
         F.sort_array(F.collect_set(span)),
-        lambda found: F.struct(*(found[name].alias(name) for name in ("kind", "start", "end"))),
+        lambda found: F.struct(*(found[field].alias(name) for name, field in fields.items())),
     )
     return store(reported.groupBy("key").agg(spans.alias("spans")))
 
@@ -207,8 +228,8 @@ def _looks_random(value: str) -> bool:
 
 def _cover(text: str, spans: list[dict], mask: str) -> str:
     pieces, covered = [], 0
-    for span in spans:
-        if span["start"] > covered or not pieces:
-            pieces += [text[covered : span["start"]], mask]
-        covered = max(covered, span["end"])
+    for start, end in sorted((span["value_start"], span["end"]) for span in spans):
+        if start > covered or not pieces:
+            pieces += [text[covered:start], mask]
+        covered = max(covered, end)
     return "".join([*pieces, text[covered:]])

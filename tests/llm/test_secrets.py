@@ -12,8 +12,8 @@ RANDOM = "q7Zt/Lm2Xv9Rb+Kc4Wd8Yf1Hj6Np3Sg5Ue0Ao7Ti"
 HEX = "0123456789abcdef" * 2
 
 CASES = [
-    (f'é😀 Token = "{HEX}"', [("assign", HEX), ("hex", HEX)]),
-    ("password: short, API_KEY='long.enough'", [("assign", "long.enough")]),
+    (f'é😀 Token = "{HEX}"', [("assign", f'Token = "{HEX}'), ("hex", HEX)]),
+    ("password: short, API_KEY='long.enough'", [("assign", "API_KEY='long.enough")]),
     ("toKen=kelvinsign AKIATOOSHORT", []),
     (f"build {RANDOM} passed", []),
     (f"{ACCESS}\n{RANDOM}", [("access", ACCESS), ("random_string", RANDOM)]),
@@ -32,7 +32,7 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     assign = names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     return sorted(
-        (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -50,6 +50,26 @@ def test_base_kinds_on_the_sample(spark, shop_dir):
     assert_same_rows(queries.document_secrets(spark, shop_dir).drop("spans"), expected)
 
 
+def test_an_assignment_is_reported_with_its_name_and_masked_without_it(spark, tmp_path):
+    cases = [
+        ("é😀 passwd : 'abcdef'", "assign:3:19", "é😀 passwd : '[SECRET]'"),
+        (f"token={ACCESS}", "assign:0:26,access:6:26", "token=[SECRET]"),
+        (f"{HEX}apikey=abcdef", "hex:0:33,assign:32:45", "[SECRET]pikey=[SECRET]"),
+        ("password=abcde", "", "password=abcde"),
+    ]
+    docs = documents(spark, enumerate(case[0] for case in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    report = queries.document_secrets(spark, str(tmp_path))
+    masked = secrets.mask_secrets(docs)
+
+    assert_same_rows(
+        report.select("doc_id", "spans", "base_sha256"),
+        [(n, c[1], hashlib.sha256(c[1].encode()).hexdigest()) for n, c in enumerate(cases)],
+    )
+    assert_same_rows(masked.select("doc_id", "text"), enumerate(case[2] for case in cases))
+
+
 def test_weak_parts_need_a_complement_nearby(spark):
     cases = CASES + [(text, []) for text in ODD_TEXTS]
     cases.append((f"{ODD_TEXTS[-1]} {ACCESS}", [("access", ACCESS)]))
