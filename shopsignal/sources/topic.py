@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions.epoch import floor_div
+from shopsignal.operators.timeline import Timeline, total
 from shopsignal.sources.catalog import MESSAGES
 
 KAFKA = "kafka://"
@@ -90,14 +90,17 @@ def to_broker_records(lines: DataFrame, topic: str) -> DataFrame:
 def to_stored_messages(
     lines: DataFrame, topic: str, partitions: int, ends: Mapping[int, int]
 ) -> DataFrame:
-    """One keyless message per line, dealt to the partitions by ``seq``, from their ``ends`` on."""
-    first_round = (lines.agg(F.min("seq")).first()[0] or 0) // partitions
-    offset = F.zeroifnull(_of_partition(ends)) + (floor_div("seq", partitions) - first_round)
+    """One keyless message per line, dealt to the partitions by ``seq``, from their ``ends`` on.
+
+    As on a broker, a partition's offsets are consecutive, whatever the gaps in ``seq``. Consumers
+    keep state per block of neighbouring offsets, so scattered offsets would cost a block each.
+    """
     dealt = lines.dropna(subset="line").withColumn("partition_id", F.pmod("seq", F.lit(partitions)))
-    return dealt.select(
+    placed = Timeline.of(dealt, ["partition_id"], ["seq"]).before(place=total(F.lit(1))).rows
+    return placed.select(
         F.lit(topic).alias("topic"),
         "partition_id",
-        offset.alias("msg_offset"),
+        (F.zeroifnull(_of_partition(ends)) + F.col("place")).alias("msg_offset"),
         F.col("line").cast("binary").alias("msg_value"),
         F.current_timestamp().alias("appended_at"),
         F.lit(None).cast("binary").alias("msg_key"),

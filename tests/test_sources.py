@@ -3,10 +3,11 @@ import os
 import pytest
 
 from shopsignal.jobs import ingestion, orders, topic
+from shopsignal.sources.catalog import LINES
 from shopsignal.sources.lines import number_lines, socket_lines
 from shopsignal.sources.topic import message_lines
 from shopsignal.streaming.job import Schedule
-from tests.support import assert_same_rows, frame, numbered, rows, settings
+from tests.support import Feed, assert_same_rows, frame, numbered, rows, settings
 
 
 def test_text_lines_are_numbered_by_file_age_and_position_across_runs(spark, tmp_path):
@@ -49,6 +50,26 @@ def test_published_text_files_can_be_consumed_from_the_stand_in_topic(spark, tmp
     assert_same_rows(job.read("quarantine"), [(1, 0, "", "empty")])
 
 
+def test_published_offsets_are_consecutive_whatever_the_gaps_in_seq(spark, tmp_path, tiny_blocks):
+    feed, destination = Feed(tmp_path / "in", LINES), str(tmp_path / "topic")
+    seqs = [-(2**63), *(n * 10**9 + (n % 50 == 0) for n in range(-150, 150)), 2**63 - 1]
+    lines = [(seq, None if n % 7 == 3 else f"line {n % 100}") for n, seq in enumerate(seqs)]
+
+    for delivery in (lines[:200], lines[200:]):
+        feed.deliver(delivery[::-1])
+        topic.run_publish(
+            spark, feed.path, destination, str(tmp_path / "producer"), source_format="table"
+        )
+    job = topic.run_consumer(spark, destination, str(tmp_path / "consumers"), group="all")
+
+    expected = [
+        (partition, offset, line)
+        for partition in range(8)
+        for offset, line in enumerate(text for seq, text in lines if text and seq % 8 == partition)
+    ]
+    assert_same_rows(job.read("messages").drop("group_id", "run"), expected)
+
+
 def test_ingested_events_feed_a_job_that_takes_typed_ones(spark, tmp_path):
     lines = ["1,create,842", "2,create,843", "2,other,845", "2,pay,850", "1,pay,1920"]
     (tmp_path / "orders.txt").write_text("\n".join(lines))
