@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions.epoch import LONG_MAX
@@ -47,6 +47,9 @@ PROBABILITIES = np.append(10 ** (LOWEST_LOG10 * np.linspace(0, 1, ABSENT) ** 2),
 # A context is spread so that its part of a shard holds about this share of the shard's tokens.
 LANES_PER_SHARD = 4
 
+# A whole shard is looked up so many n-grams at a time, which takes less memory than building it.
+LOOKUP_ROWS = 1 << 16
+
 SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -65,9 +68,18 @@ class NgramModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, folder: str, discount: float = 0.9, strength: float = 10.0
+        cls,
+        docs: DataFrame,
+        folder: str,
+        discount: float = 0.9,
+        strength: float = 10.0,
+        scores_to: str | None = None,
     ) -> "NgramModel":
-        """Learn from all of ``(doc_id, text)`` and write the model to a new folder."""
+        """Learn from all of ``(doc_id, text)`` and write the model to a new folder.
+
+        ``scores_to`` names a new Parquet table, partitioned by ``wave``, for what ``score(docs)``
+        would give. That costs far less here, where the shards have the documents' n-grams already.
+        """
         if not 0 < discount < 1 or strength < 0:
             raise ValueError("the discount must lie between 0 and 1, and the strength be 0 or more")
         spark, texts = docs.sparkSession, texts_by_id(docs)
@@ -76,13 +88,20 @@ class NgramModel:
         folder = new_folder(spark, folder)
         shards = packets.bucket_count(docs, size, 3 * BLOCK_BYTES // 2)
         vocabulary = Vocabulary(folder, packets.bucket_count(docs, size, 8 * BLOCK_BYTES))
-        sizes = [shards, vocabulary.shards, *vocabulary.learn(texts)]
-        model = cls(folder, *sizes)
         with scratch_tables(spark) as keep:
-            blocks = vocabulary.encode(texts, keep)
+            blocks = vocabulary.learn(texts, keep)
+            sizes = [shards, vocabulary.shards, *vocabulary.sizes(spark)]
+            model = cls(folder, *sizes)
+            trip = packets.RoundTrip(blocks.count(), shards) if scores_to else None
+            replies = []
             for order in reversed(ORDERS):
                 model._find_hot_contexts(blocks, order, discount, strength)
-                keep(model._write_shards(blocks, order, discount, strength))
+                replies.append(keep(model._write_shards(blocks, order, discount, strength, trip)))
+            if trip:
+                replied = reduce(DataFrame.union, replies)
+                for number, wave in enumerate(_waves("bucket")):
+                    scores = model._add_up(blocks.where(wave), replied.where(wave), trip)
+                    store(scores, f"{scores_to}/wave={number}")
         write_arrays(f"{folder}/model.arrow", {"sizes": np.array(sizes)})
         return model
 
@@ -97,8 +116,7 @@ class NgramModel:
         ``score`` is that of the model, and ``unigram_score`` that of its single words alone.
         """
         texts = texts_by_id(docs)
-        wave = F.pmod(F.xxhash64("doc_id"), F.lit(SCORING_WAVES))
-        waves = [self._score_wave(texts.where(wave == number)) for number in range(SCORING_WAVES)]
+        waves = [self._score_wave(texts.where(wave)) for wave in _waves("doc_id")]
         return reduce(DataFrame.union, waves)
 
     def _score_wave(self, texts: DataFrame) -> DataFrame:
@@ -111,15 +129,29 @@ class NgramModel:
                     asked += len(rows[0])
 
         def answer(number: int, *asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            shard, order = map_arrays(self._file(number)), ORDERS[number // self.shards]
             grams, places = distinct_rows(asked)
-            _, contexts, successors = walk_trie(shard, grams)
-            shares, backoffs = shard["shares"][successors], shard["backoffs"][contexts]
-            # A hot context may have no successor in this lane, and still has its backoff.
-            absent = np.flatnonzero(contexts < 0)
-            backoffs[absent] = self._of_hot(order, _contexts(grams[:, absent]), "backoffs")
+            shares, backoffs = self._look_up(number, grams)
             return shares[places], backoffs[places]
 
+        with scratch_tables(texts.sparkSession) as keep:
+            blocks = Vocabulary(self.folder, self.word_shards).encode(texts, keep)
+            trip = packets.RoundTrip(blocks.count(), len(ORDERS) * self.shards)
+            replies = trip.replies(blocks.mapInArrow(ask, PACKETS), answer)
+            return store(self._add_up(blocks, replies, trip))
+
+    def _look_up(self, number: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stored share and backoff of each of a shard's sorted, distinct n-grams."""
+        shard, order = map_arrays(self._file(number)), ORDERS[number // self.shards]
+        _, contexts, successors = walk_trie(shard, grams)
+        shares, backoffs = shard["shares"][successors], shard["backoffs"][contexts]
+        # A hot context may have no successor in this lane, and still has its backoff.
+        absent = np.flatnonzero(contexts < 0)
+        backoffs[absent] = self._of_hot(order, _contexts(grams[:, absent]), "backoffs")
+        return shares, backoffs
+
+    def _add_up(self, blocks: DataFrame, replies: DataFrame, trip: packets.RoundTrip) -> DataFrame:
+        """The ``SCORES`` of the blocks' documents, from the shards' replies for all orders."""
+
         def add_up(stored: pa.Table, replies: pa.Table) -> pa.Table:
             block = TokenBlock.of(stored["packet"][0])
             shares, backoffs = trip.read(replies)
@@ -135,12 +167,8 @@ class NgramModel:
             names = ["doc_id", "n_tokens", "n_known", "unigram_score", "score"]
             return pa.table([block.doc_ids, block.lengths, *sums], names)
 
-        with scratch_tables(texts.sparkSession) as keep:
-            blocks = Vocabulary(self.folder, self.word_shards).encode(texts, keep)
-            trip = packets.RoundTrip(blocks.count(), len(ORDERS) * self.shards)
-            replies = trip.replies(blocks.mapInArrow(ask, PACKETS), answer)
-            paired = blocks.groupBy("bucket").cogroup(replies.groupBy("bucket"))
-            return store(paired.applyInArrow(add_up, SCORES))
+        paired = blocks.groupBy("bucket").cogroup(replies.groupBy("bucket"))
+        return paired.applyInArrow(add_up, SCORES)
 
     def _find_hot_contexts(
         self, blocks: DataFrame, order: int, discount: float, strength: float
@@ -148,7 +176,8 @@ class NgramModel:
         """Store the totals of the contexts that fill more than a lane: a few per shard at most."""
 
         def size_contexts(received: pa.Table) -> pa.Table:
-            return pa.table(list(_merge(received)[2]), ["context", "seen", "successors"])
+            grams, counts, _ = _merge(packets.gather(received)[0])
+            return pa.table(list(_totals(grams, counts)), ["context", "seen", "successors"])
 
         hot = (
             self._counted(blocks, order, probing=True)
@@ -176,24 +205,56 @@ class NgramModel:
         return hot[name][np.where(hot["contexts"][places] == contexts, places, -1)]
 
     def _write_shards(
-        self, blocks: DataFrame, order: int, discount: float, strength: float
+        self,
+        blocks: DataFrame,
+        order: int,
+        discount: float,
+        strength: float,
+        trip: packets.RoundTrip | None,
     ) -> DataFrame:
-        def write_shard(received: pa.Table) -> pa.Table:
-            grams, counts, (contexts, seen, successors) = _merge(received)
+        """Write one order's shards. On a ``trip``, each then replies to the blocks it counted."""
+
+        def write_shard(number: int, grams: np.ndarray, counts: np.ndarray) -> None:
+            levels = build_trie(grams)
+            contexts, seen, successors = _totals(grams, counts)
             backoffs = quantise((strength + discount * successors) / (seen + strength))
             seen = np.maximum(seen, self._of_hot(order, contexts, "seen"))
             is_hot = seen >= self._lane_size
             backoffs[is_hot] = self._of_hot(order, contexts[is_hot], "backoffs")
             shares = quantise((counts - discount) / np.repeat(seen + strength, successors))
-            levels = build_trie(grams)
             # The last entries answer for node -1.
             levels["shares"] = np.append(shares, np.uint8(ABSENT))
             levels["backoffs"] = np.append(backoffs, np.uint8(ABSENT))
-            write_arrays(self._file(received["bucket"][0].as_py()), levels)
+            write_arrays(self._file(number), levels)
+
+        def write(received: pa.Table) -> pa.Table:
+            grams, counts = _merge(packets.gather(received)[0])[:2]
+            write_shard(received["bucket"][0].as_py(), grams, counts)
             return pa.table({"ngrams": [len(counts)]})
 
-        counted = packets.to_every_bucket(self._counted(blocks, order), self._shards_of(order), 4)
-        return counted.groupBy("bucket").applyInArrow(write_shard, "ngrams long")
+        def count_and_ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, block in _blocks(batches):
+                rows, places = self._ngrams(block, order)
+                # This leaves room for the lower orders, which ask at most once per token.
+                after = ORDERS.index(order) * len(block.tokens)
+                yield from trip.ask(number, *rows, np.bincount(places), after=after).to_batches()
+
+        def write_and_reply(received: pa.Table) -> pa.Table:
+            number, (asked, send_back) = received["bucket"][0].as_py(), trip.open(received)
+            grams, counts, places = _merge(asked)
+            # The unmerged rows make room for the trie.
+            del asked
+            write_shard(number, grams, counts)
+            parts = np.array_split(grams, 1 + len(counts) // LOOKUP_ROWS, axis=1)
+            shares, backoffs = np.hstack([self._look_up(number, part) for part in parts])
+            return send_back(shares[places], backoffs[places])
+
+        shards = self._shards_of(order)
+        if trip:
+            questions = blocks.mapInArrow(count_and_ask, PACKETS)
+            return trip.replies_at_once(questions, shards, 4, write_and_reply)
+        counted = packets.to_every_bucket(self._counted(blocks, order), shards, 4)
+        return counted.groupBy("bucket").applyInArrow(write, "ngrams long")
 
     def _counted(self, blocks: DataFrame, order: int, probing: bool = False) -> DataFrame:
         route = packets.Route(self.shards)
@@ -247,19 +308,29 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint((ABSENT - 1) * np.sqrt(depth)).astype(np.uint8)
 
 
+def _waves(key: str) -> list[Column]:
+    wave = F.pmod(F.xxhash64(key), F.lit(SCORING_WAVES))
+    return [wave == number for number in range(SCORING_WAVES)]
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, TokenBlock]]:
     for batch in batches:
         yield from zip(batch["bucket"].to_pylist(), map(TokenBlock.of, batch["packet"]))
 
 
-def _merge(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams, their counts, and ``(hash, seen, successors)`` per context."""
-    (*columns, counts), _ = packets.gather(received)
+def _merge(counted: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams, their counts, and the place of each counted row among them."""
+    *columns, counts = counted
     grams, places = distinct_rows(columns)
     counts = np.bincount(places, counts).astype(np.int64)
+    return grams, counts, places.astype(np.min_scalar_type(len(counts)))
+
+
+def _totals(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``(hash, seen, successors)`` per context."""
     runs = run_offsets(*grams[:2])
     seen = np.add.reduceat(counts, runs[:-1])
-    return grams, counts, np.stack([_contexts(grams[:, runs[:-1]]), seen, np.diff(runs)])
+    return np.stack([_contexts(grams[:, runs[:-1]]), seen, np.diff(runs)])
 
 
 def _contexts(grams: np.ndarray) -> np.ndarray:

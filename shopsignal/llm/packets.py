@@ -7,6 +7,7 @@ Buckets grow in number with the corpus, so a large one is reached by way of rela
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -177,18 +178,42 @@ class RoundTrip:
         """
 
         def reply(received: pa.Table) -> pa.Table:
-            bucket, (columns, offsets) = received["bucket"][0].as_py(), gather(received)
-            if self.route.relays:
-                *columns, blocks, places = columns
-                return self.route.send(blocks, places, *answer(bucket, *columns))
-            answers = answer(bucket, *columns)
-            packets = [pack(*(each[a:b] for each in answers)) for a, b in pairwise(offsets)]
-            return pa.table([received["sender"], received["bucket"], packets], schema=_SCHEMA)
+            columns, send_back = self.open(received)
+            return send_back(*answer(received["bucket"][0].as_py(), *columns))
 
         lane = F.pmod(F.xxhash64("sender"), F.lit(self.lanes))
         in_lanes = self.route.deliver(questions).withColumn("lane", lane)
         return self.route.deliver(in_lanes.groupBy("bucket", "lane").applyInArrow(reply, PACKETS))
 
+    def replies_at_once(
+        self,
+        questions: DataFrame,
+        buckets: range,
+        columns: int,
+        reply: Callable[[pa.Table], pa.Table],
+    ) -> DataFrame:
+        """Like ``replies``, for buckets that must see all their questions to answer any.
+
+        ``reply`` gets the packets of each bucket to ``open``, even if no block has asked it.
+        """
+        columns += 2 if self.route.relays else 0
+        received = to_every_bucket(self.route.deliver(questions), buckets, columns)
+        return self.route.deliver(received.groupBy("bucket").applyInArrow(reply, PACKETS))
+
+    def open(self, received: pa.Table) -> tuple[list[np.ndarray], Callable[..., pa.Table]]:
+        """The columns of a bucket's questions, and a function that packs columns of answers."""
+        columns, offsets = gather(received)
+        if self.route.relays:
+            *columns, blocks, places = columns
+            return columns, partial(self.route.send, blocks, places)
+
+        def send_back(*answers: np.ndarray) -> pa.Table:
+            packets = [pack(*(each[a:b] for each in answers)) for a, b in pairwise(offsets)]
+            replies = pa.table([received["sender"], received["bucket"], packets], schema=_SCHEMA)
+            return replies.filter(np.diff(offsets) > 0)
+
+        return columns, send_back
+
     def read(self, replies: pa.Table) -> list[np.ndarray]:
         """The answers to one block's questions, in the order in which it asked them."""
         if self.route.relays:

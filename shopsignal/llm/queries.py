@@ -7,7 +7,7 @@ from shopsignal.llm import html_extraction, language, mixing, pieces, quality, s
 from shopsignal.llm.corpus import read_corpus
 from shopsignal.llm.embedding_dedup import embedding_groups
 from shopsignal.llm.jaccard import jaccard_groups
-from shopsignal.llm.ngram_model import NgramModel
+from shopsignal.llm.ngram_model import SCORES, NgramModel
 from shopsignal.llm.token_shards import TokenShards
 from shopsignal.llm.word_cache import tokenizer_file
 from shopsignal.session import scratch_folder
@@ -95,8 +95,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a model of six sevenths of the documents."""
     docs, held_out = read_corpus(spark, data_dir), _in_fold(2, of=7)
-    model = NgramModel.train(docs.where(~held_out), scratch_folder(spark, "ngrams"))
-    return model.score(docs).select(
+    folder, scores = scratch_folder(spark, "ngrams"), scratch_folder(spark, "scores")
+    model = NgramModel.train(docs.where(~held_out), folder, scores_to=scores)
+    trained_on = spark.read.schema(SCORES).parquet(scores).drop("wave")
+    return trained_on.union(model.score(docs.where(held_out))).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

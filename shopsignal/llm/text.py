@@ -109,6 +109,7 @@ def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray
     steps[firsts[1:]] = 1
     places = np.empty_like(order)
     places[order] = steps.cumsum()
+    del order, steps
     return np.stack([column[firsts] for column in ordered]), places
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.llm import packets
@@ -49,39 +49,50 @@ class Vocabulary:
     folder: str
     shards: int
 
-    def learn(self, texts: DataFrame) -> tuple[int, int]:
-        """Count the tokens of ``(doc_id, text)``; return the number of all and of distinct ones."""
-        route = packets.Route(self.shards)
+    def learn(self, texts: DataFrame, keep: Store) -> DataFrame:
+        """Count the tokens of ``(doc_id, text)``, and return the texts as ``encode`` would.
+
+        A shard answers the blocks whose counts it has added up, so they send their words only once.
+        """
 
         def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, _, tokens, hashes in self._split(batches):
-                counted = route.send(hashes % self.shards, hashes, np.bincount(tokens))
+            for block in (row for batch in batches for row in batch.to_pylist()):
+                *_, tokens = packets.unpack(block["packet"])
+                hashes, counts = np.frombuffer(block["hashes"], np.int64), np.bincount(tokens)
+                counted = trip.ask(block["bucket"], hashes % self.shards, hashes, counts)
                 yield from counted.to_batches()
 
         def write_shard(received: pa.Table) -> pa.Table:
             shard = received["bucket"][0].as_py()
-            (hashes, counts), _ = packets.gather(received)
+            (hashes, counts), send_back = trip.open(received)
             hashes, places = np.unique(hashes, return_inverse=True)
             counts = np.bincount(places, counts).astype(np.int64)
             ranks = np.argsort(np.argsort(-counts, kind="stable"))
             ids = FIRST_WORD + ranks * self.shards + shard
             write_arrays(self._file(shard), {"hashes": hashes, "ids": ids, "counts": counts})
-            return pa.table({"tokens": [int(counts.sum())], "words": [len(hashes)]})
+            return send_back(ids[places], counts[places])
+
+        with scratch_tables(texts.sparkSession) as keep_briefly:
+            blocks = self._numbered_blocks(texts, keep_briefly)
+            trip = packets.RoundTrip(blocks.count(), self.shards)
+            counted = blocks.mapInArrow(count_block, PACKETS)
+            replies = trip.replies_at_once(counted, range(self.shards), 2, write_shard)
+            return keep(_with_ids(blocks, replies, trip))
 
-        counted = route.deliver(texts.mapInArrow(count_block, PACKETS))
-        counted = packets.to_every_bucket(counted, range(self.shards), 2)
-        sizes = counted.groupBy("bucket").applyInArrow(write_shard, "tokens long, words long")
+    def sizes(self, spark: SparkSession) -> tuple[int, int]:
+        """The number of all tokens that were learned, and of distinct ones."""
+
+        def size_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (number for batch in batches for number in batch["id"].to_pylist()):
+                counts = map_arrays(self._file(shard))["counts"]
+                yield pa.record_batch({"tokens": [int(counts.sum())], "words": [len(counts)]})
+
+        sizes = spark.range(self.shards).mapInArrow(size_shards, "tokens long, words long")
         return tuple(sizes.agg(F.sum("tokens"), F.sum("words")).first())
 
     def encode(self, texts: DataFrame, keep: Store) -> DataFrame:
         """``(bucket, packet)``: a stored table of numbered, packed ``TokenBlock`` values."""
 
-        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for *block, hashes in self._split(batches):
-                yield pa.record_batch(
-                    {"packet": [packets.pack(*block)], "hashes": [hashes.tobytes()]}
-                )
-
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for number, packed in zip(batch["bucket"].to_pylist(), batch["hashes"]):
@@ -94,28 +105,23 @@ class Vocabulary:
             ids, counts = np.append(shard["ids"], UNKNOWN), np.append(shard["counts"], 0)
             return ids[places], counts[places]
 
-        def number_words(block: pa.Table, replies: pa.Table) -> pa.Table:
-            doc_ids, lengths, tokens = packets.unpack(block["packet"][0].as_py())
-            ids, counts = (np.append(column, 0) for column in trip.read(replies))
-            ids, firsts, places = np.unique(ids, return_index=True, return_inverse=True)
-            packet = packets.pack(
-                *TokenBlock(doc_ids, lengths, places[tokens], ids, counts[firsts])
-            )
-            return pa.table({"bucket": block["bucket"], "packet": [packet]})
-
         with scratch_tables(texts.sparkSession) as keep_briefly:
-            # Once stored, a block keeps its number and content whichever tasks are run again.
-            blocks = texts.mapInArrow(split, "packet binary, hashes binary")
-            blocks = keep_briefly(blocks.withColumn("bucket", F.monotonically_increasing_id()))
+            blocks = self._numbered_blocks(texts, keep_briefly)
             trip = packets.RoundTrip(blocks.count(), self.shards)
             questions = blocks.select("bucket", "hashes").mapInArrow(ask, PACKETS)
-            replies = trip.replies(questions, answer)
-            return keep(
-                blocks.select("bucket", "packet")
-                .groupBy("bucket")
-                .cogroup(replies.groupBy("bucket"))
-                .applyInArrow(number_words, "bucket long, packet binary")
-            )
+            return keep(_with_ids(blocks, trip.replies(questions, answer), trip))
+
+    def _numbered_blocks(self, texts: DataFrame, keep: Store) -> DataFrame:
+        """Once stored, a block keeps its number and content whichever tasks are run again."""
+
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for *block, hashes in self._split(batches):
+                yield pa.record_batch(
+                    {"packet": [packets.pack(*block)], "hashes": [hashes.tobytes()]}
+                )
+
+        blocks = texts.mapInArrow(split, "packet binary, hashes binary")
+        return keep(blocks.withColumn("bucket", F.monotonically_increasing_id()))
 
     def _split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         """Per block: document ids and lengths, tokens, and the hashes that these point to."""
@@ -131,3 +137,21 @@ class Vocabulary:
 
     def _file(self, shard: int) -> str:
         return f"{self.folder}/words-{shard:05}.arrow"
+
+
+def _with_ids(blocks: DataFrame, replies: DataFrame, trip: packets.RoundTrip) -> DataFrame:
+    """Each block as a ``TokenBlock``, with the ids and counts that the shards gave its words."""
+
+    def number_words(block: pa.Table, replies: pa.Table) -> pa.Table:
+        doc_ids, lengths, tokens = packets.unpack(block["packet"][0].as_py())
+        ids, counts = (np.append(column, 0) for column in trip.read(replies))
+        ids, firsts, places = np.unique(ids, return_index=True, return_inverse=True)
+        packet = packets.pack(*TokenBlock(doc_ids, lengths, places[tokens], ids, counts[firsts]))
+        return pa.table({"bucket": block["bucket"], "packet": [packet]})
+
+    return (
+        blocks.select("bucket", "packet")
+        .groupBy("bucket")
+        .cogroup(replies.groupBy("bucket"))
+        .applyInArrow(number_words, "bucket long, packet binary")
+    )

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shopsignal.llm import packets, queries, queries_sql
+from shopsignal.llm import ngram_model, packets, queries, queries_sql
 from shopsignal.llm.elias_fano import EliasFano, build_trie, walk_trie
 from shopsignal.llm.ngram_model import PROBABILITIES, NgramModel, quantise
 from shopsignal.llm.text import distinct_rows
+from shopsignal.llm.vocabulary import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, sql_over, words_of
 from tests.support import assert_same_rows, rows
 
@@ -66,6 +67,45 @@ def test_scores_match_a_model_in_dictionaries(spark, tmp_path, monkeypatch, fan_
     assert_same_rows(scores.select("doc_id", "score"), expected)
 
 
+@pytest.mark.parametrize("fan_out", [packets.FAN_OUT, 2], ids=["direct", "relayed"])
+def test_training_can_score_its_own_documents(spark, tmp_path, monkeypatch, fan_out):
+    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
+    monkeypatch.setattr(ngram_model, "LOOKUP_ROWS", 100)
+    texts = [prose(seed, 40, 60).replace(" w1", " of the w1") for seed in range(60)]
+    texts += ["of the " * 400, None, "", *ODD_TEXTS]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "no id")])
+    scores = str(tmp_path / "its scores")
+    model = NgramModel.train(docs, str(tmp_path / "model"), 0.7, 1.0, scores_to=scores)
+    scored = spark.read.parquet(scores).drop("wave")
+    expected = enumerate(plain_scores(texts, texts, 0.7, 1.0))
+    assert_same_rows(scored.select("doc_id", "score"), expected)
+    assert sorted(rows(scored)) == sorted(rows(model.score(docs)))
+
+
+def test_likelihoods_split_each_document_into_words_once(spark, tmp_path, monkeypatch):
+    split, documents_split = Vocabulary._split, spark.sparkContext.accumulator(0)
+
+    class CountingVocabulary(Vocabulary):
+        def _split(self, batches):
+            for block in split(self, batches):
+                documents_split.add(len(block[0]))
+                yield block
+
+    monkeypatch.setattr(ngram_model, "Vocabulary", CountingVocabulary)
+    texts = [*(prose(seed, 40, 60) for seed in range(30)), None, ""]
+    docs = documents(spark, [*enumerate(texts), *enumerate(texts), (None, "no id")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    scored = queries.document_likelihoods(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in scored) == list(range(len(texts)))
+    assert {row.held_out for row in scored} == {False, True}
+    assert documents_split.value == len(texts)
+
+
+def test_likelihoods_of_no_documents(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert queries.document_likelihoods(spark, str(tmp_path)).collect() == []
+
+
 def test_empty_tables(spark, tmp_path):
     model = NgramModel.train(documents(spark, []), str(tmp_path))
     assert rows(model.score(documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0.0, 0.0)]
