op8_document_likelihoods: stop shuffling the tokenised texts

Symptom: Training and scoring the trigram model shuffled about 3.5 times the input.
Evidence: On 0.10 GB, 106 of 358 MB were stored token blocks, moved whole twice only to meet the shards' replies.
Fix: Store the blocks in scratch tables bucketed by block number, so only the replies move. Nothing is broadcast; the tables have catalog entries while the job runs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1386 -> 1054 s, shuffle 3.87 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 5.53 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 16966 -> 8261 s, shuffle 63.01 -> 23.85 GB, spill 0.00 -> 0.00 GB, read 58.96 -> 57.40 GB, longest task 86 -> 36 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 889 -> 644 s, shuffle 1.08 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.58 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -29,7 +29,7 @@ from shopsignal.llm.array_files import map_arrays, new_folder, write_arrays
 from shopsignal.llm.corpus import texts_by_id
 from shopsignal.llm.elias_fano import build_trie, walk_trie
 from shopsignal.llm.packets import BLOCK_BYTES, PACKETS
-from shopsignal.llm.runtime import scratch_tables, ship_library, store
+from shopsignal.llm.runtime import bucketed_tables, scratch_tables, ship_library, store
 from shopsignal.llm.text import distinct_rows, offsets_of, run_offsets, scramble
 from shopsignal.llm.vocabulary import TokenBlock, Vocabulary
 from shopsignal.sources.folders import Folder
@@ -88,8 +88,8 @@ class NgramModel:
         folder = new_folder(spark, folder)
         shards = packets.bucket_count(docs, size, 3 * BLOCK_BYTES // 2)
         vocabulary = Vocabulary(folder, packets.bucket_count(docs, size, 8 * BLOCK_BYTES))
-        with scratch_tables(spark) as keep:
-            blocks = vocabulary.learn(texts, keep)
+        with scratch_tables(spark) as keep, bucketed_tables(spark, "bucket") as keep_blocks:
+            blocks, by_number = vocabulary.learn(texts, keep_blocks)
             sizes = [shards, vocabulary.shards, *vocabulary.sizes(spark)]
             model = cls(folder, *sizes)
             trip = packets.RoundTrip(blocks.count(), shards) if scores_to else None
@@ -100,7 +100,7 @@ class NgramModel:
             if trip:
                 replied = reduce(DataFrame.union, replies)
                 for number, wave in enumerate(_waves("bucket")):
-                    scores = model._add_up(blocks.where(wave), replied.where(wave), trip)
+                    scores = model._add_up(by_number.where(wave), replied.where(wave), trip)
                     store(scores, f"{scores_to}/wave={number}")
         write_arrays(f"{folder}/model.arrow", {"sizes": np.array(sizes)})
         return model
@@ -133,11 +133,11 @@ class NgramModel:
             shares, backoffs = self._look_up(number, grams)
             return shares[places], backoffs[places]
 
-        with scratch_tables(texts.sparkSession) as keep:
-            blocks = Vocabulary(self.folder, self.word_shards).encode(texts, keep)
+        with bucketed_tables(texts.sparkSession, "bucket") as keep:
+            blocks, by_number = Vocabulary(self.folder, self.word_shards).encode(texts, keep)
             trip = packets.RoundTrip(blocks.count(), len(ORDERS) * self.shards)
             replies = trip.replies(blocks.mapInArrow(ask, PACKETS), answer)
-            return store(self._add_up(blocks, replies, trip))
+            return store(self._add_up(by_number, replies, trip))
 
     def _look_up(self, number: int, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stored share and backoff of each of a shard's sorted, distinct n-grams."""

@@ -2,17 +2,20 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from importlib import resources
+from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.llm.text import SLICE_BYTES, slices
-from shopsignal.session import scratch_folder
+from shopsignal.session import scratch_folder, shuffle_partitions
 from shopsignal.sources.folders import Folder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -21,7 +24,19 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # much for rows as long as documents.
 BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
 
+# A task writes to so many buckets' files side by side before it resorts to sorting its rows.
+BUCKETED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64", RELEASE_SHUFFLES: "true"}
+
+
+class Bucketed(NamedTuple):
+    """A stored table: as ``rows`` it is split by size, and ``by_key`` it groups with no shuffle."""
+
+    rows: DataFrame
+    by_key: DataFrame
+
+
 Store = Callable[[DataFrame], DataFrame]
+BucketedStore = Callable[[DataFrame], Bucketed]
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -98,6 +113,45 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         folder.remove()
 
 
+@contextmanager
+def bucketed_tables(spark: SparkSession, key: str) -> Iterator[BucketedStore]:
+    """Like ``scratch_tables``, for large rows that smaller ones will be grouped with by ``key``.
+
+    The tables are laid out as a shuffle would deal them, so only the other side has to move. Spark
+    keeps such a layout in its catalog, where each table has an entry until the block ends.
+    """
+    folder = Folder(spark, scratch_folder(spark, "buckets"))
+    buckets = min(
+        shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    )
+    made = []
+
+    def keep(rows: DataFrame) -> Bucketed:
+        ship_library(spark)
+        made.append(name := f"shopsignal_scratch_{uuid.uuid4().hex}")
+        # The catalog would take a relative path to lie in its warehouse.
+        path = f"{unquote(folder.uri())}/{name}"
+        before = {setting: spark.conf.get(setting) for setting in BUCKETED_WRITES}
+        _configure(spark, BUCKETED_WRITES)
+        try:
+            rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+        finally:
+            _configure(spark, before)
+        return Bucketed(spark.read.schema(rows.schema).parquet(path), spark.table(name))
+
+    try:
+        yield keep
+    finally:
+        for name in made:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        folder.remove()
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
+
+
 def _sources(package, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in package.iterdir():
         if entry.is_dir():

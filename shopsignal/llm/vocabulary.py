@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopsignal.llm import packets
 from shopsignal.llm.array_files import map_arrays, write_arrays
 from shopsignal.llm.packets import BLOCK_BYTES, PACKETS
-from shopsignal.llm.runtime import Store, scratch_tables
+from shopsignal.llm.runtime import Bucketed, BucketedStore, bucketed_tables
 from shopsignal.llm.text import Words, slices
 
 # Id 0 stands for no word at all.
@@ -49,7 +49,7 @@ class Vocabulary:
     folder: str
     shards: int
 
-    def learn(self, texts: DataFrame, keep: Store) -> DataFrame:
+    def learn(self, texts: DataFrame, keep: BucketedStore) -> Bucketed:
         """Count the tokens of ``(doc_id, text)``, and return the texts as ``encode`` would.
 
         A shard answers the blocks whose counts it has added up, so they send their words only once.
@@ -72,12 +72,12 @@ class Vocabulary:
             write_arrays(self._file(shard), {"hashes": hashes, "ids": ids, "counts": counts})
             return send_back(ids[places], counts[places])
 
-        with scratch_tables(texts.sparkSession) as keep_briefly:
+        with bucketed_tables(texts.sparkSession, "bucket") as keep_briefly:
             blocks = self._numbered_blocks(texts, keep_briefly)
-            trip = packets.RoundTrip(blocks.count(), self.shards)
-            counted = blocks.mapInArrow(count_block, PACKETS)
+            trip = packets.RoundTrip(blocks.rows.count(), self.shards)
+            counted = blocks.rows.mapInArrow(count_block, PACKETS)
             replies = trip.replies_at_once(counted, range(self.shards), 2, write_shard)
-            return keep(_with_ids(blocks, replies, trip))
+            return keep(_with_ids(blocks.by_key, replies, trip))
 
     def sizes(self, spark: SparkSession) -> tuple[int, int]:
         """The number of all tokens that were learned, and of distinct ones."""
@@ -90,7 +90,7 @@ class Vocabulary:
         sizes = spark.range(self.shards).mapInArrow(size_shards, "tokens long, words long")
         return tuple(sizes.agg(F.sum("tokens"), F.sum("words")).first())
 
-    def encode(self, texts: DataFrame, keep: Store) -> DataFrame:
+    def encode(self, texts: DataFrame, keep: BucketedStore) -> Bucketed:
         """``(bucket, packet)``: a stored table of numbered, packed ``TokenBlock`` values."""
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,13 +105,13 @@ class Vocabulary:
             ids, counts = np.append(shard["ids"], UNKNOWN), np.append(shard["counts"], 0)
             return ids[places], counts[places]
 
-        with scratch_tables(texts.sparkSession) as keep_briefly:
+        with bucketed_tables(texts.sparkSession, "bucket") as keep_briefly:
             blocks = self._numbered_blocks(texts, keep_briefly)
-            trip = packets.RoundTrip(blocks.count(), self.shards)
-            questions = blocks.select("bucket", "hashes").mapInArrow(ask, PACKETS)
-            return keep(_with_ids(blocks, trip.replies(questions, answer), trip))
+            trip = packets.RoundTrip(blocks.rows.count(), self.shards)
+            questions = blocks.rows.select("bucket", "hashes").mapInArrow(ask, PACKETS)
+            return keep(_with_ids(blocks.by_key, trip.replies(questions, answer), trip))
 
-    def _numbered_blocks(self, texts: DataFrame, keep: Store) -> DataFrame:
+    def _numbered_blocks(self, texts: DataFrame, keep: BucketedStore) -> Bucketed:
         """Once stored, a block keeps its number and content whichever tasks are run again."""
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

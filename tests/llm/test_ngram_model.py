@@ -1,18 +1,21 @@
 import math
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from shopsignal.llm import ngram_model, packets, queries, queries_sql
 from shopsignal.llm.elias_fano import EliasFano, build_trie, walk_trie
 from shopsignal.llm.ngram_model import PROBABILITIES, NgramModel, quantise
+from shopsignal.llm.runtime import bucketed_tables
 from shopsignal.llm.text import distinct_rows
 from shopsignal.llm.vocabulary import Vocabulary
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, sql_over, words_of
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan_of, rows, settings
 
 
 def plain_scores(training: list, texts: list, discount: float, strength: float) -> list[float]:
@@ -101,6 +104,43 @@ def test_likelihoods_split_each_document_into_words_once(spark, tmp_path, monkey
     assert documents_split.value == len(texts)
 
 
+def test_token_blocks_meet_their_replies_without_being_shuffled(spark, tmp_path, monkeypatch):
+    apply, plans = PandasCogroupedOps.applyInArrow, []
+
+    def apply_and_look(*arguments):
+        plans.append(plan_of(paired := apply(*arguments)))
+        return paired
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", apply_and_look)
+    texts = [*(prose(seed, 40, 60) for seed in range(30)), *ODD_TEXTS[:-1]]
+    docs = documents(spark, [*enumerate(texts), *enumerate(texts), (None, "no id")])
+    tables, scores = spark.catalog.listTables(), str(tmp_path / "scores")
+    # Small batches make several blocks per task and per bucket.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        model = NgramModel.train(docs, str(tmp_path / "model"), 0.7, 1.0, scores_to=scores)
+        results = [spark.read.parquet(scores), model.score(docs)]
+
+    for scored in results:
+        expected = enumerate(plain_scores(texts, texts, 0.7, 1.0))
+        assert_same_rows(scored.select("doc_id", "score"), expected)
+    # The blocks are the first side of each pairing.
+    assert {re.search("Exchange|FileScan", plan)[0] for plan in plans} == {"FileScan"}
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_bucketed_table_frees_the_shuffle_files_behind_it(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return set(re.findall(r"shuffle_\w+\.data", disk.getAllBlocks().mkString(" ")))
+
+    before = shuffle_files()
+    with bucketed_tables(spark, "id") as keep:
+        for stored in keep(spark.range(9).repartition(2)):
+            assert_same_rows(stored, zip(range(9)))
+        assert shuffle_files() <= before
+
+
 def test_likelihoods_of_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert queries.document_likelihoods(spark, str(tmp_path)).collect() == []
