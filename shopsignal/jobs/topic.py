topic_consumer_groups_job: stop rereading stored messages

Symptom: Every delivery scanned the whole stored topic, and consumers made three passes over each batch.
Evidence: Of 955,913 rows read at sf0.1, 100,732 went to finding known end offsets and 40,205 to a backlog that a "latest" group drops; each received batch was cached and counted for one write.
Fix: Producers note the end offsets and read only files that the note does not cover. A "latest" group leaves the files from before its start unopened, and consumers write each batch directly, so one without messages now leaves an empty batch folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1385 -> 1310 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 5.42 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 4446 -> 4081 s, shuffle 8.07 -> 8.07 GB, spill 0.00 -> 0.00 GB, read 61.02 -> 33.64 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1417 -> 1343 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 9.84 -> 5.42 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -1,7 +1,9 @@
 """Filling the behaviour topic, consuming it, and landing it in a table."""
 
+import re
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from shopsignal.session import scratch_folder
 from shopsignal.sources.catalog import table_path
 from shopsignal.sources.feeds import parse_behavior
+from shopsignal.sources.folders import Folder
 from shopsignal.sources.lines import LineFormat
 from shopsignal.sources.outputs import DeliveryTable, Notes
 from shopsignal.sources.topic import (
@@ -17,11 +20,13 @@ from shopsignal.sources.topic import (
     Consumer,
     StartingPosition,
     end_offsets,
+    ends_after,
     is_broker,
     message_lines,
     producer_options,
     to_broker_records,
     to_stored_messages,
+    topic_files,
 )
 from shopsignal.streaming.job import Schedule, StreamJob
 from shopsignal.streaming.repeats import first_deliveries
@@ -61,18 +66,42 @@ def run_publish(
     stored = DeliveryTable(spark, destination, KEYED_MESSAGES)
     stored.folder.make()
     job.offer("messages", lambda: stored.read().drop("delivery"))
+    noted_ends = Notes(spark, stored.folder.child(f"_ends/{quote(topic, safe='')}"))
 
     def send(batch: DataFrame, batch_id: int) -> None:
+        ends, other_files = {}, []
+
         def messages() -> DataFrame:
-            ends = end_offsets(spark, destination, topic)
+            nonlocal ends, other_files
+            ends, other_files = _ends_since(spark, stored.folder, topic, noted_ends.last())
             return to_stored_messages(batch, topic, partitions, ends)
 
-        stored.add_next(messages, f"{producer}-{batch_id}")
+        if (number := stored.add_next(messages, f"{producer}-{batch_id}")) is not None:
+            offsets = list(ends_after(batch, partitions, ends).items())
+            noted_ends.add(number, {"offsets": offsets, "other_files": other_files})
 
     job.each_batch("messages", lines.dropna(subset="line"), send)
     return job.start()
 
 
+def _ends_since(
+    spark: SparkSession, folder: Folder, topic: str, noted: dict | None
+) -> tuple[dict[int, int], list[str]]:
+    """A stored topic's end offsets, and those of its files that are in no producer's batch.
+
+    A note covers the batches up to its own and the other files that it names. All further files
+    are read, so messages count whether or not their writer has left a note.
+    """
+    noted = noted or {"batch": -1, "offsets": [], "other_files": []}
+    in_batch = re.compile(rf"{re.escape(folder.uri().replace(':///', ':/', 1))}/batch=(\d+)/")
+    batches = {file: in_batch.match(file) for file in topic_files(spark, folder.path)}
+    known = [file for file, batch in batches.items() if batch and int(batch[1]) <= noted["batch"]]
+    further = end_offsets(spark, folder.path, topic, skip=known + noted["other_files"])
+    ends = dict(noted["offsets"])
+    ends |= {partition: max(end, ends.get(partition, end)) for partition, end in further.items()}
+    return ends, [file for file, batch in batches.items() if not batch]
+
+
 def run_consumer(
     spark: SparkSession,
     source: str,
@@ -97,7 +126,16 @@ def run_consumer(
     received = first_deliveries(message_lines(messages)).withColumns(
         {"group_id": F.lit(group), "run": F.lit(run), "msg_value": F.col("line")}
     )
-    job.each_batch("messages", received, job.table("messages", RECEIVED).append)
+    table = job.table("messages", RECEIVED)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # Spark must still see the batch read in order to commit its state.
+            batch.count()
+        else:
+            table.append(batch, batch_id)
+
+    job.each_batch("messages", received, store, reads_once=True)
     return job.start()
 
 

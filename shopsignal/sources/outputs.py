@@ -165,11 +165,13 @@ class DeliveryTable(Table):
             self.append(rows.withColumn("delivery", F.lit(delivery)))
         return self.read().where(is_this)
 
-    def add_next(self, make_rows: Callable[[], DataFrame], delivery: str) -> None:
+    def add_next(self, make_rows: Callable[[], DataFrame], delivery: str) -> int | None:
         """Store a delivery of at least one row that is made from what the table holds.
 
-        If another writer takes the next batch number first, the rows are made again.
+        If another writer takes the next batch number first, the rows are made again. Returns the
+        number that they got, or None if the delivery was there already.
         """
+        batch = None
         while self.read().where(F.col("delivery") == delivery).isEmpty():
             batch = self.next_batch()
             try:
@@ -177,6 +179,7 @@ class DeliveryTable(Table):
             except OSError:
                 if not self.has_batch(batch):
                     raise
+        return batch
 
 
 class Notes:

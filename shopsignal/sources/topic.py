@@ -57,9 +57,24 @@ def consumer_options(address: str, consumer: Consumer, start: StartingPosition)
     return _client_options(address, consumer.properties) | given
 
 
-def end_offsets(spark: SparkSession, folder: str, topic: str) -> dict[int, int]:
-    """The offset after the last message of each of a stored topic's partitions."""
-    stored = spark.read.schema(MESSAGES).parquet(folder, recursiveFileLookup=True)
+def topic_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that a stored topic has now, named as in the column ``_metadata.file_path``."""
+    return [file.replace(":///", ":/", 1) for file in _stored(spark, folder).inputFiles()]
+
+
+def without_files(messages: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Leave some of the ``topic_files`` unopened."""
+    return messages.where(~F.col("_metadata.file_path").isin(*files)) if files else messages
+
+
+def end_offsets(
+    spark: SparkSession, folder: str, topic: str, skip: Sequence[str] = ()
+) -> dict[int, int]:
+    """The offset after the last message of each of a stored topic's partitions.
+
+    ``skip`` names files whose offsets the caller knows already.
+    """
+    stored = without_files(_stored(spark, folder), skip)
     newest = stored.where(F.col("topic") == topic).groupBy("partition_id").max("msg_offset")
     return {partition: offset + 1 for partition, offset in newest.collect()}
 
@@ -95,7 +110,7 @@ def to_stored_messages(
     As on a broker, a partition's offsets are consecutive, whatever the gaps in ``seq``. Consumers
     keep state per block of neighbouring offsets, so scattered offsets would cost a block each.
     """
-    dealt = lines.dropna(subset="line").withColumn("partition_id", F.pmod("seq", F.lit(partitions)))
+    dealt = _dealt(lines, partitions)
     placed = Timeline.of(dealt, ["partition_id"], ["seq"]).before(place=total(F.lit(1))).rows
     return placed.select(
         F.lit(topic).alias("topic"),
@@ -107,12 +122,26 @@ def to_stored_messages(
     )
 
 
+def ends_after(lines: DataFrame, partitions: int, ends: Mapping[int, int]) -> dict[int, int]:
+    """Where the partitions end once the lines are added by :func:`to_stored_messages`."""
+    added = _dealt(lines, partitions).groupBy("partition_id").count().collect()
+    return {**ends, **{partition: ends.get(partition, 0) + count for partition, count in added}}
+
+
 def message_lines(messages: DataFrame) -> DataFrame:
     """The text of each message with its place in the topic. Invalid UTF-8 becomes U+FFFD."""
     line = F.make_valid_utf8(F.col("msg_value").cast("string"))
     return messages.select("partition_id", "msg_offset", line.alias("line"))
 
 
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(MESSAGES).parquet(folder, recursiveFileLookup=True)
+
+
+def _dealt(lines: DataFrame, partitions: int) -> DataFrame:
+    return lines.dropna(subset="line").withColumn("partition_id", F.pmod("seq", F.lit(partitions)))
+
+
 def _client_options(address: str, properties: Sequence[str]) -> dict[str, str]:
     servers = f"bootstrap.servers={address.removeprefix(KAFKA)}"
     if not all("=" in entry for entry in properties):

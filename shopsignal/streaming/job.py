@@ -124,9 +124,13 @@ class StreamJob:
         notes = Notes(self.spark, self.output.child("_started_at"))
         if not notes.has(0):
             skips = start == "latest"
+            # The files are listed first, so all their messages lie before the ends.
+            files = topics.topic_files(self.spark, address) if skips else []
             ends = topics.end_offsets(self.spark, address, consumer.topic) if skips else {}
-            notes.add(0, {"offsets": list(ends.items())})
-        return messages.where(~topics.is_before(dict(notes.last()["offsets"])))
+            notes.add(0, {"offsets": list(ends.items()), "files": files})
+        started_at = notes.last()
+        newer = topics.without_files(messages, started_at.get("files", []))
+        return newer.where(~topics.is_before(dict(started_at["offsets"])))
 
     def with_watermark(self, events: DataFrame, clock: Column, lateness: int) -> DataFrame:
         """Apply :func:`watermarked`, with the markers that end this job's input."""
@@ -220,12 +224,18 @@ class StreamJob:
         rows: DataFrame,
         handle: Callable[[DataFrame, int], None],
         mode: Literal["append", "update"] = "append",
+        reads_once: bool = False,
     ) -> None:
         """Call ``handle`` with every micro-batch that has rows, and its number.
 
-        After a failure the same batch can come again, under the same number.
+        After a failure the same batch can come again, under the same number. A handler that
+        ``reads_once`` gets its batches uncached, empty ones too, and must read each one in full.
         """
-        self.write(name, self._batch_writer(rows, handle).outputMode(mode))
+        if reads_once:
+            writer = rows.writeStream.foreachBatch(handle)
+        else:
+            writer = self._batch_writer(rows, handle)
+        self.write(name, writer.outputMode(mode))
 
     def start(self) -> "StreamJob":
         """Run as scheduled. A live job is left running in the background."""
