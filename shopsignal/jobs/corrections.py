@@ -15,6 +15,7 @@ from shopsignal.sources.catalog import LATENESS, table_path
 from shopsignal.sources.feeds import parse_feed
 from shopsignal.sources.lines import LineFormat
 from shopsignal.sources.outputs import with_keys_of
+from shopsignal.streaming.event_time import FOREVER
 from shopsignal.streaming.holding import Due, Rule
 from shopsignal.streaming.job import Schedule, StreamJob
 
@@ -67,6 +68,8 @@ def run_corrections(
     The tables ``deadline`` and ``burst`` get a row when its timer fires, and a new version when a
     late record changes it. A version without ``change_kind`` takes the row back altogether. Records
     more than the lateness behind an earlier one go to ``late_order`` and ``late_login``.
+
+    A run that reads its input to the end in one micro-batch fires all its timers together.
     """
     allowances = {"order_lateness": order_lateness, "login_lateness": login_lateness}
     job = StreamJob(spark, output, schedule, **allowances)
@@ -88,11 +91,18 @@ def _follow(job: StreamJob, detector: Detector, lines: DataFrame, lateness: int)
     def settle(held: DataFrame, due: Due, batch_id: int) -> None:
         """Decide anew for the subjects that have news or a timer that fires."""
         touched = held.where(due.holds("clock") | due.holds(plus("clock", detector.delay)))
-        with cached(with_keys_of(history.read(), touched, ["subject_id"])) as records:
-            written = with_keys_of(results.read(), touched, ["subject_id"])
+        with (
+            cached(touched.select("subject_id").distinct()) as subjects,
+            cached(with_keys_of(history.read(), subjects, ["subject_id"], unique=True)) as records,
+        ):
+            written = results.read()
+            if results.batches():
+                written = with_keys_of(written, subjects, ["subject_id"], unique=True)
             results.upsert(_changes(detector, records, written, due), batch_id)
 
-    rule = Rule(settle, detector.delay, lateness, keep_late=True)
+    # Settling reads the history, so it is left to the end of the input if that follows at once.
+    ends_at_once = job.schedule.until == "end" and not job.schedule.files_per_batch
+    rule = Rule(settle, detector.delay, FOREVER if ends_at_once else lateness, keep_late=True)
     holding = job.holding(detector.name, events.select("subject_id", "clock"), rule, late=None)
 
     def take(batch: DataFrame, batch_id: int) -> None:
@@ -100,7 +110,8 @@ def _follow(job: StreamJob, detector: Detector, lines: DataFrame, lateness: int)
         newest = F.greatest("high_water", F.lit(holding.newest).cast("long"))
         is_late = (elapsed("event_time", newest) > lateness).eqNullSafe(True)
         marked = with_high_water(batch, "event_time").withColumn("is_late", is_late)
-        history.append(marked.sortWithinPartitions("subject_id"), batch_id)
+        # With the late records side by side, reading them back skips the pages of all others.
+        history.append(marked.sortWithinPartitions("is_late", "subject_id"), batch_id)
         stored = history.read_batches([batch_id])
         late.append(stored.where("is_late").withColumn("feed", F.lit(detector.feed)), batch_id)
         holding.take(batch.select("subject_id", "clock"), batch_id)

@@ -201,12 +201,18 @@ class Notes:
         return facts
 
 
-def with_keys_of(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows whose key is wanted. A filter on the first key reaches the scan."""
+def with_keys_of(
+    stored: DataFrame, wanted: DataFrame, keys: Sequence[str], unique: bool = False
+) -> DataFrame:
+    """The ``stored`` rows whose key is wanted. A filter on the first key reaches the scan.
+
+    Wanted keys that are ``unique`` already are joined as they are.
+    """
     first = F.col(keys[0])
     values = [row[0] for row in wanted.select(first).distinct().take(MAX_KEYS_TO_LIST + 1)]
     if len(values) <= MAX_KEYS_TO_LIST:
         stored = stored.where(first.isin(values))
     else:
         stored = stored.where(first.between(*wanted.agg(F.min(first), F.max(first)).first()))
-    return stored.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+    wanted = wanted.select(*keys)
+    return stored.join(wanted if unique else wanted.distinct(), list(keys), "left_semi")
